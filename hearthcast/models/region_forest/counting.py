@@ -1,0 +1,126 @@
+"""The sums that one task contributes to the choice of the next splits.
+
+Bootstrap samples and feature subsets are functions of the seed and of a row's or region's hash,
+not of its position. So a retried task draws the same, the layout does not matter, and a smaller
+forest is exactly the top of the first trees of a larger one.
+"""
+
+from collections.abc import Iterator
+from math import ceil, exp, factorial
+
+import numpy as np
+import pyarrow as pa
+
+from hearthcast.functions.splits import SEED
+from hearthcast.models.region_forest.trees import REGION, Trees
+from hearthcast.operators.batches import list_column
+
+# Each node considers one in this many numeric features, and as large a share of the indicators.
+ONE_IN = 3
+
+ROOT_SUMS = "tree int, weight double, total double"
+CANDIDATES = (
+    "tree int, leaf int, leaf_weight double, feature int, region string, weights array<double>, residuals array<double>"
+)
+
+# How often a bootstrap draws a row, by the top 12 bits of a hash: Poisson with mean 1.
+_POISSON_CDF = np.cumsum([exp(-1) / factorial(k) for k in range(8)])
+_DRAWS = np.searchsorted(_POISSON_CDF, (np.arange(4096) + 0.5) / 4096).astype(float)
+
+
+def bootstrap(row_hashes: np.ndarray, tree: int) -> np.ndarray:
+    """How often each row is in the tree's sample."""
+    return _DRAWS[_rehash(row_hashes, np.random.default_rng([SEED, tree]), 1)[:, 0]]
+
+
+def subsets(tree: int, n_leaves: int, n_features: int, region_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the leaves of a level may split on: features by leaf, and a mask by region and leaf."""
+    random = np.random.default_rng([SEED, tree, n_leaves])
+    features = random.random((n_leaves, n_features)).argsort(axis=1)[:, : ceil(n_features / ONE_IN)]
+    return features, _rehash(region_hashes, random, n_leaves) % ONE_IN == 0
+
+
+def root_sums(chunk: pa.Table, n_trees: int) -> pa.RecordBatch:
+    """The size and label total of each tree's sample."""
+    row_hashes, labels = chunk["row_hash"].to_numpy(), chunk["label"].to_numpy()
+    samples = (bootstrap(row_hashes, tree) for tree in range(n_trees))
+    weight, total = np.array([(draws.sum(), draws @ labels) for draws in samples]).T
+    return pa.record_batch({"tree": np.arange(n_trees, dtype=np.int32), "weight": weight, "total": total})
+
+
+def candidate_sums(chunk: pa.Table, trees: Trees, n_bins: int) -> Iterator[pa.RecordBatch]:
+    """For each leaf and candidate split, the weight and residual of the rows that it would move.
+
+    The chunk must be a stretch of rows sorted by region. All its regions but the first and the
+    last are then complete, and only the best of them per leaf has to travel.
+    """
+    row_hashes, labels = chunk["row_hash"].to_numpy(), chunk["label"].to_numpy()
+    names = chunk["region"].combine_chunks()
+    bins = chunk["bins"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(labels), -1)
+    cells = trees.cells(bins, names)
+    encoded = names.dictionary_encode(null_encoding="encode")
+    codes, regions = encoded.indices.to_numpy().astype(np.intp), encoded.dictionary
+    region_hashes = np.zeros(len(regions), np.int64)
+    region_hashes[codes] = chunk["region_hash"].to_numpy()
+    named = regions.is_valid().to_numpy(zero_copy_only=False)
+
+    for tree, leaf_weights in enumerate(trees.weight[:, trees.first_leaf :]):
+        n_leaves = len(leaf_weights)
+        draws = bootstrap(row_hashes, tree)
+        rows = np.flatnonzero(draws > 0)
+        *_, node = trees.descend(tree, cells, rows)
+        leaf, weight = node - trees.first_leaf, draws[rows]
+        amounts = weight, weight * (labels[rows] - trees.value[tree][node])
+        features, allowed = subsets(tree, n_leaves, bins.shape[1], region_hashes)
+
+        row_start, leaf_start = rows * bins.shape[1], leaf * n_bins
+        slots = (leaf_start + bins.ravel()[row_start + feature[leaf]] for feature in features.T)
+        by_bin = np.hstack([_sums(slot, amounts, (n_leaves, n_bins)) for slot in slots])
+        above_cut = by_bin[:, :, :0:-1].cumsum(axis=2)[:, :, ::-1]
+        kept = np.flatnonzero(above_cut[0, :, 0])
+        no_region = pa.nulls(len(kept), regions.type)
+        yield _batch(tree, kept % n_leaves, leaf_weights, features.T.ravel()[kept], no_region, above_cut[:, kept])
+
+        by_region = _sums(codes[rows] * n_leaves + leaf, amounts, (len(regions), n_leaves))
+        region, at = np.nonzero(_worth_sending(by_region, leaf_weights, allowed & named[:, None]))
+        sums = by_region[:, region, at, None]
+        yield _batch(tree, at, leaf_weights, np.full(len(at), REGION), regions.take(region), sums)
+
+
+def _rehash(hashes: np.ndarray, random: np.random.Generator, n_times: int) -> np.ndarray:
+    """``n_times`` independent 12-bit hashes of each 64-bit hash, by multiply and shift."""
+    odd = random.integers(1 << 64, size=n_times, dtype=np.uint64) | np.uint64(1)
+    return ((hashes.view(np.uint64)[:, None] * odd) >> np.uint64(52)).view(np.int64)
+
+
+def _sums(slot: np.ndarray, amounts: tuple[np.ndarray, np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    return np.array([np.bincount(slot, amount, shape[0] * shape[1]).reshape(shape) for amount in amounts], dtype=float)
+
+
+def _worth_sending(by_region: np.ndarray, leaf_weights: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """By region and leaf: the two regions that may go on in other chunks, and the best of the rest."""
+    weight, residual = by_region
+    possible = allowed & (weight > 0)
+    gain = residual**2 * leaf_weights / np.maximum(weight * (leaf_weights - weight), 1)
+    gain = np.where(possible & (weight < leaf_weights), gain, -1).astype(np.float32)
+    gain[[0, -1]] = -1
+    send = np.zeros(gain.shape, bool)
+    send[[0, -1]] = True
+    send[gain.argmax(axis=0), np.arange(gain.shape[1])] = True
+    return send & possible
+
+
+def _batch(
+    tree: int, leaf: np.ndarray, leaf_weights: np.ndarray, feature: np.ndarray, region: pa.Array, sums: np.ndarray
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "tree": np.full(len(leaf), tree, np.int32),
+            "leaf": leaf.astype(np.int32),
+            "leaf_weight": leaf_weights[leaf],
+            "feature": feature.astype(np.int32),
+            "region": region,
+            "weights": list_column(sums[0]),
+            "residuals": list_column(sums[1]),
+        }
+    )
