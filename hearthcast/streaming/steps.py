@@ -1,0 +1,19 @@
+"""Repeatable per-batch changes to committed tables."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
+from hearthcast.operators.versions import without_copies
+from hearthcast.schema import VERSION_KEY
+from hearthcast.sources.commits import CommittedTable, year_folders
+
+
+def append_unseen(table: CommittedTable, rows: DataFrame, number: int, years: Collection[int]) -> DataFrame:
+    """Append the versions that earlier commits lack, each once, and return them.
+
+    ``years`` are those of the rows; no others are searched.
+    """
+    seen = table.appended(before=number, part=year_folders(years))
+    unseen = without_copies(rows).join(seen, list(VERSION_KEY), "left_anti")
+    return table.commit_years(number, unseen)
