@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthcast.operators.export_lines import ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, sort_lines
+from hearthcast.operators.text_lines import as_export_lines, located
 from hearthcast.schema import EXPORT_LINES, SALE_PRICE, TRACKER
 from hearthcast.sources.commits import CommittedTable
 from hearthcast.sources.folders import output_folder
 from hearthcast.sources.tables import CSV_LINES, table_path
-from hearthcast.streaming.runner import consume, stream_table
+from hearthcast.streaming.runner import consume, stream_table, stream_text
 
 SORTED_LINES = StructType([*EXPORT_LINES, *TRACKER, StructField("reason", StringType())])
 LOAD_REPORT = "file_id bigint, n_accepted bigint, n_malformed bigint, n_bad_key bigint, n_priced bigint, last_period date"
@@ -55,3 +56,20 @@ def stream_csv_ingest(
     load = ExportLoad(spark, folder)
     consume(stream_table(spark, table_path(data_dir, CSV_LINES), EXPORT_LINES, files_per_batch), load.add, folder)
     return load.report()
+
+
+def load_landing_folder(
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load the new CSV files in ``<landing_dir>/<geo_level>/`` and return the load report with their paths."""
+    folder = output_folder(spark, output_dir, "load_landing_folder")
+    load = ExportLoad(spark, folder)
+    files = CommittedTable(spark, f"{folder}/files", "file_id bigint, path string")
+
+    def add(batch: DataFrame, number: int) -> None:
+        lines = as_export_lines(batch)
+        files.commit(number, lines.select("file_id", "path").distinct())
+        load.add(lines, number)
+
+    consume(located(stream_text(spark, f"{landing_dir}/*/*.csv", files_per_batch)), add, folder)
+    return files.appended().join(load.report(), "file_id")

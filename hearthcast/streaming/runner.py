@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hearthcast.schema import TRACKER
@@ -11,12 +12,14 @@ from hearthcast.sources.tables import RELEASES, table_path
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet file or growing folder at ``path`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a glob.
     parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}/{{{name}}}")
+    return _reader(spark, files_per_batch).schema(schema).parquet(f"{parent}/{{{name}}}")
+
+
+def stream_text(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the text files that match a glob pattern, as a stream."""
+    return _reader(spark, files_per_batch).text(pattern)
 
 
 def stream_releases(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,3 +35,7 @@ def consume(stream: DataFrame, apply: Callable[[DataFrame, int], None], output_d
     """
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{output_dir}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream

@@ -2,8 +2,10 @@
 
 import hashlib
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthcast.schema import LIST_MEASURES, LIST_PRICE, MONTH_KEY, SALE_FEATURES, SALE_PRICE
+from hearthcast.sources.commits import CommittedTable
 from hearthcast.statements import statements
 
 SALE = list(SALE_FEATURES)
@@ -101,3 +104,17 @@ def rmse(prediction: Sequence[float], label: Sequence[float]) -> float:
 
 def r2(prediction: Sequence[float], label: Sequence[float]) -> float:
     return float(1 - rmse(prediction, label) ** 2 / np.var(label)) if np.ptp(label) else math.nan
+
+
+@contextmanager
+def stop_at(table_name: str, number: int) -> Iterator[None]:
+    """Make the write of one commit of one table fail after it has begun."""
+    commit = CommittedTable.commit
+
+    def failing(table: CommittedTable, at: int, rows: DataFrame, *args, **kwargs) -> DataFrame:
+        if table.path.endswith(f"/{table_name}") and at == number:
+            rows = rows.repartition(2).where("assert_true(rand() < 0, 'stopped for the test') IS NULL")
+        return commit(table, at, rows, *args, **kwargs)
+
+    with mock.patch.object(CommittedTable, "commit", failing):
+        yield
