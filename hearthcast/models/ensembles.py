@@ -1,21 +1,23 @@
 """Spark ML's random forest and gradient-boosted trees on a fixed list of numeric features."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import SEED
-from hearthcast.models.learners import Model, Unfitted
+from hearthcast.models.learners import Learner, Model, Unfitted
 from hearthcast.models.scores import Score, label_variance, score_pairs
-from hearthcast.models.settings import BoostingSetting, ForestSetting
+from hearthcast.models.settings import BoostingSetting, ForestSetting, Setting
 from hearthcast.operators.layout import canonical_layout
 from hearthcast.operators.scaling import FeatureRanges
-from hearthcast.sources.folders import shared_folder
-from hearthcast.sources.tables import small_table
+from hearthcast.sources.folders import materialize, shared_folder
+from hearthcast.threads import side_by_side
 
 LEARNING_RATE = 0.1
 
@@ -37,6 +39,9 @@ class EnsembleModel:
     def scores(self, rows: DataFrame, settings: Sequence[ForestSetting]) -> list[Score]:
         return score_pairs(self.predict(rows), [(F.col("prediction"), "label")]) * len(settings)
 
+    def importances(self) -> dict[str, float]:
+        return dict(zip(self.ranges.bounds, self.ensemble.featureImportances.toArray()))
+
 
 class BoostedModel(EnsembleModel):
     """Boosted trees, whose first trees are the models with fewer rounds."""
@@ -50,18 +55,43 @@ class BoostedModel(EnsembleModel):
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A random forest that tries a third of the features at each split."""
+class _Ensemble(Learner[Setting]):
+    """A Spark ML estimator behind min-max scaling, which is learned once per table."""
 
-    inputs: Sequence[str]
+    features: Sequence[str]
+
+    @property
+    def inputs(self) -> Sequence[str]:
+        return self.features
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return canonical_layout(rows)
+        # The checkpoint spares a lost executor two shuffles, and every task the plan behind them.
+        return materialize(canonical_layout(rows))
+
+    def fit_each(self, tables: Sequence[DataFrame], settings: Sequence[Setting]) -> list[Model[Setting]]:
+        def scale(rows: DataFrame) -> tuple[FeatureRanges, DataFrame]:
+            ranges = FeatureRanges.fit(rows, self.features)
+            return ranges, _with_vector(rows, ranges)
+
+        def fit(task: tuple[Setting, tuple[FeatureRanges, DataFrame]]) -> Model[Setting]:
+            setting, (ranges, vectors) = task
+            return self._fit_vectors(vectors, ranges, setting) if ranges.n_rows else Unfitted()
+
+        spark = tables[0].sparkSession
+        return side_by_side(spark, fit, product(settings, side_by_side(spark, scale, tables)))
+
+    @abstractmethod
+    def _fit_vectors(self, vectors: DataFrame, ranges: FeatureRanges, setting: Setting) -> Model[Setting]:
+        """Fit the estimator on rows that have the scaled ``features`` vector."""
+
+
+class Forest(_Ensemble[ForestSetting]):
+    """A random forest that tries a third of the features at each split."""
 
     def container(self, setting: ForestSetting, grid: Sequence[ForestSetting]) -> ForestSetting:
         return setting
 
-    def fit(self, rows: DataFrame, setting: ForestSetting) -> Model[ForestSetting]:
+    def _fit_vectors(self, vectors: DataFrame, ranges: FeatureRanges, setting: ForestSetting) -> EnsembleModel:
         estimator = RandomForestRegressor(
             maxDepth=setting.max_depth,
             numTrees=setting.n_trees,
@@ -69,44 +99,23 @@ class Forest:
             featureSubsetStrategy="onethird",
             seed=SEED,
         )
-        return _fit_scaled(estimator, rows, self.inputs, EnsembleModel)
+        return EnsembleModel(ranges, estimator.fit(vectors))
 
 
-@dataclass(frozen=True)
-class Boosting:
+class Boosting(_Ensemble[BoostingSetting]):
     """Gradient-boosted trees for squared error."""
 
-    inputs: Sequence[str]
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        return canonical_layout(rows)
-
     def container(self, setting: BoostingSetting, grid: Sequence[BoostingSetting]) -> BoostingSetting:
         return max(other for other in grid if other.max_depth == setting.max_depth)
 
-    def fit(self, rows: DataFrame, setting: BoostingSetting) -> Model[BoostingSetting]:
+    def _fit_vectors(self, vectors: DataFrame, ranges: FeatureRanges, setting: BoostingSetting) -> BoostedModel:
         # Spark ML cuts the lineage of the residuals in the shared folder every ten trees.
-        shared_folder(rows.sparkSession)
+        shared_folder(vectors.sparkSession)
         estimator = GBTRegressor(
             maxDepth=setting.max_depth, maxIter=setting.n_rounds, stepSize=LEARNING_RATE, seed=SEED
         )
-        return _fit_scaled(estimator, rows, self.inputs, BoostedModel)
-
-
-def importance_table(spark: SparkSession, model: EnsembleModel | Unfitted, features: Sequence[str]) -> DataFrame:
-    """Each feature's share of the squared error that the model's splits remove, and its ``place``."""
-    shares = model.ensemble.featureImportances.toArray() if model.n_fit else [0.0] * len(features)
-    ranking = sorted(zip(features, shares), key=lambda entry: (-entry[1], entry[0]))
-    rows = [(feature, share, place, model.n_fit) for place, (feature, share) in enumerate(ranking, 1)]
-    return small_table(spark, rows, "feature string, importance double, place int, n_train bigint")
+        return BoostedModel(ranges, estimator.fit(vectors))
 
 
 def _with_vector(rows: DataFrame, ranges: FeatureRanges) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*ranges.scaled().values())))
-
-
-def _fit_scaled(
-    estimator: RandomForestRegressor | GBTRegressor, rows: DataFrame, features: Sequence[str], kind: type[EnsembleModel]
-) -> Model:
-    ranges = FeatureRanges.fit(rows, features)
-    return kind(ranges, estimator.fit(_with_vector(rows, ranges))) if ranges.n_rows else Unfitted()

@@ -4,13 +4,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import KEY_HASH
 from hearthcast.models.scores import Score
 from hearthcast.models.settings import Setting
 from hearthcast.operators.layout import cached
+from hearthcast.sources.tables import small_table
 
 
 class Model(Protocol[Setting]):
@@ -26,6 +27,9 @@ class Model(Protocol[Setting]):
     def scores(self, rows: DataFrame, settings: Sequence[Setting]) -> list[Score]:
         """Score the model's own setting, or smaller ones that it contains, in one pass."""
 
+    def importances(self) -> dict[str, float]:
+        """Each input's share of the squared error that the splits remove."""
+
 
 class Learner(Protocol[Setting]):
     """A kind of model for ``label``."""
@@ -40,8 +44,12 @@ class Learner(Protocol[Setting]):
     def container(self, setting: Setting, grid: Sequence[Setting]) -> Setting:
         """The largest setting of the grid whose model contains the model for ``setting``."""
 
+    def fit_each(self, tables: Sequence[DataFrame], settings: Sequence[Setting]) -> list[Model[Setting]]:
+        """One model per setting and table, in that order, each with features scaled to its own table's range."""
+
     def fit(self, rows: DataFrame, setting: Setting) -> Model[Setting]:
-        """Scale the features to their range in ``rows`` and fit a model."""
+        """Fit a single model."""
+        return self.fit_each([rows], [setting])[0]
 
 
 class Unfitted:
@@ -55,6 +63,9 @@ class Unfitted:
     def scores(self, rows: DataFrame, settings: Sequence) -> list[Score]:
         return [Score(rows.count())] * len(settings)
 
+    def importances(self) -> dict[str, float]:
+        return {}
+
 
 @contextmanager
 def training_set(learner: Learner, rows: DataFrame) -> Iterator[DataFrame]:
@@ -68,3 +79,11 @@ def fit_model(learner: Learner[Setting], rows: DataFrame, setting: Setting) -> M
     """Fit a single model on all the rows."""
     with training_set(learner, rows) as train:
         return learner.fit(train, setting)
+
+
+def importance_table(spark: SparkSession, learner: Learner, model: Model) -> DataFrame:
+    """One row per input of the learner, unused ones included, with its ``importance`` and ``place``."""
+    shares = dict.fromkeys(learner.inputs, 0.0) | model.importances()
+    ranking = sorted(shares, key=lambda feature: (-shares[feature], feature))
+    rows = [(feature, shares[feature], place, model.n_fit) for place, feature in enumerate(ranking, 1)]
+    return small_table(spark, rows, "feature string, importance double, place int, n_train bigint")

@@ -1,7 +1,8 @@
-"""Growing all trees together, with one aggregation over the rows per level."""
+"""Growing all trees of several forests together, with one pass over the rows per level."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,21 +10,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import KEY_HASH
-from hearthcast.models.learners import Model, Unfitted
-from hearthcast.models.region_forest.counting import CANDIDATES, ROOT_SUMS, candidate_sums, root_sums
+from hearthcast.models.learners import Learner, Model, Unfitted
+from hearthcast.models.region_forest.draws import bootstrap
 from hearthcast.models.region_forest.model import RegionForestModel
-from hearthcast.models.region_forest.trees import Trees, to_bins
+from hearthcast.models.region_forest.splitting import LEAF_SUMS, SPLITS, Level
+from hearthcast.models.region_forest.stretches import binned_by_region, stretches
+from hearthcast.models.region_forest.trees import Trees
 from hearthcast.models.settings import ForestSetting
-from hearthcast.operators.batches import chunks, list_column, matrix
 from hearthcast.operators.layout import cached, partitions_for
 from hearthcast.operators.scaling import FeatureRanges
+from hearthcast.sources.tables import union
 
 # Bin edges are quantiles of about this many distinct rows, as in Spark ML. The trees see all rows.
 EDGE_SAMPLE_ROWS = 10_000
 
+# A bin is kept in one byte, and trees are kept complete, so they double in size with every level.
+MAX_BINS = 256
+MAX_DEPTH = 12
+
+TREES_PER_USUAL_EFFORT = 30
+
+
+class _Input(NamedTuple):
+    """The scaled rows of one forest, and what one aggregation found out about them."""
+
+    rows: DataFrame
+    ranges: FeatureRanges
+    label_range: tuple[float, float]
+    n_distinct: int
+
 
 @dataclass(frozen=True)
-class RegionForest:
+class RegionForest(Learner[ForestSetting]):
     """A random forest on the numeric ``features`` and one indicator per ``region`` among the fitted rows."""
 
     features: Sequence[str]
@@ -39,82 +57,76 @@ class RegionForest:
         alike = [other for other in grid if other.max_bins == setting.max_bins]
         return setting._replace(max_depth=max(s.max_depth for s in alike), n_trees=max(s.n_trees for s in alike))
 
-    def fit(self, rows: DataFrame, setting: ForestSetting) -> Model[ForestSetting]:
-        if not 2 <= setting.max_bins <= 256:
-            raise ValueError("max_bins must lie between 2 and 256")
-        seen = FeatureRanges.fit(rows, [*self.features, "label"])
-        if not seen.n_rows:
-            return Unfitted()
-        ranges = FeatureRanges(seen.n_rows, {name: seen.bounds[name] for name in self.features})
-        scaled = rows.withColumns({"row_hash": F.xxhash64(KEY_HASH, *self.inputs, "label"), **ranges.scaled()})
-        edges = _bin_edges(scaled, self.features, ranges.n_rows, setting.max_bins)
-        with cached(_binned_by_region(scaled, self.features, edges, ranges.n_rows)) as binned:
-            trees = _roots(binned, setting.n_trees, fallback=seen.bounds["label"][0])
+    def fit_each(self, tables: Sequence[DataFrame], settings: Sequence[ForestSetting]) -> list[Model[ForestSetting]]:
+        if not all(2 <= setting.max_bins <= MAX_BINS and setting.max_depth <= MAX_DEPTH for setting in settings):
+            raise ValueError(f"A region forest takes 2 to {MAX_BINS} bins and a depth of at most {MAX_DEPTH}.")
+        inputs = self._describe(tables)
+        models = []
+        for setting in settings:
+            grown = dict(zip(inputs, self._grow([*inputs.values()], setting))) if inputs else {}
+            models += [grown.get(number, Unfitted()) for number in range(len(tables))]
+        return models
+
+    def _describe(self, tables: Sequence[DataFrame]) -> dict[int, _Input]:
+        """The tables that have rows, by their number."""
+        hashed = [rows.withColumn("row_hash", F.xxhash64(KEY_HASH, *self.inputs, "label")) for rows in tables]
+        figures = FeatureRanges.aggregate(self.features), F.min("label"), F.max("label")
+        described = _stacked(hashed).groupBy("forest").agg(*figures, F.approx_count_distinct("row_hash", rsd=0.1))
+        inputs = {}
+        for number, bounds, lowest, highest, n_distinct in sorted(described.collect()):
+            ranges = FeatureRanges.from_aggregate(bounds, self.features)
+            inputs[number] = _Input(hashed[number].withColumns(ranges.scaled()), ranges, (lowest, highest), n_distinct)
+        return inputs
+
+    def _grow(self, inputs: Sequence[_Input], setting: ForestSetting) -> list[RegionForestModel]:
+        edges = _bin_edges(inputs, self.features, setting.max_bins)
+        n_rows = sum(each.ranges.n_rows for each in inputs)
+        n_partitions = partitions_for(n_rows, effort=setting.n_trees / TREES_PER_USUAL_EFFORT)
+        rows = _stacked(each.rows for each in inputs)
+        with cached(binned_by_region(rows, self.features, edges, n_partitions)) as binned:
+            trees = _roots(binned, inputs, setting.n_trees)
             for _ in range(setting.max_depth):
-                trees = trees.deeper(_best_splits(binned, trees, setting.max_bins))
-        return RegionForestModel(ranges, seen.bounds["label"], edges, trees)
+                level = Level.of(trees, setting.n_trees, len(self.features), setting.max_bins)
+                sums = binned.mapInArrow(level.leaf_sums, LEAF_SUMS)
+                by_leaf = sums.repartition(min(n_partitions, len(trees) * trees.n_leaves), "leaf")
+                trees = trees.deeper(by_leaf.mapInArrow(level.best_splits, SPLITS).toArrow())
+        return [
+            RegionForestModel(each.ranges, each.label_range, own_edges, own_trees)
+            for each, own_edges, own_trees in zip(inputs, edges, trees.divided(len(inputs)))
+        ]
 
 
-def _bin_edges(rows: DataFrame, features: Sequence[str], n_rows: int, n_bins: int) -> np.ndarray:
-    """Per feature, quantiles of the distinct rows with the lowest hashes, which are a fair sample."""
-    cuts = f"sequence(1, {n_bins - 1})"
-    quantiles = [f"transform({cuts}, i -> get({name}, (n * i - 1) div {n_bins}))" for name in features]
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return union(rows.withColumn("forest", F.lit(number)) for number, rows in enumerate(tables))
+
+
+def _bin_edges(inputs: Sequence[_Input], features: Sequence[str], n_bins: int) -> np.ndarray:
+    """By forest and feature, quantiles of the distinct rows with the lowest hashes, which are a fair sample."""
     lot = F.expr("shiftrightunsigned(row_hash, 1) / pow(2, 63)")
-    # Only the lowest hashes need a shuffle, unless copies leave too few distinct rows among them.
-    for share in (2 * EDGE_SAMPLE_ROWS / n_rows, 1):
-        sample = rows.where(lot <= share).select("row_hash", *features).distinct().orderBy(lot).limit(EDGE_SAMPLE_ROWS)
-        ordered = sample.selectExpr("count(*) AS n", *(f"sort_array(collect_list({f})) AS {f}" for f in features))
-        n_sampled, *edges = ordered.selectExpr("n", *quantiles).first()
-        if n_sampled == EDGE_SAMPLE_ROWS or share >= 1:
-            break
-    return np.array(edges)
-
-
-def _binned_by_region(rows: DataFrame, features: Sequence[str], edges: np.ndarray, n_rows: int) -> DataFrame:
-    """The rows sorted by region, with one byte per feature.
-
-    Range partitioning spreads a frequent region over many tasks, and the partition that a row
-    came from spreads even identical rows.
-    """
-    order = ["region", "row_hash", "origin"]
-    spread = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(partitions_for(n_rows), *order)
-    kept = ["region", "region_hash", "row_hash", "label"]
-    ordered = spread.sortWithinPartitions("region").withColumn("region_hash", F.xxhash64("region"))
-
-    def add_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            bins = to_bins(matrix(chunk, features), edges).view(np.int8)
-            yield from chunk.select(kept).append_column("bins", list_column(bins)).combine_chunks().to_batches()
-
-    schema = "region string, region_hash bigint, row_hash bigint, label double, bins array<tinyint>"
-    return ordered.select(*kept, *features).mapInArrow(add_bins, schema)
-
-
-def _roots(binned: DataFrame, n_trees: int, fallback: float) -> Trees:
-    """Trees of depth 0. With very few rows a sample can be empty; its tree predicts ``fallback``."""
-    parts = binned.select("row_hash", "label").mapInArrow(
-        lambda batches: (root_sums(chunk, n_trees) for chunk in chunks(batches)), ROOT_SUMS
+    sample = _stacked(each.rows.where(lot * each.n_distinct <= EDGE_SAMPLE_ROWS) for each in inputs)
+    columns = F.expr(f"array({', '.join(f'sort_array(collect_list({name}))' for name in features)}) AS columns")
+    quantiles = f"transform(sequence(1, {n_bins - 1}), cut -> sorted[(size(sorted) * cut - 1) div {n_bins}])"
+    edges = (
+        sample.select("forest", "row_hash", *features)
+        .distinct()
+        .groupBy("forest")
+        .agg(columns)
+        .selectExpr("forest", f"transform(columns, sorted -> {quantiles})")
     )
-    _, weight, total = np.array(sorted(parts.groupBy("tree").sum("weight", "total").collect())).T
-    return Trees.roots(weight, np.where(weight > 0, total / np.maximum(weight, 1), fallback))
+    return np.array([own_edges for _, own_edges in sorted(edges.collect())])
 
 
-def _best_splits(binned: DataFrame, trees: Trees, n_bins: int) -> pa.Table:
-    """The split that removes the most squared error, for every leaf that has a useful one."""
+def _roots(binned: DataFrame, inputs: Sequence[_Input], n_trees: int) -> Trees:
+    """Trees of depth 0. With very few rows a sample can be empty; its tree predicts the lowest label."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield pa.concat_batches(list(candidate_sums(chunk, trees, n_bins)))
+    def sample_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in stretches(batches):
+            samples = (bootstrap(stretch.row_hashes, tree) for tree in range(n_trees))
+            weight, total = np.array([(draws.sum(), draws @ stretch.labels) for draws in samples]).T
+            numbers = stretch.forest * n_trees + np.arange(n_trees)
+            yield pa.record_batch({"tree": numbers, "weight": weight, "total": total})
 
-    def summed(column: str) -> str:
-        return f"array({', '.join(f'sum(get({column}, {cut}))' for cut in range(n_bins - 1))}) AS {column}"
-
-    candidates = binned.mapInArrow(count, CANDIDATES).groupBy("tree", "leaf", "leaf_weight", "feature", "region")
-    sums = candidates.agg(F.expr(summed("weights")), F.expr(summed("residuals")))
-    # Gains are compared as floats, so that equal splits tie whatever order their sums were added in.
-    gain = "if(w > 0 AND w < leaf_weight, float(r * r * leaf_weight / (w * (leaf_weight - w))), 0F)"
-    gains = sums.withColumn("gains", F.expr(f"zip_with(weights, residuals, (w, r) -> {gain})"))
-    cuts = gains.withColumn("cut", F.expr("int(array_position(gains, array_max(gains)) - 1)"))
-    split = "struct(-gains[cut] AS change, feature, region, cut, weights[cut] AS weight, residuals[cut] AS residual)"
-    best = cuts.groupBy("tree", "leaf").agg(F.expr(f"min({split}) AS best"))
-    return best.select("tree", "leaf", "best.*").where("change < 0").toArrow()
+    parts = binned.mapInArrow(sample_sums, "tree bigint, weight double, total double")
+    _, weight, total = np.array(sorted(parts.groupBy("tree").sum("weight", "total").collect())).T
+    lowest = np.repeat([each.label_range[0] for each in inputs], n_trees)
+    return Trees.roots(weight, np.where(weight > 0, total / np.maximum(weight, 1), lowest))

@@ -37,13 +37,19 @@ class RegionForestModel:
         return self.ranges.n_rows
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        whole = ForestSetting(max_depth=self.trees.depth, n_trees=len(self.trees.value))
+        whole = ForestSetting(max_depth=self.trees.depth, n_trees=len(self.trees))
         return rows.withColumn("prediction", self._predictions([whole])[0])
 
     def scores(self, rows: DataFrame, settings: Sequence[ForestSetting]) -> list[Score]:
         predicted = rows.withColumn("predictions", self._predictions(settings))
         return score_pairs(predicted, [(F.col("predictions")[place], "label") for place in range(len(settings))])
 
+    def importances(self) -> dict[str, float]:
+        """All indicators together count as the one input ``region``."""
+        names = {REGION: "region", **dict(enumerate(self.ranges.bounds))}
+        gains = self.trees.gains()
+        return {name: gains[self.trees.feature == number].sum() / (gains.sum() or 1) for number, name in names.items()}
+
     def _predictions(self, settings: Sequence[ForestSetting]) -> Column:
         """An array with the mean of each setting's first trees, cut off at its depth."""
         trees, edges, label_range = self.trees, self.edges, self.label_range

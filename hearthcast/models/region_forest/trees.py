@@ -33,23 +33,30 @@ class Trees:
         no_splits = np.zeros((len(weight), 0), np.int32)
         return cls(no_splits, no_splits, weight[:, None], value[:, None], ())
 
-    @property
-    def depth(self) -> int:
-        return self.value.shape[1].bit_length() - 1
+    def __len__(self) -> int:
+        return len(self.value)
 
     @property
     def first_leaf(self) -> int:
         return self.feature.shape[1]
 
+    @property
+    def n_leaves(self) -> int:
+        return self.first_leaf + 1
+
+    @property
+    def depth(self) -> int:
+        return self.first_leaf.bit_length()
+
     def deeper(self, splits: pa.Table) -> "Trees":
         """The trees with one more level, given the split chosen for some of the leaves.
 
-        A split has ``tree``, ``leaf``, ``feature``, ``cut`` and ``region``, and the ``weight`` and
-        summed ``residual`` of the rows that go to the second child.
+        A split has a ``leaf``, numbered through all trees, its ``feature``, ``cut`` and ``region``,
+        and the ``weight`` and summed ``residual`` of the rows that go to the second child.
         """
         named = splits["region"].drop_null().to_pylist()
         regions = (*self.regions, *sorted(set(named) - set(self.regions)))
-        at = splits["tree"].to_numpy(), splits["leaf"].to_numpy()
+        at = np.divmod(splits["leaf"].to_numpy(), self.n_leaves)
         weight, value = self.weight[:, self.first_leaf :], self.value[:, self.first_leaf :]
 
         feature, cut = np.zeros(weight.shape, np.int32), np.full(weight.shape, NO_CUT, np.int32)
@@ -63,33 +70,45 @@ class Trees:
         return Trees(
             np.hstack([self.feature, feature]),
             np.hstack([self.cut, cut]),
-            np.hstack([self.weight, weights.reshape(len(weight), -1)]),
-            np.hstack([self.value, values.reshape(len(weight), -1)]),
+            np.hstack([self.weight, weights.reshape(len(self), -1)]),
+            np.hstack([self.value, values.reshape(len(self), -1)]),
             regions,
         )
 
+    def divided(self, n_forests: int) -> list["Trees"]:
+        """The trees as consecutive forests of equal size."""
+        arrays = (np.split(array, n_forests) for array in (self.feature, self.cut, self.weight, self.value))
+        return [Trees(*own, self.regions) for own in zip(*arrays)]
+
+    def gains(self) -> np.ndarray:
+        """The squared error that each split removes, in the shape of ``feature``."""
+        parents = self.value[:, : self.first_leaf].repeat(2, axis=1)
+        removed = self.weight[:, 1:] * (self.value[:, 1:] - parents) ** 2
+        return removed[:, 0::2] + removed[:, 1::2]
+
     def cells(self, bins: np.ndarray, names: pa.Array) -> np.ndarray:
         """What the splits look at: each row's place in ``regions`` (-1 if absent), then its bins."""
         places = _index_in(names, self.regions).fill_null(-1).to_numpy()
-        return np.ascontiguousarray(np.column_stack([places, bins]), np.int32)
+        narrowest = np.min_scalar_type(-max(len(self.regions), 1 << 8))
+        return np.ascontiguousarray(np.column_stack([places, bins]), narrowest)
 
     def descend(self, tree: int, cells: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
         """The node that each of the ``rows`` of ``cells`` has reached, at every depth from 0."""
         feature, cut = self.feature[tree].astype(np.intp), self.cut[tree]
         lowest = np.where(feature == REGION, cut, cut + 1)
         highest = np.where(feature == REGION, cut, NO_CUT)
-        flat, bins_start = cells.ravel(), rows * cells.shape[1] + 1
+        bins_start = rows * cells.shape[1] + 1
         node = np.zeros(len(rows), np.intp)
         yield node
         for _ in range(self.depth):
-            cell = flat[bins_start + feature[node]]
-            node = 2 * node + 1 + ((cell >= lowest[node]) & (cell <= highest[node]))
+            cell = cells.take(bins_start + feature.take(node))
+            node = 2 * node + 1 + ((cell >= lowest.take(node)) & (cell <= highest.take(node)))
             yield node
 
 
 def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """For every value, the number of its feature's edges that lie below it."""
-    return np.column_stack([np.searchsorted(*pair) for pair in zip(edges, values.T)]).astype(np.uint8)
+    return np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, values.T)])
 
 
 def _index_in(names: pa.Array | pa.ChunkedArray, known: tuple[str, ...]) -> pa.Array | pa.ChunkedArray:

@@ -27,7 +27,7 @@ def matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
 
 
 def groups(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
-    """Each distinct key in the table with the numbers of its rows."""
+    """Each distinct key in the table with the numbers of its rows, rising."""
     indexed = table.select(keys).append_column("_row", pa.array(np.arange(table.num_rows)))
     grouped = indexed.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
     for key, members in zip(zip(*(grouped[name].to_pylist() for name in keys)), grouped["_row_list"]):
@@ -38,3 +38,17 @@ def list_column(rows: np.ndarray) -> pa.ListArray:
     """A matrix as an Arrow column with one list per row."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
     return pa.ListArray.from_arrays(offsets, rows.ravel())
+
+
+def to_binary(rows: np.ndarray) -> pa.BinaryArray:
+    """A matrix as one opaque value per row, which Spark moves without visiting each number."""
+    data = pa.py_buffer(np.ascontiguousarray(rows).ravel())
+    return pa.Array.from_buffers(pa.binary(rows.shape[1] * rows.itemsize), len(rows), [None, data]).cast(pa.binary())
+
+
+def from_binary(column: pa.Array, dtype: type) -> np.ndarray:
+    """The matrix behind a non-empty ``to_binary`` column."""
+    width = len(column[0].as_py())
+    fixed = column.cast(pa.binary(width))
+    data = fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width)
+    return np.frombuffer(data, dtype).reshape(len(fixed), -1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.operators.lookups import join_lookup
 from hearthcast.operators.ordering import numbered
+from hearthcast.sources.folders import materialize
 
 
 def region_dictionary(rows: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def region_dictionary(rows: DataFrame) -> DataFrame:
     The most frequent name comes first; ties go by code point.
     """
     counts = rows.where("region IS NOT NULL").groupBy("geo_level", "region").agg(F.count("*").alias("n_rows"))
-    placed = numbered(counts, ["geo_level"], [F.desc("n_rows"), "region"])
+    placed = numbered(materialize(counts), ["geo_level"], [F.desc("n_rows"), "region"])
     return placed.select("geo_level", "region", "n_rows", F.expr("int(position - 1) AS region_index"))
 
 

@@ -5,36 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.limits import MAX_BROADCAST_BYTES
+from hearthcast.operators.hot_keys import hot_keys, join_small
 from hearthcast.sources.folders import materialize
 
-MAX_BROADCAST_BYTES = 64 << 20
-N_HOT_KEYS = 10_000
 
-
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    n_hot_keys: int = N_HOT_KEYS,
-) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, without piling a frequent key into one task.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``lookup``, which has one row per non-null key, without piling a frequent key into one task.
 
     The lookup is measured and broadcast if it is small. Otherwise only its entries for the
-    ``n_hot_keys`` most frequent keys are broadcast, and all other rows are joined by shuffle,
-    where no key can hold more than one in ``n_hot_keys`` rows.
+    ``hot_keys`` are broadcast, and all other rows are joined by shuffle.
     """
     keys = list(keys)
     lookup = materialize(lookup)
     n_bytes = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= max_broadcast_bytes:
+    if n_bytes <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, "left")
 
-    # As a struct, a null key matches itself and so counts as hot like any other.
-    keyed = rows.withColumn("_key", F.struct(*keys))
-    frequent = keyed.groupBy("_key").count().orderBy(F.desc("count"), "_key").limit(n_hot_keys)
-    hot_keys = F.broadcast(materialize(frequent.select("_key")))
-    hot_entries = lookup.join(hot_keys, F.struct(*keys) == F.col("_key"), "left_semi")
-    hot = keyed.join(hot_keys, "_key", "left_semi").join(F.broadcast(hot_entries), keys, "left")
-    rest = keyed.join(hot_keys, "_key", "left_anti").join(lookup.hint("merge"), keys, "left")
-    return hot.unionByName(rest).drop("_key")
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(lookup.hint("merge"), keys, "left")
+    hot_entries = F.broadcast(join_small(lookup, hot, keys, "left_semi"))
+    frequent = join_small(rows, hot, keys, "left_semi").join(hot_entries, keys, "left")
+    others = join_small(rows, hot, keys, "left_anti").join(lookup.hint("merge"), keys, "left")
+    return frequent.unionByName(others)

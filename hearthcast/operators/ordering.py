@@ -1,10 +1,13 @@
 """Exact running totals, ranks and quantiles inside groups of any size.
 
-A plain window sorts each group in one task. Here the rows are range-partitioned by group and
-order instead, which cuts a large group into consecutive *slices* of ordinary size and leaves
-small groups whole. Windows then run per group and slice, and each slice is told what the other
-slices of its group hold. Only groups that cross a partition border need such a summary, so it
-has at most two rows per partition and can always be broadcast.
+A plain window sorts each group in one task, and that is all that happens to groups of ordinary
+size. Larger ones are first range-partitioned by group and order, which cuts them into consecutive
+*slices*. The window then runs per group and slice, and each slice is told what the other slices
+of its group hold. Only groups that cross a partition border need such a summary, so it has at
+most two rows per partition and can always be broadcast.
+
+In all functions ``order`` must tell the rows of a group apart. The rows are read once to size the
+groups and again to order them, so callers materialize rows that are costly to compute.
 """
 
 from collections.abc import Sequence
@@ -12,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hearthcast.operators.hot_keys import hot_keys, join_small
 from hearthcast.sources.folders import materialize
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -22,25 +26,22 @@ Order = Sequence[str | Column]
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
-    """Add ``<weight>_so_far``, which includes the row, and the group's ``<weight>_total``.
-
-    ``order`` must tell the rows of a group apart, here and in the other functions.
-    """
-    return _with_totals(_sliced(rows, keys, order), keys, order, weights).drop("_slice")
+    """Add ``<weight>_so_far``, which includes the row, and the group's ``<weight>_total``."""
+    return _with_totals(*_sliced(rows, keys, order), keys, order, weights).drop("_slice")
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    return _with_positions(_sliced(rows, keys, order), keys, order).drop("_slice")
+    return _with_positions(*_sliced(rows, keys, order), keys, order).drop("_slice")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """Like ``numbered``, plus the struct ``previous`` with the ``columns`` of the row before, if any."""
-    sliced = _sliced(rows, keys, [order])
+    sliced, large = _sliced(rows, keys, [order])
     values = F.struct(*columns)
-    last_rows = _split_groups(sliced, keys).groupBy(*keys, "_slice").agg(F.max_by(values, order).alias("_last"))
+    last_rows = large.groupBy(*keys, "_slice").agg(F.max_by(values, order).alias("_last"))
     handed_on = last_rows.withColumn("_last", F.lag("_last").over(_across(keys)))
-    placed = _join_summary(_with_positions(sliced, keys, [order]), handed_on, [*keys, "_slice"])
+    placed = join_small(_with_positions(sliced, large, keys, [order]), handed_on, [*keys, "_slice"])
     previous = F.coalesce(F.lag(values).over(_within(keys, [order])), "_last")
     return placed.withColumn("previous", previous).drop("_slice", "_last")
 
@@ -48,15 +49,14 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, columns: Seq
 def ranked(rows: DataFrame, keys: Sequence[str], value: str, tiebreak: Sequence[str]) -> DataFrame:
     """Add ``group_size``, the group's ``median`` value and the ``rank`` from the top, shared by ties."""
     order = [F.desc(value), *tiebreak]
-    sliced = _sliced(rows, keys, order)
+    sliced, large = _sliced(rows, keys, order)
     within = _within(keys, order)
     median = F.avg(F.expr(f"if(abs(2 * position - group_size - 1) <= 1, {value}, NULL)"))
 
-    split = _split_groups(sliced, keys)
-    split_medians = _with_positions(split, keys, order).groupBy(*keys).agg(median.alias("_median"))
-    split_ties = _summaries(split.withColumn("_ties", F.lit(1)), [*keys, value], ["_ties"])
-    placed = _with_positions(sliced, keys, order)
-    placed = _join_summary(_join_summary(placed, split_medians, keys), split_ties, [*keys, value, "_slice"])
+    large_medians = _with_positions(large, large, keys, order).groupBy(*keys).agg(median.alias("_median"))
+    split_ties = _summaries(large.withColumn("_ties", F.lit(1)), [*keys, value], ["_ties"])
+    placed = _with_positions(sliced, large, keys, order)
+    placed = join_small(join_small(placed, large_medians, keys), split_ties, [*keys, value, "_slice"])
 
     ties_ahead_in_slice = F.row_number().over(within) - F.rank().over(_within(keys, order[:1]))
     return placed.select(
@@ -73,7 +73,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: Colum
     Every row weighs 1 unless ``weight`` says otherwise. Aggregate the result with ``value_at``.
     """
     weighed = rows.groupBy(*keys, value).agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
-    return running_totals(weighed, keys, [value], ["weight"])
+    return running_totals(materialize(weighed), keys, [value], ["weight"])
 
 
 def value_at(value: str, rank: str) -> Column:
@@ -84,9 +84,17 @@ def value_at(value: str, rank: str) -> Column:
     return F.expr(f"min(if(weight_so_far >= {rank}, {value}, NULL))")
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``_slice``, and those of the large groups alone."""
+    hot = hot_keys(rows, keys)
+    whole = rows.withColumn("_slice", F.lit(0))
+    if hot is None:
+        # The optimizer drops every summary of the empty table, which leaves a plain window.
+        return whole, whole.limit(0)
     # Spark draws the range borders anew on every evaluation; the checkpoint fixes them.
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    spread = join_small(rows, hot, keys, "left_semi").repartitionByRange(*keys, *order)
+    large = materialize(spread.withColumn("_slice", F.spark_partition_id()))
+    return join_small(whole, hot, keys, "left_anti").unionByName(large), large
 
 
 def _within(keys: Sequence[str], order: Order) -> WindowSpec:
@@ -97,10 +105,10 @@ def _across(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_slice")
 
 
-def _summaries(sliced: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+def _summaries(large: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """One row for every slice of a split group, with ``<weight>_earlier`` and ``<weight>_overall``."""
     across = _across(keys)
-    sums = sliced.groupBy(*keys, "_slice").agg(*(F.sum(weight).alias(weight) for weight in weights))
+    sums = large.groupBy(*keys, "_slice").agg(*(F.sum(weight).alias(weight) for weight in weights))
     summaries = sums.select(
         *keys,
         "_slice",
@@ -111,29 +119,20 @@ def _summaries(sliced: DataFrame, keys: Sequence[str], weights: Sequence[str]) -
     return summaries.where("_n_slices > 1").drop("_n_slices")
 
 
-def _split_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    slices = _summaries(sliced.withColumn("_row", F.lit(1)), keys, ["_row"])
-    return _join_summary(sliced, slices, [*keys, "_slice"], "left_semi")
-
-
-def _join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    # Joining on a struct lets null keys match.
-    key = F.struct(*keys)
-    keyed_summary = F.broadcast(summary.withColumn("_key", key).drop(*keys))
-    return rows.withColumn("_key", key).join(keyed_summary, "_key", how).drop("_key")
-
-
-def _with_totals(sliced: DataFrame, keys: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
+def _with_totals(
+    sliced: DataFrame, large: DataFrame, keys: Sequence[str], order: Order, weights: Sequence[str]
+) -> DataFrame:
     within = _within(keys, order)
     totals = []
     for weight in weights:
         so_far = F.sum(weight).over(within.rowsBetween(*_SO_FAR)) + F.expr(f"coalesce({weight}_earlier, 0)")
         total = F.coalesce(f"{weight}_overall", F.sum(weight).over(within.rowsBetween(*_ALL)))
         totals += [so_far.alias(f"{weight}_so_far"), total.alias(f"{weight}_total")]
-    told = _join_summary(sliced, _summaries(sliced, keys, weights), [*keys, "_slice"])
+    told = join_small(sliced, _summaries(large, keys, weights), [*keys, "_slice"])
     return told.select(*sliced.columns, *totals)
 
 
-def _with_positions(sliced: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    counted = _with_totals(sliced.withColumn("_row", F.lit(1)), keys, order, ["_row"])
+def _with_positions(sliced: DataFrame, large: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    ones = (rows.withColumn("_row", F.lit(1)) for rows in (sliced, large))
+    counted = _with_totals(*ones, keys, order, ["_row"])
     return counted.drop("_row").withColumnsRenamed({"_row_so_far": "position", "_row_total": "group_size"})

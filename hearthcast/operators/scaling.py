@@ -17,11 +17,21 @@ class FeatureRanges:
     n_rows: int
     bounds: dict[str, tuple[float, float]]
 
+    @staticmethod
+    def aggregate(features: Sequence[str]) -> Column:
+        """The aggregate whose value ``from_aggregate`` reads."""
+        return F.expr(f"struct(count(*), {', '.join(f'array(min({name}), max({name}))' for name in features)})")
+
+    @classmethod
+    def from_aggregate(cls, value: Sequence, features: Sequence[str]) -> "FeatureRanges":
+        """The ranges that ``aggregate`` found."""
+        n_rows, *bounds = value
+        return cls(n_rows, dict(zip(features, map(tuple, bounds))))
+
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "FeatureRanges":
         """Learn the ranges in one aggregation."""
-        n_rows, *bounds = rows.selectExpr("count(*)", *(f"array(min({name}), max({name}))" for name in features)).first()
-        return cls(n_rows, dict(zip(features, map(tuple, bounds))))
+        return cls.from_aggregate(rows.agg(cls.aggregate(features)).first()[0], features)
 
     def scaled(self) -> dict[str, Column]:
         """Each feature mapped so that its range becomes 0 to 1, unclipped; a constant one gives 0.5."""

@@ -120,7 +120,7 @@ def metro_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each neighborhood's price within its metro area, property type and month, and relate it to their median."""
     current = current_prices(read_tracker(spark, data_dir, "neighborhood"), "metro_id").drop("month_no")
     peers = ["metro_id", "property_type", "period_begin"]
-    placed = ranked(current.dropna(subset=["price", "metro_id"]), peers, "price", tiebreak=["region_id"])
+    placed = ranked(materialize(current.dropna(subset=["price", "metro_id"])), peers, "price", tiebreak=["region_id"])
     return placed.selectExpr(
         *MONTH_KEY,
         "metro_id",

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.functions.splits import HOLDOUT, cross_validation
-from hearthcast.models.ensembles import Boosting, importance_table
-from hearthcast.models.learners import fit_model, training_set
+from hearthcast.models.ensembles import Boosting
+from hearthcast.models.learners import fit_model, importance_table, training_set
 from hearthcast.models.settings import NEIGHBORHOOD_GRIDS, BoostingSetting
 from hearthcast.models.tuning import search_rows
 from hearthcast.plans.datasets import complete_sales
@@ -25,7 +25,7 @@ def boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by the squared error that their splits remove in the untuned model."""
     train, _ = _train_and_test(spark, data_dir)
-    return importance_table(spark, fit_model(NEIGHBORHOOD_BOOSTING, train, BoostingSetting()), SALE_FEATURES)
+    return importance_table(spark, NEIGHBORHOOD_BOOSTING, fit_model(NEIGHBORHOOD_BOOSTING, train, BoostingSetting()))
 
 
 def boosting_holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:

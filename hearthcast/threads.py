@@ -1,5 +1,6 @@
 """Submitting independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_THREADS = 6
+MAX_THREADS = 8
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -22,3 +23,17 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def once_per_item(action: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """Wrap ``action`` so that threads asking for the same item wait for one run and share its result."""
+    locks: dict[Item, threading.Lock] = {}
+    results: dict[Item, Result] = {}
+
+    def shared(item: Item) -> Result:
+        with locks.setdefault(item, threading.Lock()):
+            if item not in results:
+                results[item] = action(item)
+            return results[item]
+
+    return shared
