@@ -16,7 +16,7 @@ from hearthcast.jobs import (
 )
 from hearthcast.plans.features import encoding, tables
 from hearthcast.plans.ingest import exports, releases, store
-from hearthcast.plans.markets import areas, similarity, trends
+from hearthcast.plans.markets import areas, signals, similarity, trends
 from hearthcast.plans.modelling import boosting, errors, forecasts, forests, linear_fits, linear_studies
 from hearthcast.plans.quality import audits, profiles, sketches
 from hearthcast.streaming import exports as arriving_exports
@@ -29,7 +29,7 @@ REPORTS = (
     *(profiles, audits, sketches),
     *(tables, encoding),
     *(linear_fits, linear_studies, forests, boosting, errors, forecasts),
-    *(trends, areas, similarity),
+    *(trends, areas, signals, similarity),
 )
 STREAMS = (arriving_exports, arriving_releases, arriving_scores)
 

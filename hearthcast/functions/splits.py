@@ -5,6 +5,7 @@ row's side therefore depends on neither row order, partitioning nor other rows,
 decides the same way, and versions of a month never straddle train and test.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -22,15 +23,20 @@ N_FOLDS = {"state": 5, "county": 3, "zip": 3, "neighborhood": 3}
 KEY_HASH = "key_hash"
 
 
-def key_hash() -> Column:
-    """The first 32 bits of the MD5 of the seed and the month's key.
+def seeded_hash(columns: Sequence[str]) -> Column:
+    """The first 32 bits of the MD5 of the seed and the columns, which any other tool can reproduce."""
+    return F.expr(f"bigint(conv(left(md5(concat_ws('|', '{SEED}', {', '.join(columns)})), 8), 16, 10))")
 
-    The other functions here expect it in the column ``KEY_HASH``.
+
+def key_hash(columns: Sequence[str] = MONTH_KEY) -> Column:
+    """The hash of the month's key, which the other functions here expect in the column ``KEY_HASH``.
+
+    A table whose ``columns`` lack that key is split row by row, on all its values.
     """
-    return F.expr(f"bigint(conv(left(md5(concat_ws('|', '{SEED}', {', '.join(MONTH_KEY)})), 8), 16, 10))")
+    return seeded_hash(MONTH_KEY if set(MONTH_KEY) <= set(columns) else columns)
 
 
-def is_train(percent: int | Column) -> Column:
+def is_train(percent: int) -> Column:
     """True for about ``percent`` of the months."""
     return F.expr(f"{KEY_HASH} % 100") < percent
 

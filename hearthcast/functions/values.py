@@ -15,7 +15,7 @@ def _finite_sql(name: str) -> str:
 
 def all_finite(*names: str) -> Column:
     """True where none of the columns is missing, else false."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {_finite_sql(name)}" for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {_finite_sql(name)}" for name in names) or "true")
 
 
 def count_missing(*names: str) -> Column:

@@ -51,9 +51,13 @@ def row_counts(trackers: Mapping[str, DataFrame], percent: int = SAMPLE_PERCENT)
 def write_samples(spark: SparkSession, sources: Mapping[str, str], output_dir: str) -> DataFrame:
     """Write each level's sample and the ``row_counts`` as CSV inside ``output_dir``; print and return the counts."""
     trackers = {level: load_tracker(spark, path, tracker_columns(level)) for level, path in sources.items()}
-    side_by_side(spark, lambda level: write_csv(clean_sample(trackers[level], level), output_dir, sample_name(level)), sources)
+
+    def write(level: str) -> str:
+        return write_csv(clean_sample(trackers[level], level), output_dir, sample_name(level))
+
+    side_by_side(spark, write, sources)
     counts = row_counts(trackers)
-    report = small_table(spark, counts.collect(), counts.schema)
+    report = small_table(spark, sorted(counts.collect()), counts.schema)
     write_csv(report.coalesce(1), output_dir, "cleaning_report")
     return show("Rows read, dropped and sampled", report)
 

@@ -26,7 +26,12 @@ from hearthcast.threads import side_by_side
 # All levels are split alike here, so that their errors compare.
 TRAIN_PERCENT = 80
 
-TREE_MODELS = {"forest": (Forest(SALE_FEATURES), ForestSetting()), "boosting": (Boosting(SALE_FEATURES), BoostingSetting())}
+TREE_MODELS = {
+    "forest": (Forest(SALE_FEATURES), ForestSetting()),
+    "boosting": (Boosting(SALE_FEATURES), BoostingSetting()),
+}
+
+RESULTS = "geo_level string, model string, n_train bigint, n_test bigint, rmse double, r2 double, fit_seconds double"
 
 
 class Entry(NamedTuple):
@@ -79,8 +84,7 @@ def run(spark: SparkSession, sources: Mapping[str, str], output_dir: str) -> Dat
             for entry in families[family](with_train_share(complete_rows(trackers[level]), TRAIN_PERCENT))
             if entry.n_train and entry.score.n_rows
         ]
-        schema = "geo_level string, model string, n_train bigint, n_test bigint, rmse double, r2 double, fit_seconds double"
-        return small_table(spark, rows, schema).coalesce(1)
+        return small_table(spark, rows, RESULTS).coalesce(1)
 
     def step(task: tuple[str, str]) -> DataFrame:
         return write_once(spark, f"{output_dir}/finished", "_".join(task), lambda: results(*task))

@@ -21,12 +21,13 @@ def with_clusters(points: DataFrame, key: str, coordinates: Sequence[str], k: in
     Of several seeded starts, the one with the most non-empty clusters and then the lowest cost is
     kept. Equal points are fitted as one weighted point, in a layout fixed by ``key``.
     """
-    n_points = points.count()
-    if not n_points:
+    spots = points.groupBy(*coordinates).agg(F.count("*").alias("weight"), F.min(key).alias(key))
+    n_spots = spots.count()
+    if n_spots < 2:
         return points.withColumn("cluster", F.lit(0))
+    k = min(k, n_spots)
     vector = array_to_vector(F.array(*coordinates))
-    spots = points.groupBy(*coordinates).agg(F.count("*").alias("weight"), F.min(key).alias(key))
-    placed = spots.repartition(partitions_for(n_points), key).sortWithinPartitions(key)
+    placed = spots.repartition(partitions_for(n_spots), key).sortWithinPartitions(key)
 
     with cached(placed.select(vector.alias("features"), "weight")) as train:
 

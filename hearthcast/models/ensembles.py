@@ -4,6 +4,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
@@ -36,13 +37,25 @@ class EnsembleModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.ensemble.transform(_with_vector(rows, self.ranges)).drop("features")
 
-    def scores(self, rows: DataFrame, settings: Sequence[ForestSetting]) -> list[Score]:
-        return score_pairs(self.predict(rows), [(F.col("prediction"), "label")]) * len(settings)
-
     def importances(self) -> dict[str, float]:
         return dict(zip(self.ranges.bounds, self.ensemble.featureImportances.toArray()))
 
 
+@dataclass(frozen=True)
+class ForestModel(EnsembleModel):
+    """A random forest, whose predictions stay within the ``label_range`` of the fitted rows."""
+
+    label_range: tuple[float, float]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        # With very few rows a tree's sample can be empty, and Spark ML lets such a tree predict 0.
+        lowest, highest = map(F.lit, self.label_range)
+        return super().predict(rows).withColumn("prediction", F.greatest(lowest, F.least(highest, "prediction")))
+
+    def scores(self, rows: DataFrame, settings: Sequence[ForestSetting]) -> list[Score]:
+        return score_pairs(self.predict(rows), [(F.col("prediction"), "label")]) * len(settings)
+
+
 class BoostedModel(EnsembleModel):
     """Boosted trees, whose first trees are the models with fewer rounds."""
 
@@ -54,6 +67,14 @@ class BoostedModel(EnsembleModel):
         return [Score.of(n_rows, mses[setting.n_rounds - 1], variance) for setting in settings]
 
 
+class _Scaled(NamedTuple):
+    """A table with the scaled vector ``features``, and the ranges found in it."""
+
+    vectors: DataFrame
+    ranges: FeatureRanges
+    label_range: tuple[float, float]
+
+
 @dataclass(frozen=True)
 class _Ensemble(Learner[Setting]):
     """A Spark ML estimator behind min-max scaling, which is learned once per table."""
@@ -69,20 +90,22 @@ class _Ensemble(Learner[Setting]):
         return materialize(canonical_layout(rows))
 
     def fit_each(self, tables: Sequence[DataFrame], settings: Sequence[Setting]) -> list[Model[Setting]]:
-        def scale(rows: DataFrame) -> tuple[FeatureRanges, DataFrame]:
-            ranges = FeatureRanges.fit(rows, self.features)
-            return ranges, _with_vector(rows, ranges)
-
-        def fit(task: tuple[Setting, tuple[FeatureRanges, DataFrame]]) -> Model[Setting]:
-            setting, (ranges, vectors) = task
-            return self._fit_vectors(vectors, ranges, setting) if ranges.n_rows else Unfitted()
+        def fit(task: tuple[Setting, _Scaled]) -> Model[Setting]:
+            setting, scaled = task
+            return self._fit_scaled(scaled, setting) if scaled.ranges.n_rows else Unfitted()
 
         spark = tables[0].sparkSession
-        return side_by_side(spark, fit, product(settings, side_by_side(spark, scale, tables)))
+        return side_by_side(spark, fit, product(settings, side_by_side(spark, self._scale, tables)))
+
+    def _scale(self, rows: DataFrame) -> _Scaled:
+        figures = FeatureRanges.aggregate(self.features), F.min("label"), F.max("label")
+        bounds, lowest, highest = rows.agg(*figures).first()
+        ranges = FeatureRanges.from_aggregate(bounds, self.features)
+        return _Scaled(_with_vector(rows, ranges), ranges, (lowest, highest))
 
     @abstractmethod
-    def _fit_vectors(self, vectors: DataFrame, ranges: FeatureRanges, setting: Setting) -> Model[Setting]:
-        """Fit the estimator on rows that have the scaled ``features`` vector."""
+    def _fit_scaled(self, scaled: _Scaled, setting: Setting) -> Model[Setting]:
+        """Fit the estimator on a table that has rows."""
 
 
 class Forest(_Ensemble[ForestSetting]):
@@ -91,7 +114,7 @@ class Forest(_Ensemble[ForestSetting]):
     def container(self, setting: ForestSetting, grid: Sequence[ForestSetting]) -> ForestSetting:
         return setting
 
-    def _fit_vectors(self, vectors: DataFrame, ranges: FeatureRanges, setting: ForestSetting) -> EnsembleModel:
+    def _fit_scaled(self, scaled: _Scaled, setting: ForestSetting) -> ForestModel:
         estimator = RandomForestRegressor(
             maxDepth=setting.max_depth,
             numTrees=setting.n_trees,
@@ -99,7 +122,7 @@ class Forest(_Ensemble[ForestSetting]):
             featureSubsetStrategy="onethird",
             seed=SEED,
         )
-        return EnsembleModel(ranges, estimator.fit(vectors))
+        return ForestModel(scaled.ranges, estimator.fit(scaled.vectors), scaled.label_range)
 
 
 class Boosting(_Ensemble[BoostingSetting]):
@@ -108,13 +131,13 @@ class Boosting(_Ensemble[BoostingSetting]):
     def container(self, setting: BoostingSetting, grid: Sequence[BoostingSetting]) -> BoostingSetting:
         return max(other for other in grid if other.max_depth == setting.max_depth)
 
-    def _fit_vectors(self, vectors: DataFrame, ranges: FeatureRanges, setting: BoostingSetting) -> BoostedModel:
+    def _fit_scaled(self, scaled: _Scaled, setting: BoostingSetting) -> BoostedModel:
         # Spark ML cuts the lineage of the residuals in the shared folder every ten trees.
-        shared_folder(vectors.sparkSession)
+        shared_folder(scaled.vectors.sparkSession)
         estimator = GBTRegressor(
             maxDepth=setting.max_depth, maxIter=setting.n_rounds, stepSize=LEARNING_RATE, seed=SEED
         )
-        return BoostedModel(ranges, estimator.fit(vectors))
+        return BoostedModel(scaled.ranges, estimator.fit(scaled.vectors))
 
 
 def _with_vector(rows: DataFrame, ranges: FeatureRanges) -> DataFrame:

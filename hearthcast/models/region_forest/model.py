@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.models.learners import Unfitted
-from hearthcast.models.region_forest.trees import Trees, to_bins
+from hearthcast.models.region_forest.trees import REGION, Trees, to_bins
 from hearthcast.models.scores import Score, score_pairs
 from hearthcast.models.settings import ForestSetting
 from hearthcast.operators.batches import list_column

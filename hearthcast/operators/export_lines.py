@@ -4,7 +4,7 @@ Lines are parsed where they lie, beside a looked-up description of their file's
 file is ever gathered in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.csv_fields import READERS, split_record
@@ -15,11 +15,14 @@ LINE_KEY = ("file_id", "line_no", "geo_level")
 ACCEPTED_COLUMNS = (*LINE_KEY, *TRACKER.names)
 QUARANTINE_COLUMNS = (*LINE_KEY, "line_text", "reason")
 
+# The tracker's columns by their SQL type.
+_COLUMNS = {kind: [field.name for field in TRACKER if field.dataType.simpleString() == kind] for kind in READERS}
+
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header_text`` and its fields as ``names``, which are null if the quoting is broken."""
-    first = lines.where("line_no = 1")
-    return first.select("file_id", F.col("line_text").alias("header_text"), split_record(F.col("line_text")).alias("names"))
+    text = F.col("line_text")
+    return lines.where("line_no = 1").select("file_id", text.alias("header_text"), split_record(text).alias("names"))
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
@@ -29,22 +32,40 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     for quarantine is ``malformed`` (broken quoting, wrong field count or no readable header) or
     ``bad_key`` (part of the key is missing or not of its type).
     """
-    wanted = ", ".join(map(repr, TRACKER.names))
-    layouts = headers(lines).selectExpr(
-        "file_id",
-        "array_size(names) AS n_fields",
-        f"transform(array({wanted}), name -> int(array_position(transform(names, n -> lower(n)), name) - 1)) AS places",
-    )
-    fields = join_lookup(lines, layouts, ["file_id"]).withColumn("fields", split_record(F.col("line_text")))
-    texts = fields.selectExpr(
+    reason = f"""CASE
+        WHEN line_no = 1 THEN NULL
+        WHEN well_formed IS NOT TRUE THEN 'malformed'
+        WHEN {" OR ".join(f"{name} IS NULL" for name in VERSION_KEY)} THEN 'bad_key'
+    END"""
+    shelf = "CASE WHEN line_no = 1 THEN 'header' WHEN reason IS NULL THEN 'accepted' ELSE 'quarantine' END"
+    shelved = _typed(lines).withColumn("reason", F.expr(reason)).withColumn("shelf", F.expr(shelf))
+    return shelved.withColumn("line_text", F.expr("if(shelf = 'accepted', NULL, line_text)")).drop("well_formed")
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Each file's ``n_fields`` and, per SQL type, where the columns of that type stand; -1 if absent."""
+
+    def places(columns: list[str]) -> Column:
+        return F.transform(F.lit(columns), lambda name: (F.array_position("names", name) - 1).cast("int"))
+
+    lowered = headers(lines).withColumn("names", F.transform("names", F.lower))
+    by_type = (places(columns).alias(f"{kind}_places") for kind, columns in _COLUMNS.items())
+    return lowered.select("file_id", F.array_size("names").alias("n_fields"), *by_type)
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    """The lines with the tracker's columns and whether they are ``well_formed``."""
+
+    # One loop per type instead of one expression per column keeps the generated code small enough
+    # for the JVM to compile.
+    def values(kind: str) -> Column:
+        return F.transform(F.transform(f"{kind}_places", lambda place: F.get("fields", place)), READERS[kind])
+
+    fields = join_lookup(lines, _layouts(lines), ["file_id"]).withColumn("fields", split_record(F.col("line_text")))
+    source = {name: f"{kind}_values[{at}]" for kind, columns in _COLUMNS.items() for at, name in enumerate(columns)}
+    return fields.withColumns({f"{kind}_values": values(kind) for kind in _COLUMNS}).selectExpr(
         *LINE_KEY,
         "line_text",
         "array_size(fields) = n_fields AS well_formed",
-        *(f"get(fields, places[{place}]) AS {name}" for place, name in enumerate(TRACKER.names)),
+        *(f"{source[name]} AS {name}" for name in TRACKER.names),
     )
-    typed = texts.withColumns({field.name: READERS[field.dataType.simpleString()](field.name) for field in TRACKER})
-    lacks_key = " OR ".join(f"{name} IS NULL" for name in VERSION_KEY)
-    reason = f"CASE WHEN line_no = 1 THEN NULL WHEN well_formed IS NOT TRUE THEN 'malformed' WHEN {lacks_key} THEN 'bad_key' END"
-    shelf = "CASE WHEN line_no = 1 THEN 'header' WHEN reason IS NULL THEN 'accepted' ELSE 'quarantine' END"
-    shelved = typed.withColumn("reason", F.expr(reason)).withColumn("shelf", F.expr(shelf))
-    return shelved.withColumn("line_text", F.expr("if(shelf = 'accepted', NULL, line_text)")).drop("well_formed")

@@ -33,7 +33,8 @@ def canonical_layout(rows: DataFrame) -> DataFrame:
     n_partitions = partitions_for(rows.count())
     counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     bundles = counted.withColumn("_bundle", F.expr(f"explode(sequence(1, least(_copies, {n_partitions})))"))
-    placed = bundles.repartition(n_partitions, *columns, "_bundle").sortWithinPartitions(*columns, "_bundle")
+    partition = (F.pmod(F.hash(*columns), n_partitions) + F.col("_bundle").cast("int")) % n_partitions
+    placed = bundles.repartitionById(n_partitions, partition).sortWithinPartitions(*columns)
     bundle_size = f"int((_copies - _bundle) div {n_partitions}) + 1"
     return placed.withColumn("_copy", F.expr(f"explode(array_repeat(true, {bundle_size}))")).select(*columns)
 

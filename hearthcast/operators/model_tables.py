@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import KEY_HASH, TRAIN_PERCENT, is_train, key_hash
 from hearthcast.functions.values import all_finite, finite, zero_filled
-from hearthcast.schema import COUNTS, LIST_MEASURES, LIST_PRICE, MONTH_KEY, SALE_FEATURES, SALE_PRICE
+from hearthcast.schema import COUNTS, LIST_MEASURES, LIST_PRICE, SALE_FEATURES, SALE_PRICE
 
-# The tracker columns that a split sale price table and a split list price table are made from.
-SALE_INPUTS = (*MONTH_KEY, *SALE_FEATURES, SALE_PRICE)
-LIST_INPUTS = (*MONTH_KEY, "region", *LIST_MEASURES, LIST_PRICE)
+# The tracker columns that a sale price table and a list price table cannot do without.
+SALE_INPUTS = (*SALE_FEATURES, SALE_PRICE)
+LIST_INPUTS = ("period_begin", "region", *LIST_MEASURES, LIST_PRICE)
+
+# The columns that each missing-value policy insists on. Whatever else is missing becomes 0.
+NULL_POLICIES = {"skip": SALE_INPUTS, "fill_features": (SALE_PRICE,), "fill_all": ()}
 
 
 @dataclass(frozen=True)
@@ -36,13 +39,14 @@ TARGETS = (RAW, LOG)
 
 def complete_rows(tracker: DataFrame) -> DataFrame:
     """Sale price table that skips rows lacking the price or any feature."""
-    complete = tracker.where(all_finite(*SALE_FEATURES, SALE_PRICE))
+    complete = tracker.where(all_finite(*SALE_INPUTS))
     return complete.withColumns({**{name: F.expr(f"double({name})") for name in COUNTS}, "label": F.col(SALE_PRICE)})
 
 
 def zero_filled_rows(tracker: DataFrame) -> DataFrame:
     """Sale price table that keeps every row, with 0 for missing features and missing prices."""
-    return tracker.withColumns({**{name: zero_filled(name) for name in SALE_FEATURES}, "label": zero_filled(SALE_PRICE)})
+    features = {name: zero_filled(name) for name in SALE_FEATURES}
+    return tracker.withColumns({**features, "label": zero_filled(SALE_PRICE)})
 
 
 def list_price_inputs(tracker: DataFrame) -> DataFrame:
@@ -69,4 +73,4 @@ def with_split(rows: DataFrame, level: str) -> DataFrame:
 
 def with_train_share(rows: DataFrame, percent: int) -> DataFrame:
     """Add the key hash and ``is_train``, which holds for about ``percent`` of the months."""
-    return rows.withColumn(KEY_HASH, key_hash()).withColumn("is_train", is_train(percent))
+    return rows.withColumn(KEY_HASH, key_hash(rows.columns)).withColumn("is_train", is_train(percent))

@@ -2,7 +2,7 @@
 
 These few hundred numbers determine every linear fit on a group and every linear model's error on
 it, and the numbers of two groups add up to those of their union. One scan therefore serves a
-whole grid search, back-test or per-state comparison.
+whole grid search, back-test or per-state comparison. All summarized values must be finite.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from hearthcast.limits import MAX_KEYS_PER_TASK
 from hearthcast.operators.batches import chunks, groups, matrix
 
 
@@ -132,27 +133,27 @@ def reduce_moments(rows: DataFrame, summarize: Summarizer, key_schema: StructTyp
     return per_task.repartition(*keys).mapInArrow(lambda batches: add_up(_unpacker(keys, width), batches), schema)
 
 
-def grouped_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], repeats: str | None = None) -> DataFrame:
-    """One row per key with the packed ``moments`` of the columns, which must all be finite."""
+def grouped_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key with the packed ``moments`` of the columns, however many values the first key takes.
 
-    def summarize(chunk: pa.Table) -> Iterator[tuple[tuple, Moments]]:
-        values = matrix(chunk, columns)
-        counts = chunk[repeats].to_numpy() if repeats else None
-        for key, members in groups(chunk, keys):
-            yield key, Moments.of(values[members], counts[members] if repeats else None)
-
-    needed = rows.select(*keys, *columns, *([repeats] if repeats else []))
-    return reduce_moments(needed, summarize, needed.schema[: len(keys)], len(columns))
+    A task that meets each key only once would send more than it read. So with many keys the rows
+    are first brought together by a rebalance, which still splits a frequent key over many tasks.
+    """
+    n_keys = rows.agg(F.approx_count_distinct(keys[0])).first()[0]
+    needed = rows.select(*keys, *columns)
+    is_scattered = n_keys > MAX_KEYS_PER_TASK.of(rows.sparkSession)
+    return _packed_moments(needed.hint("rebalance", *keys) if is_scattered else needed, keys, columns)
 
 
 def cell_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Cells:
-    """Fetch ``grouped_moments`` for keys with a fixed, small set of values, such as folds or years."""
-    return _fetch(grouped_moments(rows, keys, columns), len(columns))
+    """Fetch the moments for keys with a fixed, small set of values, such as folds or years."""
+    return _fetch(_packed_moments(rows, keys, columns), len(columns))
 
 
 def total_moments(rows: DataFrame, columns: Sequence[str], repeats: str | None = None) -> Moments:
     """The moments of all rows, each counted once or as often as the column ``repeats`` says."""
-    return _fetch(grouped_moments(rows.withColumn("all", F.lit(True)), ["all"], columns, repeats), len(columns)).total()
+    packed = _packed_moments(rows.withColumn("all", F.lit(True)), ["all"], columns, repeats)
+    return _fetch(packed, len(columns)).total()
 
 
 def merged_moments(packed: DataFrame, width: int) -> Moments:
@@ -161,6 +162,16 @@ def merged_moments(packed: DataFrame, width: int) -> Moments:
     return _fetch(reduce_moments(rows, _unpacker(["all"], width), rows.schema[:1], width), width).total()
 
 
+def unpack_column(packed: pa.Array | pa.ChunkedArray, width: int) -> list[Moments]:
+    """The moments in an Arrow column of packed ones."""
+    return [Moments.unpack(value.values.to_numpy(), width) for value in packed]
+
+
+def packed_count(packed: str = "moments") -> Column:
+    """The number of rows that a column of packed moments summarizes."""
+    return F.expr(f"bigint({packed}[0])")
+
+
 def pair_correlation() -> Column:
     """The Pearson correlation in the packed ``moments`` of two columns; null if either is constant."""
     low_a, low_b, high_a, high_b, scatter_aa, scatter_ab, _, scatter_bb = (f"moments[{at}]" for at in range(3, 11))
@@ -168,10 +179,22 @@ def pair_correlation() -> Column:
     return F.expr(f"if({low_a} < {high_a} AND {low_b} < {high_b}, greatest(-1D, least(1D, {correlation})), NULL)")
 
 
+def _packed_moments(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], repeats: str | None = None
+) -> DataFrame:
+    def summarize(chunk: pa.Table) -> Iterator[tuple[tuple, Moments]]:
+        by_column = matrix(chunk, columns).T
+        counts = chunk[repeats].to_numpy() if repeats else None
+        for key, members in groups(chunk, keys):
+            yield key, Moments.of(by_column.take(members, axis=1).T, counts[members] if repeats else None)
+
+    needed = rows.select(*keys, *columns, *([repeats] if repeats else []))
+    return reduce_moments(needed, summarize, needed.schema[: len(keys)], len(columns))
+
+
 def _unpacker(keys: Sequence[str], width: int) -> Summarizer:
     def unpack(chunk: pa.Table) -> Iterator[tuple[tuple, Moments]]:
-        for key, packed in zip(zip(*(chunk[name].to_pylist() for name in keys)), chunk["moments"]):
-            yield key, Moments.unpack(packed.values.to_numpy(), width)
+        return zip(zip(*(chunk[name].to_pylist() for name in keys)), unpack_column(chunk["moments"], width))
 
     return unpack
 

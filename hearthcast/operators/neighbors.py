@@ -65,7 +65,9 @@ def _z_order(in_unit_cube: Sequence[str]) -> list[Column]:
     return words
 
 
-def _with_radius(points: DataFrame, coordinates: Sequence[str], in_unit_cube: Sequence[str], k: int, side: float) -> DataFrame:
+def _with_radius(
+    points: DataFrame, coordinates: Sequence[str], in_unit_cube: Sequence[str], k: int, side: float
+) -> DataFrame:
     """Add a ``radius`` within which lie at least ``k`` other points, or all there are."""
     curve = {f"z{number}": word for number, word in enumerate(_z_order(in_unit_cube))}
     stretches = points.withColumns(curve).repartitionByRange(*curve).withColumn("stretch", F.spark_partition_id())

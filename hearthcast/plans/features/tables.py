@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import HOLDOUT, cross_validation
 from hearthcast.functions.values import all_finite, count_missing, zero_filled
-from hearthcast.operators.model_tables import TARGETS, complete_rows, list_price_rows, with_split, zero_filled_rows
+from hearthcast.operators.model_tables import (
+    NULL_POLICIES,
+    SALE_INPUTS,
+    TARGETS,
+    complete_rows,
+    list_price_rows,
+    with_split,
+    zero_filled_rows,
+)
 from hearthcast.schema import LEVELS, LIST_FEATURES, MONTH_KEY, SALE_FEATURES, SALE_PRICE, VERSION_KEY
 from hearthcast.sources.tables import read_tracker, read_trackers, union, with_level
 
-# The rows that each missing-value policy keeps. Whatever is missing in them becomes 0.
-NULL_POLICIES = {"skip": "n_missing = 0", "fill_features": "has_label", "fill_all": "true"}
-
 
 def features_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the feature vector and sale price of every complete state and neighborhood row."""
@@ -39,23 +44,24 @@ def features_county(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per level how many rows each missing-value policy keeps and what it does to the sale price."""
 
-    def impact(policy: str, keeps: str) -> Column:
+    def impact(policy: str) -> Column:
+        kept = f"kept_by_{policy}"
         return F.expr(f"""struct(
             '{policy}' AS policy,
-            count_if({keeps}) AS n_kept,
-            count(*) - count_if({keeps}) AS n_dropped,
-            sum(if({keeps}, n_missing, 0)) AS n_filled,
-            avg(label) FILTER (WHERE {keeps}) AS label_mean,
-            stddev_pop(label) FILTER (WHERE {keeps}) AS label_stddev
+            count_if({kept}) AS n_kept,
+            count(*) - count_if({kept}) AS n_dropped,
+            sum(if({kept}, n_missing, 0)) AS n_filled,
+            avg(label) FILTER (WHERE {kept}) AS label_mean,
+            stddev_pop(label) FILTER (WHERE {kept}) AS label_stddev
         )""")
 
     rows = read_trackers(spark, data_dir).select(
         "geo_level",
-        count_missing(*SALE_FEATURES, SALE_PRICE).alias("n_missing"),
-        all_finite(SALE_PRICE).alias("has_label"),
+        count_missing(*SALE_INPUTS).alias("n_missing"),
         zero_filled(SALE_PRICE).alias("label"),
+        *(all_finite(*required).alias(f"kept_by_{policy}") for policy, required in NULL_POLICIES.items()),
     )
-    impacts = F.array(*(impact(policy, keeps) for policy, keeps in NULL_POLICIES.items()))
+    impacts = F.array(*map(impact, NULL_POLICIES))
     return rows.groupBy("geo_level").agg(impacts.alias("impacts")).selectExpr("geo_level", "inline(impacts)")
 
 

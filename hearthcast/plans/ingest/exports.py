@@ -38,12 +38,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
     fields = records.withColumn("fields", split_record(F.col("line_text"))).select(
         "file_id", F.expr("posexplode(if(size(fields) = n_fields, fields, NULL))").alias("position", "text")
     )
+    text = F.col("text")
     kind = (
-        F.when(F.col("text") == "", "empty")
-        .when(as_integer("text").isNotNull(), "bigint")
-        .when(as_double("text").isNotNull(), "double")
-        .when(as_date("text").isNotNull(), "date")
-        .when(as_time("text").isNotNull(), "timestamp")
+        F.when(text == "", "empty")
+        .when(as_integer(text).isNotNull(), "bigint")
+        .when(as_double(text).isNotNull(), "double")
+        .when(as_date(text).isNotNull(), "date")
+        .when(as_time(text).isNotNull(), "timestamp")
         .otherwise("string")
     )
     counts = (

@@ -1,15 +1,19 @@
-"""Later county releases: merging them into the stored tracker and tracing what they restate."""
+"""Later releases: merging them into the stored tracker, and tracing when they come and what they restate."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.functions.statistics import varies
 from hearthcast.functions.values import finite, positive
 from hearthcast.operators.ordering import with_previous
 from hearthcast.operators.versions import keep_greatest, newest
 from hearthcast.schema import LIST_PRICE, MEASURES, MONTH_KEY, SALE_PRICE, TRACKER, VERSION_KEY
 from hearthcast.sources.commits import CommittedTable, years_of
 from hearthcast.sources.folders import materialize, output_folder
-from hearthcast.sources.tables import read_releases, read_tracker
+from hearthcast.sources.tables import read_releases, read_tracker, read_trackers
+
+# A month's figures are due within the month after it.
+LATE_AFTER_DAYS = 31
 
 
 def headline_figures() -> list[Column | str]:
@@ -24,9 +28,9 @@ def merge_releases(table: CommittedTable, releases: DataFrame) -> DataFrame:
     ``stale`` otherwise. Only years with an insert or update are written again, as one new commit.
     """
     stored = table.latest_years(years=years_of(releases)).select(*MONTH_KEY, F.col("last_updated").alias("stored_at"))
-    outcome = "CASE WHEN stored_at IS NULL THEN 'inserted' WHEN last_updated > stored_at THEN 'updated' ELSE 'stale' END"
-    judged = newest(releases).join(stored.hint("merge"), list(MONTH_KEY), "left").withColumn("outcome", F.expr(outcome))
-    judged = materialize(judged)
+    outcome = F.expr("if(stored_at IS NULL, 'inserted', if(last_updated > stored_at, 'updated', 'stale'))")
+    compared = newest(releases).join(stored.hint("merge"), list(MONTH_KEY), "left")
+    judged = materialize(compared.withColumn("outcome", outcome))
 
     changes = judged.where("outcome != 'stale'").select(*releases.columns)
     if years := years_of(changes):
@@ -69,3 +73,25 @@ def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(" + ".join(f"int({name} IS DISTINCT FROM previous.{name})" for name in MEASURES)).alias("n_changed"),
         F.expr("position = group_size AS is_current"),
     )
+
+
+def publication_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per level and year how many days after a month's end its figures first appear and last change.
+
+    This tells how long a model job should wait before it takes a month for settled.
+    """
+    first, last = (F.date_diff(published("last_updated"), F.last_day("period_begin")) for published in (F.min, F.max))
+    return (
+        read_trackers(spark, data_dir)
+        .groupBy("geo_level", *MONTH_KEY)
+        .agg(first.alias("first_days"), last.alias("final_days"), varies("last_updated").alias("is_restated"))
+        .groupBy("geo_level", F.year("period_begin").alias("year"))
+        .agg(
+            F.count("*").alias("n_months"),
+            F.count_if(F.col("first_days") > LATE_AFTER_DAYS).alias("n_late"),
+            F.count_if("is_restated").alias("n_restated"),
+            F.avg("first_days").alias("mean_first_days"),
+            F.avg("final_days").alias("mean_final_days"),
+            F.max("final_days").alias("max_final_days"),
+        )
+    )

@@ -14,7 +14,8 @@ PARTITIONS = ["geo_level", "year"]
 
 def write_store(trackers: DataFrame, output_dir: str) -> DataFrame:
     """Store the newest version of every month by level and year, with NaN and infinity as null."""
-    current = newest(trackers).withColumns({**{name: finite(name) for name in MEASURES}, "year": F.year("period_begin")})
+    measures = {name: finite(name) for name in MEASURES}
+    current = newest(trackers).withColumns({**measures, "year": F.year("period_begin")})
     # Rebalancing gives small partitions one file and splits large ones over many tasks.
     return write_table(current.hint("rebalance", *PARTITIONS), output_dir, "tracker_store", PARTITIONS)
 

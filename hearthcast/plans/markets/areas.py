@@ -32,7 +32,8 @@ def buyer_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track bidding, speed of sale and price cuts by state, property type and quarter, from zip codes."""
     columns = ["state_code", *BEHAVIOR_WEIGHTS, *dict.fromkeys(BEHAVIOR_WEIGHTS.values())]
     current = newest(read_tracker(spark, data_dir, "zip"), columns)
-    return current.groupBy("state_code", "property_type", F.trunc("period_begin", "quarter").alias("quarter_begin")).agg(
+    quarter = F.trunc("period_begin", "quarter").alias("quarter_begin")
+    return current.groupBy("state_code", "property_type", quarter).agg(
         F.count_distinct("region_id").alias("n_regions"),
         F.expr(POSITIVE_SALES).alias("homes_sold"),
         *(weighted_mean(finite(name), weight).alias(name) for name, weight in BEHAVIOR_WEIGHTS.items()),
@@ -70,7 +71,7 @@ def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         weighted_mean(F.col("price"), "homes_sold").alias("price"),
     )
     # A group has at most one entry per level, so a small map stands in for three outer joins.
-    side_by_side = (
+    paired = (
         current.groupBy(*group, "geo_level")
         .agg(figures.alias("figures"))
         .groupBy(*group)
@@ -78,7 +79,7 @@ def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("geo_level", F.explode(F.lit([level for level in LEVELS if level != "state"])))
         .withColumns({"own": F.expr("levels[geo_level]"), "state": F.expr("levels['state']")})
     )
-    return side_by_side.where("own IS NOT NULL OR state IS NOT NULL").selectExpr(
+    return paired.where("own IS NOT NULL OR state IS NOT NULL").selectExpr(
         "geo_level",
         *group,
         "coalesce(own.n_regions, 0) AS n_regions",

@@ -16,7 +16,8 @@ SELECT
     sum(median_dom * homes_sold) FILTER (isfinite(median_dom) AND homes_sold > 0)
         / sum(homes_sold) FILTER (isfinite(median_dom) AND homes_sold > 0) AS median_dom,
     sum(off_market_in_two_weeks * pending_sales) FILTER (isfinite(off_market_in_two_weeks) AND pending_sales > 0)
-        / sum(pending_sales) FILTER (isfinite(off_market_in_two_weeks) AND pending_sales > 0) AS off_market_in_two_weeks,
+        / sum(pending_sales) FILTER (isfinite(off_market_in_two_weeks) AND pending_sales > 0)
+        AS off_market_in_two_weeks,
     sum(price_drops * inventory) FILTER (isfinite(price_drops) AND inventory > 0)
         / sum(inventory) FILTER (isfinite(price_drops) AND inventory > 0) AS price_drops
 FROM newest

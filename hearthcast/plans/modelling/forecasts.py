@@ -1,14 +1,12 @@
 """Price forecasts that use only what was known at the time."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.months import along_months, month_number, steps_earlier
-from hearthcast.functions.statistics import middle
-from hearthcast.functions.values import all_finite, double_sql, finite
+from hearthcast.functions.values import all_finite, finite
 from hearthcast.models.linear import fit_rows, predict
+from hearthcast.models.price_path import RECENT_MONTHS, PricePath
 from hearthcast.operators.layout import cached
 from hearthcast.operators.versions import current_prices, keep_greatest, newest
 from hearthcast.schema import SALE_FEATURES, SALE_PRICE, SERIES_KEY
@@ -16,13 +14,6 @@ from hearthcast.sources.folders import materialize, output_folder
 from hearthcast.sources.tables import read_tracker, write_table
 
 HORIZON = 12
-MIN_PRICED_MONTHS = 12
-
-# A month's weight in a series' level shrinks by this factor with every later month.
-MONTHLY_DECAY = 0.85
-
-# Log price moves beyond this size are taken for entry errors and cut down to it.
-MAX_LOG_MOVE = 0.5
 
 
 def next_month_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,74 +22,61 @@ def next_month_forecast(spark: SparkSession, data_dir: str, output_dir: str | No
     cleaned = read_tracker(spark, data_dir, "zip").withColumn(SALE_PRICE, finite(SALE_PRICE))
     current = newest(cleaned, inputs).withColumn("month_no", month_number())
     labelled = current.withColumn("label", steps_earlier(SALE_PRICE, -1, along_months(SERIES_KEY)))
+    complete = materialize(labelled.where(all_finite(*inputs)))
 
-    with cached(labelled.where(all_finite(*inputs))) as complete:
-        scored = predict(fit_rows(complete.where("label IS NOT NULL"), inputs), complete, inputs)
-        latest = keep_greatest(scored, SERIES_KEY, "period_begin", ["period_begin", SALE_PRICE, "prediction"])
-        forecasts = latest.selectExpr(
-            *SERIES_KEY,
-            "add_months(period_begin, 1) AS forecast_month",
-            f"{SALE_PRICE} AS last_price",
-            "prediction AS forecast",
-        )
-        return write_table(forecasts, output_folder(spark, output_dir, "next_month_forecast"), "forecasts")
+    scored = predict(fit_rows(complete.where("label IS NOT NULL"), inputs), complete, inputs)
+    latest = keep_greatest(scored, SERIES_KEY, "period_begin", ["period_begin", SALE_PRICE, "prediction"])
+    forecasts = latest.selectExpr(
+        *SERIES_KEY,
+        "add_months(period_begin, 1) AS forecast_month",
+        f"{SALE_PRICE} AS last_price",
+        "prediction AS forecast",
+    )
+    return write_table(forecasts, output_folder(spark, output_dir, "next_month_forecast"), "forecasts")
 
 
 def year_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the tracker's last twelve months for each neighborhood series from the months before them.
-
-    A log price is modelled as the series' own level plus a path that all series share, which
-    carries season and drift. The level is a recency-weighted mean, since a single month of a
-    thin market is mostly noise.
-    """
+    """Forecast the tracker's last twelve months for each neighborhood series from the months before them."""
     tracker = read_tracker(spark, data_dir, "neighborhood")
     cutoff = (tracker.agg(F.max(month_number())).first()[0] or 0) - HORIZON
+    month, is_known = F.struct("month_no", "price"), F.col("month_no") <= cutoff
     series = materialize(
         current_prices(tracker)
         .where("price IS NOT NULL")
         .groupBy(*SERIES_KEY)
         .agg(
-            F.expr(f"sort_array(collect_list(struct(month_no, price)) FILTER (WHERE month_no <= {cutoff})) AS known"),
-            F.expr(f"map_from_entries(collect_list(struct(month_no, price)) FILTER (WHERE month_no > {cutoff})) AS later"),
+            F.sort_array(F.collect_list(F.when(is_known, month))).alias("known"),
+            F.map_from_entries(F.collect_list(F.when(~is_known, month))).alias("later"),
         )
-        .where(F.size("known") >= MIN_PRICED_MONTHS)
+        .where(F.size("known") >= RECENT_MONTHS)
     )
-
-    since_december = list(accumulate(_monthly_moves(series)))
-    within_year = f"array({', '.join(map(double_sql, since_december))})"
-
-    def path(month_no: str) -> str:
-        return f"({month_no} div 12 * {double_sql(since_december[-1])} + {within_year}[pmod({month_no}, 12)])"
-
-    total = "aggregate({}, 0D, (sum, term) -> sum + term)".format
-    tamed = f"zip_with(levels, weights, (level, weight) -> weight * {_limited('level - usual')})"
-    levelled = (
-        series.withColumn("last", F.expr("element_at(known, -1)"))
-        .withColumn("levels", F.expr(f"transform(known, m -> ln(m.price) - {path('m.month_no')})"))
-        .withColumn("weights", F.expr(f"transform(known, m -> pow({MONTHLY_DECAY}D, last.month_no - m.month_no))"))
-        .withColumn("recent", F.expr(f"sort_array(slice(levels, -{MIN_PRICED_MONTHS}, {MIN_PRICED_MONTHS}))"))
-        .withColumn("usual", middle("recent"))
-        .withColumn("level", F.expr(f"usual + {total(tamed)} / {total('weights')}"))
-    )
-    horizons = levelled.withColumn("horizon", F.expr(f"explode(sequence(1, {HORIZON}))"))
-    return horizons.withColumn("month_no", F.col("horizon") + cutoff).selectExpr(
-        *SERIES_KEY,
-        "horizon",
-        "make_date(month_no div 12, month_no % 12 + 1, 1) AS forecast_month",
-        "last.price AS last_price",
-        "try_element_at(later, month_no) AS actual",
-        f"exp(level + {path('month_no')}) AS forecast",
+    path = PricePath.fit(series)
+    return (
+        path.with_levels(series)
+        .withColumn("last_price", F.element_at("known", -1)["price"])
+        .withColumn("horizon", F.expr(f"explode(sequence(1, {HORIZON}))"))
+        .withColumn("month_no", F.col("horizon") + cutoff)
+        .select(
+            *SERIES_KEY,
+            "horizon",
+            F.expr("make_date(month_no div 12, month_no % 12 + 1, 1) AS forecast_month"),
+            "last_price",
+            F.try_element_at("later", "month_no").alias("actual"),
+            path.forecast(F.col("month_no")).alias("forecast"),
+        )
     )
 
 
-def _limited(move: str) -> str:
-    return f"greatest(-{MAX_LOG_MOVE}D, least({MAX_LOG_MOVE}D, {move}))"
-
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the year-ahead forecast with carrying the last price forward, by property type and horizon.
 
-def _monthly_moves(series: DataFrame) -> list[float]:
-    """The mean change of the log price into January, February and so on, over all series."""
-    neighbors = "zip_with(known, slice(known, 2, size(known)), (before, after) -> struct(before, after))"
-    pairs = series.selectExpr(f"inline({neighbors})").where("after.month_no = before.month_no + 1")
-    move = F.expr(f"avg({_limited('ln(after.price) - ln(before.price)')})")
-    moves = dict(pairs.groupBy(F.expr("pmod(after.month_no, 12)")).agg(move).collect())
-    return [moves.get(month, 0.0) for month in range(12)]
+    Errors are absolute log ratios to the actual price, so 0.05 is a miss of about 5%.
+    """
+    outcomes = year_ahead_forecast(spark, data_dir).where("actual IS NOT NULL")
+    miss, naive_miss = (F.log(F.col(guess) / F.col("actual")) for guess in ("forecast", "last_price"))
+    return outcomes.groupBy("property_type", "horizon").agg(
+        F.count("*").alias("n_rows"),
+        F.avg(F.abs(miss)).alias("forecast_error"),
+        F.avg(F.abs(naive_miss)).alias("last_price_error"),
+        F.avg(miss).alias("bias"),
+    )

@@ -4,21 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import HOLDOUT, cross_validation
+from hearthcast.functions.statistics import error_metrics
+from hearthcast.functions.values import all_finite
 from hearthcast.models.ensembles import Forest
-from hearthcast.models.learners import fit_model
+from hearthcast.models.learners import fit_model, importance_table
 from hearthcast.models.region_forest import RegionForest, load_forest, save_forest
 from hearthcast.models.settings import COUNTY_GRID, ZIP_GRIDS, ForestSetting
 from hearthcast.models.tuning import search_rows
 from hearthcast.operators.encoding import region_dictionary
 from hearthcast.operators.lookups import join_lookup
-from hearthcast.operators.model_tables import LOG, TARGETS, Target, list_price_inputs, on_target
+from hearthcast.operators.model_tables import (
+    LOG,
+    NULL_POLICIES,
+    TARGETS,
+    Target,
+    complete_rows,
+    list_price_inputs,
+    on_target,
+    with_split,
+    zero_filled_rows,
+)
 from hearthcast.operators.versions import without_copies
 from hearthcast.plans.datasets import county_listings, filled_zip_sales
 from hearthcast.plans.modelling.search_tables import fold_summary, grid_comparison
 from hearthcast.schema import LIST_FEATURES, SALE_FEATURES, VERSION_KEY
 from hearthcast.sources.csv_files import folder_name, write_csv
 from hearthcast.sources.folders import output_folder
-from hearthcast.sources.tables import read_releases, union, with_level, write_table
+from hearthcast.sources.tables import read_releases, read_tracker, union, with_level, write_table
 from hearthcast.threads import side_by_side
 
 ZIP_FOREST = Forest(SALE_FEATURES)
@@ -46,13 +58,45 @@ def zip_forest_cv_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_summary(spark, search, ZIP_GRIDS["simple"], ["max_depth", "max_bins"])
 
 
+def zip_forest_null_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the untuned zip forest under each missing-value policy, and score all on the same complete test rows.
+
+    The zip job learns missing prices as 0. ``bias`` shows how far that pulls its predictions down.
+    """
+    tracker = with_split(read_tracker(spark, data_dir, "zip"), "zip")
+    test = complete_rows(tracker).where("NOT is_train")
+
+    def errors(policy: str) -> DataFrame:
+        train = zero_filled_rows(tracker.where(all_finite(*NULL_POLICIES[policy]))).where("is_train")
+        model = fit_model(ZIP_FOREST, train, ForestSetting())
+        metrics = model.predict(test).agg(*error_metrics()).withColumnRenamed("n_rows", "n_test")
+        return metrics.select(F.lit(policy).alias("policy"), F.lit(model.n_fit).cast("bigint").alias("n_train"), "*")
+
+    return union(side_by_side(spark, errors, NULL_POLICIES))
+
+
+def county_forest_holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the county grid on the hold-out, for the raw and for the log list price."""
+
+    def search(target: Target) -> DataFrame:
+        found = search_rows(COUNTY_FOREST, _county_train(spark, data_dir, target), COUNTY_GRID, HOLDOUT)
+        return grid_comparison(spark, found, {target.name: COUNTY_GRID}, ["max_depth", "n_trees"])
+
+    return union(side_by_side(spark, search, TARGETS)).withColumnRenamed("grid", "target")
+
+
 def county_forest_cv_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the county grid for the log list price by three-fold cross-validation."""
-    train = on_target(county_listings(spark, data_dir), LOG).where("is_train")
-    search = search_rows(COUNTY_FOREST, train, COUNTY_GRID, cross_validation("county"))
+    search = search_rows(COUNTY_FOREST, _county_train(spark, data_dir, LOG), COUNTY_GRID, cross_validation("county"))
     return fold_summary(spark, search, COUNTY_GRID, ["max_depth", "n_trees"])
 
 
+def county_forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the inputs of the untuned log list price forest, with all region indicators as one input."""
+    model = fit_model(COUNTY_FOREST, _county_train(spark, data_dir, LOG), ForestSetting())
+    return importance_table(spark, COUNTY_FOREST, model)
+
+
 def write_county_predictions(predictions: DataFrame, output_dir: str, tag: str) -> str:
     """Write ``label`` and ``prediction`` as CSV to the folder named after the run's tag."""
     return write_csv(predictions.select("label", "prediction"), output_dir, f"county_rf_{folder_name(tag)}_predictions")
@@ -94,3 +138,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = output_folder(spark, output_dir, "saved_model_scoring")
     save_county_model(county_listings(spark, data_dir), f"{folder}/model")
     return write_table(score_with_saved_model(read_releases(spark, data_dir), f"{folder}/model"), folder, "scored")
+
+
+def _county_train(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
+    return on_target(county_listings(spark, data_dir), target).where("is_train")

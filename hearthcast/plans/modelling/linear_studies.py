@@ -1,22 +1,31 @@
 """What least squares says about modelling choices: target scale, locality, features and sample size."""
 
-from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.splits import in_sample
+from hearthcast.functions.splits import N_FOLDS, cross_validation, in_sample, seeded_hash
 from hearthcast.models.linear import COLLINEAR, fit_linear, predict, score_linear
 from hearthcast.models.scores import score_pairs
 from hearthcast.operators.model_tables import LOG, TARGETS, on_target
-from hearthcast.operators.moments import Moments, cell_moments, grouped_moments, merged_moments, total_moments
+from hearthcast.operators.moments import (
+    Cells,
+    cell_moments,
+    grouped_moments,
+    merged_moments,
+    packed_count,
+    total_moments,
+    unpack_column,
+)
 from hearthcast.plans.datasets import complete_sales, county_listings
-from hearthcast.schema import LIST_FEATURES, SALE_FEATURES
+from hearthcast.schema import LEVELS, LIST_FEATURES, SALE_FEATURES
 from hearthcast.sources.folders import materialize
 from hearthcast.sources.tables import small_table
+from hearthcast.threads import side_by_side
 
 SALE_COLUMNS = (*SALE_FEATURES, "label")
 MIN_LOCAL_TRAIN_ROWS = 30
@@ -81,22 +90,25 @@ def per_state_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = materialize(grouped_moments(rows, ["state_code", "is_train"], SALE_COLUMNS))
     pooled = fit_linear(merged_moments(sides.where("is_train"), width))
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            trains, tests = ([Moments.unpack(m, width) for m in batch[side].to_pylist()] for side in ("train", "test"))
-            local_rmse = [score_linear(fit_linear(train), test).rmse for train, test in zip(trains, tests)]
-            pooled_rmse = [score_linear(pooled, test).rmse for test in tests]
-            scored = batch.append_column("local_rmse", pa.array(local_rmse, pa.float64()))
-            yield scored.append_column("pooled_rmse", pa.array(pooled_rmse, pa.float64())).drop_columns(["train", "test"])
+    @F.arrow_udf("struct<local_rmse: double, pooled_rmse: double>")
+    def test_errors(trains: pa.Array, tests: pa.Array) -> pa.Array:
+        models, tested = map(fit_linear, unpack_column(trains, width)), unpack_column(tests, width)
+        local_rmse = pa.array([score_linear(model, test).rmse for model, test in zip(models, tested)], pa.float64())
+        pooled_rmse = pa.array([score_linear(pooled, test).rmse for test in tested], pa.float64())
+        return pa.StructArray.from_arrays([local_rmse, pooled_rmse], ["local_rmse", "pooled_rmse"])
 
-    states = (
+    return (
         sides.where("state_code IS NOT NULL")
         .groupBy("state_code")
-        .agg(F.expr("first(moments) FILTER (WHERE is_train) AS train"), F.expr("first(moments) FILTER (WHERE NOT is_train) AS test"))
-        .withColumns({"n_train": F.expr("bigint(train[0])"), "n_test": F.expr("bigint(test[0])")})
+        .agg(
+            F.expr("first(moments) FILTER (WHERE is_train) AS train"),
+            F.expr("first(moments) FILTER (WHERE NOT is_train) AS test"),
+        )
+        .withColumns({"n_train": packed_count("train"), "n_test": packed_count("test")})
         .where(f"n_train >= {MIN_LOCAL_TRAIN_ROWS} AND n_test > 0")
+        .withColumn("errors", test_errors("train", "test"))
+        .select("state_code", "n_train", "n_test", "errors.*")
     )
-    return states.mapInArrow(compare, "state_code string, n_train bigint, n_test bigint, local_rmse double, pooled_rmse double")
 
 
 def feature_drop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +141,28 @@ def sample_vs_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         results.append((percent, sample.count, test.count, score_linear(model, sample).rmse, on_test.rmse, on_test.r2))
     schema = "sample_percent int, n_sample bigint, n_test bigint, train_rmse double, test_rmse double, test_r2 double"
     return small_table(spark, results, schema)
+
+
+def unseen_region_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate each level's linear model on folds of months and on folds of whole regions.
+
+    The jobs test on other months of regions that they were fitted on. An ``rmse_ratio`` well above
+    1 would show that this flatters the model for regions it has never seen.
+    """
+
+    def compare(level: str) -> tuple:
+        folds = {"by_month": cross_validation(level).part(), "by_region": seeded_hash(["region_id"]) % N_FOLDS[level]}
+        cells = cell_moments(complete_sales(spark, data_dir, level).withColumns(folds), list(folds), SALE_COLUMNS)
+        return level, cells.total().count, _out_of_fold_rmse(cells.by(0)), _out_of_fold_rmse(cells.by(1))
+
+    schema = "geo_level string, n_rows bigint, unseen_month_rmse double, unseen_region_rmse double"
+    table = small_table(spark, side_by_side(spark, compare, LEVELS), schema)
+    return table.withColumn("rmse_ratio", F.try_divide("unseen_region_rmse", "unseen_month_rmse"))
+
+
+def _out_of_fold_rmse(folds: Cells) -> float | None:
+    """The error over all rows, each predicted from the other folds; ``None`` with fewer than two folds."""
+    if len(folds.by_key) < 2:
+        return None
+    squares = (fit_linear(folds.without(*fold).total()).mse(held) * held.count for fold, held in folds.by_key.items())
+    return sqrt(sum(squares) / folds.total().count)

@@ -55,7 +55,8 @@ def yoy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [*YOY_MEASURES, *(f"{name}_yoy" for name in YOY_MEASURES)]
     cleaned = read_trackers(spark, data_dir).withColumns({name: finite(name) for name in columns})
     current = newest(cleaned, columns).withColumn("month_no", month_number())
-    paired = current.withColumns({f"{name}_before": steps_earlier(name, 12, along_months(SERIES)) for name in YOY_MEASURES})
+    series = along_months(SERIES)
+    paired = current.withColumns({f"{name}_before": steps_earlier(name, 12, series) for name in YOY_MEASURES})
     changes = [
         F.expr(f"struct({name}_yoy AS stated, if({name}_before > 0, {name} / {name}_before - 1, NULL) AS derived)")
         for name in YOY_MEASURES
@@ -81,7 +82,10 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped = F.col("month_no") - F.lag("month_no").over(along_months(SERIES)) - 1
     after_gap = reported.withColumn("month_no", month_number()).withColumn("n_months", skipped).where("n_months > 0")
     return after_gap.selectExpr(
-        *SERIES, "add_months(period_begin, -n_months) AS gap_start", "add_months(period_begin, -1) AS gap_end", "n_months"
+        *SERIES,
+        "add_months(period_begin, -n_months) AS gap_start",
+        "add_months(period_begin, -1) AS gap_end",
+        "n_months",
     )
 
 

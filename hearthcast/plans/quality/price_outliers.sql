@@ -18,7 +18,8 @@ centered AS (
 ),
 spread AS (
     SELECT *,
-        median(abs(price - year_median)) OVER (PARTITION BY geo_level, region_id, property_type, year(period_begin)) AS mad
+        median(abs(price - year_median))
+            OVER (PARTITION BY geo_level, region_id, property_type, year(period_begin)) AS mad
     FROM centered
 )
 SELECT geo_level, region_id, property_type, period_begin, price, year_median, mad, (price - year_median) / mad AS score

@@ -13,10 +13,11 @@ from hearthcast.functions.statistics import varies
 from hearthcast.functions.values import finite, positive
 from hearthcast.operators.batches import groups, matrix
 from hearthcast.operators.model_tables import TARGETS
-from hearthcast.operators.moments import Moments, pair_correlation, reduce_moments
+from hearthcast.operators.moments import Moments, packed_count, pair_correlation, reduce_moments
 from hearthcast.operators.ordering import distribution, running_totals, value_at
 from hearthcast.operators.reshape import name_at, one_per_row
 from hearthcast.schema import LIST_PRICE, MEASURES, SALE_PRICE
+from hearthcast.sources.folders import materialize
 from hearthcast.sources.tables import read_releases, read_tracker, read_trackers, small_table
 
 
@@ -47,7 +48,8 @@ def label_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     values = values.where("value IS NOT NULL")
 
     # Every scale keeps the order of the prices, so the two middle prices give all medians.
-    middle = distribution(values, keys, "value").groupBy(*keys).agg(
+    counted = distribution(values, keys, "value")
+    middle = counted.groupBy(*keys).agg(
         value_at("value", "(weight_total + 1) div 2").alias("lower"),
         value_at("value", "weight_total div 2 + 1").alias("upper"),
     )
@@ -100,7 +102,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     keys = StructType.fromDDL("geo_level string, measure_a string, measure_b string")
     pairs = reduce_moments(read_trackers(spark, data_dir).select("geo_level", *MEASURES), summarize, keys, width=2)
-    return pairs.select(*keys.names, F.expr("bigint(moments[0]) AS n_rows"), pair_correlation().alias("correlation"))
+    return pairs.select(*keys.names, packed_count().alias("n_rows"), pair_correlation().alias("correlation"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({side: F.expr(f"if(value IS NULL, 0, rows_{side})") for side in sides})
     )
     drift = (
-        running_totals(counts, ["position"], ["value"], sides)
+        running_totals(materialize(counts), ["position"], ["value"], sides)
         .groupBy("position")
         .agg(
             *(F.expr(f"sum({side}) AS n_{side}") for side in sides),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.values import double_sql, positive
+from hearthcast.functions.values import positive
 from hearthcast.operators.model_tables import complete_rows
 from hearthcast.operators.reshape import one_per_row
 from hearthcast.schema import MONTH_KEY, SALE_FEATURES, SALE_PRICE, SERIES_KEY
@@ -71,14 +71,12 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         "position int, feature string, bin_no int, n_total bigint, upper_edge double",
     )
-    edges_of = {SALE_FEATURES[position]: edges for position, _, edges in sketched}
-    bin_numbers = [
-        F.expr(" + ".join(["1", *(f"int({name} > {double_sql(edge)})" for edge in edges_of.get(name, ()))]))
-        for name in SALE_FEATURES
-    ]
+    edges_by_position = F.lit([edges for *_, edges in sorted(sketched)]).cast("array<array<double>>")
+    bin_no = F.expr(" + ".join(["1", *(f"int(value > edges[{below}])" for below in range(N_BINS - 1))]))
     counted = (
-        rows.select("label", one_per_row(bin_numbers))
-        .groupBy("position", F.col("value").alias("bin_no"))
+        rows.select("label", one_per_row(SALE_FEATURES))
+        .withColumn("edges", F.get(edges_by_position, "position"))
+        .groupBy("position", bin_no.alias("bin_no"))
         .agg(F.count("*").alias("n_rows"), F.avg("label").alias("mean_label"))
     )
     return bins.join(counted, ["position", "bin_no"], "left").selectExpr(

@@ -13,7 +13,9 @@ from hearthcast.sources.tables import CSV_LINES, table_path
 from hearthcast.streaming.runner import consume, stream_table, stream_text
 
 SORTED_LINES = StructType([*EXPORT_LINES, *TRACKER, StructField("reason", StringType())])
-LOAD_REPORT = "file_id bigint, n_accepted bigint, n_malformed bigint, n_bad_key bigint, n_priced bigint, last_period date"
+LOAD_REPORT = """
+    file_id bigint, n_accepted bigint, n_malformed bigint, n_bad_key bigint, n_priced bigint, last_period date
+"""
 
 
 class ExportLoad:

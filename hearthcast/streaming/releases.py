@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from hearthcast.functions.statistics import weighted_mean
 from hearthcast.functions.values import positive
@@ -14,7 +14,7 @@ from hearthcast.sources.folders import output_folder
 from hearthcast.streaming.runner import consume, stream_releases
 from hearthcast.streaming.steps import append_unseen
 
-CURRENT = StructType([*TRACKER, StructField("first_published", TimestampNTZType()), StructField("n_versions", LongType())])
+CURRENT = StructType([*TRACKER]).add("first_published", TimestampNTZType()).add("n_versions", LongType())
 
 SUMMED = ("homes_sold", "new_listings", "inventory")
 CONTRIBUTIONS = StructType([TRACKER[name] for name in (*VERSION_KEY, "state_code", *SUMMED, SALE_PRICE)])

@@ -38,4 +38,6 @@ def consume(stream: DataFrame, apply: Callable[[DataFrame, int], None], output_d
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    # By default Spark ignores files dated a week before the newest one, as a late delivery can be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -12,6 +12,7 @@ SELECT
     coalesce(sum(homes_sold), 0)::BIGINT AS homes_sold,
     coalesce(sum(new_listings), 0)::BIGINT AS new_listings,
     coalesce(sum(inventory), 0)::BIGINT AS inventory,
-    sum(price * homes_sold) FILTER (homes_sold > 0) / sum(homes_sold) FILTER (homes_sold > 0 AND price > 0) AS mean_price
+    sum(price * homes_sold) FILTER (homes_sold > 0)
+        / sum(homes_sold) FILTER (homes_sold > 0 AND price > 0) AS mean_price
 FROM newest
 GROUP BY state_code, period_begin

@@ -4,7 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from hearthcast.limits import MAX_BROADCAST_BYTES, MAX_KEYS_PER_TASK, MAX_ROWS_PER_KEY
 from tests import made_up
+from tests.support import configured
 
 
 @pytest.fixture(scope="session")
@@ -23,11 +25,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from merging small partitions, so that a few rows cross partition borders."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the paths meant for very many: several partitions, hot keys and no broadcast."""
+    limits = {MAX_ROWS_PER_KEY.key: 4, MAX_BROADCAST_BYTES.key: 0, MAX_KEYS_PER_TASK.key: 1}
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, **limits}):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +54,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
 def any_dir(request: pytest.FixtureRequest) -> str:
-    """The supplied tables, and the odd ones spread over many partitions."""
+    """The supplied tables, and the odd ones handled as if they were large."""
     if request.param == "odd_dir":
-        request.getfixturevalue("many_partitions")
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)

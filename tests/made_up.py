@@ -120,7 +120,8 @@ def odd_exports() -> list[dict]:
             header,
         ],
         2: [
-            '"REMARK","Median_Sale_Price","LAST_UPDATED","PERIOD_BEGIN","PROPERTY_TYPE","REGION_ID","region_id", region,',
+            '"REMARK","Median_Sale_Price","LAST_UPDATED","PERIOD_BEGIN","PROPERTY_TYPE","REGION_ID",'
+            '"region_id", region,',
             '"a,b","1.5","2024-03-01 00:00:00","2024-02-29","condo","-3.0","4","x",',
             '"","2","2024-03-02 23:59:59","2024-02-01","condo","3","5","y",""',
         ],
@@ -139,7 +140,8 @@ def odd_exports() -> list[dict]:
 
 def odd_tables() -> dict[str, list[dict]]:
     trackers = {f"{level}_tracker": odd_tracker(seed) for seed, level in enumerate(LEVELS)}
-    return {**trackers, "county_releases": odd_tracker(9, first_month=33, n_months=9), "tracker_csv_lines": odd_exports()}
+    releases = odd_tracker(9, first_month=33, n_months=9)
+    return {**trackers, "county_releases": releases, "tracker_csv_lines": odd_exports()}
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:

@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.schema import LIST_MEASURES, LIST_PRICE, MONTH_KEY, SALE_FEATURES, SALE_PRICE
 from hearthcast.sources.commits import CommittedTable
@@ -56,11 +56,14 @@ def _close(got: object, wanted: object, rel: float, abs: float) -> bool:
     return type(got) is type(wanted) and got == wanted
 
 
+def seeded_hash(*values: object) -> int:
+    return int(hashlib.md5("|".join(map(str, (42, *values))).encode()).hexdigest()[:8], 16)
+
+
 def load(data_dir: str, table: str) -> pd.DataFrame:
     """A tracker with the hash ``h`` of each row's month."""
     rows = pd.read_parquet(f"{data_dir}/{table}.parquet")
-    texts = (f"42|{region}|{kind}|{month}" for region, kind, month in zip(*(rows[name] for name in MONTH_KEY)))
-    return rows.assign(h=[int(hashlib.md5(text.encode()).hexdigest()[:8], 16) for text in texts])
+    return rows.assign(h=list(map(seeded_hash, *(rows[name] for name in MONTH_KEY))))
 
 
 def newest(rows: pd.DataFrame) -> pd.DataFrame:
@@ -106,6 +109,18 @@ def r2(prediction: Sequence[float], label: Sequence[float]) -> float:
     return float(1 - rmse(prediction, label) ** 2 / np.var(label)) if np.ptp(label) else math.nan
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Apply settings that the test session otherwise leaves unset."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def stop_at(table_name: str, number: int) -> Iterator[None]:
     """Make the write of one commit of one table fail after it has begun."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthcast.plans.markets.similarity import comparable_markets, market_segments
-from hearthcast.plans.modelling.forecasts import year_ahead_forecast
+from hearthcast.plans.modelling.forecasts import forecast_accuracy, year_ahead_forecast
 from hearthcast.plans.quality import sketches
 from hearthcast.schema import LEVELS, MONTH_KEY, SALE_PRICE, SERIES_KEY
 from tests import made_up
@@ -39,7 +39,8 @@ def test_price_quantiles(spark, any_dir):
 def test_region_counts_are_exact_on_small_tables(spark, any_dir):
     rows = all_trackers(any_dir)
     spans = pd.concat([rows.assign(span=rows.year.astype(str)), rows.assign(span="all")]).groupby(["geo_level", "span"])
-    counts = [(*key, len(part), *(len(part.drop_duplicates(list(MONTH_KEY[:n]))) for n in (1, 2, 3))) for key, part in spans]
+    keys = [list(MONTH_KEY[:n]) for n in (1, 2, 3)]
+    counts = [(*span, len(part), *(len(part.drop_duplicates(key)) for key in keys)) for span, part in spans]
     result = sketches.approx_region_counts(spark, any_dir)
     assert_same(result, pd.DataFrame(counts, columns=result.columns))
 
@@ -116,13 +117,26 @@ def test_year_ahead_forecast_covers_the_right_rows_and_beats_the_last_price(spar
     for key, series in rows.query(f"0 < {SALE_PRICE} < inf").groupby(SERIES):
         prices = series.set_index("month")[SALE_PRICE].sort_index()
         if len(known := prices[prices.index <= cutoff]) >= 12:
-            months = {horizon: cutoff + horizon for horizon in range(1, 13)}
-            expected += [(*key, h, month.start_time.date(), known.iloc[-1], prices.get(month)) for h, month in months.items()]
+            for horizon in range(1, 13):
+                month = cutoff + horizon
+                expected.append((*key, horizon, month.start_time.date(), known.iloc[-1], prices.get(month)))
     result = year_ahead_forecast(spark, any_dir)
     assert_same(result.drop("forecast"), pd.DataFrame(expected, columns=result.columns[:-1]))
     table = result.toPandas()
     assert np.isfinite(np.log(table.forecast)).all()
-    assert np.log(table.forecast / table.actual).abs().mean() < 0.9 * np.log(table.last_price / table.actual).abs().mean()
+    miss, naive_miss = (np.log(table[guess] / table.actual).abs().mean() for guess in ("forecast", "last_price"))
+    assert miss < 0.9 * naive_miss
+
+
+def test_forecast_accuracy_of_steadily_rising_prices(spark, tmp_path):
+    rows = [
+        made_up.row(region_id, made_up.month_after(month), median_sale_price=region_id * 1e5 * np.exp(month / 100))
+        for region_id in (1, 2)
+        for month in range(36 - region_id)
+    ]
+    result = forecast_accuracy(spark, made_up.write_tables(tmp_path, neighborhood_tracker=rows))
+    expected = [("condo", horizon, 2 if horizon < 12 else 1, 0.0, horizon / 100, 0.0) for horizon in range(1, 13)]
+    assert_same(result, pd.DataFrame(expected, columns=result.columns))
 
 
 def test_months_after_the_cutoff_do_not_reach_the_forecast(spark, odd_dir, tmp_path):

@@ -20,7 +20,8 @@ def test_bad_lines_are_quarantined_with_text_and_reason_and_a_rerun_adds_nothing
     for _ in range(2):
         accepted = csv_ingest(spark, odd_dir, str(tmp_path))
     quarantine = spark.read.parquet(f"{tmp_path}/lines/shelf=quarantine").select(*QUARANTINE_COLUMNS).collect()
-    texts = {(line["file_id"], line["line_no"]): line["line_text"] for line in made_up.odd_exports() if line["line_no"] > 1}
+    records = (line for line in made_up.odd_exports() if line["line_no"] > 1)
+    texts = {(line["file_id"], line["line_no"]): line["line_text"] for line in records}
     assert sorted(row[:2] for row in [*accepted.collect(), *quarantine]) == sorted(texts)
     assert all(row.line_text == texts[row[:2]] for row in quarantine)
     assert Counter((row.file_id, row.reason) for row in quarantine) == {

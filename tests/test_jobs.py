@@ -14,7 +14,7 @@ from hearthcast.jobs import (
     state_linear,
     zip_forest,
 )
-from hearthcast.schema import LEVELS, TRACKER, VERSION_KEY
+from hearthcast.schema import LEVELS, SALE_PRICE, TRACKER, VERSION_KEY
 from hearthcast.sources.csv_files import read_csv, write_csv
 from hearthcast.sources.tables import read_tracker, tracker_paths
 from hearthcast.statements import statements
@@ -47,10 +47,22 @@ def test_zip_job_gives_the_same_table_for_csv_and_parquet(spark, data_dir, tmp_p
     result = zip_forest.job_zip_forest(spark, data_dir).drop("fit_seconds")
     assert_same(zip_forest.run(spark, source).drop("fit_seconds"), result.toArrow())
     base, *tuned = result.collect()
-    assert (base.n_train + base.n_test, base.max_depth, base.max_bins) == (len(load(data_dir, "zip_tracker")), None, None)
+    assert base.n_train + base.n_test == len(load(data_dir, "zip_tracker"))
+    assert (base.max_depth, base.max_bins) == (None, None)
     assert base.r2 > 0.6 and all(row.r2 > 0.4 and row.max_depth in (2, 3) and row.max_bins in (5, 10) for row in tuned)
 
 
+def test_a_file_of_features_and_prices_alone_is_split_row_by_row(spark, data_dir, tmp_path):
+    rows, results = complete_sales(data_dir, "state")[[*SALE, SALE_PRICE]], []
+    for name, ordered in (("forward", rows), ("backward", rows[::-1])):
+        ordered.to_csv(tmp_path / f"{name}.csv", index=False)
+        results.append(state_linear.run(spark, f"{tmp_path}/{name}.csv").drop("fit_seconds"))
+    assert_same(results[0], results[1].toArrow())
+    base = results[0].first()
+    assert base.n_train + base.n_test == len(rows) and base.n_test / len(rows) == pytest.approx(0.15, abs=0.03)
+    assert base.r2 > 0.8
+
+
 def test_neighborhood_job_reports_importances_and_four_variants(spark, data_dir, capsys):
     table = neighborhood_boosting.job_neighborhood_boosting(spark, data_dir).toPandas()
     printed = capsys.readouterr().out
@@ -132,6 +144,8 @@ ROWS_WITHOUT_DATA = {
     "boosting_feature_importance": 13,
     "boosting_holdout_search": 8,
     "county_forest_cv_search": 9,
+    "county_forest_feature_importance": 19,
+    "county_forest_holdout_search": 18,
     "job_county_forest": 6,
     "job_full_study": 16,
     "job_neighborhood_boosting": 4,
@@ -139,8 +153,10 @@ ROWS_WITHOUT_DATA = {
     "job_zip_forest": 3,
     "raw_vs_log_linear": 2,
     "sample_vs_full_fit": 4,
+    "unseen_region_errors": 4,
     "zip_forest_cv_search": 4,
     "zip_forest_holdout_search": 8,
+    "zip_forest_null_policies": 3,
 }
 
 
@@ -151,7 +167,9 @@ def test_empty_tables(spark, empty_dir, name):
     assert table.filter(like="rmse").isna().all(axis=None)
 
 
-@pytest.mark.parametrize("name", ["job_state_linear", "job_zip_forest", "job_model_leaderboard", "county_forest_predictions"])
+@pytest.mark.parametrize(
+    "name", ["job_state_linear", "job_zip_forest", "job_model_leaderboard", "county_forest_predictions"]
+)
 def test_a_single_training_row_is_its_own_prediction(spark, tmp_path, name):
     rows = [made_up.row(region_id) for region_id in range(30)]
     lots = load(made_up.write_tables(tmp_path, zip_tracker=rows), "zip_tracker").h % 100

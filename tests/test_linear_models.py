@@ -15,8 +15,20 @@ from hearthcast.models.linear import LinearModel, fit_linear, objective, score_l
 from hearthcast.models.settings import STATE_GRID, Penalty
 from hearthcast.operators.moments import Moments
 from hearthcast.plans.modelling import errors, forecasts, linear_fits, linear_studies
-from hearthcast.schema import SALE_PRICE, SERIES_KEY, VERSION_KEY
-from tests.support import LIST, SALE, LeastSquares, assert_same, complete_sales, list_inputs, load, newest, r2, rmse
+from hearthcast.schema import LEVELS, SALE_PRICE, SERIES_KEY, VERSION_KEY
+from tests.support import (
+    LIST,
+    SALE,
+    LeastSquares,
+    assert_same,
+    complete_sales,
+    list_inputs,
+    load,
+    newest,
+    r2,
+    rmse,
+    seeded_hash,
+)
 
 KEY = list(VERSION_KEY)
 LOOSE = {"rel": 1e-7, "abs": 1e-6}
@@ -204,6 +216,21 @@ def test_fits_on_samples(spark, any_dir):
     assert_same(result, pd.DataFrame(rows, columns=result.columns), **LOOSE)
 
 
+def test_errors_on_unseen_regions(spark, any_dir):
+    def out_of_fold_rmse(sales, fold):
+        squares = (LeastSquares(sales[fold != k], SALE).rmse(held) ** 2 * len(held) for k, held in sales.groupby(fold))
+        return (sum(squares) / len(sales)) ** 0.5
+
+    rows = []
+    for level in LEVELS:
+        sales, n_folds = complete_sales(any_dir, level), 5 if level == "state" else 3
+        by_month = out_of_fold_rmse(sales, sales.h // 500 % n_folds)
+        by_region = out_of_fold_rmse(sales, sales.region_id.map(seeded_hash) % n_folds)
+        rows.append((level, len(sales), by_month, by_region, by_region / by_month))
+    result = linear_studies.unseen_region_errors(spark, any_dir)
+    assert_same(result, pd.DataFrame(rows, columns=result.columns), **LOOSE)
+
+
 def neighborhood_predictions(data_dir):
     train, test = split(complete_sales(data_dir, "neighborhood"))
     return test.assign(prediction=LeastSquares(train, SALE).predict(test))
@@ -216,7 +243,8 @@ def test_errors_by_segment(spark, any_dir):
     for dimension in ("state_code", "property_type", "year", "all"):
         for _, part in scored.groupby(dimension, dropna=False):
             miss, pair = part.prediction - part.label, (part.prediction, part.label)
-            rows.append((dimension, part[dimension].iloc[0], len(part), rmse(*pair), miss.abs().mean(), miss.mean(), r2(*pair)))
+            figures = rmse(*pair), miss.abs().mean(), miss.mean(), r2(*pair)
+            rows.append((dimension, part[dimension].iloc[0], len(part), *figures))
     result = errors.errors_by_segment(spark, any_dir)
     assert_same(result, pd.DataFrame(rows, columns=result.columns), **LOOSE)
 
@@ -259,9 +287,12 @@ def test_next_month_forecast(spark, any_dir, tmp_path):
     rows, inputs = newest(load(any_dir, "zip_tracker")), [*SALE, SALE_PRICE]
     following = [date(day.year + day.month // 12, day.month % 12 + 1, 1) for day in rows.period_begin]
     complete = rows.assign(forecast_month=following)[np.isfinite(rows[inputs]).all(axis=1)]
-    outcomes = rows[np.isfinite(rows[SALE_PRICE])].rename(columns={"period_begin": "forecast_month", SALE_PRICE: "label"})
+    priced = rows[np.isfinite(rows[SALE_PRICE])]
+    outcomes = priced.rename(columns={"period_begin": "forecast_month", SALE_PRICE: "label"})
     model = LeastSquares(complete.merge(outcomes[[*SERIES_KEY, "forecast_month", "label"]]), inputs)
     latest = complete.sort_values("period_begin").drop_duplicates(list(SERIES_KEY), keep="last")
-    expected = latest[[*SERIES_KEY, "forecast_month"]].assign(last_price=latest[SALE_PRICE], forecast=model.predict(latest))
+    expected = latest[[*SERIES_KEY, "forecast_month"]].assign(
+        last_price=latest[SALE_PRICE], forecast=model.predict(latest)
+    )
     assert_same(forecasts.next_month_forecast(spark, any_dir, str(tmp_path)), expected, **LOOSE)
     assert_same(spark.read.parquet(f"{tmp_path}/forecasts"), expected, **LOOSE)

@@ -11,7 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import HOLDOUT, KEY_HASH, cross_validation, in_sample
-from hearthcast.operators import ordering
+from hearthcast.limits import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
+from hearthcast.operators import hot_keys, ordering
 from hearthcast.operators.encoding import region_dictionary, with_sparse_vectors
 from hearthcast.operators.layout import canonical_layout
 from hearthcast.operators.lookups import join_lookup
@@ -22,7 +23,12 @@ from hearthcast.operators.scaling import FeatureRanges
 from hearthcast.sources.tables import small_table, with_level
 from tests.support import assert_same
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
+
+@pytest.fixture(params=[100, 1000], ids=["two hot keys", "no hot key"])
+def any_limit(request, spark):
+    spark.conf.set(MAX_ROWS_PER_KEY.key, request.param)
 
 
 @pytest.fixture
@@ -39,14 +45,16 @@ def skewed(spark):
     return small_table(spark, rows, "key string, id bigint, value double, amount bigint")
 
 
-def test_running_totals(skewed, group):
+def test_running_totals(skewed, group, any_limit):
     expected = skewed.select(
-        "*", F.sum("amount").over(group.orderBy("id")).alias("amount_so_far"), F.sum("amount").over(group).alias("amount_total")
+        "*",
+        F.sum("amount").over(group.orderBy("id")).alias("amount_so_far"),
+        F.sum("amount").over(group).alias("amount_total"),
     )
     assert_same(ordering.running_totals(skewed, ["key"], ["id"], ["amount"]), expected.toArrow())
 
 
-def test_previous_rows_cross_partition_borders(skewed, group):
+def test_previous_rows_cross_partition_borders(skewed, group, any_limit):
     expected = skewed.select(
         "*",
         F.row_number().over(group.orderBy("id")).alias("position"),
@@ -56,7 +64,7 @@ def test_previous_rows_cross_partition_borders(skewed, group):
     assert_same(ordering.with_previous(skewed, ["key"], "id", ["id", "value"]), expected.toArrow())
 
 
-def test_ranks_and_medians_with_ties_across_partitions(skewed, group):
+def test_ranks_and_medians_with_ties_across_partitions(skewed, group, any_limit):
     expected = skewed.select(
         "*",
         F.count("*").over(group).alias("group_size"),
@@ -71,11 +79,18 @@ def test_a_hot_group_is_ordered_by_several_tasks(skewed):
     assert placed.toPandas().query("key == 'hot'").task.nunique() > 1
 
 
+def test_large_groups_beyond_the_list_of_hot_keys_are_still_ordered_whole(skewed, group, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 1)
+    assert [row.key for row in hot_keys.hot_keys(skewed, ["key"]).collect()] == ["hot"]
+    expected = skewed.withColumn("position", F.row_number().over(group.orderBy("id")))
+    assert_same(ordering.numbered(skewed, ["key"], ["id"]).drop("group_size"), expected.toArrow())
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
-def test_lookup_join_on_both_sides_of_the_size_check(spark, skewed, max_broadcast_bytes):
+def test_lookup_join_on_both_sides_of_the_size_check(spark, skewed, any_limit, max_broadcast_bytes):
+    spark.conf.set(MAX_BROADCAST_BYTES.key, max_broadcast_bytes)
     lookup = small_table(spark, [("hot", 1), ("a", 2), ("b", 3), ("unused", 4)], "key string, entry int")
-    joined = join_lookup(skewed, lookup, ["key"], max_broadcast_bytes, n_hot_keys=2)
-    assert_same(joined, skewed.join(lookup, "key", "left").toArrow())
+    assert_same(join_lookup(skewed, lookup, ["key"]), skewed.join(lookup, "key", "left").toArrow())
 
 
 def test_canonical_layout_keeps_copies_spreads_them_and_ignores_input_order(spark):
@@ -93,7 +108,8 @@ def test_canonical_layout_keeps_copies_spreads_them_and_ignores_input_order(spar
 def test_moments_stay_precise_far_from_zero(spark):
     dice = np.random.default_rng(0)
     values = dice.normal(size=(500, 3)) + [0, 1e9, 2020]
-    rows = spark.createDataFrame(pd.DataFrame(values, columns=list("abc")).assign(key=np.arange(500) % 4)).repartition(7)
+    frame = pd.DataFrame(values, columns=list("abc")).assign(key=np.arange(500) % 4)
+    rows = spark.createDataFrame(frame).repartition(7)
     total = cell_moments(rows, ["key"], list("abc")).total()
     assert total.count == 500
     assert total.scatter == pytest.approx(np.cov(values.T, ddof=0) * 500, abs=1e-4)
@@ -103,7 +119,9 @@ def test_moments_stay_precise_far_from_zero(spark):
 
 
 def test_splits_have_their_shares_and_are_independent_of_each_other(spark):
-    months = spark.range(30_000).selectExpr("id AS region_id", "'condo' AS property_type", "date'2020-03-01' AS period_begin")
+    months = spark.range(30_000).selectExpr(
+        "id AS region_id", "'condo' AS property_type", "date'2020-03-01' AS period_begin"
+    )
     marks = {"held": HOLDOUT.part() == 0, "fold": cross_validation("zip").part(), "sampled": in_sample(15)}
     rows = with_split(months, "zip").withColumns(marks).toPandas()
     train = rows[rows.is_train]
@@ -115,7 +133,8 @@ def test_splits_have_their_shares_and_are_independent_of_each_other(spark):
 
 def test_scaling_and_indicators_equal_those_of_spark_ml(spark):
     schema = "id int, region string, x double, constant double"
-    train = small_table(spark, [(n, name, float(n), 1.0) for n, name in enumerate(["b", "b", "a", "c", "c", None])], schema)
+    names = ["b", "b", "a", "c", "c", None]
+    train = small_table(spark, [(n, name, float(n), 1.0) for n, name in enumerate(names)], schema)
     rows = train.union(small_table(spark, [(6, "unseen", -5.0, 0.0), (7, "a", 10.0, 2.0)], schema))
     stages = [
         StringIndexer(inputCol="region", outputCol="index", handleInvalid="keep"),
@@ -135,32 +154,26 @@ def test_scaling_and_indicators_equal_those_of_spark_ml(spark):
         assert [ours.x, ours.constant] == pytest.approx(theirs.scaled.toArray()[:2])
 
 
-def cloud(kind):
-    dice = np.random.default_rng(5)
-    spread = dice.normal(size=(400, 3))
-    return {
-        "spread with far outliers": np.vstack([spread, [[500, 0, 0], [-80, 90, 3]]]),
-        "a third on one spot": np.vstack([spread, np.zeros((200, 3)), np.ones((3, 3))]),
-        "a tight cluster": np.vstack([spread, 0.3 + 1e-9 * spread[:200]]),
-        "a lattice full of ties": np.indices((5, 5, 5)).reshape(3, -1).T.astype(float),
-        "too few points": spread[:4],
-        "all equal": np.zeros((9, 3)),
-        "one point": spread[:1],
-    }[kind]
-
-
-@pytest.mark.parametrize(
-    "kind",
-    ["spread with far outliers", "a third on one spot", "a tight cluster", "a lattice full of ties"]
-    + ["too few points", "all equal", "one point"],
-)
-def test_nearest_neighbors_are_exact(spark, kind):
-    points = cloud(kind)
+SPREAD = np.random.default_rng(5).normal(size=(400, 3))
+CLOUDS = {
+    "spread with far outliers": np.vstack([SPREAD, [[500, 0, 0], [-80, 90, 3]]]),
+    "a third on one spot": np.vstack([SPREAD, np.zeros((200, 3)), np.ones((3, 3))]),
+    "a tight cluster": np.vstack([SPREAD, 0.3 + 1e-9 * SPREAD[:200]]),
+    "a lattice full of ties": np.indices((5, 5, 5)).reshape(3, -1).T.astype(float),
+    "too few points": SPREAD[:4],
+    "all equal": np.zeros((9, 3)),
+    "one point": SPREAD[:1],
+}
+
+
+@pytest.mark.parametrize("points", CLOUDS.values(), ids=CLOUDS)
+def test_nearest_neighbors_are_exact(spark, points):
     expected = []
     for own, point in enumerate(points):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1))
         nearest = sorted((distance, other) for other, distance in enumerate(distances) if other != own)[:5]
         expected += [(own, place, other, distance) for place, (distance, other) in enumerate(nearest, 1)]
-    table = small_table(spark, [(n, *point) for n, point in enumerate(points)], "id bigint, x double, y double, z double")
+    rows = [(n, *point) for n, point in enumerate(points)]
+    table = small_table(spark, rows, "id bigint, x double, y double, z double")
     result = nearest_neighbors(table, "id", list("xyz"), 5)
     assert_same(result, pd.DataFrame(expected, columns=result.columns), abs=0)

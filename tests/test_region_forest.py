@@ -10,15 +10,15 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import KEY_HASH
-from hearthcast.models.region_forest import RegionForest, load_forest, save_forest
-from hearthcast.models.region_forest.counting import bootstrap, subsets
+from hearthcast.models.region_forest import RegionForest, load_forest, save_forest, stretches
+from hearthcast.models.region_forest.draws import bootstrap, feature_subsets, may_split_on
 from hearthcast.models.region_forest.trees import REGION, to_bins
 from hearthcast.models.settings import ForestSetting
 from hearthcast.operators import layout
 from hearthcast.plans.datasets import county_listings
 from hearthcast.schema import LIST_FEATURES
 from tests import made_up
-from tests.support import r2
+from tests.support import configured, r2
 
 FEATURES = ["step", "noise", "coarse", "constant"]
 LEARNER = RegionForest(FEATURES)
@@ -38,9 +38,11 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def model(rows):
-    """Fitted on eight partitions, so that regions are cut by partition borders."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(layout, "SMALL_PARTITION_ROWS", 100)
+    """Fitted on eight partitions of several stretches each, so that many borders cut through regions."""
+    small_batches = configured(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
+    with pytest.MonkeyPatch.context() as patch, small_batches:
+        patch.setattr(layout, "SMALL_PARTITION_ROWS", 1)
+        patch.setattr(stretches, "STRETCH_ROWS", 100)
         return LEARNER.fit(rows, SETTING)
 
 
@@ -52,7 +54,7 @@ def test_every_split_is_the_best_that_its_node_may_use(rows, model):
     hashed = rows.withColumns({"row_hash": F.xxhash64(KEY_HASH, *LEARNER.inputs, "label"), **model.ranges.scaled()})
     table, trees = hashed.withColumn("region_hash", F.xxhash64("region")).orderBy(KEY_HASH).toPandas(), model.trees
     bins, label = to_bins(table[FEATURES].to_numpy(), model.edges), table.label.to_numpy()
-    regions = table.dropna(subset="region").drop_duplicates("region")
+    names, regions = table.region.to_numpy(), table.dropna(subset="region").drop_duplicates("region")
 
     def squared_error(weight):
         return weight @ (label - np.average(label, weights=weight)) ** 2 if weight.any() else 0.0
@@ -64,13 +66,16 @@ def test_every_split_is_the_best_that_its_node_may_use(rows, model):
     for tree in range(SETTING.n_trees):
         draws, node_of = bootstrap(table.row_hash.to_numpy(), tree), np.zeros(len(table), int)
         for depth in range(SETTING.max_depth):
-            features, allowed = subsets(tree, 2**depth, len(FEATURES), regions.region_hash.to_numpy())
+            features = feature_subsets(tree, 2**depth, len(FEATURES))
             for leaf, node in enumerate(range(2**depth - 1, 2 ** (depth + 1) - 1)):
                 weight, feature, cut = draws * (node_of == node), trees.feature[tree, node], trees.cut[tree, node]
+                allowed = may_split_on(tree, 2**depth, np.array([leaf]), regions.region_hash.to_numpy())
                 options = [bins[:, f] > c for f in features[leaf] for c in range(SETTING.max_bins)]
-                options += [(table.region == name).to_numpy() for name in regions.region[allowed[:, leaf]]]
-                moved = (table.region == trees.regions[cut]).to_numpy() if feature == REGION else bins[:, feature] > cut
-                assert error_after(weight, moved) == pytest.approx(min(error_after(weight, o) for o in options), abs=1e-3)
+                options += [names == name for name in regions.region[allowed]]
+                lowest = min(error_after(weight, option) for option in options)
+                moved = names == trees.regions[cut] if feature == REGION else bins[:, feature] > cut
+                assert error_after(weight, moved) == pytest.approx(lowest, abs=1e-3)
+                assert trees.gains()[tree, node] == pytest.approx(squared_error(weight) - lowest, abs=1e-3)
                 node_of = np.where(node_of == node, 2 * node + 1 + moved, node_of)
         for node in np.unique(node_of):
             forest_mean[node_of == node] += np.average(label, weights=draws * (node_of == node)) / SETTING.n_trees
@@ -83,6 +88,29 @@ def test_the_layout_of_the_rows_does_not_matter(rows, model):
     assert predictions(other, rows) == pytest.approx(predictions(model, rows), rel=1e-10)
 
 
+def test_forests_grown_together_equal_those_grown_alone(rows, model):
+    half = rows.where("noise < 0.5")
+    first, empty, last = LEARNER.fit_each([half, rows.limit(0), rows], [SETTING])
+    assert (first.n_fit, empty.n_fit, last.n_fit) == (half.count(), 0, rows.count())
+    assert predictions(first, rows) == pytest.approx(predictions(LEARNER.fit(half, SETTING), rows), rel=1e-10)
+    assert predictions(last, rows) == pytest.approx(predictions(model, rows), rel=1e-10)
+
+
+def test_draws_have_their_shares_and_differ_from_tree_to_tree():
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, size=50_000)
+    samples = np.array([bootstrap(hashes, tree) for tree in range(70)])
+    allowed = np.array([may_split_on(tree, 8, np.array([leaf]), hashes) for tree in range(9) for leaf in range(8)])
+    assert (samples.mean(), samples.var(), allowed.mean()) == pytest.approx((1, 1, 1 / 3), abs=0.01)
+    for draws in (samples, allowed):
+        assert np.corrcoef(draws) == pytest.approx(np.eye(len(draws)), abs=0.025)
+
+
+def test_importances_find_the_step_and_the_regions(model):
+    shares = model.importances()
+    assert sum(shares.values()) == pytest.approx(1) and shares["constant"] == 0
+    assert min(shares["step"], shares["region"]) > 5 * max(shares["noise"], shares["coarse"])
+
+
 def test_a_smaller_forest_is_contained_in_a_larger_one(rows, model):
     smaller = ForestSetting(max_depth=2, n_trees=4)
     [contained], [fitted] = model.scores(rows, [smaller]), LEARNER.fit(rows, smaller).scores(rows, [smaller])
@@ -100,7 +128,7 @@ def test_a_loaded_forest_predicts_exactly_like_the_saved_one(spark, rows, model,
 
 
 def test_a_few_distinct_rows_in_many_copies_can_be_fitted(spark):
-    copies = spark.range(90_000).selectExpr(f"0L AS {KEY_HASH}", "double(id % 2) AS x", "'A' AS region", "double(id % 2) AS label")
+    copies = spark.range(90_000).selectExpr(f"0L AS {KEY_HASH}", "double(id % 2) AS x", "'A' AS region", "x AS label")
     assert RegionForest(["x"]).fit(copies, ForestSetting(max_depth=1)).edges.min() == 0
 
 

@@ -10,15 +10,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthcast.operators.model_tables import LIST_INPUTS, SALE_INPUTS
-from hearthcast.schema import TRACKER
+from hearthcast.limits import MAX_CSV_TASK_BYTES
+from hearthcast.operators.model_tables import SALE_INPUTS
+from hearthcast.schema import MONTH_KEY, TRACKER
 from hearthcast.sources.commits import CommittedTable
 from hearthcast.sources.csv_files import read_csv, read_csv_text, write_csv
 from hearthcast.sources.folders import output_folder, shared_folder
 from hearthcast.sources.inputs import UnusableInput, load_tracker
 from hearthcast.sources.tables import read_tracker, write_once
 from tests import made_up
-from tests.support import assert_same
+from tests.support import assert_same, configured
 
 
 def tracker(spark, rows):
@@ -39,32 +40,31 @@ def test_csv_round_trip_keeps_every_value(spark, odd_dir, tmp_path):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.none() | st.text(' \t\r\n",\\#\'aé\x00 ﻿', max_size=6), min_size=150, max_size=150))
+@given(st.lists(st.none() | st.text(' \t\r\n",\\#\'aé\x00\u2028\ufeff', max_size=6), min_size=150, max_size=150))
 def test_csv_round_trip_keeps_any_text(spark, tmp_path_factory, names):
     rows = tracker(spark, [made_up.row(n, region=name) for n, name in enumerate(names)])
     path = write_csv(rows, str(tmp_path_factory.mktemp("texts")), "rows")
     assert_same(read_csv(spark, path, TRACKER), rows.toArrow())
 
 
-@pytest.mark.parametrize("names", [["plain", 'a "b", c'], ["plain", 'a "b", c', "two\nlines", '"\n\n"\r\nmore\nand more']])
-def test_a_large_csv_file_is_split_among_tasks(spark, many_partitions, tmp_path, names):
+@pytest.mark.parametrize("broken_names", [[], ["two\nlines", '"\n\n"\r\nmore\nand more']])
+def test_a_large_csv_file_is_split_among_tasks(spark, as_if_large, tmp_path, broken_names):
+    names = ["plain", 'a "b", c', *broken_names]
     records = [[str(n), names[n % len(names)], str(n * n)] for n in range(400)]
     path = write_plain_csv(tmp_path / "large.csv", ["id", "name", "square"], records)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
-        rows = read_csv_text(spark, path, max_task_bytes=700)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 700, MAX_CSV_TASK_BYTES.key: 700}):
+        rows = read_csv_text(spark, path)
         assert rows.rdd.getNumPartitions() > 4
         assert sorted(map(list, rows.collect())) == sorted(records)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_csv_columns_are_found_by_name_and_junk_counts_as_missing(spark, tmp_path):
     rows = [made_up.row(1), made_up.row(2, homes_sold="12.0", median_dom="NA", inventory="", region="0012345")]
     names = ["remark", *reversed(TRACKER.names)]
-    path = write_plain_csv(tmp_path / "t.csv", [n.upper() for n in names], [[row.get(n) for n in names] for row in rows])
+    records = [[row.get(name) for name in names] for row in rows]
+    path = write_plain_csv(tmp_path / "t.csv", [name.upper() for name in names], records)
     rows[1].update(homes_sold=12, median_dom=None, inventory=None)
-    assert_same(load_tracker(spark, path, LIST_INPUTS), made_up.arrow_table("county_tracker", rows).select(LIST_INPUTS))
+    assert_same(load_tracker(spark, path, TRACKER.names), made_up.arrow_table("county_tracker", rows))
 
 
 def test_input_without_a_needed_column_is_refused(spark, tmp_path):
@@ -82,8 +82,9 @@ def test_a_csv_column_without_one_readable_value_is_refused(spark, tmp_path):
 
 def test_parquet_types_are_widened_or_refused(spark, tmp_path):
     rows = tracker(spark, [made_up.row()])
-    rows.withColumns({"homes_sold": rows.homes_sold * 1.0, "region_id": rows.region_id.cast("int")}).write.parquet(f"{tmp_path}/a")
-    assert_same(load_tracker(spark, f"{tmp_path}/a", SALE_INPUTS), rows.select(*SALE_INPUTS).toArrow())
+    narrow = rows.withColumns({"homes_sold": rows.homes_sold * 1.0, "region_id": rows.region_id.cast("int")})
+    narrow.write.parquet(f"{tmp_path}/a")
+    assert_same(load_tracker(spark, f"{tmp_path}/a", SALE_INPUTS), rows.select(*MONTH_KEY, *SALE_INPUTS).toArrow())
     rows.withColumn("median_dom", rows.median_dom.cast("string")).write.parquet(f"{tmp_path}/b")
     with pytest.raises(UnusableInput, match="median_dom"):
         load_tracker(spark, f"{tmp_path}/b", SALE_INPUTS)

@@ -1,6 +1,7 @@
 """Each stream, fed in shuffled files and stopped in mid-batch, ends where one pass over all rows does."""
 
-import numpy as np
+import os
+
 import pandas as pd
 import pytest
 
@@ -43,8 +44,8 @@ def monitored(data_dir):
     scored, fitted_rmse = scored_releases(data_dir)
     rows = []
     for month, part in scored.dropna(subset="label").groupby(scored.last_updated.dt.to_period("M")):
-        error = rmse(part.prediction, part.label)
-        rows.append((month.start_time.date(), len(part), error, (part.prediction - part.label).mean(), error / fitted_rmse))
+        error, bias = rmse(part.prediction, part.label), (part.prediction - part.label).mean()
+        rows.append((month.start_time.date(), len(part), error, bias, error / fitted_rmse))
     return pd.DataFrame(rows, columns=["release_month", "n_rows", "rmse", "bias", "rmse_ratio"])
 
 
@@ -75,6 +76,14 @@ def test_a_restated_row_withdraws_its_total_from_the_old_state(spark, tmp_path):
     assert totals_after(2, made_up.row(days_late=0, state_code="CC", homes_sold=9)) == [("BB", 0)]
 
 
+def test_a_file_dated_long_ago_is_still_loaded(spark, tmp_path):
+    made_up.deliver(tmp_path, "county_releases", 0, [made_up.row(1)])
+    stream_release_upsert(spark, str(tmp_path), f"{tmp_path}/output")
+    made_up.deliver(tmp_path, "county_releases", 1, [made_up.row(2)])
+    os.utime(tmp_path / "county_releases.parquet" / "part-1.parquet", (10**9, 10**9))
+    assert stream_release_upsert(spark, str(tmp_path), f"{tmp_path}/output").count() == 2
+
+
 def test_scoring(interrupted, odd_dir):
     assert_same(interrupted(stream_scoring, "predictions"), scored_releases(odd_dir)[0], **LOOSE)
 

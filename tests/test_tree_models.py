@@ -1,5 +1,7 @@
 """Forests and boosted trees: held-out accuracy, repeatability and the bookkeeping of their searches."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -39,7 +41,9 @@ def test_zip_forest_predicts_every_test_row_well(spark, data_dir):
 def test_neither_row_order_nor_test_labels_change_predictions(spark, odd_dir, tmp_path, report, level):
     table = f"{level}_tracker"
     rows, is_test = made_up.odd_tables()[table], load(odd_dir, table).h % 100 >= 80
-    changed = [row | {SALE_PRICE: row[SALE_PRICE] * 3} if test and row[SALE_PRICE] else row for row, test in zip(rows, is_test)]
+    changed = [
+        row | {SALE_PRICE: row[SALE_PRICE] * 3} if test and row[SALE_PRICE] else row for row, test in zip(rows, is_test)
+    ]
     for part in range(3):
         made_up.deliver(tmp_path, table, part, changed[::-1][part::3])
     assert_same(report(spark, str(tmp_path)).drop("label"), report(spark, odd_dir).drop("label").toArrow())
@@ -53,7 +57,22 @@ def test_zip_searches(spark, data_dir):
     assert all(marks_lowest(grid) for _, grid in table.groupby("grid")) and table.r2.min() > 0.35
 
     folds = forests.zip_forest_cv_search(spark, data_dir).toPandas()
-    assert folds.n_train.tolist() == [len(train)] * 4 and marks_lowest(folds, "mean_rmse") and folds.mean_r2.min() > 0.35
+    assert folds.n_train.tolist() == [len(train)] * 4
+    assert marks_lowest(folds, "mean_rmse") and folds.mean_r2.min() > 0.35
+
+
+def test_missing_prices_learned_as_zero_pull_the_forest_down(spark, tmp_path):
+    dice = random.Random(0)
+    sound = [made_up.market_row(dice, region_id, month) for region_id in range(40) for month in range(30)]
+    gaps = [{SALE_PRICE: None}, {"median_dom": float("nan")}, {}, {}]
+    data = made_up.write_tables(tmp_path, zip_tracker=[row | dice.choice(gaps) for row in sound])
+    table = forests.zip_forest_null_policies(spark, data).toPandas().set_index("policy")
+
+    train, complete = load(data, "zip_tracker").query("h % 100 < 80"), support.complete_sales(data, "zip")
+    n_kept = {"skip": complete.is_train.sum(), "fill_features": train[SALE_PRICE].count(), "fill_all": len(train)}
+    assert table.n_train.to_dict() == n_kept and set(table.n_test) == {(~complete.is_train).sum()}
+    relative_bias = (table.bias / complete.label.mean()).to_dict()
+    assert relative_bias == pytest.approx({"skip": 0, "fill_features": 0, "fill_all": -0.25}, abs=0.1)
 
 
 def test_county_predictions_are_accurate_and_written(spark, data_dir, tmp_path):
@@ -75,6 +94,20 @@ def test_county_search(spark, data_dir):
     assert table.mean_rmse.nunique() == 9 and marks_lowest(table, "mean_rmse") and table.mean_r2.min() > 0.25
 
 
+def test_county_holdout_search_on_odd_rows(spark, odd_dir):
+    table = forests.county_forest_holdout_search(spark, odd_dir).toPandas()
+    for target, usable in (("raw", "label == label"), ("log", "label > -1")):
+        own, train = table[table.target == target], list_inputs(odd_dir).query(f"is_train and {usable}")
+        assert set(zip(own.n_fit + own.n_valid, own.n_valid)) == {(len(train), (train.h // 100 % 5 == 0).sum())}
+        assert own.rmse.nunique() == 9 and marks_lowest(own)
+
+
+def test_county_importances_favor_prices_per_square_foot(spark, data_dir):
+    table = forests.county_forest_feature_importance(spark, data_dir).toPandas()
+    assert set(table.feature) == {*support.LIST, "region"} and table.importance.sum() == pytest.approx(1)
+    assert table.feature[0] in ("median_list_ppsf", "median_ppsf")
+
+
 def test_a_saved_model_scores_each_release_once(spark, data_dir, tmp_path):
     known = set(list_inputs(data_dir).dropna(subset=["label", "region"]).region)
     releases = list_inputs(data_dir, "county_releases").drop_duplicates(KEY)
@@ -113,7 +146,8 @@ def test_boosting_searches(spark, small_dir):
     assert marks_lowest(settings) and folds.is_best.sum() == 3
 
     grids = boosting.boosting_holdout_search(spark, small_dir).toPandas()
-    assert len(grids) == 8 and grids.rmse.nunique() == 7 and all(marks_lowest(grid) for _, grid in grids.groupby("grid"))
+    assert len(grids) == 8 and grids.rmse.nunique() == 7
+    assert all(marks_lowest(grid) for _, grid in grids.groupby("grid"))
 
 
 def test_the_first_trees_of_a_boosted_model_score_like_a_shorter_fit(spark, small_dir):
