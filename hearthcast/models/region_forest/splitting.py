@@ -1,11 +1,12 @@
 """Choosing the next splits: tasks sum up their rows per leaf, and each leaf's sums are then merged.
 
-A split is judged by the ``weight`` (number of drawn rows) and summed ``residual`` of the rows that
-it moves out of their leaf. Both add up across tasks.
+A split is judged by two *amounts* of the rows that it moves out of their leaf: their ``weight``,
+which is how often they were drawn, and their summed ``residual``. Both add up across tasks.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,19 @@ from hearthcast.operators.batches import from_binary, to_binary
 LEAF_SUMS = "leaf bigint, by_bin binary, by_region array<struct<region: string, weight: double, residual: double>>"
 SPLITS = "leaf bigint, feature bigint, cut bigint, region string, weight double, residual double"
 
+# The histograms of this many leaves fit the processor's cache together.
+_LEAVES_PER_BLOCK = 256
+
+
+class _TreeSums(NamedTuple):
+    """A stretch's histogram for each occupied leaf, and its amounts for some pairs of leaf and region."""
+
+    leaf: np.ndarray
+    by_bin: np.ndarray
+    pair_leaf: np.ndarray
+    pair_region: np.ndarray
+    pair_amounts: np.ndarray
+
 
 @dataclass(frozen=True)
 class Level:
@@ -31,19 +45,25 @@ class Level:
     n_trees: int
     n_bins: int
     features: np.ndarray
+    leaf_weights: np.ndarray
 
     @classmethod
     def of(cls, trees: Trees, n_trees: int, n_features: int, n_bins: int) -> "Level":
         """The deepest level of the trees."""
         features = [feature_subsets(tree, trees.n_leaves, n_features) for tree in range(n_trees)]
-        return cls(trees, n_trees, n_bins, np.array(features, np.int16))
+        return cls(trees, n_trees, n_bins, np.array(features, np.int16), trees.weight[:, trees.first_leaf :].ravel())
 
     def leaf_sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn binned rows into one row of ``LEAF_SUMS`` per stretch and occupied leaf."""
         for stretch in stretches(batches):
             cells = self.trees.cells(stretch.bins, stretch.names.take(stretch.region))
-            for tree in range(self.n_trees):
-                yield self._tree_sums(stretch, cells, tree)
+            per_tree = [self._tree_sums(stretch, cells, tree) for tree in range(self.n_trees)]
+            sums = _TreeSums(*map(np.concatenate, zip(*per_tree)))
+            fields = [stretch.names.take(sums.pair_region), *sums.pair_amounts.T]
+            pairs = pa.StructArray.from_arrays(fields, ["region", "weight", "residual"])
+            offsets = np.append(np.searchsorted(sums.pair_leaf, sums.leaf), len(pairs))
+            by_region = pa.ListArray.from_arrays(offsets, pairs)
+            yield pa.record_batch({"leaf": sums.leaf, "by_bin": to_binary(sums.by_bin), "by_region": by_region})
 
     def best_splits(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn all ``LEAF_SUMS`` of some leaves into the ``SPLITS`` that remove the most squared error.
@@ -54,15 +74,19 @@ class Level:
         by_region = []
         for batch in filter(len, batches):
             for leaf, sums in zip(batch["leaf"].to_pylist(), from_binary(batch["by_bin"], float)):
-                by_bin[leaf] = by_bin.get(leaf, 0) + sums
-            leaves = batch["leaf"].take(pc.list_parent_indices(batch["by_region"]))
-            by_region.append(pa.Table.from_struct_array(batch["by_region"].flatten()).append_column("leaf", leaves))
-        if by_bin:
-            splits = pa.concat_tables([self._best_cuts(by_bin), _region_splits(pa.concat_tables(by_region))])
-            leaf, weight, residual = (splits[name].to_numpy() for name in ("leaf", "weight", "residual"))
-            yield from splits.take(_first_best(leaf, self._gain(leaf, weight, residual))).to_batches()
-
-    def _tree_sums(self, stretch: Stretch, cells: np.ndarray, tree: int) -> pa.RecordBatch:
+                by_bin[leaf] = by_bin[leaf] + sums if leaf in by_bin else sums
+            owners = batch["leaf"].take(pc.list_parent_indices(batch["by_region"]))
+            by_region.append(pa.Table.from_struct_array(batch["by_region"].flatten()).append_column("leaf", owners))
+        if not by_bin:
+            return
+
+        blocks = np.split(np.array(list(by_bin)), range(_LEAVES_PER_BLOCK, len(by_bin), _LEAVES_PER_BLOCK))
+        cuts = [self._best_cuts(leaves, np.array([by_bin[leaf] for leaf in leaves.tolist()])) for leaves in blocks]
+        splits = pa.concat_tables([*cuts, _region_splits(pa.concat_tables(by_region))])
+        leaves, weight, residual = (splits[name].to_numpy() for name in ("leaf", "weight", "residual"))
+        yield from splits.take(_first_best(leaves, self._gain(leaves, weight, residual))).to_batches()
+
+    def _tree_sums(self, stretch: Stretch, cells: np.ndarray, tree: int) -> _TreeSums:
         trees, number = self.trees, stretch.forest * self.n_trees + tree
         draws = bootstrap(stretch.row_hashes, tree)
         rows = np.flatnonzero(draws > 0)
@@ -70,43 +94,30 @@ class Level:
         leaf, weight = node - trees.first_leaf, draws.take(rows).astype(float)
         amounts = weight, weight * (stretch.labels.take(rows) - trees.value[number].take(node))
         by_bin = _sums_by_bin(stretch.bins, rows, leaf, self.features[tree], amounts, self.n_bins)
+        at, region, by_region = _sums_by_region(leaf, stretch.region.take(rows), amounts)
 
         # The first and last region may go on in other stretches. The others are complete, so only
         # the best of them has to travel.
-        at, region, sums = _sums_by_region(leaf, stretch.region.take(rows), amounts)
+        first, occupied = number * trees.n_leaves, np.flatnonzero(np.bincount(at))
         allowed = stretch.is_named[region] & may_split_on(tree, trees.n_leaves, at, stretch.region_hashes[region])
         sent = allowed & ((region == 0) | (region == len(stretch.names) - 1))
-        sent[_first_best(at, self._gain(number * trees.n_leaves + at, *sums) * (allowed & ~sent))] = True
-
-        occupied = np.flatnonzero(np.bincount(at, minlength=1))
-        offsets = np.searchsorted(at[sent], np.append(occupied, trees.n_leaves)).astype(np.int32)
-        entries = [stretch.names.take(region[sent]), *sums[:, sent]]
-        by_region = pa.StructArray.from_arrays(entries, ["region", "weight", "residual"])
-        return pa.record_batch(
-            {
-                "leaf": number * trees.n_leaves + occupied,
-                "by_bin": to_binary(by_bin[occupied]),
-                "by_region": pa.ListArray.from_arrays(offsets, by_region),
-            }
-        )
-
-    def _best_cuts(self, by_bin: dict[int, np.ndarray]) -> pa.Table:
+        sent[_first_best(at, self._gain(first + at, *by_region) * (allowed & ~sent))] = True
+        return _TreeSums(first + occupied, by_bin[occupied], first + at[sent], region[sent], by_region.T[sent])
+
+    def _best_cuts(self, leaves: np.ndarray, by_bin: np.ndarray) -> pa.Table:
         """The best numeric split of each leaf."""
-        leaf = np.array(list(by_bin))
-        sums = np.array(list(by_bin.values())).reshape(len(leaf), 2, -1, self.n_bins)
-        above_cut = sums[..., :0:-1].cumsum(axis=-1)[..., ::-1]
-        weight, residual = (above_cut[:, amount].reshape(len(leaf), -1) for amount in range(2))
-        best = self._gain(leaf[:, None], weight, residual).argmax(axis=1)
+        above_cut = by_bin.reshape(len(leaves), 2, -1, self.n_bins)[..., :0:-1].cumsum(axis=-1)[..., ::-1]
+        weight, residual = (above_cut[:, amount].reshape(len(leaves), -1) for amount in range(2))
+        best = self._gain(leaves[:, None], weight, residual).argmax(axis=1)
         choice, cut = np.divmod(best, self.n_bins - 1)
-        tree, within_tree = np.divmod(leaf, self.trees.n_leaves)
+        tree, within_tree = np.divmod(leaves, self.trees.n_leaves)
         feature = self.features[tree % self.n_trees, within_tree, choice]
-        chosen = np.arange(len(leaf)), best
-        return _splits(leaf, feature, cut, pa.nulls(len(leaf)), weight[chosen], residual[chosen])
+        chosen = np.arange(len(leaves)), best
+        return _splits(leaves, feature, cut, pa.nulls(len(leaves)), weight[chosen], residual[chosen])
 
-    def _gain(self, leaf: np.ndarray, weight: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    def _gain(self, leaves: np.ndarray, weight: np.ndarray, residual: np.ndarray) -> np.ndarray:
         """The squared error that splits remove. Rounding lets equal splits tie in whatever order they were summed."""
-        tree, within_tree = np.divmod(leaf, self.trees.n_leaves)
-        total = self.trees.weight[tree, self.trees.first_leaf + within_tree]
+        total = self.leaf_weights[leaves]
         sizes = weight * (total - weight)
         return (residual * residual * total / np.where(sizes > 0, sizes, np.inf)).astype(np.float32)
 
@@ -139,14 +150,14 @@ def _region_splits(parts: pa.Table) -> pa.Table:
     """The split on each region's indicator, per leaf, from the parts that the stretches sent."""
     summed = parts.group_by(["leaf", "region"], use_threads=False).aggregate([("weight", "sum"), ("residual", "sum")])
     summed = summed.sort_by("region")
-    feature, cut = np.full(len(summed), REGION), np.zeros(len(summed))
+    feature, cut = np.full(len(summed), REGION), np.zeros(len(summed), int)
     return _splits(summed["leaf"], feature, cut, summed["region"], summed["weight_sum"], summed["residual_sum"])
 
 
 def _splits(*columns: np.ndarray | pa.Array | pa.ChunkedArray) -> pa.Table:
     integers = [(name, pa.int64()) for name in ("leaf", "feature", "cut")]
     schema = pa.schema([*integers, ("region", pa.string()), ("weight", pa.float64()), ("residual", pa.float64())])
-    return pa.table(list(columns), names=schema.names).cast(schema)
+    return pa.table(list(columns), schema=schema)
 
 
 def _first_best(leaf: np.ndarray, gain: np.ndarray) -> np.ndarray:
