@@ -45,10 +45,13 @@ class Learner(Protocol[Setting]):
         """The largest setting of the grid whose model contains the model for ``setting``."""
 
     def fit_each(self, tables: Sequence[DataFrame], settings: Sequence[Setting]) -> list[Model[Setting]]:
-        """One model per setting and table, in that order, each with features scaled to its own table's range."""
+        """One model per setting and table, in that order, each with features scaled to its own table's range.
+
+        The tables must be arranged rows, or filters of them.
+        """
 
     def fit(self, rows: DataFrame, setting: Setting) -> Model[Setting]:
-        """Fit a single model."""
+        """Fit a single model on arranged rows."""
         return self.fit_each([rows], [setting])[0]
 
 
@@ -76,7 +79,7 @@ def training_set(learner: Learner, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def fit_model(learner: Learner[Setting], rows: DataFrame, setting: Setting) -> Model[Setting]:
-    """Fit a single model on all the rows."""
+    """Arrange the rows and fit a single model on all of them."""
     with training_set(learner, rows) as train:
         return learner.fit(train, setting)
 

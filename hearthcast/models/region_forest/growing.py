@@ -14,7 +14,7 @@ from hearthcast.models.learners import Learner, Model, Unfitted
 from hearthcast.models.region_forest.draws import bootstrap
 from hearthcast.models.region_forest.model import RegionForestModel
 from hearthcast.models.region_forest.splitting import LEAF_SUMS, SPLITS, Level
-from hearthcast.models.region_forest.stretches import binned_by_region, stretches
+from hearthcast.models.region_forest.stretches import binned, sorted_by_region, stretches
 from hearthcast.models.region_forest.trees import Trees
 from hearthcast.models.settings import ForestSetting
 from hearthcast.operators.layout import cached, partitions_for
@@ -28,8 +28,6 @@ EDGE_SAMPLE_ROWS = 10_000
 MAX_BINS = 256
 MAX_DEPTH = 12
 
-TREES_PER_USUAL_EFFORT = 30
-
 
 class _Input(NamedTuple):
     """The scaled rows of one forest, and what one aggregation found out about them."""
@@ -51,7 +49,7 @@ class RegionForest(Learner[ForestSetting]):
         return [*self.features, "region"]
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return sorted_by_region(rows)
 
     def container(self, setting: ForestSetting, grid: Sequence[ForestSetting]) -> ForestSetting:
         alike = [other for other in grid if other.max_bins == setting.max_bins]
@@ -80,14 +78,12 @@ class RegionForest(Learner[ForestSetting]):
 
     def _grow(self, inputs: Sequence[_Input], setting: ForestSetting) -> list[RegionForestModel]:
         edges = _bin_edges(inputs, self.features, setting.max_bins)
-        n_rows = sum(each.ranges.n_rows for each in inputs)
-        n_partitions = partitions_for(n_rows, effort=setting.n_trees / TREES_PER_USUAL_EFFORT)
-        rows = _stacked(each.rows for each in inputs)
-        with cached(binned_by_region(rows, self.features, edges, n_partitions)) as binned:
-            trees = _roots(binned, inputs, setting.n_trees)
+        n_partitions = sum(partitions_for(each.ranges.n_rows) for each in inputs)
+        with cached(binned(_stacked(each.rows for each in inputs), self.features, edges)) as rows:
+            trees = _roots(rows, inputs, setting.n_trees)
             for _ in range(setting.max_depth):
                 level = Level.of(trees, setting.n_trees, len(self.features), setting.max_bins)
-                sums = binned.mapInArrow(level.leaf_sums, LEAF_SUMS)
+                sums = rows.mapInArrow(level.leaf_sums, LEAF_SUMS)
                 by_leaf = sums.repartition(min(n_partitions, len(trees) * trees.n_leaves), "leaf")
                 trees = trees.deeper(by_leaf.mapInArrow(level.best_splits, SPLITS).toArrow())
         return [
@@ -116,7 +112,7 @@ def _bin_edges(inputs: Sequence[_Input], features: Sequence[str], n_bins: int) -
     return np.array([own_edges for _, own_edges in sorted(edges.collect())])
 
 
-def _roots(binned: DataFrame, inputs: Sequence[_Input], n_trees: int) -> Trees:
+def _roots(rows: DataFrame, inputs: Sequence[_Input], n_trees: int) -> Trees:
     """Trees of depth 0. With very few rows a sample can be empty; its tree predicts the lowest label."""
 
     def sample_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +122,7 @@ def _roots(binned: DataFrame, inputs: Sequence[_Input], n_trees: int) -> Trees:
             numbers = stretch.forest * n_trees + np.arange(n_trees)
             yield pa.record_batch({"tree": numbers, "weight": weight, "total": total})
 
-    parts = binned.mapInArrow(sample_sums, "tree bigint, weight double, total double")
+    parts = rows.mapInArrow(sample_sums, "tree bigint, weight double, total double")
     _, weight, total = np.array(sorted(parts.groupBy("tree").sum("weight", "total").collect())).T
     lowest = np.repeat([each.label_range[0] for each in inputs], n_trees)
     return Trees.roots(weight, np.where(weight > 0, total / np.maximum(weight, 1), lowest))

@@ -1,4 +1,4 @@
-"""The training rows as the trees read them: one byte per feature, sorted by forest and region."""
+"""The training rows as the trees read them: one byte per feature, sorted by region."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.functions.splits import KEY_HASH
 from hearthcast.models.region_forest.trees import to_bins
 from hearthcast.operators.batches import chunks, from_binary, groups, matrix, to_binary
+from hearthcast.operators.layout import partitions_for
 
 STRETCH_ROWS = 250_000
 
@@ -31,33 +33,38 @@ class Stretch:
     region_hashes: np.ndarray
 
 
-def binned_by_region(rows: DataFrame, features: Sequence[str], edges: np.ndarray, n_partitions: int) -> DataFrame:
-    """Sort the rows by ``forest`` and ``region``, and bin their features by their forest's ``edges``.
+def sorted_by_region(rows: DataFrame) -> DataFrame:
+    """The rows in the order of their regions, so that a task sees most of its regions whole.
 
     Range partitioning spreads a frequent region over many tasks, and the partition that a row
     came from spreads even identical rows.
     """
+    return (
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(partitions_for(rows.count()), "region", KEY_HASH, "origin")
+        .drop("origin")
+        .sortWithinPartitions("region")
+    )
+
+
+def binned(rows: DataFrame, features: Sequence[str], edges: np.ndarray) -> DataFrame:
+    """Replace each row's features by their ``bins`` under the ``edges`` of its ``forest``."""
 
     def add_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for forest, part in _by_forest(batches):
             bins = to_binary(to_bins(matrix(part, features), edges[forest]))
             yield from part.select(_KEPT).combine_chunks().append_column("bins", bins).to_batches()
 
-    return (
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(n_partitions, "forest", "region", "row_hash", "origin")
-        .sortWithinPartitions("forest", "region")
-        .withColumn("region_hash", F.xxhash64("region"))
-        .select(*_KEPT, *features)
-        .mapInArrow(add_bins, _BINNED)
-    )
+    return rows.withColumn("region_hash", F.xxhash64("region")).select(*_KEPT, *features).mapInArrow(add_bins, _BINNED)
 
 
 def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[Stretch]:
-    """A task's share of ``binned_by_region``, in pieces of bounded size."""
+    """A task's share of rows that are ``sorted_by_region`` and ``binned``, in pieces of bounded size."""
     for forest, part in _by_forest(batches):
         encoded = part["region"].combine_chunks().dictionary_encode(null_encoding="encode")
         region, names = encoded.indices.to_numpy(), encoded.dictionary
+        if (region[1:] < region[:-1]).any():
+            raise ValueError("A region forest must be fitted on rows that it has arranged.")
         first_rows = np.searchsorted(region, np.arange(len(names)))
         yield Stretch(
             forest=forest,

@@ -12,14 +12,13 @@ FULL_PARTITION_ROWS = 500_000
 PARTITIONS_PER_SET = 8
 
 
-def partitions_for(n_rows: int, effort: float = 1) -> int:
+def partitions_for(n_rows: int) -> int:
     """How many partitions to fit on: a few small ones at first, then as many sets of full ones as needed.
 
-    Rows that take more than the usual ``effort`` are spread sooner. The count does not depend on
-    the cluster, so that a fit comes out the same on every cluster.
+    The count does not depend on the cluster, so that a fit comes out the same on every cluster.
     """
     n_sets = ceil(n_rows / (PARTITIONS_PER_SET * FULL_PARTITION_ROWS))
-    return max(1, min(ceil(n_rows * effort / SMALL_PARTITION_ROWS), n_sets * PARTITIONS_PER_SET))
+    return max(1, min(ceil(n_rows / SMALL_PARTITION_ROWS), n_sets * PARTITIONS_PER_SET))
 
 
 def canonical_layout(rows: DataFrame) -> DataFrame:

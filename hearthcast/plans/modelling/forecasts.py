@@ -7,7 +7,6 @@ from hearthcast.functions.months import along_months, month_number, steps_earlie
 from hearthcast.functions.values import all_finite, finite
 from hearthcast.models.linear import fit_rows, predict
 from hearthcast.models.price_path import RECENT_MONTHS, PricePath
-from hearthcast.operators.layout import cached
 from hearthcast.operators.versions import current_prices, keep_greatest, newest
 from hearthcast.schema import SALE_FEATURES, SALE_PRICE, SERIES_KEY
 from hearthcast.sources.folders import materialize, output_folder

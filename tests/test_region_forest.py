@@ -4,12 +4,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import KEY_HASH
+from hearthcast.models.learners import fit_model, training_set
 from hearthcast.models.region_forest import RegionForest, load_forest, save_forest, stretches
 from hearthcast.models.region_forest.draws import bootstrap, feature_subsets, may_split_on
 from hearthcast.models.region_forest.trees import REGION, to_bins
@@ -43,7 +45,7 @@ def model(rows):
     with pytest.MonkeyPatch.context() as patch, small_batches:
         patch.setattr(layout, "SMALL_PARTITION_ROWS", 1)
         patch.setattr(stretches, "STRETCH_ROWS", 100)
-        return LEARNER.fit(rows, SETTING)
+        return fit_model(LEARNER, rows, SETTING)
 
 
 def predictions(model, rows):
@@ -84,18 +86,24 @@ def test_every_split_is_the_best_that_its_node_may_use(rows, model):
 
 
 def test_the_layout_of_the_rows_does_not_matter(rows, model):
-    other = LEARNER.fit(rows.repartition(3).sortWithinPartitions("noise"), SETTING)
+    other = fit_model(LEARNER, rows.repartition(3).sortWithinPartitions("noise"), SETTING)
     assert predictions(other, rows) == pytest.approx(predictions(model, rows), rel=1e-10)
 
 
 def test_forests_grown_together_equal_those_grown_alone(rows, model):
     half = rows.where("noise < 0.5")
-    first, empty, last = LEARNER.fit_each([half, rows.limit(0), rows], [SETTING])
+    with training_set(LEARNER, rows) as train:
+        first, empty, last = LEARNER.fit_each([train.where("noise < 0.5"), train.where("false"), train], [SETTING])
     assert (first.n_fit, empty.n_fit, last.n_fit) == (half.count(), 0, rows.count())
-    assert predictions(first, rows) == pytest.approx(predictions(LEARNER.fit(half, SETTING), rows), rel=1e-10)
+    assert predictions(first, rows) == pytest.approx(predictions(fit_model(LEARNER, half, SETTING), rows), rel=1e-10)
     assert predictions(last, rows) == pytest.approx(predictions(model, rows), rel=1e-10)
 
 
+def test_rows_that_were_not_arranged_are_refused(rows):
+    with pytest.raises(PythonException, match="rows that it has arranged"):
+        LEARNER.fit(rows, SETTING)
+
+
 def test_draws_have_their_shares_and_differ_from_tree_to_tree():
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, size=50_000)
     samples = np.array([bootstrap(hashes, tree) for tree in range(70)])
@@ -113,7 +121,7 @@ def test_importances_find_the_step_and_the_regions(model):
 
 def test_a_smaller_forest_is_contained_in_a_larger_one(rows, model):
     smaller = ForestSetting(max_depth=2, n_trees=4)
-    [contained], [fitted] = model.scores(rows, [smaller]), LEARNER.fit(rows, smaller).scores(rows, [smaller])
+    [contained], [fitted] = model.scores(rows, [smaller]), fit_model(LEARNER, rows, smaller).scores(rows, [smaller])
     assert contained.rmse == pytest.approx(fitted.rmse, rel=1e-10)
 
 
@@ -129,7 +137,7 @@ def test_a_loaded_forest_predicts_exactly_like_the_saved_one(spark, rows, model,
 
 def test_a_few_distinct_rows_in_many_copies_can_be_fitted(spark):
     copies = spark.range(90_000).selectExpr(f"0L AS {KEY_HASH}", "double(id % 2) AS x", "'A' AS region", "x AS label")
-    assert RegionForest(["x"]).fit(copies, ForestSetting(max_depth=1)).edges.min() == 0
+    assert fit_model(RegionForest(["x"]), copies, ForestSetting(max_depth=1)).edges.min() == 0
 
 
 def test_accuracy_matches_spark_ml_on_one_hot_vectors(spark, data_dir):
@@ -143,5 +151,5 @@ def test_accuracy_matches_spark_ml_on_one_hot_vectors(spark, data_dir):
     ]
     theirs = Pipeline(stages=stages).fit(train).transform(test).select("prediction", "label").toPandas()
     setting = ForestSetting(n_trees=60)
-    [ours] = RegionForest(LIST_FEATURES).fit(train, setting).scores(test, [setting])
+    [ours] = fit_model(RegionForest(LIST_FEATURES), train, setting).scores(test, [setting])
     assert ours.r2 == pytest.approx(r2(theirs.prediction, theirs.label), abs=0.02)
