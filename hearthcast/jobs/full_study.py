@@ -11,7 +11,7 @@ from hearthcast.operators.model_tables import RAW
 from hearthcast.schema import LABELS
 from hearthcast.sources.console import show
 from hearthcast.sources.csv_files import write_csv
-from hearthcast.sources.folders import output_folder
+from hearthcast.sources.folders import folder_for_inputs, output_folder
 from hearthcast.sources.tables import small_table, tracker_paths, union, write_once
 from hearthcast.threads import side_by_side
 
@@ -22,15 +22,16 @@ PARAMETERS = {*Penalty._fields, *ForestSetting._fields, *BoostingSetting._fields
 def run(spark: SparkSession, sources: Mapping[str, str], output_dir: str) -> DataFrame:
     """Study the trackers at ``sources``, by level, and write one row per model as CSV to ``comparison``.
 
-    The model jobs read the CSV files in ``samples``. Each step leaves its result under
-    ``finished``, and a run that finds it there skips the step, so a stopped study resumes.
-    ``is_best`` marks the lowest test error per level and target.
+    The model jobs read the samples as CSV. Each step stores its result, and a later run on the
+    same files skips it, so a stopped study resumes. ``is_best`` marks the lowest test error per
+    level and target.
     """
-    finished, samples = f"{output_dir}/finished", f"{output_dir}/samples"
+    steps_dir = folder_for_inputs(spark, output_dir, sources.values())
+    finished, samples = f"{steps_dir}/finished", f"{steps_dir}/samples"
     write_once(spark, finished, "samples", lambda: clean_and_sample.write_samples(spark, sources, samples))
     jobs = {
         "state": state_linear.run,
-        "county": lambda session, source: county_forest.run(session, source, f"{output_dir}/county"),
+        "county": lambda session, source: county_forest.run(session, source, f"{steps_dir}/county"),
         "zip": zip_forest.run,
         "neighborhood": neighborhood_boosting.run,
     }

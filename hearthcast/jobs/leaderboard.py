@@ -18,7 +18,7 @@ from hearthcast.operators.moments import cell_moments
 from hearthcast.schema import SALE_FEATURES
 from hearthcast.sources.console import show
 from hearthcast.sources.csv_files import write_csv
-from hearthcast.sources.folders import output_folder
+from hearthcast.sources.folders import folder_for_inputs, output_folder
 from hearthcast.sources.inputs import load_tracker
 from hearthcast.sources.tables import small_table, tracker_paths, union, write_once
 from hearthcast.threads import side_by_side
@@ -72,11 +72,11 @@ def tree_entries(rows: DataFrame) -> list[Entry]:
 def run(spark: SparkSession, sources: Mapping[str, str], output_dir: str) -> DataFrame:
     """Rank the models at each level of ``sources`` and write the table as CSV to ``leaderboard``.
 
-    Results are stored under ``finished`` as they come in, and a run that finds them there keeps
-    them. To start afresh, choose another ``output_dir``.
+    Results are stored as they come in, and a later run on the same files keeps them.
     """
     families = {"trees": tree_entries, "linear": linear_entries}
     trackers = {level: load_tracker(spark, path, SALE_INPUTS) for level, path in sources.items()}
+    steps_dir = folder_for_inputs(spark, output_dir, sources.values())
 
     def results(family: str, level: str) -> DataFrame:
         rows = [
@@ -87,7 +87,7 @@ def run(spark: SparkSession, sources: Mapping[str, str], output_dir: str) -> Dat
         return small_table(spark, rows, RESULTS).coalesce(1)
 
     def step(task: tuple[str, str]) -> DataFrame:
-        return write_once(spark, f"{output_dir}/finished", "_".join(task), lambda: results(*task))
+        return write_once(spark, steps_dir, "_".join(task), lambda: results(*task))
 
     finished = union(side_by_side(spark, step, product(families, sources)))
     place = F.row_number().over(Window.partitionBy("geo_level").orderBy("rmse", "model"))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.functions.splits import HOLDOUT, cross_validation
-from hearthcast.models.ensembles import Forest
 from hearthcast.models.settings import ZIP_GRIDS, ForestSetting
 from hearthcast.models.tuning import SUMMARY, Variant, compare_trees
 from hearthcast.operators.model_tables import SALE_INPUTS, with_split, zero_filled_rows
-from hearthcast.schema import SALE_FEATURES
+from hearthcast.plans.modelling.forests import ZIP_FOREST
 from hearthcast.sources.console import show
 from hearthcast.sources.inputs import load_tracker
 from hearthcast.sources.tables import small_table, tracker_paths
@@ -24,7 +23,7 @@ def run(spark: SparkSession, source: str) -> DataFrame:
     rows = with_split(zero_filled_rows(load_tracker(spark, source, SALE_INPUTS)), "zip")
     results = [
         (*outcome.summary(), *outcome.tuned("max_depth", "max_bins"), outcome.fit_seconds)
-        for outcome in compare_trees(Forest(SALE_FEATURES), rows, VARIANTS)
+        for outcome in compare_trees(ZIP_FOREST, rows, VARIANTS)
     ]
     table = small_table(spark, results, f"{SUMMARY}, max_depth int, max_bins int, fit_seconds double")
     return show("Zip code sale price, random forest", table)

@@ -83,9 +83,7 @@ class RegionForest(Learner[ForestSetting]):
             trees = _roots(rows, inputs, setting.n_trees)
             for _ in range(setting.max_depth):
                 level = Level.of(trees, setting.n_trees, len(self.features), setting.max_bins)
-                sums = rows.mapInArrow(level.leaf_sums, LEAF_SUMS)
-                by_leaf = sums.repartition(min(n_partitions, len(trees) * trees.n_leaves), "leaf")
-                trees = trees.deeper(by_leaf.mapInArrow(level.best_splits, SPLITS).toArrow())
+                trees = _deeper(rows, level, n_partitions)
         return [
             RegionForestModel(each.ranges, each.label_range, own_edges, own_trees)
             for each, own_edges, own_trees in zip(inputs, edges, trees.divided(len(inputs)))
@@ -126,3 +124,10 @@ def _roots(rows: DataFrame, inputs: Sequence[_Input], n_trees: int) -> Trees:
     _, weight, total = np.array(sorted(parts.groupBy("tree").sum("weight", "total").collect())).T
     lowest = np.repeat([each.label_range[0] for each in inputs], n_trees)
     return Trees.roots(weight, np.where(weight > 0, total / np.maximum(weight, 1), lowest))
+
+
+def _deeper(rows: DataFrame, level: Level, n_partitions: int) -> Trees:
+    """The trees with every leaf split in the best way. Only the chosen splits leave the executors."""
+    sums = rows.mapInArrow(level.leaf_sums, LEAF_SUMS)
+    by_leaf = sums.repartition(min(n_partitions, len(level.leaf_weights)), "leaf")
+    return level.trees.deeper(by_leaf.mapInArrow(level.best_splits, SPLITS).toArrow())

@@ -11,6 +11,9 @@ SMALL_PARTITION_ROWS = 25_000
 FULL_PARTITION_ROWS = 500_000
 PARTITIONS_PER_SET = 8
 
+# Beyond this many, a shuffle suffers more from the number of partitions than from their size.
+MAX_PARTITIONS = 65_536
+
 
 def partitions_for(n_rows: int) -> int:
     """How many partitions to fit on: a few small ones at first, then as many sets of full ones as needed.
@@ -18,7 +21,7 @@ def partitions_for(n_rows: int) -> int:
     The count does not depend on the cluster, so that a fit comes out the same on every cluster.
     """
     n_sets = ceil(n_rows / (PARTITIONS_PER_SET * FULL_PARTITION_ROWS))
-    return max(1, min(ceil(n_rows / SMALL_PARTITION_ROWS), n_sets * PARTITIONS_PER_SET))
+    return max(1, min(ceil(n_rows / SMALL_PARTITION_ROWS), n_sets * PARTITIONS_PER_SET, MAX_PARTITIONS))
 
 
 def canonical_layout(rows: DataFrame) -> DataFrame:

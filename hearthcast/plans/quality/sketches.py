@@ -19,6 +19,9 @@ BIN_ACCURACY = 1000
 # A theta sketch of 2^14 entries is exact up to that count and has a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 
+# The sketches of this many tasks are merged first, so that no single task has to merge those of all.
+TASKS_PER_MERGE = 500
+
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate six percentiles of the sale price per level and year."""
@@ -43,7 +46,8 @@ def approx_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in keys)
     return (
         read_trackers(spark, data_dir)
-        .groupBy("geo_level", F.year("period_begin").alias("year"))
+        .withColumn("merge_no", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+        .groupBy("geo_level", F.year("period_begin").alias("year"), "merge_no")
         .agg(F.count("*").alias("n_rows"), *sketches)
         .withColumn("span", F.expr("explode(array(string(year), 'all'))"))
         .groupBy("geo_level", "span")

@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SETUP = threading.Lock()
 
@@ -31,6 +33,16 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
     return chosen or f"{shared_folder(spark)}/hearthcast/{name}-{uuid.uuid4().hex}"
 
 
+def folder_for_inputs(spark: SparkSession, parent: str, paths: Iterable[str]) -> str:
+    """A folder inside ``parent`` that stays the same until a file under ``paths`` is added, removed or changed.
+
+    A job that keeps its finished steps there resumes after a stop, but never from other inputs.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    return f"{parent}/inputs-{fingerprint}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -102,6 +102,14 @@ def test_leaderboard_resumes_and_is_exact_for_linear_models(spark, odd_dir, tmp_
         assert table.rmse["linear"] == pytest.approx(LeastSquares(train, SALE).rmse(test))
 
 
+def test_leaderboard_does_not_resume_from_other_inputs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(leaderboard, "tree_entries", lambda rows: [])
+    for n_rows in (30, 40):
+        data = made_up.write_tables(tmp_path / "data", zip_tracker=[made_up.row(n) for n in range(n_rows)])
+        first = leaderboard.run(spark, {"zip": tracker_paths(data)["zip"]}, f"{tmp_path}/output").first()
+        assert first.n_train + first.n_test == n_rows
+
+
 def test_full_study_resumes_after_a_failed_job(spark, small_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(state_linear, "run", fail)
@@ -112,7 +120,7 @@ def test_full_study_resumes_after_a_failed_job(spark, small_dir, tmp_path, monke
     table = full_study.job_full_study(spark, small_dir, str(tmp_path)).toPandas()
     assert table.geo_level.value_counts().to_dict() == {"county": 6, "neighborhood": 4, "state": 3, "zip": 3}
     assert table.is_best.sum() == 5 and len(csv_folder(tmp_path / "comparison")) == 16
-    n_sampled = csv_folder(tmp_path / "samples" / "cleaning_report").set_index("geo_level").n_sampled
+    n_sampled = csv_folder(*tmp_path.glob("inputs-*/samples/cleaning_report")).set_index("geo_level").n_sampled
     assert set(table.query("geo_level == 'zip'").eval("n_train + n_test")) == {n_sampled["zip"]}
 
 
@@ -123,6 +131,16 @@ def test_command_line_runs_a_job_on_a_csv_file(spark, odd_dir, tmp_path):
     assert_same(expected, csv_folder(tmp_path / "result").drop(columns="fit_seconds"))
 
 
+def test_imported_csv_files_become_a_data_folder_and_replace_nothing(spark, odd_dir, tmp_path, capsys):
+    tracker = read_tracker(spark, odd_dir, "zip")
+    command = ["import_trackers", "--zip", write_csv(tracker, str(tmp_path), "zip"), "--output", f"{tmp_path}/data"]
+    cli.main(command)
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "already exists" in capsys.readouterr().err
+    assert_same(read_tracker(spark, f"{tmp_path}/data", "zip"), tracker.toArrow(), rel=0, abs=0)
+
+
 def test_command_line_previews_a_report_and_explains_itself(spark, odd_dir, capsys):
     cli.main(["series_gaps", "--data", odd_dir])
     assert "gap_start" in capsys.readouterr().out
