@@ -10,6 +10,7 @@ from math import ceil, exp, factorial
 import numpy as np
 
 from hearthcast.functions.splits import SEED
+from hearthcast.operators.batches import pick
 
 # Each leaf considers one in this many numeric features, and as large a share of the indicators.
 ONE_IN = 3
@@ -26,7 +27,7 @@ _TIMES_DRAWN = np.searchsorted(_POISSON_CDF, (np.arange(_N_LOTS) + 0.5) / _N_LOT
 
 def bootstrap(row_hashes: np.ndarray, tree: int) -> np.ndarray:
     """How often each row is in the tree's sample."""
-    return _TIMES_DRAWN.take(_lots(row_hashes * _powers(tree, 1)))
+    return pick(_TIMES_DRAWN, _lots(row_hashes * _powers(tree, 1)))
 
 
 def feature_subsets(tree: int, n_leaves: int, n_features: int) -> np.ndarray:

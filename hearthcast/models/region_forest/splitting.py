@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from hearthcast.models.region_forest.draws import bootstrap, feature_subsets, may_split_on
 from hearthcast.models.region_forest.stretches import Stretch, stretches
 from hearthcast.models.region_forest.trees import REGION, Trees
-from hearthcast.operators.batches import from_binary, to_binary
+from hearthcast.operators.batches import from_binary, pick, to_binary
 
 LEAF_SUMS = "leaf bigint, by_bin binary, by_region array<struct<region: string, weight: double, residual: double>>"
 SPLITS = "leaf bigint, feature bigint, cut bigint, region string, weight double, residual double"
@@ -91,10 +91,10 @@ class Level:
         draws = bootstrap(stretch.row_hashes, tree)
         rows = np.flatnonzero(draws > 0)
         *_, node = trees.descend(number, cells, rows)
-        leaf, weight = node - trees.first_leaf, draws.take(rows).astype(float)
-        amounts = weight, weight * (stretch.labels.take(rows) - trees.value[number].take(node))
+        leaf, weight = node - trees.first_leaf, pick(draws, rows).astype(float)
+        amounts = weight, weight * (pick(stretch.labels, rows) - pick(trees.value[number], node))
         by_bin = _sums_by_bin(stretch.bins, rows, leaf, self.features[tree], amounts, self.n_bins)
-        at, region, by_region = _sums_by_region(leaf, stretch.region.take(rows), amounts)
+        at, region, by_region = _sums_by_region(leaf, pick(stretch.region, rows), amounts)
 
         # The first and last region may go on in other stretches. The others are complete, so only
         # the best of them has to travel.
@@ -130,7 +130,7 @@ def _sums_by_bin(
     sums = np.empty((n_leaves, len(amounts), n_choices, n_bins))
     row_start, leaf_start = rows * bins.shape[1], leaf * n_bins
     for choice, feature in enumerate(features.T.astype(np.intp)):
-        slot = leaf_start + bins.take(row_start + feature.take(leaf))
+        slot = leaf_start + pick(bins, row_start + pick(feature, leaf))
         for place, amount in enumerate(amounts):
             sums[:, place, choice] = np.bincount(slot, amount, n_leaves * n_bins).reshape(n_leaves, n_bins)
     return sums.reshape(n_leaves, -1)
@@ -139,11 +139,11 @@ def _sums_by_bin(
 def _sums_by_region(leaf: np.ndarray, region: np.ndarray, amounts: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of leaf and region that occur, in that order, and each amount's sums. ``region`` must be rising."""
     order = leaf.astype(np.uint16).argsort(kind="stable")
-    leaf, region = leaf.take(order), region.take(order)
+    leaf, region = pick(leaf, order), pick(region, order)
     begins = np.ones(len(order), bool)
     begins[1:] = (leaf[1:] != leaf[:-1]) | (region[1:] != region[:-1])
     starts = np.flatnonzero(begins)
-    return leaf[starts], region[starts], np.array([np.add.reduceat(amount.take(order), starts) for amount in amounts])
+    return leaf[starts], region[starts], np.array([np.add.reduceat(pick(amount, order), starts) for amount in amounts])
 
 
 def _region_splits(parts: pa.Table) -> pa.Table:

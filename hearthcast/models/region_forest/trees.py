@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from hearthcast.operators.batches import pick
+
 # The feature number of a split on a region's indicator, and the cut of a node without a split.
 REGION = -1
 NO_CUT = np.iinfo(np.int32).max - 1
@@ -101,8 +103,8 @@ class Trees:
         node = np.zeros(len(rows), np.intp)
         yield node
         for _ in range(self.depth):
-            cell = cells.take(bins_start + feature.take(node))
-            node = 2 * node + 1 + ((cell >= lowest.take(node)) & (cell <= highest.take(node)))
+            cell = pick(cells, bins_start + pick(feature, node))
+            node = 2 * node + 1 + ((cell >= pick(lowest, node)) & (cell <= pick(highest, node)))
             yield node
 
 

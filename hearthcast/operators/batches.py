@@ -34,6 +34,11 @@ def groups(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, np.nda
         yield key, members.values.to_numpy()
 
 
+def pick(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The values at flat positions that are known to be valid, which is faster than checked indexing."""
+    return values.take(at, mode="wrap")
+
+
 def list_column(rows: np.ndarray) -> pa.ListArray:
     """A matrix as an Arrow column with one list per row."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
