@@ -1,10 +1,10 @@
-"""What supply and buyer behavior say about where a market stands and where its prices go next."""
+"""Where a market stands in its cycle, and what supply and buyer behavior say about where it goes next."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.months import along_months, steps_earlier
-from hearthcast.functions.statistics import varies
+from hearthcast.functions.statistics import middle, varies
 from hearthcast.functions.values import finite
 from hearthcast.operators.reshape import name_at, one_per_row
 from hearthcast.operators.versions import current_prices
@@ -14,6 +14,9 @@ from hearthcast.sources.tables import read_tracker
 # The trade's rule of thumb: a market with this many months of supply favors neither side.
 BALANCED_SUPPLY = (4, 6)
 
+MIN_LEVEL_MONTHS = 6
+MIN_DOWNTURN_DEPTH = 0.05
+
 INDICATORS = (
     "avg_sale_to_list",
     "sold_above_list",
@@ -58,6 +61,35 @@ def market_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_downturns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every fall of 5% or more from a zip series' highest price so far, with its trough and recovery.
+
+    Prices are medians of the trailing year, given six months of it, so that no single odd month
+    makes a peak or a trough. ``recovery_month`` is null while the peak has not been reached again.
+    """
+    series = along_months(SERIES_KEY)
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_peak = F.col("level") == F.max("level").over(so_far)
+    next_peak = F.lead("peak_month").over(Window.partitionBy(*SERIES_KEY).orderBy("peak_month"))
+    return (
+        current_prices(read_tracker(spark, data_dir, "zip"))
+        .where("price IS NOT NULL")
+        .withColumn("prices", F.sort_array(F.collect_list("price").over(series.rangeBetween(-11, 0))))
+        .where(F.size("prices") >= MIN_LEVEL_MONTHS)
+        .withColumn("level", middle("prices"))
+        .withColumn("record_month", F.when(at_peak, F.col("period_begin")))
+        .withColumn("peak_month", F.max("record_month").over(so_far))
+        .groupBy(*SERIES_KEY, "peak_month")
+        .agg(
+            F.max("level").alias("peak_price"),
+            F.min(F.struct("level", "period_begin"))["period_begin"].alias("trough_month"),
+            (1 - F.min("level") / F.max("level")).alias("depth"),
+        )
+        .withColumn("recovery_month", next_peak)
+        .where(F.col("depth") >= MIN_DOWNTURN_DEPTH)
+    )
+
+
 def leading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each supply and demand figure of a county month with the log price change of the next year.
 

@@ -119,6 +119,7 @@ def test_full_study_resumes_after_a_failed_job(spark, small_dir, tmp_path, monke
         monkeypatch.setattr(finished, "run", fail)
     table = full_study.job_full_study(spark, small_dir, str(tmp_path)).toPandas()
     assert table.geo_level.value_counts().to_dict() == {"county": 6, "neighborhood": 4, "state": 3, "zip": 3}
+    assert table.tuned_parameters.isna().tolist() == (table.variant == "base").tolist()
     assert table.is_best.sum() == 5 and len(csv_folder(tmp_path / "comparison")) == 16
     n_sampled = csv_folder(*tmp_path.glob("inputs-*/samples/cleaning_report")).set_index("geo_level").n_sampled
     assert set(table.query("geo_level == 'zip'").eval("n_train + n_test")) == {n_sampled["zip"]}
