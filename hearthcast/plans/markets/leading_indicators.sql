@@ -6,7 +6,7 @@ WITH newest AS (
 ),
 priced AS (SELECT * FROM newest WHERE isfinite(median_sale_price) AND median_sale_price > 0),
 changes AS (
-    SELECT earlier.*, ln(later.median_sale_price / earlier.median_sale_price) AS change
+    SELECT earlier.*, ln(later.median_sale_price) - ln(earlier.median_sale_price) AS change
     FROM priced earlier JOIN priced later
         ON later.region_id = earlier.region_id
         AND later.property_type = earlier.property_type

@@ -99,7 +99,7 @@ def leading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     months = current_prices(read_tracker(spark, data_dir, "county"), *INDICATORS).where("price IS NOT NULL")
     later_price = steps_earlier("price", -LEAD_MONTHS, along_months(SERIES_KEY))
     pairs = (
-        months.withColumn("change", F.log(later_price / F.col("price")))
+        months.withColumn("change", F.log(later_price) - F.log("price"))
         .select("property_type", "change", one_per_row([finite(name) for name in INDICATORS]))
         .dropna(subset=["change", "value"])
     )

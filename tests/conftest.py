@@ -4,9 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hearthcast.limits import MAX_BROADCAST_BYTES, MAX_KEYS_PER_TASK, MAX_ROWS_PER_KEY
 from tests import made_up
-from tests.support import configured
+from tests.support import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the paths meant for very many: several partitions, hot keys and no broadcast."""
-    limits = {MAX_ROWS_PER_KEY.key: 4, MAX_BROADCAST_BYTES.key: 0, MAX_KEYS_PER_TASK.key: 1}
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, **limits}):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

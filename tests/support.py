@@ -3,6 +3,7 @@
 import hashlib
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -13,6 +14,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthcast.catalog import commands
+from hearthcast.limits import MAX_BROADCAST_BYTES, MAX_KEYS_PER_TASK, MAX_ROWS_PER_KEY
 from hearthcast.schema import LIST_MEASURES, LIST_PRICE, MONTH_KEY, SALE_FEATURES, SALE_PRICE
 from hearthcast.sources.commits import CommittedTable
 from hearthcast.statements import statements
@@ -20,6 +23,24 @@ from hearthcast.statements import statements
 SALE = list(SALE_FEATURES)
 LIST = [*LIST_MEASURES, "month", "year"]
 
+# Settings under which a few rows take the paths meant for very many: several partitions, hot keys, no broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    MAX_ROWS_PER_KEY.key: 4,
+    MAX_BROADCAST_BYTES.key: 0,
+    MAX_KEYS_PER_TASK.key: 1,
+}
+
+
+def run_together(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future[pa.Table]]:
+    """Run reports concurrently, as one alone leaves most cores idle. A failure shows when its result is read."""
+
+    def run(name: str) -> pa.Table:
+        return commands()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
 
 def run_statement(name: str, data_dir: str) -> pa.Table:
     """The result of a report's SQL statement on a data folder."""
@@ -29,12 +50,16 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statements()[name]).arrow())
 
 
-def assert_same(actual: DataFrame, expected: pa.Table | pd.DataFrame, rel: float = 1e-9, abs: float = 1e-9) -> None:
+def assert_same(
+    actual: DataFrame | pa.Table, expected: pa.Table | pd.DataFrame, rel: float = 1e-9, abs: float = 1e-9
+) -> None:
     """Both tables have the same columns and, in any order, the same rows up to floating-point error."""
+    if isinstance(actual, DataFrame):
+        actual = actual.toArrow()
     if isinstance(expected, pd.DataFrame):
         expected = pa.Table.from_pandas(expected, preserve_index=False)
-    assert actual.columns == expected.column_names
-    got, wanted = (_sorted(row.values() for row in table.to_pylist()) for table in (actual.toArrow(), expected))
+    assert actual.column_names == expected.column_names
+    got, wanted = (_sorted(row.values() for row in table.to_pylist()) for table in (actual, expected))
     assert len(got) == len(wanted)
     for got_row, wanted_row in zip(got, wanted):
         assert _close(got_row, wanted_row, rel, abs), f"{got_row} != {wanted_row}"

@@ -19,7 +19,7 @@ from hearthcast.sources.csv_files import read_csv, write_csv
 from hearthcast.sources.tables import read_tracker, tracker_paths
 from hearthcast.statements import statements
 from tests import made_up
-from tests.support import SALE, LeastSquares, assert_same, complete_sales, list_inputs, load, r2, rmse
+from tests.support import SALE, LeastSquares, assert_same, complete_sales, list_inputs, load, r2, rmse, run_together
 
 
 def csv_folder(path):
@@ -179,9 +179,14 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def without_data(spark, empty_dir):
+    return run_together(spark, WITHOUT_STATEMENT, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
-def test_empty_tables(spark, empty_dir, name):
-    table = commands()[name](spark, empty_dir).toPandas()
+def test_empty_tables(without_data, name):
+    table = without_data[name].result().to_pandas()
     assert len(table) == ROWS_WITHOUT_DATA.get(name, 0)
     assert table.filter(like="rmse").isna().all(axis=None)
 

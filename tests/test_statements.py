@@ -2,16 +2,21 @@
 
 import pytest
 
-from hearthcast.catalog import commands
 from hearthcast.statements import statements
-from tests.support import assert_same, run_statement
+from tests.support import AS_IF_LARGE, assert_same, configured, run_statement, run_together
 
 
-@pytest.mark.parametrize("name", statements())
-def test_report_equals_its_statement(spark, any_dir, name):
-    assert_same(commands()[name](spark, any_dir), run_statement(name, any_dir))
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def reports(spark, tables, odd_dir):
+    with configured(spark, AS_IF_LARGE if tables == odd_dir else {}):
+        return run_together(spark, statements(), tables)
 
 
 @pytest.mark.parametrize("name", statements())
-def test_report_equals_its_statement_on_empty_tables(spark, empty_dir, name):
-    assert_same(commands()[name](spark, empty_dir), run_statement(name, empty_dir))
+def test_report_equals_its_statement(reports, tables, name):
+    assert_same(reports[name].result(), run_statement(name, tables))

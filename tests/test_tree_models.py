@@ -15,21 +15,31 @@ from hearthcast.plans.datasets import complete_sales
 from hearthcast.plans.modelling import boosting, forests
 from hearthcast.schema import SALE_PRICE, VERSION_KEY
 from tests import made_up, support
-from tests.support import assert_same, list_inputs, load, r2
+from tests.support import assert_same, list_inputs, load, r2, run_together
 
 KEY = list(VERSION_KEY)
 
 
+@pytest.fixture(scope="module")
+def reports(spark, data_dir):
+    names = [
+        *(f"boosting_{report}" for report in ("holdout_search", "cv_search", "predictions", "error_by_round")),
+        *(f"county_forest_{report}" for report in ("cv_search", "feature_importance")),
+        *(f"zip_forest_{report}" for report in ("holdout_search", "cv_search", "predictions")),
+    ]
+    return run_together(spark, names, data_dir)
+
+
 def marks_lowest(table, error="rmse"):
     return table.is_best.tolist() == (table.index == table[error].idxmin()).tolist()
 
 
-def test_zip_forest_predicts_every_test_row_well(spark, data_dir):
+def test_zip_forest_predicts_every_test_row_well(reports, data_dir):
     rows = load(data_dir, "zip_tracker")
     rows["label"] = rows[SALE_PRICE].where(np.isfinite(rows[SALE_PRICE]), 0)
-    result = forests.zip_forest_predictions(spark, data_dir)
-    assert_same(result.drop("prediction"), rows[rows.h % 100 >= 80][[*KEY, "label"]])
-    scored = result.toPandas()
+    result = reports["zip_forest_predictions"].result()
+    assert_same(result.drop_columns("prediction"), rows[rows.h % 100 >= 80][[*KEY, "label"]])
+    scored = result.to_pandas()
     assert r2(scored.prediction, scored.label) > 0.6
     assert scored.prediction.between(rows.label.min(), rows.label.max()).all()
 
@@ -49,14 +59,14 @@ def test_neither_row_order_nor_test_labels_change_predictions(spark, odd_dir, tm
     assert_same(report(spark, str(tmp_path)).drop("label"), report(spark, odd_dir).drop("label").toArrow())
 
 
-def test_zip_searches(spark, data_dir):
+def test_zip_searches(reports, data_dir):
     train = load(data_dir, "zip_tracker").query("h % 100 < 80")
-    table = forests.zip_forest_holdout_search(spark, data_dir).toPandas()
+    table = reports["zip_forest_holdout_search"].result().to_pandas()
     assert set(zip(table.n_fit + table.n_valid, table.n_valid)) == {(len(train), (train.h // 100 % 5 == 0).sum())}
     assert table.query("max_depth == 3 and max_bins == 10").rmse.nunique() == 1 and table.rmse.nunique() == 7
     assert all(marks_lowest(grid) for _, grid in table.groupby("grid")) and table.r2.min() > 0.35
 
-    folds = forests.zip_forest_cv_search(spark, data_dir).toPandas()
+    folds = reports["zip_forest_cv_search"].result().to_pandas()
     assert folds.n_train.tolist() == [len(train)] * 4
     assert marks_lowest(folds, "mean_rmse") and folds.mean_r2.min() > 0.35
 
@@ -87,8 +97,8 @@ def test_county_predictions_are_accurate_and_written(spark, data_dir, tmp_path):
         assert_same(written, part[["label", "prediction"]])
 
 
-def test_county_search(spark, data_dir):
-    table = forests.county_forest_cv_search(spark, data_dir).toPandas()
+def test_county_search(reports, data_dir):
+    table = reports["county_forest_cv_search"].result().to_pandas()
     assert list(zip(table.max_depth, table.n_trees)) == [(depth, n) for depth in (4, 6, 8) for n in (30, 50, 70)]
     assert set(table.n_train) == {len(list_inputs(data_dir).query("is_train and label > -1"))}
     assert table.mean_rmse.nunique() == 9 and marks_lowest(table, "mean_rmse") and table.mean_r2.min() > 0.25
@@ -102,8 +112,8 @@ def test_county_holdout_search_on_odd_rows(spark, odd_dir):
         assert own.rmse.nunique() == 9 and marks_lowest(own)
 
 
-def test_county_importances_favor_prices_per_square_foot(spark, data_dir):
-    table = forests.county_forest_feature_importance(spark, data_dir).toPandas()
+def test_county_importances_favor_prices_per_square_foot(reports):
+    table = reports["county_forest_feature_importance"].result().to_pandas()
     assert set(table.feature) == {*support.LIST, "region"} and table.importance.sum() == pytest.approx(1)
     assert table.feature[0] in ("median_list_ppsf", "median_ppsf")
 
@@ -119,10 +129,10 @@ def test_a_saved_model_scores_each_release_once(spark, data_dir, tmp_path):
     assert r2(scored.prediction, scored.label) > 0.25
 
 
-def test_boosting_curve_ends_at_the_error_of_the_predictions(spark, data_dir):
-    scored = boosting.boosting_predictions(spark, data_dir).toPandas()
+def test_boosting_curve_ends_at_the_error_of_the_predictions(reports, data_dir):
+    scored = reports["boosting_predictions"].result().to_pandas()
     assert ((scored.prediction - scored.label).abs() <= 0.15 * scored.label).mean() > 0.5
-    curve = boosting.boosting_error_by_round(spark, data_dir).toPandas()
+    curve = reports["boosting_error_by_round"].result().to_pandas()
     train = support.complete_sales(data_dir, "neighborhood").query("is_train")
     assert curve.round_no.tolist() == list(range(1, 21))
     assert set(zip(curve.n_train, curve.n_test)) == {(len(train), len(scored))}
@@ -137,15 +147,15 @@ def test_importances_favor_prices_and_give_a_constant_feature_nothing(spark, odd
     assert table.index[0] in ("median_list_price", "median_ppsf")
 
 
-def test_boosting_searches(spark, small_dir):
-    train = support.complete_sales(small_dir, "neighborhood").query("is_train")
-    folds = boosting.boosting_cv_search(spark, small_dir).toPandas()
+def test_boosting_searches(reports, data_dir):
+    train = support.complete_sales(data_dir, "neighborhood").query("is_train")
+    folds = reports["boosting_cv_search"].result().to_pandas()
     assert folds.n_valid.tolist() == (train.h // 500 % 3).value_counts().sort_index().tolist() * 4
     assert set(folds.n_fit + folds.n_valid) == {len(train)}
     settings = folds.groupby(["max_depth", "n_rounds"], as_index=False).agg({"rmse": "mean", "is_best": "all"})
     assert marks_lowest(settings) and folds.is_best.sum() == 3
 
-    grids = boosting.boosting_holdout_search(spark, small_dir).toPandas()
+    grids = reports["boosting_holdout_search"].result().to_pandas()
     assert len(grids) == 8 and grids.rmse.nunique() == 7
     assert all(marks_lowest(grid) for _, grid in grids.groupby("grid"))
 
