@@ -19,7 +19,7 @@ from hearthcast.schema import SALE_FEATURES
 from hearthcast.sources.console import show
 from hearthcast.sources.csv_files import write_csv
 from hearthcast.sources.folders import folder_for_inputs, output_folder
-from hearthcast.sources.inputs import load_tracker
+from hearthcast.sources.inputs import load_for_fitting
 from hearthcast.sources.tables import small_table, tracker_paths, union, write_once
 from hearthcast.threads import side_by_side
 
@@ -75,7 +75,7 @@ def run(spark: SparkSession, sources: Mapping[str, str], output_dir: str) -> Dat
     Results are stored as they come in, and a later run on the same files keeps them.
     """
     families = {"trees": tree_entries, "linear": linear_entries}
-    trackers = {level: load_tracker(spark, path, SALE_INPUTS) for level, path in sources.items()}
+    trackers = {level: load_for_fitting(spark, path, SALE_INPUTS) for level, path in sources.items()}
     steps_dir = folder_for_inputs(spark, output_dir, sources.values())
 
     def results(family: str, level: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hearthcast.models.tuning import SUMMARY, Variant, compare_trees
 from hearthcast.operators.model_tables import SALE_INPUTS, with_split, zero_filled_rows
 from hearthcast.plans.modelling.forests import ZIP_FOREST
 from hearthcast.sources.console import show
-from hearthcast.sources.inputs import load_tracker
+from hearthcast.sources.inputs import load_for_fitting
 from hearthcast.sources.tables import small_table, tracker_paths
 
 VARIANTS = (
@@ -20,7 +20,7 @@ VARIANTS = (
 
 def run(spark: SparkSession, source: str) -> DataFrame:
     """Compare the variants on all rows of the zip tracker at ``source``; print and return the table."""
-    rows = with_split(zero_filled_rows(load_tracker(spark, source, SALE_INPUTS)), "zip")
+    rows = with_split(zero_filled_rows(load_for_fitting(spark, source, SALE_INPUTS)), "zip")
     results = [
         (*outcome.summary(), *outcome.tuned("max_depth", "max_bins"), outcome.fit_seconds)
         for outcome in compare_trees(ZIP_FOREST, rows, VARIANTS)

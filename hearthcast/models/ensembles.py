@@ -15,10 +15,10 @@ from hearthcast.functions.splits import SEED
 from hearthcast.models.learners import Learner, Model, Unfitted
 from hearthcast.models.scores import Score, label_variance, score_pairs
 from hearthcast.models.settings import BoostingSetting, ForestSetting, Setting
-from hearthcast.operators.layout import canonical_layout
+from hearthcast.operators.layout import canonical_layout, partitions_for
 from hearthcast.operators.scaling import FeatureRanges
 from hearthcast.sources.folders import materialize, shared_folder
-from hearthcast.threads import side_by_side
+from hearthcast.threads import side_by_side, threads_for
 
 LEARNING_RATE = 0.1
 
@@ -95,7 +95,9 @@ class _Ensemble(Learner[Setting]):
             return self._fit_scaled(scaled, setting) if scaled.ranges.n_rows else Unfitted()
 
         spark = tables[0].sparkSession
-        return side_by_side(spark, fit, product(settings, side_by_side(spark, self._scale, tables)))
+        scaled_tables = side_by_side(spark, self._scale, tables)
+        n_tasks = partitions_for(max(scaled.ranges.n_rows for scaled in scaled_tables))
+        return side_by_side(spark, fit, product(settings, scaled_tables), threads_for(spark, n_tasks))
 
     def _scale(self, rows: DataFrame) -> _Scaled:
         figures = FeatureRanges.aggregate(self.features), F.min("label"), F.max("label")

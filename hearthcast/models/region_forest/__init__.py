@@ -5,6 +5,9 @@ time grow with rows times regions. But a row sets only one indicator, and the wo
 "is it this region?" follows from that region's row count and label sum in the node. This forest
 therefore grows level by level from grouped sums, at a cost per row that does not depend on the
 number of regions, and every name stays a candidate.
+
+Start with ``growing``, which holds the Spark jobs. ``stretches`` lays out the rows, ``draws`` makes
+the random choices, ``splitting`` runs inside the tasks, and ``trees`` and ``model`` hold the result.
 """
 
 from hearthcast.models.region_forest.growing import RegionForest

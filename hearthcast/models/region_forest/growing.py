@@ -14,7 +14,7 @@ from hearthcast.models.learners import Learner, Model, Unfitted
 from hearthcast.models.region_forest.draws import bootstrap
 from hearthcast.models.region_forest.model import RegionForestModel
 from hearthcast.models.region_forest.splitting import LEAF_SUMS, SPLITS, Level
-from hearthcast.models.region_forest.stretches import binned, sorted_by_region, stretches
+from hearthcast.models.region_forest.stretches import pack_stretches, sorted_by_region, unpack_stretches
 from hearthcast.models.region_forest.trees import Trees
 from hearthcast.models.settings import ForestSetting
 from hearthcast.operators.layout import cached, partitions_for
@@ -79,11 +79,11 @@ class RegionForest(Learner[ForestSetting]):
     def _grow(self, inputs: Sequence[_Input], setting: ForestSetting) -> list[RegionForestModel]:
         edges = _bin_edges(inputs, self.features, setting.max_bins)
         n_partitions = sum(partitions_for(each.ranges.n_rows) for each in inputs)
-        with cached(binned(_stacked(each.rows for each in inputs), self.features, edges)) as rows:
-            trees = _roots(rows, inputs, setting.n_trees)
+        with cached(pack_stretches(_stacked(each.rows for each in inputs), self.features, edges)) as stretches:
+            trees = _roots(stretches, inputs, setting.n_trees)
             for _ in range(setting.max_depth):
                 level = Level.of(trees, setting.n_trees, len(self.features), setting.max_bins)
-                trees = _deeper(rows, level, n_partitions)
+                trees = _deeper(stretches, level, n_partitions)
         return [
             RegionForestModel(each.ranges, each.label_range, own_edges, own_trees)
             for each, own_edges, own_trees in zip(inputs, edges, trees.divided(len(inputs)))
@@ -110,24 +110,24 @@ def _bin_edges(inputs: Sequence[_Input], features: Sequence[str], n_bins: int) -
     return np.array([own_edges for _, own_edges in sorted(edges.collect())])
 
 
-def _roots(rows: DataFrame, inputs: Sequence[_Input], n_trees: int) -> Trees:
+def _roots(stretches: DataFrame, inputs: Sequence[_Input], n_trees: int) -> Trees:
     """Trees of depth 0. With very few rows a sample can be empty; its tree predicts the lowest label."""
 
     def sample_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in stretches(batches):
+        for stretch in unpack_stretches(batches):
             samples = (bootstrap(stretch.row_hashes, tree) for tree in range(n_trees))
             weight, total = np.array([(draws.sum(), draws @ stretch.labels) for draws in samples]).T
             numbers = stretch.forest * n_trees + np.arange(n_trees)
             yield pa.record_batch({"tree": numbers, "weight": weight, "total": total})
 
-    parts = rows.mapInArrow(sample_sums, "tree bigint, weight double, total double")
+    parts = stretches.mapInArrow(sample_sums, "tree bigint, weight double, total double")
     _, weight, total = np.array(sorted(parts.groupBy("tree").sum("weight", "total").collect())).T
     lowest = np.repeat([each.label_range[0] for each in inputs], n_trees)
     return Trees.roots(weight, np.where(weight > 0, total / np.maximum(weight, 1), lowest))
 
 
-def _deeper(rows: DataFrame, level: Level, n_partitions: int) -> Trees:
+def _deeper(stretches: DataFrame, level: Level, n_partitions: int) -> Trees:
     """The trees with every leaf split in the best way. Only the chosen splits leave the executors."""
-    sums = rows.mapInArrow(level.leaf_sums, LEAF_SUMS)
+    sums = stretches.mapInArrow(level.leaf_sums, LEAF_SUMS)
     by_leaf = sums.repartition(min(n_partitions, len(level.leaf_weights)), "leaf")
     return level.trees.deeper(by_leaf.mapInArrow(level.best_splits, SPLITS).toArrow())

@@ -57,7 +57,7 @@ class RegionForestModel:
         @F.arrow_udf("array<double>")
         def forest_means(features: pa.Array, names: pa.Array) -> pa.Array:
             values = features.flatten().to_numpy().reshape(len(names), len(edges))
-            cells, rows = trees.cells(to_bins(values, edges), names), np.arange(len(names))
+            cells, rows = np.column_stack([trees.places(names), to_bins(values, edges)]), np.arange(len(names))
             means = np.zeros((len(settings), len(names)))
             for tree, node_values in enumerate(trees.value):
                 nodes = list(trees.descend(tree, cells, rows))

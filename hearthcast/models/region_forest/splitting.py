@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from hearthcast.models.region_forest.draws import bootstrap, feature_subsets, may_split_on
-from hearthcast.models.region_forest.stretches import Stretch, stretches
+from hearthcast.models.region_forest.stretches import Stretch, unpack_stretches
 from hearthcast.models.region_forest.trees import REGION, Trees
 from hearthcast.operators.batches import from_binary, pick, to_binary
 
@@ -54,9 +54,9 @@ class Level:
         return cls(trees, n_trees, n_bins, np.array(features, np.int16), trees.weight[:, trees.first_leaf :].ravel())
 
     def leaf_sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn binned rows into one row of ``LEAF_SUMS`` per stretch and occupied leaf."""
-        for stretch in stretches(batches):
-            cells = self.trees.cells(stretch.bins, stretch.names.take(stretch.region))
+        """Turn packed stretches into one row of ``LEAF_SUMS`` per stretch and occupied leaf."""
+        for stretch in unpack_stretches(batches):
+            cells = np.column_stack([self.trees.places(stretch.names)[stretch.region], stretch.bins])
             per_tree = [self._tree_sums(stretch, cells, tree) for tree in range(self.n_trees)]
             sums = _TreeSums(*map(np.concatenate, zip(*per_tree)))
             fields = [stretch.names.take(sums.pair_region), *sums.pair_amounts.T]

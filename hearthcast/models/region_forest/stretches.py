@@ -1,4 +1,4 @@
-"""The training rows as the trees read them: one byte per feature, sorted by region."""
+"""The training rows as the trees read them: sorted by region, one byte per feature, many rows to a block."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -10,27 +10,35 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import KEY_HASH
 from hearthcast.models.region_forest.trees import to_bins
-from hearthcast.operators.batches import chunks, from_binary, groups, matrix, to_binary
+from hearthcast.operators.batches import chunks, groups, matrix
 from hearthcast.operators.layout import partitions_for
 
 STRETCH_ROWS = 250_000
 
-_KEPT = ["forest", "region", "region_hash", "row_hash", "label"]
-_BINNED = "forest int, region string, region_hash bigint, row_hash bigint, label double, bins binary"
+# The arrays of a stretch that are stored as raw bytes, with their element types.
+_ARRAYS = {
+    "row_hashes": np.int64,
+    "labels": np.float64,
+    "bins": np.uint8,
+    "region": np.int32,
+    "region_hashes": np.int64,
+    "is_named": np.bool_,
+}
+_STORED = f"forest bigint, names array<string>, {', '.join(f'{name} binary' for name in _ARRAYS)}"
 
 
 @dataclass(frozen=True)
 class Stretch:
-    """Consecutive rows of one forest. A row's ``region`` is its place in the three arrays that follow it."""
+    """Consecutive rows of one forest. A row's ``region`` is its place in ``names`` and in the last two arrays."""
 
     forest: int
+    names: pa.Array
     row_hashes: np.ndarray
     labels: np.ndarray
     bins: np.ndarray
     region: np.ndarray
-    names: pa.Array
-    is_named: np.ndarray
     region_hashes: np.ndarray
+    is_named: np.ndarray
 
 
 def sorted_by_region(rows: DataFrame) -> DataFrame:
@@ -47,38 +55,48 @@ def sorted_by_region(rows: DataFrame) -> DataFrame:
     )
 
 
-def binned(rows: DataFrame, features: Sequence[str], edges: np.ndarray) -> DataFrame:
-    """Replace each row's features by their ``bins`` under the ``edges`` of its ``forest``."""
-
-    def add_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for forest, part in _by_forest(batches):
-            bins = to_binary(to_bins(matrix(part, features), edges[forest]))
-            yield from part.select(_KEPT).combine_chunks().append_column("bins", bins).to_batches()
-
-    return rows.withColumn("region_hash", F.xxhash64("region")).select(*_KEPT, *features).mapInArrow(add_bins, _BINNED)
-
-
-def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[Stretch]:
-    """A task's share of rows that are ``sorted_by_region`` and ``binned``, in pieces of bounded size."""
-    for forest, part in _by_forest(batches):
-        encoded = part["region"].combine_chunks().dictionary_encode(null_encoding="encode")
-        region, names = encoded.indices.to_numpy(), encoded.dictionary
-        if (region[1:] < region[:-1]).any():
-            raise ValueError("A region forest must be fitted on rows that it has arranged.")
-        first_rows = np.searchsorted(region, np.arange(len(names)))
-        yield Stretch(
-            forest=forest,
-            row_hashes=part["row_hash"].to_numpy(),
-            labels=part["label"].to_numpy(),
-            bins=from_binary(part["bins"].combine_chunks(), np.uint8),
-            region=region,
-            names=names,
-            is_named=names.is_valid().to_numpy(zero_copy_only=False),
-            region_hashes=part["region_hash"].to_numpy()[first_rows],
-        )
-
-
-def _by_forest(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    for chunk in chunks(batches, STRETCH_ROWS):
-        for (forest,), members in groups(chunk, ["forest"]):
-            yield forest, chunk.slice(members[0], len(members))
+def pack_stretches(rows: DataFrame, features: Sequence[str], edges: np.ndarray) -> DataFrame:
+    """Bin rows that are ``sorted_by_region`` by the ``edges`` of their ``forest``, and pack them into stretches.
+
+    Every level of the trees reads all rows. With one stretch to a row, Spark hands them over by
+    copying a few blocks instead of converting each value again.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, STRETCH_ROWS):
+            for (forest,), members in groups(chunk, ["forest"]):
+                part = chunk.slice(members[0], len(members))
+                stretch = _stretch(forest, part, to_bins(matrix(part, features), edges[forest]))
+                names = pa.ListArray.from_arrays([0, len(stretch.names)], stretch.names)
+                arrays = {name: [getattr(stretch, name).tobytes()] for name in _ARRAYS}
+                yield pa.record_batch({"forest": [forest], "names": names, **arrays})
+
+    needed = rows.select("forest", "region", F.xxhash64("region").alias("region_hash"), "row_hash", "label", *features)
+    return needed.mapInArrow(pack, _STORED)
+
+
+def unpack_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[Stretch]:
+    """The stretches in a task's share of ``pack_stretches``."""
+    for batch in batches:
+        for stored in batch.to_struct_array():
+            arrays = {name: np.frombuffer(stored[name].as_buffer(), kind) for name, kind in _ARRAYS.items()}
+            arrays["bins"] = arrays["bins"].reshape(len(arrays["labels"]), -1)
+            yield Stretch(stored["forest"].as_py(), stored["names"].values, **arrays)
+
+
+def _stretch(forest: int, rows: pa.Table, bins: np.ndarray) -> Stretch:
+    encoded = rows["region"].combine_chunks().dictionary_encode(null_encoding="encode")
+    region, names = encoded.indices.to_numpy(), encoded.dictionary
+    if (region[1:] < region[:-1]).any():
+        raise ValueError("A region forest must be fitted on rows that it has arranged.")
+    first_rows = np.searchsorted(region, np.arange(len(names)))
+    return Stretch(
+        forest=forest,
+        names=names,
+        row_hashes=rows["row_hash"].to_numpy(),
+        labels=rows["label"].to_numpy(),
+        bins=bins,
+        region=region,
+        region_hashes=rows["region_hash"].to_numpy()[first_rows],
+        is_named=names.is_valid().to_numpy(zero_copy_only=False),
+    )

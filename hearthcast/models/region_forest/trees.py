@@ -88,14 +88,16 @@ class Trees:
         removed = self.weight[:, 1:] * (self.value[:, 1:] - parents) ** 2
         return removed[:, 0::2] + removed[:, 1::2]
 
-    def cells(self, bins: np.ndarray, names: pa.Array) -> np.ndarray:
-        """What the splits look at: each row's place in ``regions`` (-1 if absent), then its bins."""
-        places = _index_in(names, self.regions).fill_null(-1).to_numpy()
-        narrowest = np.min_scalar_type(-max(len(self.regions), 1 << 8))
-        return np.ascontiguousarray(np.column_stack([places, bins]), narrowest)
+    def places(self, names: pa.Array) -> np.ndarray:
+        """Each name's place in ``regions``, or -1 if no tree splits on it, in as small a type as will do."""
+        smallest = np.min_scalar_type(-len(self.regions) - 1)
+        return _index_in(names, self.regions).fill_null(-1).to_numpy().astype(smallest)
 
     def descend(self, tree: int, cells: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """The node that each of the ``rows`` of ``cells`` has reached, at every depth from 0."""
+        """The node that each of the ``rows`` of ``cells`` has reached, at every depth from 0.
+
+        A row of ``cells`` holds the place of its region's name and then its bins.
+        """
         feature, cut = self.feature[tree].astype(np.intp), self.cut[tree]
         lowest = np.where(feature == REGION, cut, cut + 1)
         highest = np.where(feature == REGION, cut, NO_CUT)

@@ -29,7 +29,7 @@ from hearthcast.plans.datasets import county_listings, filled_zip_sales
 from hearthcast.plans.modelling.search_tables import fold_summary, grid_comparison
 from hearthcast.schema import LIST_FEATURES, SALE_FEATURES, VERSION_KEY
 from hearthcast.sources.csv_files import folder_name, write_csv
-from hearthcast.sources.folders import output_folder
+from hearthcast.sources.folders import materialize, output_folder
 from hearthcast.sources.tables import read_releases, read_tracker, union, with_level, write_table
 from hearthcast.threads import side_by_side
 
@@ -109,10 +109,11 @@ def county_forest_predictions(spark: SparkSession, data_dir: str, output_dir: st
     def predict(target: Target) -> DataFrame:
         rows = on_target(county_listings(spark, data_dir), target)
         model = fit_model(COUNTY_FOREST, rows.where("is_train"), ForestSetting())
-        predictions = model.predict(rows.where("NOT is_train"))
+        test = rows.where("NOT is_train")
+        predictions = materialize(model.predict(test).select(*VERSION_KEY, "label", "prediction"))
         write_county_predictions(predictions, folder, target.tag)
         as_price = target.to_price(F.col("prediction")).alias("price_prediction")
-        return predictions.select(F.lit(target.name).alias("target"), *VERSION_KEY, "label", "prediction", as_price)
+        return predictions.select(F.lit(target.name).alias("target"), "*", as_price)
 
     return union(side_by_side(spark, predict, TARGETS))
 

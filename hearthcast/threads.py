@@ -14,17 +14,28 @@ Result = TypeVar("Result")
 MAX_THREADS = 8
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], n_threads: int = MAX_THREADS
+) -> list[Result]:
     """Apply ``action`` to every item concurrently and return the results in item order.
 
     Fitting a tree model is a long chain of short Spark jobs, between which the executors would
     sit idle. The threads inherit the caller's job group, so cancelling it stops them too.
     """
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(n_threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
+def threads_for(spark: SparkSession, n_tasks: int) -> int:
+    """How many actions of ``n_tasks`` tasks each to run at once.
+
+    An action that fills the cluster many times over gains nothing from company, and would only
+    compete with it for memory and disk.
+    """
+    return max(1, min(MAX_THREADS, MAX_THREADS * spark.sparkContext.defaultParallelism // n_tasks))
+
+
 def once_per_item(action: Callable[[Item], Result]) -> Callable[[Item], Result]:
     """Wrap ``action`` so that threads asking for the same item wait for one run and share its result."""
     locks: dict[Item, threading.Lock] = {}
