@@ -32,7 +32,8 @@ def with_clusters(points: DataFrame, key: str, coordinates: Sequence[str], k: in
     with cached(placed.select(vector.alias("features"), "weight")) as train:
 
         def start(number: int) -> tuple[int, float, KMeansModel]:
-            estimator = KMeans(k=k, seed=SEED + number, initSteps=k, maxIter=MAX_ITERATIONS, tol=1e-3)
+            # The block solver fails when a start finds fewer than k centers; the row solver does not.
+            estimator = KMeans(k=k, seed=SEED + number, initSteps=k, maxIter=MAX_ITERATIONS, tol=1e-3, solver="row")
             model = estimator.setWeightCol("weight").setPredictionCol("cluster").fit(train)
             return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
