@@ -5,26 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.limits import MAX_ROWS_PER_KEY
-
-MAX_HOT_KEYS = 10_000
+from hearthcast.limits import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
+from hearthcast.sources.folders import materialize
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more than ``MAX_ROWS_PER_KEY`` rows, or ``None`` if there are none.
-
-    Only the ``MAX_HOT_KEYS`` largest are listed, so the list can always be broadcast. Any other
-    key then holds less than one in that many rows and is left to an ordinary shuffle.
-    """
+    """All keys with more than ``MAX_ROWS_PER_KEY`` rows, or ``None`` if there are none."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > MAX_ROWS_PER_KEY.of(rows.sparkSession))
-    largest = large.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).drop("_size")
-    found = largest.toArrow()
-    return rows.sparkSession.createDataFrame(found, largest.schema) if len(found) else None
+    large = materialize(sizes.where(F.col("_size") > MAX_ROWS_PER_KEY.of(rows.sparkSession)).drop("_size"))
+    return None if large.isEmpty() else large
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within ``MAX_BROADCAST_BYTES``. This reads it, so it should be stored."""
+    n_bytes = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return n_bytes <= MAX_BROADCAST_BYTES.of(table.sparkSession)
 
 
 def join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table whose size the caller has bounded, by broadcast. Null keys match each other."""
-    renamed = small.withColumnsRenamed({key: f"_small_{key}" for key in keys})
+    """Join a table with a few rows per hot key, without bringing a key's rows together. Null keys match.
+
+    The table is broadcast if it fits. Otherwise the rows are salted by the task that read them, and
+    the table is copied once per salt.
+    """
+    small = small.withColumnsRenamed({key: f"_small_{key}" for key in keys})
     matches = F.expr(" AND ".join(f"{key} <=> _small_{key}" for key in keys))
-    return rows.join(F.broadcast(renamed), matches, how).drop(*(f"_small_{key}" for key in keys))
+    if small.isEmpty() or fits_broadcast(small := materialize(small)):
+        joined = rows.join(F.broadcast(small), matches, how)
+    else:
+        n_salts = rows.sparkSession.sparkContext.defaultParallelism
+        salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        copies = small.withColumn("_small_salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
+        joined = salted.join(copies.hint("merge"), matches & F.expr("_salt = _small_salt"), how)
+    return joined.drop("_salt", "_small_salt", *(f"_small_{key}" for key in keys))

@@ -5,27 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.limits import MAX_BROADCAST_BYTES
-from hearthcast.operators.hot_keys import hot_keys, join_small
+from hearthcast.operators.hot_keys import fits_broadcast, hot_keys, join_small
 from hearthcast.sources.folders import materialize
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``lookup``, which has one row per non-null key, without piling a frequent key into one task.
 
-    The lookup is measured and broadcast if it is small. Otherwise only its entries for the
-    ``hot_keys`` are broadcast, and all other rows are joined by shuffle.
+    The lookup is measured and broadcast if it is small. Otherwise the rows of the ``hot_keys``
+    stay spread out and have their entries sent to them, and all other rows are joined by shuffle.
     """
+    return join_stored_lookup(rows, materialize(lookup), keys)
+
+
+def join_stored_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_lookup`` for a lookup that is already stored and so is cheap to read again."""
     keys = list(keys)
-    lookup = materialize(lookup)
-    n_bytes = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, "left")
 
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup.hint("merge"), keys, "left")
-    hot_entries = F.broadcast(join_small(lookup, hot, keys, "left_semi"))
-    frequent = join_small(rows, hot, keys, "left_semi").join(hot_entries, keys, "left")
+    frequent = join_small(rows, hot.join(lookup, keys, "left"), keys, "inner")
     others = join_small(rows, hot, keys, "left_anti").join(lookup.hint("merge"), keys, "left")
-    return frequent.unionByName(others)
+    return others.unionByName(frequent)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store one side of a join on keys that are rare on both sides, and mark it for broadcast if it fits."""
+    table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")

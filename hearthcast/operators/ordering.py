@@ -4,7 +4,7 @@ A plain window sorts each group in one task, and that is all that happens to gro
 size. Larger ones are first range-partitioned by group and order, which cuts them into consecutive
 *slices*. The window then runs per group and slice, and each slice is told what the other slices
 of its group hold. There is at most one slice per hot key plus one per partition border, so these
-summaries can always be broadcast.
+summaries are small beside the rows.
 
 In all functions ``order`` must tell the rows of a group apart. The rows are read once to size the
 groups and again to order them, so callers materialize rows that are costly to compute.

@@ -79,11 +79,13 @@ def test_a_hot_group_is_ordered_by_several_tasks(skewed):
     assert placed.toPandas().query("key == 'hot'").task.nunique() > 1
 
 
-def test_large_groups_beyond_the_list_of_hot_keys_are_still_ordered_whole(skewed, group, monkeypatch):
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 1)
-    assert [row.key for row in hot_keys.hot_keys(skewed, ["key"]).collect()] == ["hot"]
-    expected = skewed.withColumn("position", F.row_number().over(group.orderBy("id")))
-    assert_same(ordering.numbered(skewed, ["key"], ["id"]).drop("group_size"), expected.toArrow())
+def test_every_large_key_is_listed_and_stays_spread_when_the_list_cannot_be_broadcast(spark):
+    rows = spark.range(0, 120_000, numPartitions=8).selectExpr("if(id % 2 = 0, -1, id div 10) AS key")
+    hot = hot_keys.hot_keys(rows, ["key"])
+    assert hot.count() == 12_001
+    marked = hot_keys.join_small(rows, hot, ["key"], "left_semi").select("key", F.spark_partition_id().alias("task"))
+    placed = marked.toPandas()
+    assert len(placed) == 120_000 and placed.query("key == -1").task.nunique() > 1
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
