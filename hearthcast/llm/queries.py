@@ -6,11 +6,22 @@ from pyspark.sql import functions as F
 from hearthcast.llm import settings
 from hearthcast.llm.bpe import pack_ids
 from hearthcast.llm.columns import or_empty
+from hearthcast.llm.embeddings import link_embeddings
+from hearthcast.llm.jaccard.join import near_duplicate_groups
+from hearthcast.llm.language.identification import fit_identifier
 from hearthcast.llm.mixing import plan_mix
 from hearthcast.llm.pii import pseudonymize
 from hearthcast.llm.quality import rate_quality
+from hearthcast.llm.repeats import remove_repeats
 from hearthcast.llm.sharding import shuffle_into_shards
-from hearthcast.llm.tables import read_documents
+from hearthcast.llm.tables import read_documents, read_embeddings, read_pages
+from hearthcast.llm.web.extraction import fit_extractor
+from hearthcast.llm.web.layouts import common_layouts
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines and passages that stood earlier in the corpus, and where these were."""
+    return remove_repeats(read_documents(spark, data_dir))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -25,11 +36,29 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and the like."""
+    text = fit_extractor(common_layouts(spark)).main_text("html")
+    extracted = read_pages(spark, data_dir).select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms in place of personal data, and what was replaced."""
     return pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), settings.pseudonym_secret(spark))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from the two thirds that are not ``held_out``."""
+    docs = read_documents(spark, data_dir).selectExpr(
+        "doc_id", "text", "lang", "crc32(binary(string(doc_id))) % 3 <=> 1 AS held_out"
+    )
+    verdict = fit_identifier(docs.where("NOT held_out")).identify("text")
+    return docs.select("doc_id", "held_out", verdict.alias("verdict")).selectExpr(
+        "doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score", "verdict.rejected", "verdict.bits"
+    )
+
+
 def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of every document's place in a uniform shuffle, with its size and checksum.
 
@@ -47,12 +76,22 @@ def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates, at a cosine of 0.9 or more, and its group."""
+    return link_embeddings(read_embeddings(spark, data_dir))
+
+
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's base measures, its probability of being good, and whether it is kept."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return rate_quality(read_documents(spark, data_dir)).select("doc_id", *measures, "base_failed", "kept", "quality")
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, on five-word shingles at a similarity of 0.75 or more."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     docs = read_documents(spark, data_dir)
