@@ -68,7 +68,7 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     path = f"{folder}/{name}"
     writer = rows.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(_quoted, rows.columns))
 
 
 def write_once(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -80,3 +80,7 @@ def write_once(spark: SparkSession, folder: str, name: str, compute: Callable[[]
     if find(spark, f"{folder}/{name}/_SUCCESS"):
         return spark.read.parquet(f"{folder}/{name}")
     return write_table(compute(), folder, name)
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
