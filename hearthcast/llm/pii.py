@@ -24,6 +24,9 @@ from hearthcast.llm.feistel import Feistel
 _FIRST_DAY = "1900-01-01"
 _DAY_BASES = [17, 4297]
 
+# The look-ahead passes over plain words, which are nearly all of a text, in one step. A time may follow a date.
+_VALUE_START = r"(?<![A-Za-z0-9])(?!\p{L}{0,19}+[.,]?\s)"
+_VALUE_END = r"(?:(?![A-Za-z0-9])|(?=T\d\d:))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _KEY_PREFIX = "(?:AKIA|gh[opsu]_|sk-|[sp]k_live_)"
 
@@ -195,8 +198,7 @@ def _rewritten(text: Column, cipher: Feistel, formats: Sequence[Format]) -> Colu
     if not cipher.key:
         raise ValueError("The secret must not be empty.")
     alternatives = "|".join(f"(?:{one.pattern})" for one in formats)
-    # The look-ahead passes over plain words, which are nearly all of a text, in one step.
-    pattern = rf"(?<![A-Za-z0-9])(?!\p{{L}}{{0,19}}+[.,]?\s)(?:{alternatives})(?![A-Za-z0-9])"
+    pattern = f"{_VALUE_START}(?:{alternatives}){_VALUE_END}"
 
     def examine(value: Column) -> Column:
         def attempt(one: Format) -> Column:
