@@ -25,8 +25,5 @@ MAX_ROWS_PER_KEY = Limit("spark.hearthcast.maxRowsPerKey", 100_000)
 # A lookup table larger than this is joined by shuffle.
 MAX_BROADCAST_BYTES = Limit("spark.hearthcast.maxBroadcastBytes", 32 << 20)
 
-# A CSV file larger than this is read by several tasks.
-MAX_CSV_TASK_BYTES = Limit("spark.hearthcast.maxCsvTaskBytes", 256 << 20)
-
 # With more keys than this, rows are brought together by key before a task summarizes them.
 MAX_KEYS_PER_TASK = Limit("spark.hearthcast.maxKeysPerTask", 2_000)

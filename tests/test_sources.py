@@ -10,13 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthcast.limits import MAX_CSV_TASK_BYTES
+from hearthcast.errors import UnusableInput
 from hearthcast.operators.model_tables import SALE_INPUTS
+from hearthcast.operators.text_lines import as_records, located
 from hearthcast.schema import MONTH_KEY, TRACKER
 from hearthcast.sources.commits import CommittedTable
 from hearthcast.sources.csv_files import read_csv, read_csv_text, write_csv
 from hearthcast.sources.folders import output_folder, shared_folder
-from hearthcast.sources.inputs import UnusableInput, load_tracker
+from hearthcast.sources.inputs import load_tracker
 from hearthcast.sources.tables import read_tracker, write_once
 from tests import made_up
 from tests.support import assert_same, configured
@@ -52,12 +53,56 @@ def test_a_large_csv_file_is_split_among_tasks(spark, as_if_large, tmp_path, bro
     names = ["plain", 'a "b", c', *broken_names]
     records = [[str(n), names[n % len(names)], str(n * n)] for n in range(400)]
     path = write_plain_csv(tmp_path / "large.csv", ["id", "name", "square"], records)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 700, MAX_CSV_TASK_BYTES.key: 700}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         rows = read_csv_text(spark, path)
         assert rows.rdd.getNumPartitions() > 4
         assert sorted(map(list, rows.collect())) == sorted(records)
 
 
+@pytest.fixture(params=[1 << 20, 900], ids=["one task", "many tasks"])
+def any_split(request, spark):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def numbered_lines(path, **replaced):
+    """A header and 300 records, with made-up damage in place of the lines named like ``line_10``."""
+    path.write_text("id,name\n" + "".join(replaced.get(f"line_{n}", f"{n},x") + "\n" for n in range(300)), newline="")
+    return str(path)
+
+
+def test_every_record_of_an_untidy_folder_is_returned_at_any_size(spark, any_split, tmp_path):
+    untidy = {10: 'in"side', 11: '"a ""b""\n\nid,name\n,""c"', 12: '5"', 200: '"\n,"', 201: '""', 202: ""}
+    lines = {f"line_{n}": f"{n},{text}" for n, text in untidy.items()}
+    numbered_lines(tmp_path / "a.csv", **lines, line_20="20,x\nid,name\n")
+    (tmp_path / "b.csv").write_text('\ufeffNAME,remark,id\r\n"two\r\nlines","and\nmore",300\r\nlast,,301', newline="")
+    (tmp_path / "empty.csv").write_text("")
+    names = {10: 'in"side', 11: 'a "b"\n\nid,name\n,"c', 12: '5"', 200: "\n,", 201: "", 202: None}
+    names |= {300: "two\r\nlines", 301: "last"}
+    rows = read_csv_text(spark, str(tmp_path))
+    assert rows.columns == ["id", "name"]
+    assert sorted((int(row.id), row.name) for row in rows.collect()) == [(n, names.get(n, "x")) for n in range(302)]
+
+
+@pytest.mark.parametrize(
+    ("line", "problem"),
+    [
+        ('10,"never closed', "broken quoting"),
+        ('10,"after"wards', "broken quoting"),
+        ("10,x\r11,x", "carriage return"),
+        ("10,x,y", "3 fields instead of 2"),
+    ],
+)
+def test_a_broken_record_stops_the_read_and_is_named(spark, any_split, tmp_path, line, problem):
+    with pytest.raises(UnusableInput, match=f"a.csv, the record that begins '10,.*{problem}"):
+        read_csv_text(spark, numbered_lines(tmp_path / "a.csv", line_10=line))
+
+
+def test_no_task_gathers_the_rest_of_a_file_after_an_open_quote(spark, tmp_path):
+    lines = located(spark.read.text(numbered_lines(tmp_path / "a.csv", line_10='10,"open'), lineSep="\n"))
+    assert 100 <= max(len(row.record) for row in as_records(lines, max_record_bytes=100).collect()) < 110
+
+
 def test_csv_columns_are_found_by_name_and_junk_counts_as_missing(spark, tmp_path):
     rows = [made_up.row(1), made_up.row(2, homes_sold="12.0", median_dom="NA", inventory="", region="0012345")]
     names = ["remark", *reversed(TRACKER.names)]
