@@ -21,46 +21,53 @@ def headline_figures() -> list[Column | str]:
     return ["region", "homes_sold", "inventory", *(finite(name).alias(name) for name in (LIST_PRICE, SALE_PRICE))]
 
 
-def merge_releases(table: CommittedTable, releases: DataFrame) -> DataFrame:
-    """Merge releases into a table of current rows and return each released month's ``outcome``.
+def compare_releases(current: DataFrame, releases: DataFrame) -> DataFrame:
+    """The newest release of every month, with its ``outcome`` against a table of current rows.
 
-    A month is ``inserted`` if it is new, ``updated`` if the release is strictly newer, and
-    ``stale`` otherwise. Only years with an insert or update are written again, as one new commit.
+    A month is ``inserted`` if it is new, ``updated`` if the release is strictly newer, and ``stale`` otherwise.
     """
-    stored = table.latest_years(years=years_of(releases)).select(*MONTH_KEY, F.col("last_updated").alias("stored_at"))
+    stored = current.select(*MONTH_KEY, F.col("last_updated").alias("stored_at"))
     outcome = F.expr("if(stored_at IS NULL, 'inserted', if(last_updated > stored_at, 'updated', 'stale'))")
-    compared = newest(releases).join(stored.hint("merge"), list(MONTH_KEY), "left")
-    judged = materialize(compared.withColumn("outcome", outcome))
+    return newest(releases).join(stored.hint("merge"), list(MONTH_KEY), "left").withColumn("outcome", outcome)
 
-    changes = judged.where("outcome != 'stale'").select(*releases.columns)
+
+def merge_releases(table: CommittedTable, releases: DataFrame) -> None:
+    """Merge releases into a table of current rows. Only years that change are written again, as one new commit."""
+    compared = compare_releases(table.latest_years(years=years_of(releases)), releases)
+    changes = materialize(compared.where("outcome != 'stale'").select(*releases.columns))
     if years := years_of(changes):
         kept = table.latest_years(years=years).join(changes, list(MONTH_KEY), "left_anti")
         table.commit_years(max(table.commits(), default=-1) + 1, kept.unionByName(changes))
-    return judged.select(*MONTH_KEY, "outcome")
 
 
 def release_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the releases into the stored county table and show what became of every month.
+    """Merge the releases into the stored county table and show what they did to every month of the tracker.
 
     The table is first filled from the tracker if it does not exist. A stopped merge leaves it
-    untouched, and running again completes it.
+    untouched, and running again completes it and reports the same outcomes.
     """
     table = CommittedTable(spark, f"{output_folder(spark, output_dir, 'release_upsert')}/county_current", TRACKER)
     if not table.commits():
         table.commit_years(0, newest(read_tracker(spark, data_dir, "county")))
-    outcomes = merge_releases(table, read_releases(spark, data_dir))
-    merged = table.latest_years().join(outcomes, list(MONTH_KEY), "left")
+    releases = read_releases(spark, data_dir)
+    merge_releases(table, releases)
+    outcomes = compare_releases(table.latest_years(before=1, years=years_of(releases)), releases.select(*VERSION_KEY))
+    merged = table.latest_years().join(outcomes.select(*MONTH_KEY, "outcome"), list(MONTH_KEY), "left")
     return merged.select(*VERSION_KEY, F.expr("coalesce(outcome, 'untouched') AS outcome"), *headline_figures())
 
 
+def published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county tracker and its releases as one table, told apart by ``in_tracker``."""
+    tracker = read_tracker(spark, data_dir, "county").withColumn("in_tracker", F.lit(True))
+    return tracker.unionByName(read_releases(spark, data_dir).withColumn("in_tracker", F.lit(False)))
+
+
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every republication of a county month with its change against the version before.
 
     Where the tracker and a release carry the same publication time, the tracker's figures count.
     """
-    tracker = read_tracker(spark, data_dir, "county").withColumn("in_tracker", F.lit(True))
-    pooled = tracker.unionByName(read_releases(spark, data_dir).withColumn("in_tracker", F.lit(False)))
-    cleaned = pooled.withColumns({name: finite(name) for name in MEASURES})
+    cleaned = published_rows(spark, data_dir).withColumns({name: finite(name) for name in MEASURES})
     versions = keep_greatest(cleaned, VERSION_KEY, "in_tracker", MEASURES)
     chained = with_previous(versions, MONTH_KEY, "last_updated", ["last_updated", *MEASURES])
     return chained.where("position > 1").select(

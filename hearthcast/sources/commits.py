@@ -37,31 +37,41 @@ class CommittedTable:
             return self.spark.read.schema(rows.schema).parquet(f"{self.path}/commit={number}").select(*rows.columns)
         return write_table(rows, self.path, f"commit={number}", partition_by)
 
+    def commit_parts(self, number: int, rows: DataFrame, column: str) -> DataFrame:
+        """Like ``commit``, divided into parts by a column; large parts get many files."""
+        return self.commit(number, rows.hint("rebalance", column), [column])
+
     def commit_years(self, number: int, rows: DataFrame) -> DataFrame:
-        """Like ``commit``, divided by the year of ``period_begin``; large years get many files."""
-        dated = rows.withColumn("year", F.year("period_begin")).hint("rebalance", "year")
-        return self.commit(number, dated, ["year"]).drop("year")
+        """``commit_parts`` by the year of ``period_begin``."""
+        return self.commit_parts(number, rows.withColumn("year", F.year("period_begin")), "year").drop("year")
+
+    def appended(self, before: int | None = None) -> DataFrame:
+        """The rows of all commits."""
+        return self._read([f"{self.path}/commit={number}" for number in self.commits(before)])
 
-    def appended(self, before: int | None = None, part: str | None = None) -> DataFrame:
-        """The rows of all commits, optionally only from the sub-folders matching the glob ``part``."""
-        if part is None:
-            return self._read([f"{self.path}/commit={number}" for number in self.commits(before)])
-        return self._read(self._parts(part, before))
+    def appended_parts(self, column: str, names: Collection[str], before: int | None = None) -> DataFrame:
+        """The rows that all commits hold in the named parts."""
+        return self._read([folder for name, folder in self.parts(column, before) if name in names])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last commit, for small tables that every change replaces whole."""
         return self._read([f"{self.path}/commit={number}" for number in self.commits(before)[-1:]])
 
+    def latest_parts(self, column: str, names: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        """The named parts, or all, each from the last commit that holds it: for changes that replace whole parts."""
+        newest = dict(self.parts(column, before))
+        return self._read([folder for name, folder in newest.items() if names is None or name in names])
+
     def latest_years(self, before: int | None = None, years: Collection[int] | None = None) -> DataFrame:
-        """Each year from the last commit that holds it, for tables whose changes replace whole years."""
-        newest = {folder.rsplit("/", 1)[1]: folder for folder in self._parts(year_folders(years), before)}
-        return self._read(list(newest.values()))
+        """``latest_parts`` of a table that is divided by year."""
+        return self.latest_parts("year", None if years is None else set(map(str, years)), before)
 
-    def _parts(self, part: str, before: int | None) -> list[str]:
+    def parts(self, column: str, before: int | None = None) -> list[tuple[str, str]]:
+        """The name and folder of every part in the finished commits, the oldest first."""
         finished = set(self.commits(before))
-        folders = find(self.spark, f"{self.path}/commit=*/{part}")
+        folders = find(self.spark, f"{self.path}/commit=*/{column}=*")
         numbered = sorted((int(re.findall(r"/commit=(-?\d+)/", folder)[-1]), folder) for folder in folders)
-        return [folder for number, folder in numbered if number in finished]
+        return [(folder.rpartition("=")[2], folder) for number, folder in numbered if number in finished]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -69,11 +79,6 @@ class CommittedTable:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
-def year_folders(years: Collection[int] | None) -> str:
-    """A glob for the folders of the given years, or of all years."""
-    return "year=*" if years is None else "year={" + ",".join(map(str, years)) + "}"
-
-
 def years_of(rows: DataFrame) -> list[int]:
     """The years that the rows describe; the calendar keeps this list short."""
     return [row[0] for row in rows.select(F.year("period_begin")).distinct().collect()]

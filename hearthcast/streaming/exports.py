@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hearthcast.errors import UnusableInput
 from hearthcast.operators.export_lines import ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, sort_lines
 from hearthcast.operators.text_lines import as_export_lines, located
 from hearthcast.schema import EXPORT_LINES, SALE_PRICE, TRACKER
@@ -26,7 +27,14 @@ class ExportLoad:
         self._report = CommittedTable(spark, f"{output_dir}/report", LOAD_REPORT)
 
     def add(self, lines: DataFrame, number: int) -> None:
-        """Load a batch of whole files as commit ``number``."""
+        """Load a batch of whole files as commit ``number``. A file that an earlier batch began is an error."""
+        if self._report.commits(before=number):
+            file_ids = lines.select("file_id").distinct()
+            if split := file_ids.join(self._report.appended(before=number), "file_id", "left_semi").first():
+                raise UnusableInput(
+                    f"The lines of file_id {split.file_id} arrived in more than one batch. Deliver each export "
+                    "whole, or load into a new output folder without a limit on the files per batch."
+                )
         stored = self._lines.commit(number, sort_lines(lines), partition_by=["shelf"])
         per_file = stored.groupBy("file_id").agg(
             F.expr("count_if(shelf = 'accepted') AS n_accepted"),
@@ -39,11 +47,11 @@ class ExportLoad:
 
     def accepted(self) -> DataFrame:
         """All accepted records, typed."""
-        return self._lines.appended(part="shelf=accepted").select(*ACCEPTED_COLUMNS)
+        return self._lines.appended_parts("shelf", ["accepted"]).select(*ACCEPTED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """All other lines but the headers, with their text and the reason."""
-        return self._lines.appended(part="shelf=quarantine").select(*QUARANTINE_COLUMNS)
+        return self._lines.appended_parts("shelf", ["quarantine"]).select(*QUARANTINE_COLUMNS)
 
     def report(self) -> DataFrame:
         """One row per loaded file with the fate of its lines."""

@@ -7,11 +7,11 @@ from hearthcast.models.linear import LinearModel, fit_linear, predict, score_lin
 from hearthcast.operators.model_tables import list_price_inputs, list_price_rows
 from hearthcast.operators.moments import Moments, total_moments
 from hearthcast.schema import LIST_FEATURES, VERSION_KEY
-from hearthcast.sources.commits import CommittedTable, years_of
+from hearthcast.sources.commits import CommittedTable
 from hearthcast.sources.folders import output_folder
 from hearthcast.sources.tables import read_tracker, small_table
+from hearthcast.streaming.cells import append_unseen
 from hearthcast.streaming.runner import consume, stream_releases
-from hearthcast.streaming.steps import append_unseen
 
 COLUMNS = (*LIST_FEATURES, "label")
 
@@ -56,7 +56,7 @@ def stream_scoring(
     predictions = CommittedTable(spark, f"{folder}/predictions", PREDICTIONS)
 
     def append(batch: DataFrame, number: int) -> None:
-        append_unseen(predictions, _scored(model, batch), number, years_of(batch))
+        append_unseen(predictions, _scored(model, batch), number)
 
     consume(stream_releases(spark, data_dir, files_per_batch), append, folder)
     return predictions.appended()
@@ -74,7 +74,7 @@ def stream_error_monitor(
     metrics = CommittedTable(spark, f"{folder}/metrics", METRICS)
 
     def update(batch: DataFrame, number: int) -> None:
-        unseen = append_unseen(predictions, _scored(model, batch).where("label IS NOT NULL"), number, years_of(batch))
+        unseen = append_unseen(predictions, _scored(model, batch).where("label IS NOT NULL"), number)
         # A new row is a group of one, so it merges with the stored months by the same weighted means.
         arrived = unseen.selectExpr(
             "trunc(date(last_updated), 'month') AS release_month",

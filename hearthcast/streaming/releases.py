@@ -7,13 +7,14 @@ from pyspark.sql.types import LongType, StructType, TimestampNTZType
 from hearthcast.functions.statistics import weighted_mean
 from hearthcast.functions.values import positive
 from hearthcast.operators.versions import newest
-from hearthcast.plans.ingest.releases import headline_figures
+from hearthcast.plans.ingest.releases import compare_releases, headline_figures
 from hearthcast.schema import MONTH_KEY, SALE_PRICE, TRACKER, VERSION_KEY
-from hearthcast.sources.commits import CommittedTable, years_of
-from hearthcast.sources.folders import output_folder
+from hearthcast.sources.commits import CommittedTable
+from hearthcast.sources.folders import materialize, output_folder
+from hearthcast.streaming.cells import Cells, cells_in_months, month_name, month_of, unseen_versions
 from hearthcast.streaming.runner import consume, stream_releases
-from hearthcast.streaming.steps import append_unseen
 
+VERSIONS = StructType([TRACKER[name] for name in VERSION_KEY])
 CURRENT = StructType([*TRACKER]).add("first_published", TimestampNTZType()).add("n_versions", LongType())
 
 SUMMED = ("homes_sold", "new_listings", "inventory")
@@ -29,31 +30,34 @@ def stream_release_upsert(
 ) -> DataFrame:
     """Keep the newest version of every county month in ``current``, with its first publication and version count.
 
-    The table ``versions`` holds every version once, which is how a copy is known months later.
+    The table ``versions`` holds every version's key once, which is how a copy is known months later.
+    A batch rewrites only the cells of ``current`` for which it brings a new version.
     """
     folder = output_folder(spark, output_dir, "stream_release_upsert")
-    versions = CommittedTable(spark, f"{folder}/versions", TRACKER)
+    versions = CommittedTable(spark, f"{folder}/versions", VERSIONS)
     current = CommittedTable(spark, f"{folder}/current", CURRENT)
     figures = F.struct(*(name for name in TRACKER.names if name not in MONTH_KEY))
 
     def upsert(batch: DataFrame, number: int) -> None:
-        years = years_of(batch)
-        unseen = append_unseen(versions, batch, number, years)
+        cells = Cells.of(batch, versions, number)
+        unseen = materialize(unseen_versions(versions, batch, cells, number))
+        versions.commit_parts(number, unseen.select(*VERSION_KEY, "cell"), "cell")
         arrived = unseen.withColumns({"first_published": F.col("last_updated"), "n_versions": F.lit(1)})
         merged = (
-            current.latest_years(before=number, years=years)
-            .unionByName(arrived)
+            current.latest_parts("cell", cells.names(unseen), before=number)
+            .unionByName(arrived.drop("cell"))
             .groupBy(*MONTH_KEY)
             .agg(
                 F.max_by(figures, "last_updated").alias("figures"),
                 F.min("first_published").alias("first_published"),
                 F.sum("n_versions").alias("n_versions"),
             )
+            .select(*MONTH_KEY, "figures.*", "first_published", "n_versions")
         )
-        current.commit_years(number, merged.select(*MONTH_KEY, "figures.*", "first_published", "n_versions"))
+        current.commit_parts(number, cells.assign(merged), "cell")
 
     consume(stream_releases(spark, data_dir, files_per_batch), upsert, folder)
-    return current.latest_years().select(*VERSION_KEY, "first_published", "n_versions", *headline_figures())
+    return current.latest_parts("cell").select(*VERSION_KEY, "first_published", "n_versions", *headline_figures())
 
 
 def stream_monthly_totals(
@@ -61,22 +65,36 @@ def stream_monthly_totals(
 ) -> DataFrame:
     """Keep state totals per month in ``totals``, where a restated row replaces what it added before.
 
-    The table ``contributions`` holds what each county month adds at present. The totals of the
-    years that a batch touches are summed from it again, so they cannot drift.
+    The table ``contributions`` holds what each county month adds at present, and ``subtotals`` its sums by
+    cell. A batch sums again the cells that it changes, and then their months' subtotals, so nothing drifts.
     """
     folder = output_folder(spark, output_dir, "stream_monthly_totals")
     contributions = CommittedTable(spark, f"{folder}/contributions", CONTRIBUTIONS)
+    subtotals = CommittedTable(spark, f"{folder}/subtotals", f"{TOTALS}, priced_sales double")
     totals = CommittedTable(spark, f"{folder}/totals", TOTALS)
 
     def update(batch: DataFrame, number: int) -> None:
-        earlier = contributions.latest_years(before=number, years=years_of(batch))
-        counting = contributions.commit_years(number, newest(earlier.unionByName(batch)))
-        summed = counting.groupBy("state_code", "period_begin").agg(
-            F.count("*").alias("n_series"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in SUMMED),
-            weighted_mean(positive(SALE_PRICE), "homes_sold").alias("mean_price"),
-        )
-        totals.commit_years(number, summed)
+        cells = Cells.of(batch, contributions, number)
+        stored = contributions.latest_parts("cell", cells.names(batch), before=number)
+        changed = cells.names(compare_releases(stored, batch.select(*VERSION_KEY)).where("outcome != 'stale'"))
+        merged = cells.assign(newest(stored.unionByName(batch))).where(F.col("cell").isin(changed))
+        subtotals.commit_parts(number, _subtotals(contributions.commit_parts(number, merged, "cell")), "cell")
+
+        same_months = cells_in_months(subtotals, set(map(month_of, changed)))
+        states = subtotals.latest_parts("cell", same_months, before=number + 1).groupBy("state_code", "period_begin")
+        sums = (F.sum(name).alias(name) for name in ("n_series", *SUMMED))
+        summed = states.agg(*sums, weighted_mean(F.col("mean_price"), "priced_sales").alias("mean_price"))
+        totals.commit_parts(number, summed.withColumn("month", month_name()), "month")
 
     consume(stream_releases(spark, data_dir, files_per_batch).select(*CONTRIBUTIONS.names), update, folder)
-    return totals.latest_years()
+    return totals.latest_parts("month")
+
+
+def _subtotals(contributions: DataFrame) -> DataFrame:
+    price = positive(SALE_PRICE)
+    return contributions.groupBy("cell", "state_code", "period_begin").agg(
+        F.count("*").alias("n_series"),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in SUMMED),
+        weighted_mean(price, "homes_sold").alias("mean_price"),
+        F.sum(F.when(price.isNotNull(), positive("homes_sold").cast("double"))).alias("priced_sales"),
+    )

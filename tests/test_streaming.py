@@ -1,16 +1,19 @@
 """Each stream, fed in shuffled files and stopped in mid-batch, ends where one pass over all rows does."""
 
 import os
+import re
 
 import pandas as pd
 import pytest
 
+from hearthcast.limits import MAX_ROWS_PER_KEY
 from hearthcast.schema import VERSION_KEY
+from hearthcast.sources.commits import CommittedTable
 from hearthcast.streaming.exports import ExportLoad, load_landing_folder, stream_csv_ingest
 from hearthcast.streaming.models import stream_error_monitor, stream_model_refresh, stream_scoring
 from hearthcast.streaming.releases import stream_monthly_totals, stream_release_upsert
 from tests import made_up
-from tests.support import LIST, LeastSquares, assert_same, list_inputs, rmse, run_statement, stop_at
+from tests.support import LIST, LeastSquares, assert_same, configured, list_inputs, rmse, run_statement, stop_at
 
 KEY = list(VERSION_KEY)
 LOOSE = {"rel": 1e-7, "abs": 1e-6}
@@ -76,6 +79,32 @@ def test_a_restated_row_withdraws_its_total_from_the_old_state(spark, tmp_path):
     assert totals_after(2, made_up.row(days_late=0, state_code="CC", homes_sold=9)) == [("BB", 0)]
 
 
+@pytest.mark.parametrize(
+    ("stream", "table"), [(stream_release_upsert, "current"), (stream_monthly_totals, "contributions")]
+)
+def test_one_restated_row_reads_and_rewrites_only_its_cell(spark, tmp_path, monkeypatch, stream, table):
+    output, read, original_read = tmp_path / "output", set(), CommittedTable._read
+    for month in range(12):
+        rows = [made_up.row(region_id, made_up.month_after(month)) for region_id in range(40)]
+        made_up.deliver(tmp_path, "county_releases", month, rows)
+    with configured(spark, {MAX_ROWS_PER_KEY.key: 10}):
+        stream(spark, str(tmp_path), str(output), files_per_batch=6)
+
+    def noting_read(own, folders):
+        if not (output / "progress/commits/2").exists() and not own.path.endswith("subtotals"):
+            read.update(folder.rpartition("/")[2] for folder in folders)
+        return original_read(own, folders)
+
+    monkeypatch.setattr(CommittedTable, "_read", noting_read)
+    made_up.deliver(tmp_path, "county_releases", 12, [made_up.row(7, made_up.month_after(4), 99, homes_sold=50)])
+    result = stream(spark, str(tmp_path), str(output))
+    [rewritten] = output.glob(f"{table}/commit=2/cell=*")
+    assert re.fullmatch("cell=2020-05_.of4", rewritten.name) and read == {rewritten.name}
+    assert len(pd.read_parquet(rewritten)) < 20
+    assert {part.name for part in output.glob("*/commit=2/*=*")} <= {rewritten.name, "month=2020-05"}
+    assert_same(result, run_statement(stream.__name__, str(tmp_path)))
+
+
 def test_a_file_dated_long_ago_is_still_loaded(spark, tmp_path):
     made_up.deliver(tmp_path, "county_releases", 0, [made_up.row(1)])
     stream_release_upsert(spark, str(tmp_path), f"{tmp_path}/output")
@@ -110,6 +139,14 @@ def test_export_load(spark, interrupted, odd_dir, tmp_path):
     assert load.quarantine().count() == sum(row.n_malformed + row.n_bad_key for row in report.collect())
 
 
+def test_an_export_in_two_files_is_loaded_whole_or_refused(spark, odd_dir, tmp_path):
+    for part in range(2):
+        made_up.deliver(tmp_path, "tracker_csv_lines", part, made_up.odd_exports()[part::2])
+    assert_same(stream_csv_ingest(spark, str(tmp_path)), run_statement("stream_csv_ingest", odd_dir))
+    with pytest.raises(Exception, match="arrived in more than one batch"):
+        stream_csv_ingest(spark, str(tmp_path), files_per_batch=1)
+
+
 def test_files_in_a_landing_folder_load_like_their_lines(spark, odd_dir, tmp_path):
     for file_id in (1, 2):
         lines = [line for line in made_up.odd_exports() if line["file_id"] == file_id]
