@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.splits import KEY_HASH
 from hearthcast.models.learners import Learner, Model, Unfitted
 from hearthcast.models.region_forest.draws import bootstrap
+from hearthcast.models.region_forest.edges import bin_edges
 from hearthcast.models.region_forest.model import RegionForestModel
 from hearthcast.models.region_forest.splitting import LEAF_SUMS, SPLITS, Level
 from hearthcast.models.region_forest.stretches import pack_stretches, sorted_by_region, unpack_stretches
@@ -21,8 +23,8 @@ from hearthcast.operators.layout import cached, partitions_for
 from hearthcast.operators.scaling import FeatureRanges
 from hearthcast.sources.tables import union
 
-# Bin edges are quantiles of about this many distinct rows, as in Spark ML. The trees see all rows.
-EDGE_SAMPLE_ROWS = 10_000
+# The sums of at most this many tasks meet in one place.
+MERGE_FAN_IN = 128
 
 # A bin is kept in one byte, and trees are kept complete, so they double in size with every level.
 MAX_BINS = 256
@@ -35,7 +37,6 @@ class _Input(NamedTuple):
     rows: DataFrame
     ranges: FeatureRanges
     label_range: tuple[float, float]
-    n_distinct: int
 
 
 @dataclass(frozen=True)
@@ -69,17 +70,19 @@ class RegionForest(Learner[ForestSetting]):
         """The tables that have rows, by their number."""
         hashed = [rows.withColumn("row_hash", F.xxhash64(KEY_HASH, *self.inputs, "label")) for rows in tables]
         figures = FeatureRanges.aggregate(self.features), F.min("label"), F.max("label")
-        described = _stacked(hashed).groupBy("forest").agg(*figures, F.approx_count_distinct("row_hash", rsd=0.1))
+        described = _stacked(hashed).groupBy("forest").agg(*figures)
         inputs = {}
-        for number, bounds, lowest, highest, n_distinct in sorted(described.collect()):
+        for number, bounds, lowest, highest in sorted(described.collect()):
             ranges = FeatureRanges.from_aggregate(bounds, self.features)
-            inputs[number] = _Input(hashed[number].withColumns(ranges.scaled()), ranges, (lowest, highest), n_distinct)
+            scaled = hashed[number].withColumns({"unscaled": F.array(*self.features), **ranges.scaled()})
+            inputs[number] = _Input(scaled, ranges, (lowest, highest))
         return inputs
 
     def _grow(self, inputs: Sequence[_Input], setting: ForestSetting) -> list[RegionForestModel]:
-        edges = _bin_edges(inputs, self.features, setting.max_bins)
+        rows = _stacked(each.rows for each in inputs)
+        edges = bin_edges(rows, self.features, setting.max_bins)
         n_partitions = sum(partitions_for(each.ranges.n_rows) for each in inputs)
-        with cached(pack_stretches(_stacked(each.rows for each in inputs), self.features, edges)) as stretches:
+        with cached(pack_stretches(rows, self.features, edges)) as stretches:
             trees = _roots(stretches, inputs, setting.n_trees)
             for _ in range(setting.max_depth):
                 level = Level.of(trees, setting.n_trees, len(self.features), setting.max_bins)
@@ -94,22 +97,6 @@ def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return union(rows.withColumn("forest", F.lit(number)) for number, rows in enumerate(tables))
 
 
-def _bin_edges(inputs: Sequence[_Input], features: Sequence[str], n_bins: int) -> np.ndarray:
-    """By forest and feature, quantiles of the distinct rows with the lowest hashes, which are a fair sample."""
-    lot = F.expr("shiftrightunsigned(row_hash, 1) / pow(2, 63)")
-    sample = _stacked(each.rows.where(lot * each.n_distinct <= EDGE_SAMPLE_ROWS) for each in inputs)
-    columns = F.expr(f"array({', '.join(f'sort_array(collect_list({name}))' for name in features)}) AS columns")
-    quantiles = f"transform(sequence(1, {n_bins - 1}), cut -> sorted[(size(sorted) * cut - 1) div {n_bins}])"
-    edges = (
-        sample.select("forest", "row_hash", *features)
-        .distinct()
-        .groupBy("forest")
-        .agg(columns)
-        .selectExpr("forest", f"transform(columns, sorted -> {quantiles})")
-    )
-    return np.array([own_edges for _, own_edges in sorted(edges.collect())])
-
-
 def _roots(stretches: DataFrame, inputs: Sequence[_Input], n_trees: int) -> Trees:
     """Trees of depth 0. With very few rows a sample can be empty; its tree predicts the lowest label."""
 
@@ -128,6 +115,9 @@ def _roots(stretches: DataFrame, inputs: Sequence[_Input], n_trees: int) -> Tree
 
 def _deeper(stretches: DataFrame, level: Level, n_partitions: int) -> Trees:
     """The trees with every leaf split in the best way. Only the chosen splits leave the executors."""
-    sums = stretches.mapInArrow(level.leaf_sums, LEAF_SUMS)
-    by_leaf = sums.repartition(min(n_partitions, len(level.leaf_weights)), "leaf")
+    sums, n_parts = stretches.mapInArrow(level.leaf_sums, LEAF_SUMS), n_partitions
+    while n_parts > MERGE_FAN_IN:
+        neighbors = sums.withColumn("part", F.expr(f"part div {MERGE_FAN_IN}")).repartition(n_parts, "part", "leaf")
+        sums, n_parts = neighbors.mapInArrow(level.merged, LEAF_SUMS), ceil(n_parts / MERGE_FAN_IN)
+    by_leaf = sums.withColumn("part", F.expr("0L")).repartition(min(n_parts, len(level.leaf_weights)), "leaf")
     return level.trees.deeper(by_leaf.mapInArrow(level.best_splits, SPLITS).toArrow())

@@ -2,26 +2,35 @@
 
 A split is judged by two *amounts* of the rows that it moves out of their leaf: their ``weight``,
 which is how often they were drawn, and their summed ``residual``. Both add up across tasks.
+
+Rows are sorted by region, and sums are only merged with those of neighboring rows. Only the first and the
+last region of such a run can go on elsewhere, so a leaf's sums keep these two and the best of the rest.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 from hearthcast.models.region_forest.draws import bootstrap, feature_subsets, may_split_on
 from hearthcast.models.region_forest.stretches import Stretch, unpack_stretches
 from hearthcast.models.region_forest.trees import REGION, Trees
-from hearthcast.operators.batches import from_binary, pick, to_binary
+from hearthcast.operators.batches import chunks, from_binary, pick, to_binary
 
-LEAF_SUMS = "leaf bigint, by_bin binary, by_region array<struct<region: string, weight: double, residual: double>>"
+# A part is a run of consecutive tasks.
+LEAF_SUMS = """
+    part bigint, leaf bigint, by_bin binary, by_region array<struct<region: string, weight: double, residual: double>>
+"""
 SPLITS = "leaf bigint, feature bigint, cut bigint, region string, weight double, residual double"
 
 # The histograms of this many leaves fit the processor's cache together.
 _LEAVES_PER_BLOCK = 256
+_SUMS_MERGED_AT_ONCE = 20_000
 
 
 class _TreeSums(NamedTuple):
@@ -54,37 +63,67 @@ class Level:
         return cls(trees, n_trees, n_bins, np.array(features, np.int16), trees.weight[:, trees.first_leaf :].ravel())
 
     def leaf_sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn packed stretches into one row of ``LEAF_SUMS`` per stretch and occupied leaf."""
-        for stretch in unpack_stretches(batches):
-            cells = np.column_stack([self.trees.places(stretch.names)[stretch.region], stretch.bins])
-            per_tree = [self._tree_sums(stretch, cells, tree) for tree in range(self.n_trees)]
-            sums = _TreeSums(*map(np.concatenate, zip(*per_tree)))
-            fields = [stretch.names.take(sums.pair_region), *sums.pair_amounts.T]
-            pairs = pa.StructArray.from_arrays(fields, ["region", "weight", "residual"])
-            offsets = np.append(np.searchsorted(sums.pair_leaf, sums.leaf), len(pairs))
-            by_region = pa.ListArray.from_arrays(offsets, pairs)
-            yield pa.record_batch({"leaf": sums.leaf, "by_bin": to_binary(sums.by_bin), "by_region": by_region})
+        """Turn a task's packed stretches into one row of ``LEAF_SUMS`` per occupied leaf."""
+        for _, stretches in groupby(unpack_stretches(batches), lambda stretch: stretch.forest):
+            total = None
+            for sums in filter(len, map(self._stretch_sums, stretches)):
+                total = sums if total is None else self._merge(pa.concat_tables([total, sums]), gapless=True)
+            yield from total.to_batches() if total else ()
+
+    def merged(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn all ``LEAF_SUMS`` of some parts and leaves into one row for each."""
+        for sums in self._added_up(batches):
+            yield from self._merge(pa.table(sums), gapless=True).to_batches()
 
     def best_splits(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn all ``LEAF_SUMS`` of some leaves into the ``SPLITS`` that remove the most squared error.
+        """Turn all ``LEAF_SUMS`` of some leaves, as one part, into the ``SPLITS`` that remove the most squared error.
 
         A leaf without a useful split gets none. Ties go to a numeric split, then to the first name.
         """
-        by_bin: dict[int, np.ndarray] = {}
-        by_region = []
-        for batch in filter(len, batches):
-            for leaf, sums in zip(batch["leaf"].to_pylist(), from_binary(batch["by_bin"], float)):
-                by_bin[leaf] = by_bin[leaf] + sums if leaf in by_bin else sums
-            owners = batch["leaf"].take(pc.list_parent_indices(batch["by_region"]))
-            by_region.append(pa.Table.from_struct_array(batch["by_region"].flatten()).append_column("leaf", owners))
-        if not by_bin:
-            return
-
-        blocks = np.split(np.array(list(by_bin)), range(_LEAVES_PER_BLOCK, len(by_bin), _LEAVES_PER_BLOCK))
-        cuts = [self._best_cuts(leaves, np.array([by_bin[leaf] for leaf in leaves.tolist()])) for leaves in blocks]
-        splits = pa.concat_tables([*cuts, _region_splits(pa.concat_tables(by_region))])
-        leaves, weight, residual = (splits[name].to_numpy() for name in ("leaf", "weight", "residual"))
-        yield from splits.take(_first_best(leaves, self._gain(leaves, weight, residual))).to_batches()
+        for sums in self._added_up(batches):
+            leaves, by_bin = sums["leaf"].to_numpy(), from_binary(sums["by_bin"], float)
+            blocks = (slice(start, start + _LEAVES_PER_BLOCK) for start in range(0, len(leaves), _LEAVES_PER_BLOCK))
+            cuts = [self._best_cuts(leaves[block], by_bin[block]) for block in blocks]
+            owners, pairs = leaves[pc.list_parent_indices(sums["by_region"])], sums["by_region"].flatten()
+            indicators = _splits(owners, np.full(len(pairs), REGION), np.zeros(len(pairs), int), *pairs.flatten())
+            splits = pa.concat_tables([*cuts, indicators])
+            leaves, weight, residual = (splits[name].to_numpy() for name in ("leaf", "weight", "residual"))
+            yield from splits.take(_first_best(leaves, self._gain(leaves, weight, residual))).to_batches()
+
+    def _added_up(self, batches: Iterable[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        total = None
+        for sums in chunks(batches, _SUMS_MERGED_AT_ONCE):
+            arrived = sums if total is None else pa.concat_tables([total, sums.cast(total.schema)])
+            total = self._merge(arrived, gapless=False)
+        return total.to_batches() if total else []
+
+    def _stretch_sums(self, stretch: Stretch) -> pa.Table:
+        cells = np.column_stack([self.trees.places(stretch.names)[stretch.region], stretch.bins])
+        per_tree = [self._tree_sums(stretch, cells, tree) for tree in range(self.n_trees)]
+        sums = _TreeSums(*map(np.concatenate, zip(*per_tree)))
+        part, owners = np.full(len(sums.leaf), TaskContext.get().partitionId()), sums.leaf.searchsorted(sums.pair_leaf)
+        names = stretch.names.take(sums.pair_region)
+        return _leaf_sums(part, sums.leaf, sums.by_bin, owners, names, *sums.pair_amounts.T)
+
+    def _merge(self, sums: pa.Table, gapless: bool) -> pa.Table:
+        """One row per part and leaf. Inner regions are complete, and can be thinned out, only in a ``gapless`` run."""
+        n_leaves, by_region = len(self.leaf_weights), sums["by_region"].combine_chunks()
+        keys, row_of = np.unique(sums["part"].to_numpy() * n_leaves + sums["leaf"].to_numpy(), return_inverse=True)
+        parts, leaves = np.divmod(keys, n_leaves)
+        histograms = from_binary(sums["by_bin"].combine_chunks(), float)
+        by_bin = np.zeros((len(keys), histograms.shape[1]))
+        for row, histogram in zip(row_of.tolist(), histograms):
+            by_bin[row] += histogram
+
+        pairs = pa.Table.from_struct_array(by_region.flatten())
+        pairs = pairs.append_column("row", [row_of[pc.list_parent_indices(by_region)]])
+        pairs = pairs.group_by(["row", "region"], use_threads=False).aggregate([("weight", "sum"), ("residual", "sum")])
+        pairs = pairs.sort_by([("row", "ascending"), ("region", "ascending")])
+        rows, weight, residual = (pairs[name].to_numpy() for name in ("row", "weight_sum", "residual_sum"))
+        kept = (np.diff(rows, prepend=-1) != 0) | (np.diff(rows, append=-1) != 0) | (not gapless)
+        kept[_first_best(rows, self._gain(leaves[rows], weight, residual) * ~kept)] = True
+        names = pairs["region"].combine_chunks().filter(kept)
+        return _leaf_sums(parts, leaves, by_bin, rows[kept], names, weight[kept], residual[kept])
 
     def _tree_sums(self, stretch: Stretch, cells: np.ndarray, tree: int) -> _TreeSums:
         trees, number = self.trees, stretch.forest * self.n_trees + tree
@@ -146,12 +185,13 @@ def _sums_by_region(leaf: np.ndarray, region: np.ndarray, amounts: tuple) -> tup
     return leaf[starts], region[starts], np.array([np.add.reduceat(pick(amount, order), starts) for amount in amounts])
 
 
-def _region_splits(parts: pa.Table) -> pa.Table:
-    """The split on each region's indicator, per leaf, from the parts that the stretches sent."""
-    summed = parts.group_by(["leaf", "region"], use_threads=False).aggregate([("weight", "sum"), ("residual", "sum")])
-    summed = summed.sort_by("region")
-    feature, cut = np.full(len(summed), REGION), np.zeros(len(summed), int)
-    return _splits(summed["leaf"], feature, cut, summed["region"], summed["weight_sum"], summed["residual_sum"])
+def _leaf_sums(
+    part: np.ndarray, leaf: np.ndarray, by_bin: np.ndarray, owners: np.ndarray, *pairs: np.ndarray | pa.Array
+) -> pa.Table:
+    """``LEAF_SUMS`` whose regions and their two amounts belong to the rising rows ``owners``."""
+    amounts = pa.StructArray.from_arrays(pairs, ["region", "weight", "residual"])
+    by_region = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(leaf) + 1)), amounts)
+    return pa.table({"part": part, "leaf": leaf, "by_bin": to_binary(by_bin), "by_region": by_region})
 
 
 def _splits(*columns: np.ndarray | pa.Array | pa.ChunkedArray) -> pa.Table:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import KEY_HASH
 from hearthcast.models.learners import fit_model, training_set
-from hearthcast.models.region_forest import RegionForest, load_forest, save_forest, stretches
+from hearthcast.models.region_forest import RegionForest, growing, load_forest, save_forest, splitting, stretches
 from hearthcast.models.region_forest.draws import bootstrap, feature_subsets, may_split_on
 from hearthcast.models.region_forest.trees import REGION, to_bins
 from hearthcast.models.settings import ForestSetting
@@ -40,11 +40,13 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def model(rows):
-    """Fitted on eight partitions of several stretches each, so that many borders cut through regions."""
+    """Fitted on eight partitions of several stretches each, merged in several steps, so that borders cut regions."""
     small_batches = configured(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
     with pytest.MonkeyPatch.context() as patch, small_batches:
         patch.setattr(layout, "SMALL_PARTITION_ROWS", 1)
-        patch.setattr(stretches, "STRETCH_ROWS", 100)
+        patch.setattr(stretches, "STRETCH_ROWS", 40)
+        patch.setattr(growing, "MERGE_FAN_IN", 3)
+        patch.setattr(splitting, "_SUMS_MERGED_AT_ONCE", 1)
         return fit_model(LEARNER, rows, SETTING)
 
 
@@ -90,6 +92,33 @@ def test_the_layout_of_the_rows_does_not_matter(rows, model):
     assert predictions(other, rows) == pytest.approx(predictions(model, rows), rel=1e-10)
 
 
+def test_bin_edges_are_the_quantiles_of_all_rows(spark):
+    dice, n = np.random.default_rng(4), 60_000
+    prices = np.append(dice.lognormal(12, 1, n - 2), [-1e12, 1e12])
+    frame = pd.DataFrame({"price": prices, "change": dice.normal(size=n), "year": dice.integers(2014, 2025, n) * 1.0})
+    rows = spark.createDataFrame(pa.Table.from_pandas(frame.assign(**{KEY_HASH: 0}, region="A", label=1.0)))
+    model = fit_model(RegionForest(list(frame)), rows, ForestSetting(max_depth=0, n_trees=1))
+    for name, edges in zip(frame, model.edges):
+        low, high = model.ranges.bounds[name]
+        quantiles = np.sort(frame[name])[n // 32 - 1 : -1 : n // 32]
+        assert low + edges * (high - low) == pytest.approx(quantiles, rel=1e-9 if name == "year" else 1e-3)
+
+
+def test_a_task_sends_one_histogram_and_three_regions_per_leaf(rows, monkeypatch):
+    sent, deeper = [], growing._deeper
+
+    def noting(packed, level, n_partitions):
+        assert packed.count() > 5 * n_partitions
+        sent.append(packed.mapInArrow(level.leaf_sums, splitting.LEAF_SUMS).drop("by_bin").toPandas())
+        return deeper(packed, level, n_partitions)
+
+    monkeypatch.setattr(growing, "_deeper", noting)
+    monkeypatch.setattr(stretches, "STRETCH_ROWS", 100)
+    with configured(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        fit_model(LEARNER, rows, SETTING._replace(max_depth=2))
+    assert all(sums.leaf.is_unique and sums.by_region.map(len).max() == 3 for sums in sent)
+
+
 def test_forests_grown_together_equal_those_grown_alone(rows, model):
     half = rows.where("noise < 0.5")
     with training_set(LEARNER, rows) as train:
