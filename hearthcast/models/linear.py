@@ -122,8 +122,8 @@ def _minimize(curvature: np.ndarray, pull: np.ndarray, lasso: float) -> np.ndarr
         _settle(b, curvature, pull, lasso)
         slope = pull - curvature @ b
         if np.where(b == 0, np.abs(slope) - lasso, np.abs(slope - lasso * np.sign(b))).max() < COLLINEAR:
-            break
-    return b
+            return b
+    raise ArithmeticError(f"The elastic net did not converge in {_MAX_SWEEPS} sweeps.")
 
 
 def _settle(b: np.ndarray, curvature: np.ndarray, pull: np.ndarray, lasso: float) -> None:

@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from hearthcast.jobs.state_linear import job_state_linear
+from hearthcast.models import linear
 from hearthcast.models.linear import LinearModel, fit_linear, objective, score_linear
 from hearthcast.models.settings import STATE_GRID, Penalty
 from hearthcast.operators.moments import Moments
@@ -296,3 +297,9 @@ def test_next_month_forecast(spark, any_dir, tmp_path):
     )
     assert_same(forecasts.next_month_forecast(spark, any_dir, str(tmp_path)), expected, **LOOSE)
     assert_same(spark.read.parquet(f"{tmp_path}/forecasts"), expected, **LOOSE)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_SWEEPS", 0)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_linear(Moments.of(np.random.default_rng(0).normal(size=(20, 3))), Penalty(0.01, 1.0))
