@@ -7,6 +7,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.operators.hot_keys import join_small
+from hearthcast.sources.folders import materialize
+
+MAX_COPIES_TOGETHER = 10_000
 SMALL_PARTITION_ROWS = 25_000
 FULL_PARTITION_ROWS = 500_000
 PARTITIONS_PER_SET = 8
@@ -28,17 +32,29 @@ def canonical_layout(rows: DataFrame) -> DataFrame:
     """The same rows, in partitions and an order that depend on nothing but their values.
 
     Spark ML seeds its random draws by partition and position, so only a fixed layout makes a fit
-    repeatable across file sizes and clusters. Equal rows are counted, dealt out in bundles and
-    restored afterwards, since hashing alone would send them all to one task.
+    repeatable across file sizes and clusters. Rows are placed by their hash in a single shuffle, except
+    that those with very many copies, found from the hashes alone, are dealt out over all partitions.
     """
     columns = rows.columns
-    n_partitions = partitions_for(rows.count())
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    bundles = counted.withColumn("_bundle", F.expr(f"explode(sequence(1, least(_copies, {n_partitions})))"))
-    partition = (F.pmod(F.hash(*columns), n_partitions) + F.col("_bundle").cast("int")) % n_partitions
-    placed = bundles.repartitionById(n_partitions, partition).sortWithinPartitions(*columns)
-    bundle_size = f"int((_copies - _bundle) div {n_partitions}) + 1"
-    return placed.withColumn("_copy", F.expr(f"explode(array_repeat(true, {bundle_size}))")).select(*columns)
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    copies = hashed.groupBy("_hash").count()
+    n_rows, most_copies = copies.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_partitions = partitions_for(n_rows)
+    placed = hashed.withColumn("_bundle", F.lit(0))
+    if most_copies > MAX_COPIES_TOGETHER:
+        heavy = materialize(copies.where(F.col("count") > MAX_COPIES_TOGETHER).select("_hash"))
+        dealt = _in_bundles(join_small(hashed, heavy, ["_hash"], "left_semi"), n_partitions)
+        placed = join_small(placed, heavy, ["_hash"], "left_anti").unionByName(dealt)
+    partition = ((F.pmod("_hash", n_partitions) + F.col("_bundle")) % n_partitions).cast("int")
+    return placed.repartitionById(n_partitions, partition).select(*columns).sortWithinPartitions(*columns)
+
+
+def _in_bundles(rows: DataFrame, n_bundles: int) -> DataFrame:
+    """The same rows, with the copies of each numbered into equally large ``_bundle``s."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    bundles = counted.withColumn("_bundle", F.expr(f"explode(sequence(1, least(_copies, {n_bundles})))"))
+    copy = F.expr(f"explode(array_repeat(true, int((_copies - _bundle) div {n_bundles}) + 1))")
+    return bundles.repartition(n_bundles, "_hash", "_bundle").withColumn("_copy", copy).drop("_copies", "_copy")
 
 
 @contextmanager

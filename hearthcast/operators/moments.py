@@ -108,6 +108,8 @@ class Cells:
         return Cells(self.width, merged)
 
 
+CORES_PER_MERGE = 16
+
 Summarizer = Callable[[pa.Table], Iterable[tuple[tuple, Moments]]]
 
 
@@ -129,8 +131,16 @@ def reduce_moments(rows: DataFrame, summarize: Summarizer, key_schema: StructTyp
         records = [dict(zip(keys, key), moments=moments.pack()) for key, moments in totals.items()]
         yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
-    per_task = rows.mapInArrow(lambda batches: add_up(summarize, batches), schema)
-    return per_task.repartition(*keys).mapInArrow(lambda batches: add_up(_unpacker(keys, width), batches), schema)
+    def merged(parts: DataFrame) -> DataFrame:
+        return parts.mapInArrow(lambda batches: add_up(_unpacker(keys, width), batches), schema)
+
+    sums = rows.mapInArrow(lambda batches: add_up(summarize, batches), schema)
+    # On a cluster with many cores, and so many more tasks, a key's parts first meet in several places.
+    n_places = rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_MERGE
+    if n_places > 1:
+        placed = sums.withColumn("_place", F.spark_partition_id() % n_places)
+        sums = merged(placed.repartition(*keys, "_place").drop("_place"))
+    return merged(sums.repartition(*keys))
 
 
 def grouped_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

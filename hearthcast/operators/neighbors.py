@@ -1,9 +1,10 @@
 """Exact nearest neighbors in a few dimensions, without comparing every point with every other.
 
-The points beside a point on a space-filling curve give a radius that is sure to hold its
-neighbors. The point then looks up the few cells that this ball touches, in a grid whose cells
-are about as wide as the ball. Dense areas use fine grids and sparse ones coarse grids, so the
-work per point stays about the same as the number of points grows.
+The points beside a point on a few shifted space-filling curves give a radius that is sure to hold its
+neighbors, and seldom many more: a seam that parts close points on one curve lies elsewhere on the others.
+The point then looks up the few cells that this ball touches, in a grid whose cells are about as wide as
+the radius. Dense areas use fine grids and sparse ones coarse grids, so the work per point levels off as the
+number of points grows.
 """
 
 from collections.abc import Sequence
@@ -12,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.values import double_sql
+from hearthcast.operators.hot_keys import hot_keys, join_small
 from hearthcast.operators.lookups import join_lookup
 from hearthcast.sources.folders import materialize
 
+_CURVE_SHIFTS = (0.0, 1 / 7, -2 / 11)
 _CURVE_WORDS = 3
 _CURVE_PEERS = 12
 _FINEST_LEVEL = 40
@@ -35,9 +38,11 @@ def nearest_neighbors(points: DataFrame, key: str, coordinates: Sequence[str], k
     extent = ", ".join(f"abs({name})" for name in coordinates)
     side = 4 * (points.selectExpr(f"max(array_max(array({extent})))").first()[0] or 1.0)
     in_unit_cube = [f"({name} / {double_sql(side)} + 0.5D)" for name in coordinates]
-    candidates = materialize(_with_radius(candidates, coordinates, in_unit_cube, k, side))
+    candidates = materialize(_with_radius(candidates, key, coordinates, in_unit_cube, k, side))
 
-    found = _within_radius(candidates, key, coordinates, in_unit_cube, side)
+    pairs = _pairs_in_reach(candidates, key, coordinates, in_unit_cube, side)
+    measured = pairs.withColumn("distance", F.expr(distance_sql(coordinates, "other_")))
+    found = measured.where("distance <= radius").select(*coordinates, "other_id", "distance")
     closest_first = Window.partitionBy(*coordinates).orderBy("distance", "other_id")
     closest = found.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") <= k + 1)
     lists = closest.groupBy(*coordinates).agg(F.expr("sort_array(collect_list(struct(distance, other_id))) AS near"))
@@ -66,24 +71,30 @@ def _z_order(in_unit_cube: Sequence[str]) -> list[Column]:
 
 
 def _with_radius(
-    points: DataFrame, coordinates: Sequence[str], in_unit_cube: Sequence[str], k: int, side: float
+    points: DataFrame, key: str, coordinates: Sequence[str], in_unit_cube: Sequence[str], k: int, side: float
 ) -> DataFrame:
     """Add a ``radius`` within which lie at least ``k`` other points, or all there are."""
-    curve = {f"z{number}": word for number, word in enumerate(_z_order(in_unit_cube))}
-    stretches = points.withColumns(curve).repartitionByRange(*curve).withColumn("stretch", F.spark_partition_id())
     reach = max(_CURVE_PEERS, k)
-    beside = Window.partitionBy("stretch").orderBy(*curve).rowsBetween(-reach, reach)
-    peers = stretches.withColumn("peers", F.collect_list(F.struct(*coordinates)).over(beside))
-    distances = f"sort_array(transform(peers, peer -> {distance_sql(coordinates, 'peer.')}))"
-    return peers.select(*points.columns, F.expr(f"coalesce(get({distances}, {k}), {double_sql(2 * side)}) AS radius"))
-
-
-def _within_radius(
+    met = F.expr(f"transform(peers, peer -> struct({distance_sql(coordinates, 'peer.')} AS distance, peer.{key}))")
+    walked = points
+    for shift in _CURVE_SHIFTS:
+        words = _z_order([f"({value} + {double_sql(shift)})" for value in in_unit_cube])
+        curve = {f"z{number}": word for number, word in enumerate(words)}
+        stretches = walked.withColumns(curve).repartitionByRange(*curve).withColumn("stretch", F.spark_partition_id())
+        beside = Window.partitionBy("stretch").orderBy(*curve).rowsBetween(-reach, reach)
+        peers = stretches.withColumn("peers", F.collect_list(F.struct(key, *coordinates)).over(beside))
+        known = met if walked is points else F.array_union("closest", F.slice(F.sort_array(met), 1, k + 1))
+        walked = peers.select(*points.columns, F.slice(F.sort_array(known), 1, k + 1).alias("closest"))
+    radius = F.expr(f"coalesce(get(closest, {k}).distance, {double_sql(2 * side)})")
+    return walked.select(*points.columns, radius.alias("radius"))
+
+
+def _pairs_in_reach(
     points: DataFrame, key: str, coordinates: Sequence[str], in_unit_cube: Sequence[str], side: float
 ) -> DataFrame:
-    """For each distinct spot, all points within its radius, as ``other_id`` and ``distance``."""
+    """Each distinct spot beside every point, as ``other_id``, in the cells that its ball touches."""
     reach = f"(radius / {double_sql(side)} + {double_sql(_SLACK)})"
-    level = f"least({_FINEST_LEVEL}, greatest(0, floor(-log2(2 * {reach}))))"
+    level = f"least({_FINEST_LEVEL}, greatest(0, floor(-log2({reach}))))"
     spots = points.where("twin_no = 1").withColumn("n_cells", F.expr(f"shiftleft(1L, int({level}))"))
     grids = [row.n_cells for row in spots.select("n_cells").distinct().collect()]
 
@@ -91,13 +102,21 @@ def _within_radius(
     for axis, value in zip(cell, in_unit_cube):
         first, last = (f"floor(({value} {sign} {reach}) * n_cells)" for sign in "-+")
         spots = spots.withColumn(axis, F.expr(f"explode(sequence(greatest({first}, 0), least({last}, n_cells - 1)))"))
+    gaps = (
+        f"greatest(0, {axis} / n_cells - {value}, {value} - ({axis} + 1) / n_cells)"
+        for axis, value in zip(cell, in_unit_cube)
+    )
+    spots = spots.where(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) <= {reach}")
     residents = points.withColumn("n_cells", F.explode(F.lit(grids).cast("array<bigint>"))).selectExpr(
         "n_cells",
         f"{key} AS other_id",
         *(f"{name} AS other_{name}" for name in coordinates),
         *(f"floor({value} * n_cells) AS {axis}" for axis, value in zip(cell, in_unit_cube)),
     )
-    # A coarse cell can be crowded; as both sides are plain shuffles, adaptive execution splits it.
-    pairs = residents.join(spots.hint("shuffle_hash"), ["n_cells", *cell])
-    measured = pairs.withColumn("distance", F.expr(distance_sql(coordinates, "other_")))
-    return measured.where("distance <= radius").select(*coordinates, "other_id", "distance")
+    # A coarse cell can hold a good share of all points. These stay where they are, and its few visitors come to them.
+    keys = ["n_cells", *cell]
+    crowded = hot_keys(residents, keys)
+    if crowded is None:
+        return residents.join(spots.hint("shuffle_hash"), keys)
+    visited = join_small(residents, join_small(spots, crowded, keys, "left_semi"), keys, "inner")
+    return join_small(residents, crowded, keys, "left_anti").join(spots.hint("shuffle_hash"), keys).unionByName(visited)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import HOLDOUT, KEY_HASH, cross_validation, in_sample
 from hearthcast.limits import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
-from hearthcast.operators import hot_keys, ordering
+from hearthcast.operators import hot_keys, moments, neighbors, ordering
 from hearthcast.operators.encoding import region_dictionary, with_sparse_vectors
 from hearthcast.operators.layout import canonical_layout
 from hearthcast.operators.lookups import join_lookup
@@ -107,7 +107,15 @@ def test_canonical_layout_keeps_copies_spreads_them_and_ignores_input_order(spar
     assert first.query("value == -1").task.value_counts().tolist() == [6667, 6667, 6666]
 
 
-def test_moments_stay_precise_far_from_zero(spark):
+def test_rows_without_heavy_copies_are_laid_out_by_one_shuffle(spark, capsys):
+    canonical_layout(spark.range(60_000).selectExpr("id div 2 AS value")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("cores_per_merge", [1, 1000], ids=["two stages", "one stage"])
+def test_moments_stay_precise_far_from_zero(spark, monkeypatch, cores_per_merge):
+    monkeypatch.setattr(moments, "CORES_PER_MERGE", cores_per_merge)
     dice = np.random.default_rng(0)
     values = dice.normal(size=(500, 3)) + [0, 1e9, 2020]
     frame = pd.DataFrame(values, columns=list("abc")).assign(key=np.arange(500) % 4)
@@ -179,3 +187,20 @@ def test_nearest_neighbors_are_exact(spark, points):
     table = small_table(spark, rows, "id bigint, x double, y double, z double")
     result = nearest_neighbors(table, "id", list("xyz"), 5)
     assert_same(result, pd.DataFrame(expected, columns=result.columns), abs=0)
+
+
+def test_pairs_per_point_stay_flat_when_heavy_tailed_points_are_multiplied_by_four(spark, monkeypatch):
+    spark.conf.set(MAX_ROWS_PER_KEY.key, 1000)
+    spark.conf.set(MAX_BROADCAST_BYTES.key, MAX_BROADCAST_BYTES.default)
+    n_pairs, pairs_in_reach = [], neighbors._pairs_in_reach
+
+    def counting(*arguments):
+        pairs = pairs_in_reach(*arguments)
+        n_pairs.append(pairs.count())
+        return pairs.limit(0)
+
+    monkeypatch.setattr(neighbors, "_pairs_in_reach", counting)
+    for n_points in (10_000, 40_000):
+        axes = "randn(1) * if(id % 100 = 0, 30, 1) AS a", "randn(20) AS b", "randn(300) AS c", "randn(4000) AS d"
+        nearest_neighbors(spark.range(0, n_points, numPartitions=4).selectExpr("id", *axes), "id", list("abcd"), 5)
+    assert n_pairs[1] / 40_000 < 1.25 * n_pairs[0] / 10_000 < 300
