@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import SEED
-from hearthcast.models.learners import Learner, Model, Unfitted
+from hearthcast.models.learners import Learner, Model, Unfitted, timed
 from hearthcast.models.scores import Score, label_variance, score_pairs
 from hearthcast.models.settings import BoostingSetting, ForestSetting, Setting
 from hearthcast.operators.layout import canonical_layout, partitions_for
@@ -90,9 +90,12 @@ class _Ensemble(Learner[Setting]):
         return materialize(canonical_layout(rows))
 
     def fit_each(self, tables: Sequence[DataFrame], settings: Sequence[Setting]) -> list[Model[Setting]]:
-        def fit(task: tuple[Setting, _Scaled]) -> Model[Setting]:
+        return [model for model, _ in self.timed_fits(tables, settings)]
+
+    def timed_fits(self, tables: Sequence[DataFrame], settings: Sequence[Setting]) -> list[tuple[Model, float]]:
+        def fit(task: tuple[Setting, _Scaled]) -> tuple[Model, float]:
             setting, scaled = task
-            return self._fit_scaled(scaled, setting) if scaled.ranges.n_rows else Unfitted()
+            return timed(lambda: self._fit_scaled(scaled, setting) if scaled.ranges.n_rows else Unfitted())
 
         spark = tables[0].sparkSession
         scaled_tables = side_by_side(spark, self._scale, tables)

@@ -1,8 +1,9 @@
 """What the tuning code expects of a tree learner and of the models it fits."""
 
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Protocol
+from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,14 @@ from hearthcast.models.settings import Setting
 from hearthcast.operators.layout import cached
 from hearthcast.sources.tables import small_table
 
+Result = TypeVar("Result")
+
+
+def timed(action: Callable[[], Result]) -> tuple[Result, float]:
+    """The action's result, and the seconds that it took."""
+    started = time.perf_counter()
+    return action(), time.perf_counter() - started
+
 
 class Model(Protocol[Setting]):
     """A fitted model, together with the scaling that it was fitted with."""
@@ -28,7 +37,7 @@ class Model(Protocol[Setting]):
         """Score the model's own setting, or smaller ones that it contains, in one pass."""
 
     def importances(self) -> dict[str, float]:
-        """Each input's share of the squared error that the splits remove."""
+        """Each input's share of the squared error that the splits remove from their own trees' targets."""
 
 
 class Learner(Protocol[Setting]):
@@ -50,6 +59,11 @@ class Learner(Protocol[Setting]):
         The tables must be arranged rows, or filters of them.
         """
 
+    def timed_fits(self, tables: Sequence[DataFrame], settings: Sequence[Setting]) -> list[tuple[Model, float]]:
+        """The models of ``fit_each`` with the seconds of each. Models that are fitted together share them evenly."""
+        models, seconds = timed(lambda: self.fit_each(tables, settings))
+        return [(model, seconds / len(models)) for model in models]
+
     def fit(self, rows: DataFrame, setting: Setting) -> Model[Setting]:
         """Fit a single model on arranged rows."""
         return self.fit_each([rows], [setting])[0]

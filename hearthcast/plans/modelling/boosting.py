@@ -1,18 +1,23 @@
 """Gradient-boosted trees for neighborhood sale prices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import HOLDOUT, cross_validation
+from hearthcast.functions.values import double_sql
 from hearthcast.models.ensembles import Boosting
 from hearthcast.models.learners import fit_model, importance_table, training_set
 from hearthcast.models.settings import NEIGHBORHOOD_GRIDS, BoostingSetting
 from hearthcast.models.tuning import search_rows
+from hearthcast.operators.ordering import distribution, value_at
+from hearthcast.operators.reshape import one_per_row
 from hearthcast.plans.datasets import complete_sales
 from hearthcast.plans.modelling.search_tables import fold_details, grid_comparison
 from hearthcast.schema import SALE_FEATURES, VERSION_KEY
 from hearthcast.sources.tables import small_table
 
 NEIGHBORHOOD_BOOSTING = Boosting(SALE_FEATURES)
+DECILES = range(1, 10)
 
 
 def boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +28,11 @@ def boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by the squared error that their splits remove in the untuned model."""
+    """Rank the features by their share of the gains of all splits in the untuned model.
+
+    A gain is the squared error removed from that tree's own targets: the labels for the first tree and twice
+    the residuals for later ones. The learning rate is left out, so later trees count in full.
+    """
     train, _ = _train_and_test(spark, data_dir)
     return importance_table(spark, NEIGHBORHOOD_BOOSTING, fit_model(NEIGHBORHOOD_BOOSTING, train, BoostingSetting()))
 
@@ -59,6 +68,32 @@ def boosting_error_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def boosting_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the untuned model's mean test prediction as each feature in turn is set to its training deciles.
+
+    All other features keep their values, so the curve shows what the model makes of that feature alone.
+    The changed rows are scored and averaged in one pass, and never stored.
+    """
+    train, test = _train_and_test(spark, data_dir)
+    model = fit_model(NEIGHBORHOOD_BOOSTING, train, BoostingSetting())
+    values = distribution(train.select(one_per_row(SALE_FEATURES)), ["position"], "value").groupBy("position")
+    deciles = values.agg(*(value_at("value", f"(weight_total * {decile} + 9) div 10") for decile in DECILES)).collect()
+    points = [(row.position, decile, row[decile]) for row in sorted(deciles) for decile in DECILES]
+
+    changes = ", ".join(sorted({f"({position}, {double_sql(value)})" for position, _, value in points}))
+    change = f"inline(CAST(array({changes}) AS array<struct<position: int, value: double>>))"
+    changed = test.selectExpr(*SALE_FEATURES, change).withColumns(
+        {name: F.expr(f"if(position = {position}, value, {name})") for position, name in enumerate(SALE_FEATURES)}
+    )
+    averaged = model.predict(changed).groupBy("position", "value").agg(F.count("*"), F.avg("prediction"))
+    means = {row[:2]: row[2:] for row in averaged.collect()}
+    return small_table(
+        spark,
+        [(SALE_FEATURES[at], decile, value, *means[at, value]) for at, decile, value in points if means],
+        "feature string, decile int, feature_value double, n_test bigint, mean_prediction double",
+    )
+
+
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = complete_sales(spark, data_dir, "neighborhood")
     return rows.where("is_train"), rows.where("NOT is_train")

@@ -1,16 +1,19 @@
 """Forests and boosted trees: held-out accuracy, repeatability and the bookkeeping of their searches."""
 
 import random
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from hearthcast.functions.splits import HOLDOUT
-from hearthcast.models.learners import training_set
+from hearthcast.functions.splits import HOLDOUT, KEY_HASH
+from hearthcast.jobs.neighborhood_boosting import VARIANTS
+from hearthcast.models.ensembles import LEARNING_RATE, Boosting
+from hearthcast.models.learners import Learner, Unfitted, fit_model, training_set
 from hearthcast.models.scores import Score
 from hearthcast.models.settings import BoostingSetting, Penalty
-from hearthcast.models.tuning import Search, Trial, search_trees
+from hearthcast.models.tuning import Search, Trial, compare_trees, search_trees
 from hearthcast.plans.datasets import complete_sales
 from hearthcast.plans.modelling import boosting, forests
 from hearthcast.schema import SALE_PRICE, VERSION_KEY
@@ -147,6 +150,63 @@ def test_importances_favor_prices_and_give_a_constant_feature_nothing(spark, odd
     assert table.index[0] in ("median_list_price", "median_ppsf")
 
 
+def test_importances_share_the_gains_that_add_up_to_the_fall_in_training_error(spark, small_dir, tmp_path):
+    train, setting = complete_sales(spark, small_dir, "neighborhood"), BoostingSetting(max_depth=3, n_rounds=4)
+    model = fit_model(boosting.NEIGHBORHOOD_BOOSTING, train, setting)
+    model.ensemble.save(f"{tmp_path}/model")
+    nodes = spark.read.parquet(f"{tmp_path}/model/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+    splits = nodes.selectExpr("treeID", "split.featureIndex AS feature", "gain * rawCount AS gain").toPandas()
+    shares = np.bincount(splits.feature, splits.gain, len(support.SALE)) / splits.gain.sum()
+    assert list(model.importances().values()) == pytest.approx(shares)
+
+    [score], labels = model.scores(train, [setting]), train.toPandas().label
+    removed = splits.gain @ np.where(splits.treeID == 0, 1, LEARNING_RATE * (1 - LEARNING_RATE))
+    assert removed == pytest.approx(len(labels) * (labels.var(ddof=0) - score.rmse**2))
+
+
+def test_the_price_response_sets_one_feature_to_its_deciles_and_keeps_the_others(spark, odd_dir, monkeypatch):
+    class Known:
+        def predict(self, rows):
+            return rows.selectExpr("*", "median_dom * homes_sold AS prediction")
+
+    monkeypatch.setattr(boosting, "fit_model", lambda *_: Known())
+    rows = support.complete_sales(odd_dir, "neighborhood")
+    train, test, expected = rows[rows.is_train], rows[~rows.is_train], []
+    for name in support.SALE:
+        for decile in range(1, 10):
+            value = float(sorted(train[name])[-(-len(train) * decile // 10) - 1])
+            mean = test.assign(**{name: value}).eval("median_dom * homes_sold").mean()
+            expected.append((name, decile, value, len(test), mean))
+    result = boosting.boosting_price_response(spark, odd_dir)
+    assert_same(result, pd.DataFrame(expected, columns=result.columns))
+
+
+@pytest.mark.parametrize("alone", [False, True])
+def test_each_variant_is_charged_for_its_own_fits(spark, alone):
+    seconds_per_round = 0.03
+
+    class Indifferent(Unfitted):
+        def scores(self, rows, settings):
+            return [Score(1, 1.0)] * len(settings)
+
+    class KnownCost(Learner):
+        inputs, container = (), Boosting.container
+
+        def arrange(self, rows):
+            return rows
+
+        def fit_each(self, tables, settings):
+            time.sleep(seconds_per_round * len(tables) * sum(setting.n_rounds for setting in settings))
+            return [Indifferent()] * (len(tables) * len(settings))
+
+    rows = spark.range(1).selectExpr(f"id AS {KEY_HASH}", "true AS is_train", "1D AS label")
+    outcomes = compare_trees(KnownCost(), rows, VARIANTS, alone)
+    # A search fits its grid's longest model of both depths on every fold, and its first point wins the tie.
+    expected = {"base": 20, "holdout_simple": 2 * 10 + 5, "holdout_extended": 2 * 20 + 10, "cv": 3 * 2 * 10 + 5}
+    for outcome in outcomes:
+        assert 0 <= outcome.fit_seconds / seconds_per_round - expected[outcome.variant.name] < 19
+
+
 def test_boosting_searches(reports, data_dir):
     train = support.complete_sales(data_dir, "neighborhood").query("is_train")
     folds = reports["boosting_cv_search"].result().to_pandas()
