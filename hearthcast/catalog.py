@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from hearthcast.jobs import (
     clean_and_sample,
     county_forest,
+    csv_preflight,
     full_study,
     leaderboard,
+    model_promotion,
     neighborhood_boosting,
     state_linear,
+    tuned_predictions,
+    tuning_payoff,
     zip_forest,
 )
-from hearthcast.plans.features import encoding, tables
+from hearthcast.plans.features import encoding, history, tables
 from hearthcast.plans.ingest import exports, releases, store
 from hearthcast.plans.markets import areas, signals, similarity, trends
 from hearthcast.plans.modelling import boosting, errors, forecasts, forests, linear_fits, linear_studies
@@ -23,11 +27,15 @@ from hearthcast.streaming import exports as arriving_exports
 from hearthcast.streaming import models as arriving_scores
 from hearthcast.streaming import releases as arriving_releases
 
-JOBS = (clean_and_sample, state_linear, county_forest, zip_forest, neighborhood_boosting, leaderboard, full_study)
+JOBS = (
+    *(csv_preflight, clean_and_sample),
+    *(state_linear, county_forest, zip_forest, neighborhood_boosting),
+    *(tuned_predictions, tuning_payoff, leaderboard, full_study, model_promotion),
+)
 REPORTS = (
     *(exports, store, releases),
     *(profiles, audits, sketches),
-    *(tables, encoding),
+    *(tables, encoding, history),
     *(linear_fits, linear_studies, forests, boosting, errors, forecasts),
     *(trends, areas, signals, similarity),
 )

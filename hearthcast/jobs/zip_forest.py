@@ -1,10 +1,12 @@
 """Predict zip code sale prices by random forest, with missing values as zero."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.functions.splits import HOLDOUT, cross_validation
 from hearthcast.models.settings import ZIP_GRIDS, ForestSetting
-from hearthcast.models.tuning import SUMMARY, Variant, compare_trees
+from hearthcast.models.tuning import SUMMARY, Outcome, Variant, compare_trees
 from hearthcast.operators.model_tables import SALE_INPUTS, with_split, zero_filled_rows
 from hearthcast.plans.modelling.forests import ZIP_FOREST
 from hearthcast.sources.console import show
@@ -18,12 +20,22 @@ VARIANTS = (
 )
 
 
+def model_table(tracker: DataFrame) -> DataFrame:
+    """All rows with zero for what is missing, split into training and test rows."""
+    return with_split(zero_filled_rows(tracker), "zip")
+
+
+def compare(rows: DataFrame, variants: Sequence[Variant] = VARIANTS) -> list[Outcome]:
+    """Tune, fit and score the variants on a ``model_table``."""
+    return compare_trees(ZIP_FOREST, rows, variants)
+
+
 def run(spark: SparkSession, source: str) -> DataFrame:
     """Compare the variants on all rows of the zip tracker at ``source``; print and return the table."""
-    rows = with_split(zero_filled_rows(load_for_fitting(spark, source, SALE_INPUTS)), "zip")
+    rows = model_table(load_for_fitting(spark, source, SALE_INPUTS))
     results = [
         (*outcome.summary(), *outcome.tuned("max_depth", "max_bins"), outcome.fit_seconds)
-        for outcome in compare_trees(ZIP_FOREST, rows, VARIANTS)
+        for outcome in compare(rows)
     ]
     table = small_table(spark, results, f"{SUMMARY}, max_depth int, max_bins int, fit_seconds double")
     return show("Zip code sale price, random forest", table)

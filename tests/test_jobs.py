@@ -167,8 +167,10 @@ ROWS_WITHOUT_DATA = {
     "county_forest_holdout_search": 18,
     "job_county_forest": 6,
     "job_full_study": 16,
+    "job_model_promotion": 2,
     "job_neighborhood_boosting": 4,
     "job_state_linear": 3,
+    "job_tuning_payoff": 9,
     "job_zip_forest": 3,
     "raw_vs_log_linear": 2,
     "sample_vs_full_fit": 4,

@@ -18,6 +18,7 @@ SINGLE_PLAN = [
     "level_reconciliation",
     "market_phases",
     "null_policy_impact",
+    "point_in_time_features",
     "price_downturns",
     "price_momentum",
     "price_outliers",
