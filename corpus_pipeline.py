@@ -19,6 +19,7 @@ from hearthcast.llm.mixing import apply_mix, plan_mix
 from hearthcast.llm.pii import pseudonymized
 from hearthcast.llm.quality import keep_good
 from hearthcast.llm.tables import read_documents
+from hearthcast.sessions import command_session
 from hearthcast.sources.folders import output_folder
 from hearthcast.sources.tables import write_table
 
@@ -49,7 +50,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     expected = F.xxhash64(F.coalesce("text", F.lit(""))).alias("expected")
     encoded = docs.select("doc_id", "lang", "source", expected, tokenizer.encode("text").alias("token_ids"))
     round_trips = F.xxhash64(tokenizer.decode("token_ids")) == F.col("expected")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("expected")
+    n_tokens = F.size("token_ids").cast("long")
+    return encoded.withColumns({"n_tokens": n_tokens, "round_trips": round_trips}).drop("expected")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -74,6 +76,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output_dir", help="folder for one table per stage")
     options = parser.parse_args()
-    builder = SparkSession.builder.appName("hearthcast corpus pipeline").config("spark.ui.enabled", False)
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-    run(builder.getOrCreate(), options.data_dir, options.output_dir)
+    run(command_session("corpus pipeline"), options.data_dir, options.output_dir)
