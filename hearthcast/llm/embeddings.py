@@ -33,6 +33,7 @@ _ARITHMETIC_SLACK = 1e-5
 # Up to this many dimensions, sums of int8 products are whole numbers that single precision holds exactly.
 _EXACT_IN_SINGLE = (1 << 24) // 127**2
 _CELL = ("dimensions", "low", "high")
+_LINKS = "node bigint, parent bigint, n bigint"
 
 
 class Quantized(NamedTuple):
@@ -73,7 +74,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     suspects = distinct.drop("print").join(broadcast_if_small(_suspects(distinct, threshold)), "node")
     cells = suspects.select("node", "copies", "embedding", F.inline("cells")).groupBy(*_CELL)
-    found = materialize(cells.applyInArrow(lambda cell: _links(cell, threshold), "node bigint, parent bigint, n bigint"))
+    found = materialize(cells.applyInArrow(lambda cell: _links(cell, threshold), _LINKS))
 
     degrees = distinct.selectExpr("node", "copies - 1 AS n").union(found.select("node", "n"))
     described = distinct.select("print", "node").join(degrees.groupBy("node").agg(F.sum("n").alias("n")), "node")
@@ -120,7 +121,7 @@ def _suspects(distinct: DataFrame, threshold: float) -> DataFrame:
     )
     blocks = keyed.groupBy("dimensions", "block").applyInArrow(_pack, "dimensions int, block int, packed binary")
     paired = blocks.withColumn("other", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
-    placed = paired.selectExpr("dimensions", "least(block, other) low", "greatest(block, other) high", "block", "packed")
+    placed = paired.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high").drop("other")
     # Cells are heavy for their bytes, so their number of tasks is set here instead of by adaptive execution.
     n_tasks = max(n_blocks * MIN_BLOCKS // 2, distinct.sparkSession.sparkContext.defaultParallelism)
     cells = placed.repartition(min(n_tasks, n_blocks * n_blocks), *_CELL).groupBy(*_CELL)

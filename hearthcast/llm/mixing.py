@@ -39,18 +39,18 @@ def plan_mix(docs: DataFrame, weight: Column, volume: float = 1.0, max_copies: f
     """
     if volume < 0 or max_copies <= 0:
         raise ValueError("volume must not be negative, and max_copies must be positive.")
-    size = count_matches(or_empty("text"), WORD)
+    size = count_matches(or_empty("text"), WORD).alias("size")
+    ticket = F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket")
     # Wrapped in a struct, the null source joins and groups like any other.
-    sized = materialize(docs.select("doc_id", F.struct("source").alias("origin"), size.alias("size")))
+    sized = materialize(docs.select("doc_id", F.struct("source").alias("origin"), size, ticket))
     sources = _with_targets(_weighed_sources(sized, weight), volume, max_copies)
 
     rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies))))
-    ticket = F.xxhash64(F.lit(seed), "doc_id", "size")
     rated = join_stored_lookup(sized, sources, ["origin"]).withColumn("rate", F.coalesce(rate, F.lit(0.0)))
     entrants = rated.select(
         "origin",
         F.pmod(ticket, F.ceil(F.col("n_docs") / FAN_IN)).alias("node"),
-        F.struct(ticket.alias("ticket"), "doc_id", "size", "source_size", "target", "rate").alias("doc"),
+        F.struct("ticket", "doc_id", "size", "source_size", "target", "rate").alias("doc"),
         F.expr("size * (rate - floor(rate))").alias("mass"),
     )
     n_leaves = ceil((sources.agg(F.max("n_docs")).first()[0] or 1) / FAN_IN)

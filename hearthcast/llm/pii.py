@@ -178,6 +178,7 @@ def pseudonymize(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     replaced; all others are carried along.
     """
     rewritten = _rewritten(F.col("text"), Feistel(secret), formats)
+    # Behind a generator, the struct is computed once instead of once for each field that is read.
     rows = docs.select(F.struct("*").alias("row"), F.explode(F.array(rewritten)).alias("new"))
     changed = F.col("row").withField("text", F.col("new.text")).withField("pii_kinds", F.col("new.kinds"))
     return rows.select(changed.withField("n_pii", F.size("new.kinds").cast("long")).alias("row")).select("row.*")

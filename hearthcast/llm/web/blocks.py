@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 # Classes of elements in HTML.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNRENDERED = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+UNRENDERED = frozenset(
+    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+)
 BLOCK_LEVEL = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "

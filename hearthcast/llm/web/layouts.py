@@ -68,7 +68,8 @@ class _Layout:
         frames += ["<table><tr><th>{}<td>{}</table>", "<figure><figcaption>{}</figcaption></figure>"]
         parts = []
         for frame in self.dice.choices(frames, [20, *[1] * (len(frames) - 1)], k=self.dice.randint(1, 7)):
-            texts = [self.prose(120) if frame in ("<p>{}</p>", "{}<br>") else self.words(1, 15) for _ in frame.split("{}")[1:]]
+            is_paragraph = frame in ("<p>{}</p>", "{}<br>")
+            texts = [self.prose(120) if is_paragraph else self.words(1, 15) for _ in range(frame.count("{}"))]
             parts.append(frame.format(*map(self.kept, texts)))
             if self.style != "bare":
                 parts.append(self.some(advert=0.04, form=0.01, menu=0.01, notice=0.01, sidebar=0.02))

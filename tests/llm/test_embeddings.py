@@ -48,7 +48,7 @@ def test_many_blocks_copies_and_unusable_vectors_give_the_result_of_all_pairs(
 
 
 def test_a_cosine_equal_to_the_threshold_links_and_odd_ids_have_their_results(spark):
-    rows = [(1, [1.0, 0.0]), (2, [4.0, 3.0]), (3, [4.0, -3.0001]), (8, [0.0, -1.0]), (8, [0.0, -1.0]), (None, [1.0, 0.0])]
+    rows = [(1, [1.0, 0.0]), (2, [4.0, 3.0]), (3, [4.0, -3.0001]), *[(8, [0.0, -1.0])] * 2, (None, [1.0, 0.0])]
     result = link_embeddings(with_clashing_columns(small_table(spark, rows, VECTORS)), threshold=0.8)
     assert list(map(tuple, result.orderBy("vec_id").collect())) == [
         (None, 0, None, True),

@@ -40,7 +40,8 @@ def test_every_stage_takes_effect_although_executors_are_lost(spark, tmp_path, m
 
     assert Counter(row.doc_id for row in filtered) == Counter([*range(92), *ids[-3:]])
     assert Counter(row.doc_id for row in distinct) == Counter([*range(90), *ids[-3:]])
-    assert len(private) == len(distinct) and all(CARD not in row.text and len(row.text) == row.n_chars for row in private)
+    assert len(private) == len(distinct)
+    assert all(CARD not in row.text and len(row.text) == row.n_chars for row in private)
     n_words, n_mixed = (sum(len(words_of(row.text)) for row in rows) for rows in (private, mixed))
     assert abs(n_mixed - 1.5 * n_words) < 41_000 and set(mixed) <= set(private) and len(mixed) > len(private)
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from hearthcast.llm.queries import uniform_shards
+from hearthcast.llm.__main__ import main
 from hearthcast.llm.sharding import draw_without_replacement, matrix_row, shuffle_into_shards, write_shards
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same
@@ -66,6 +66,7 @@ def test_written_shards_read_back_in_slot_order(spark, tmp_path):
 
 def test_the_manifest_counts_bytes_and_takes_null_for_empty(spark, tmp_path):
     documents(spark, [None, "", "é", "123456789"]).write.parquet(f"{tmp_path}/documents.parquet")
-    rows = uniform_shards(spark, str(tmp_path)).orderBy("doc_id").collect()
+    main(["uniform_shards", "--data", str(tmp_path), "--output", str(tmp_path)])
+    rows = spark.read.parquet(f"{tmp_path}/result").orderBy("doc_id").collect()
     assert [(row.size, row.text_crc32) for row in rows] == [(1, 0), (1, 0), (3, 0x0E048D3E), (10, 0xCBF43926)]
     assert {(row.law, row.slot, row.grown_shard) for row in rows} == {("rows", 0, None)}

@@ -35,10 +35,10 @@ PAGES = {
         <div class="site-footer">Imprint</div>""",
     "furniture inside the article": f"""<article><header><h1>Harbor reopens</h1></header><p>{FIRST}
         <div class="ad-slot">{CHATTER}</div><h2>Boats return</h2><aside>{CHATTER}</aside><p>{SECOND}
-        <form><label>Get our letter every week.</label><input></form><div class="comments"><p>{CHATTER}</div></article>""",
+        <form><label>Get our weekly letter.</label><input></form><div class="comments"><p>{CHATTER}</div></article>""",
     "a bare table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>&copy; 2020 The Courier</table>",
-    "one form around everything": f"<form><nav>{MENU}</nav><div id='content'>{STORY}</div><footer>Legal</footer></form>",
-    "unmarked text beside the article": f"<div class='x1'>{CHATTER}</div><article>{STORY}</article><div><p>{CHATTER}</div>",
+    "all in one form": f"<form><nav>{MENU}</nav><div id='content'>{STORY}</div><footer>Legal</footer></form>",
+    "unmarked text beside it": f"<div class='x1'>{CHATTER}</div><article>{STORY}</article><div><p>{CHATTER}</div>",
     "nothing else": STORY,
 }
 
