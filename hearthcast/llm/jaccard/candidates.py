@@ -1,47 +1,42 @@
 """Finding the documents that share a signature, without listing the pairs.
 
-All holders of a signature are told its *leader*, the smallest id among them. Any two similar documents
-therefore have a leader in common, and the output grows with the documents instead of their pairs.
-
-There are about as many signatures as words, so they travel in compressed parcels. A slice of the input
-sends them to buckets, which count them and return the shared ones to that *home* slice. Only a slice's
-first holder of a signature visits its bucket; the other holders pass through other buckets with a count
-of zero. However frequent a signature is, no bucket sees it more than once per slice.
+Every document draws a *ticket*, and all holders of a signature are told its *leader*, the lowest ticket
+among them. Any two similar documents therefore have a leader in common, and the output grows with the
+documents instead of their pairs.
+
+There are about as many signatures as words, so they travel in compressed parcels, without document ids.
+A slice of the input sends them to buckets, which count them and return the shared ones to that *home*
+slice. Only a slice's first holder of a signature is counted in its bucket; the other holders pass through
+other buckets with a count of zero. However frequent a signature is, its bucket sees it once per slice.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.jaccard.shingles import shingle_sets
-from hearthcast.llm.jaccard.signatures import must_keep, sign
-from hearthcast.llm.slices import sliced
+from hearthcast.llm.jaccard.signatures import Signatures, must_keep, sign
+from hearthcast.llm.slices import offsets_of, sliced
+from hearthcast.operators.layout import MAX_PARTITIONS
 
-HOME_BYTES = 3 << 20
+# How much text one home slice signs, and from how much text one bucket gets its signatures.
+HOME_BYTES = 2 << 20
 BUCKET_BYTES = 4 << 20
 
-_ENTRY = np.dtype(
-    [
-        ("key", "u8"),
-        ("doc_id", "i8"),
-        ("count", "i8"),
-        ("leader", "i8"),
-        ("signer", "i4"),
-        ("group", "i4"),
-        ("spare", "i4"),
-    ]
-)
-_PARCELS = "bucket bigint, home bigint, n_entries bigint, entries binary"
-_PARCEL_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+_ENTRY = np.dtype([("key", "u8"), ("count", "i8"), ("leader", "i8"), ("signer", "i4"), ("group", "i4")])
+# One parcel of each home also carries that home's document ids and its signers' spares.
+_PARCELS = "bucket int, home bigint, doc_ids array<bigint>, spares array<bigint>, n_entries bigint, entries binary"
+_MEETINGS = "doc_id bigint, ticket bigint, leader bigint, count_all bigint"
 
 
 def leaders_by_document(docs: DataFrame, n_bytes: int, width: int, threshold: Fraction) -> DataFrame:
-    """The ``doc_id`` of all documents that may have a partner, with their ``leaders``, the most often met first."""
+    """The ``doc_id`` and ``ticket`` of documents that may have a partner, and their ``leaders``, most met first."""
     n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,60 +47,70 @@ def leaders_by_document(docs: DataFrame, n_bytes: int, width: int, threshold: Fr
 
     # In a fixed order, a task that runs again cuts the same slices.
     parcels = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(send, _PARCELS)
-    counted = parcels.groupBy("bucket").applyInArrow(_count_in_bucket, _PARCELS)
-    met = counted.groupBy("home").applyInArrow(_choose_at_home, "doc_id bigint, leader bigint, count_all bigint")
+    delivered = parcels.repartitionById(min(n_buckets, MAX_PARTITIONS), "bucket")
+    counted = delivered.groupBy("bucket").applyInArrow(_count_in_bucket, _PARCELS)
+    met = counted.groupBy("home").applyInArrow(_choose_at_home, _MEETINGS).groupBy("doc_id")
     by_meetings = F.sort_array(F.collect_list(F.struct((-F.col("count_all")).alias("order"), "leader")))
-    return met.groupBy("doc_id").agg(F.array_distinct(by_meetings["leader"]).alias("leaders"))
+    return met.agg(F.min("ticket").alias("ticket"), F.array_distinct(by_meetings["leader"]).alias("leaders"))
 
 
-def _to_buckets(signatures: np.ndarray, doc_ids: np.ndarray, n_buckets: int) -> pa.Table:
+def _to_buckets(signatures: Signatures, doc_ids: np.ndarray, n_buckets: int) -> pa.Table:
     # A key shrinks to its bucket and 32 more bits. Keys that coincide then only add candidates.
-    keys = signatures["key"] % np.uint64(n_buckets << 32)
-    holders = doc_ids[signatures["row"]]
+    keys = signatures.keys % np.uint64(n_buckets << 32)
     numbers, n_keys = _numbered(keys)
     first = np.full(n_keys, len(keys))
     np.minimum.at(first, numbers, np.arange(len(keys)))
-
     counts = np.zeros(len(keys), np.int64)
     counts[first] = np.bincount(numbers)
+
     home = xxhash.xxh3_64_intdigest(doc_ids.tobytes() + keys.tobytes()) >> 2
     buckets = ((keys >> np.uint64(32)).astype(np.int64) + np.where(counts, 0, home)) % n_buckets
-
-    entries = np.empty(len(keys), _ENTRY)
-    entries["key"], entries["doc_id"], entries["count"], entries["leader"] = keys, holders, counts, 0
-    for name in ("signer", "group", "spare"):
-        entries[name] = signatures[name]
-    return _table([(bucket, home, *_pack(part)) for bucket, part in _split(entries, buckets)])
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    entries = np.zeros(len(keys), _ENTRY)
+    entries["key"], entries["count"] = keys[order], counts[order]
+    entries["signer"], entries["group"] = signatures.signers[order], signatures.groups[order]
+
+    starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    no_others = [None] * (len(starts) - 1)
+    labels = {
+        "bucket": buckets[order[starts]].astype(np.int32),
+        "home": np.full(len(starts), home),
+        "doc_ids": [doc_ids, *no_others],
+        "spares": [signatures.spares, *no_others],
+    }
+    return _packed(pa.table(labels), np.split(entries, starts[1:]))
 
 
 def _count_in_bucket(parcels: pa.Table) -> pa.Table:
     """Give the first holders their signature's count and leader, and drop those that are its only holder."""
-    entries = _unpack(parcels)
+    entries, bounds = _unpacked(parcels), offsets_of(parcels["n_entries"].to_numpy())
     numbers, n_keys = _numbered(entries["key"])
     counts, is_first = np.bincount(numbers, entries["count"]).astype(np.int64), entries["count"] > 0
     shared = np.flatnonzero(~is_first | (counts[numbers] > 1))
     entries, numbers, is_first = entries.take(shared), numbers[shared], is_first[shared]
 
+    bounds = np.searchsorted(shared, bounds)
     leaders = np.full(n_keys, np.iinfo(np.int64).max)
-    np.minimum.at(leaders, numbers, entries["doc_id"])
+    np.minimum.at(leaders, numbers, np.repeat(parcels["home"].to_numpy(), np.diff(bounds)) + entries["signer"] // 2)
     entries["count"], entries["leader"] = counts[numbers] * is_first, leaders[numbers] * is_first
-    came_in = np.repeat(np.arange(len(parcels)), parcels["n_entries"].to_numpy())[shared]
-    homes = parcels["home"].to_pylist()
-    return _table([(None, homes[parcel], *_pack(part)) for parcel, part in _split(entries, came_in)])
+    answers = _packed(parcels.drop_columns(["n_entries", "entries"]), np.split(entries, bounds[1:-1]))
+    return answers.filter(pc.or_(pc.greater(answers["n_entries"], 0), answers["doc_ids"].is_valid()))
 
 
 def _choose_at_home(parcels: pa.Table) -> pa.Table:
     """Pass the answers on to all holders, and count each document's indispensable signatures by leader."""
-    entries = _unpack(parcels)
+    entries = _unpacked(parcels)
+    doc_ids, spares = (parcels[name].drop_null()[0].values.to_numpy() for name in ("doc_ids", "spares"))
     numbers, n_keys = _numbered(entries["key"])
     answered = np.flatnonzero(entries["count"])
-    answer = np.empty(n_keys, np.int64)
-    answer[numbers[answered]] = answered
-    for name in ("count", "leader"):
-        entries[name] = entries[name][answer[numbers]]
-    kept = must_keep(entries)
-    met = pa.table({"doc_id": kept["doc_id"], "leader": kept["leader"]})
-    return met.group_by(["doc_id", "leader"], use_threads=False).aggregate([([], "count_all")])
+    answers = np.empty(n_keys, _ENTRY)
+    answers[numbers[answered]] = entries[answered]
+
+    kept = must_keep(Signatures(entries["key"], entries["signer"], entries["group"], spares), answers["count"][numbers])
+    rows = entries["signer"][kept].astype(np.int64) // 2
+    tickets, leaders = parcels["home"][0].as_py() + rows, answers["leader"][numbers[kept]]
+    met = pa.table({"doc_id": doc_ids[rows], "ticket": tickets, "leader": leaders})
+    return met.group_by(met.column_names, use_threads=False).aggregate([([], "count_all")])
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, int]:
@@ -114,28 +119,18 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, int]:
     return coded.indices.to_numpy(), len(coded.dictionary)
 
 
-def _split(entries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(targets[order], prepend=-1))
-    return zip(targets[order[starts]].tolist(), np.split(entries.take(order), starts[1:]))
+def _packed(labels: pa.Table, parts: Sequence[np.ndarray]) -> pa.Table:
+    """Store all first bytes of a part, then all second bytes, and so on: most of these planes are nearly constant."""
+    codec = pa.Codec("zstd")
+    planes = (part.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes() for part in parts)
+    packed = pa.array([codec.compress(part, asbytes=True) for part in planes], pa.binary())
+    return labels.append_column("n_entries", pa.array(map(len, parts), pa.int64())).append_column("entries", packed)
 
 
-def _pack(entries: np.ndarray) -> tuple[int, bytes]:
-    """All first bytes, then all second bytes, and so on: most of these planes are nearly constant."""
-    planes = entries.view(np.uint8).reshape(len(entries), -1).T.tobytes()
-    return len(entries), pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(parcels: pa.Table) -> np.ndarray:
-    sizes = parcels["n_entries"].to_pylist()
-    records, start = np.empty((sum(sizes), _ENTRY.itemsize), np.uint8), 0
-    for size, packed in zip(sizes, parcels["entries"].to_pylist()):
-        planes = pa.decompress(packed, size * _ENTRY.itemsize, "zstd")
-        records[start : start + size] = np.frombuffer(planes, np.uint8).reshape(-1, size).T
-        start += size
+def _unpacked(parcels: pa.Table) -> np.ndarray:
+    codec, sizes = pa.Codec("zstd"), parcels["n_entries"].to_pylist()
+    records = np.empty((sum(sizes), _ENTRY.itemsize), np.uint8)
+    for start, size, packed in zip(offsets_of(sizes), sizes, parcels["entries"].to_pylist()):
+        planes = codec.decompress(packed, size * _ENTRY.itemsize, asbytes=True)
+        records[start : start + size] = np.frombuffer(planes, np.uint8).reshape(_ENTRY.itemsize, size).T
     return records.view(_ENTRY).ravel()
-
-
-def _table(parcels: list[tuple]) -> pa.Table:
-    columns = [pa.array([parcel[at] for parcel in parcels], kind) for at, kind in enumerate(_PARCEL_TYPES)]
-    return pa.table(columns, ["bucket", "home", "n_entries", "entries"])

@@ -39,7 +39,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
     shingles = map_slices(partial(shingle_sets, width=width), "text", "array<bigint>")
     shingled = docs.join(broadcast_if_small(leaders), "doc_id", "left").withColumn("shingles", shingles)
     kept_set = "if(leaders IS NOT NULL AND size(shingles) > 0, shingles, NULL) AS shingles"
-    profiles = materialize(shingled.selectExpr("doc_id", "bigint(size(shingles)) AS n_shingles", "leaders", kept_set))
+    size = "bigint(size(shingles)) AS n_shingles"
+    profiles = materialize(shingled.selectExpr("doc_id", size, "ticket", "leaders", kept_set))
 
     candidates = profiles.where("shingles IS NOT NULL")
     stars = connected_components(links_to_leaders(candidates, exact_threshold))
@@ -51,7 +52,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     """The rows of the smallest id in each of the ``near_duplicate_groups``, and those without an id."""
     groups = near_duplicate_groups(docs, threshold, width)
     later = broadcast_if_small(groups.where("doc_id != component_id").select("doc_id"))
-    return docs.select(F.struct("*").alias("row")).join(later, F.expr("row.doc_id = doc_id"), "left_anti").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(later, F.expr("row.doc_id = doc_id"), "left_anti").select("row.*")
 
 
 def _copies(prints: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ have in common is ignored by neither.
 from fractions import Fraction
 from itertools import combinations
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,15 +27,25 @@ SUBSETS = list(combinations(range(PARTS), PARTS - 1))
 EXTRA_GROUP_SHARE = 0.15
 EXTRA_GROUPS = 10
 
-# A signer is one set in one band. An odd group number says that the group has three signatures, an even one two.
-SIGNATURE = np.dtype([("key", "u8"), ("row", "i4"), ("signer", "i4"), ("group", "i4"), ("spare", "i4")])
 
+class Signatures(NamedTuple):
+    """The ``keys`` of some signatures, with the signer and group of each, and the spare of every signer.
 
-def sign(shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    The set in row r is signer 2r in its own band and 2r + 1 in the band below. An odd group number says
+    that the group has three signatures, an even one two.
+    """
+
+    keys: np.ndarray
+    signers: np.ndarray
+    groups: np.ndarray
+    spares: np.ndarray
+
+
+def sign(shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Signatures:
     """The signatures of sorted sets that lie end to end, each in its own band and, if in reach, the one below."""
-    rows, bands, n_groups, max_differences = _signers(sizes, threshold)
-    first_groups, starts = offsets_of(n_groups), offsets_of(sizes)
-    signers = np.repeat(np.arange(len(rows)), n_groups)
+    signers, bands, n_groups, max_differences = _signers(sizes, threshold)
+    rows, first_groups, starts = signers // 2, offsets_of(n_groups)[:-1], offsets_of(sizes)
+    owners = np.repeat(signers, n_groups)
 
     def part_ends(row: int, n_parts: int) -> np.ndarray:
         borders = np.arange(1, n_parts, dtype=np.uint64) * np.uint64((1 << 64) // n_parts)
@@ -43,48 +54,42 @@ def sign(shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.nda
     # Parts are ranges of hashes, so a part is a run of the sorted set, and the sum of its hashes stands for it.
     ends = np.concatenate([starts[:0], *map(part_ends, rows.tolist(), (PARTS * n_groups).tolist())])
     begins = np.roll(ends, 1)
-    begins[PARTS * first_groups[:-1]] = starts[rows]
+    begins[PARTS * first_groups] = starts[rows]
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
     sums, is_filled = (running[ends] - running[begins]).reshape(-1, PARTS), (ends > begins).reshape(-1, PARTS)
 
     # Signatures of two empty parts are shared by countless sets. Only a set that cannot do without them uses them.
     cost_to_spoil = np.minimum(is_filled @ np.ones(PARTS, np.int8), 2)
-    spare = np.bincount(signers, cost_to_spoil, len(rows)).astype(np.int64) - max_differences - 1
-    needs_empty = (spare < 0)[signers]
+    spares = np.bincount(owners, cost_to_spoil, 2 * len(sizes)).astype(np.int64)
+    spares[signers] -= max_differences + 1
+    needs_empty = (spares < 0)[owners]
     is_used = np.stack([is_filled[:, one] | is_filled[:, other] | needs_empty for one, other in SUBSETS], axis=1)
 
-    groups = np.arange(len(signers)) - first_groups[signers]
-    places = scramble((bands[signers] << 40) + groups)
+    groups = np.arange(len(owners)) - np.repeat(first_groups, n_groups)
+    places = scramble(np.repeat(bands << 40, n_groups) + groups)
     keys = np.stack([places + np.uint64(at) + sums[:, a] + sums[:, b] for at, (a, b) in enumerate(SUBSETS)], axis=1)
     used = np.flatnonzero(is_used)
-    of_group = used // len(SUBSETS)
-    of_signer = signers[of_group]
-
-    signatures = np.empty(len(used), SIGNATURE)
-    signatures["key"] = scramble(keys.ravel()[used])
-    signatures["row"], signatures["signer"] = rows[of_signer], of_signer
-    signatures["group"] = (2 * groups + (cost_to_spoil == 2))[of_group]
-    signatures["spare"] = spare[of_signer]
-    return signatures
+    of_group, marked_groups = used // len(SUBSETS), 2 * groups + (cost_to_spoil == 2)
+    return Signatures(scramble(keys.ravel()[used]), owners[of_group], marked_groups[of_group], spares)
 
 
-def must_keep(shared: np.ndarray) -> np.ndarray:
-    """Of some signers' shared signatures, each with its ``count`` in the corpus, those that they cannot ignore.
+def must_keep(shared: Signatures, counts: np.ndarray) -> np.ndarray:
+    """Of the signatures whose ``counts`` in the corpus exceed 1, the positions of those that cannot be ignored.
 
     Signatures are given up from the most frequent down. A group that loses one of three can be spoiled
     by one difference less, and again so when it loses its last; the losses must stay within the spare.
     """
-    ordered = shared.take(np.lexsort((shared["key"], -shared["count"], shared["signer"])))
-    signers, groups = ordered["signer"].astype(np.int64), ordered["group"]
+    order = np.lexsort((shared.keys, -counts, shared.signers))
+    signers, groups = shared.signers[order].astype(np.int64), shared.groups[order]
     by_group = np.argsort(in_group := (signers << 32) + groups, kind="stable")
-    n_lost_before = np.empty(len(ordered), np.int64)
-    n_lost_before[by_group] = np.arange(len(ordered)) - np.searchsorted(in_group[by_group], in_group[by_group])
+    n_lost_before = np.empty(len(order), np.int64)
+    n_lost_before[by_group] = np.arange(len(order)) - np.searchsorted(in_group[by_group], in_group[by_group])
     losses = offsets_of(2 + groups % 2 - n_lost_before != 2)
-    return ordered[losses[1:] - losses[np.searchsorted(signers, signers)] > ordered["spare"]]
+    return order[losses[1:] - losses[np.searchsorted(signers, signers)] > shared.spares[signers]]
 
 
 def _signers(sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
-    """Each signer's row, band and number of groups, and the most elements in which a partner can differ.
+    """Each signer's number, band and number of groups, and the most elements in which a partner can differ.
 
     A pair meets in the band of its smaller set. Bands grow by ``1 / threshold``, so the larger set
     lies in the same band or the next.
@@ -104,4 +109,5 @@ def _signers(sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
 
     groups_needed = largest * (whole - share) // share // 2 + 1
     n_groups = (groups_needed * (1 + EXTRA_GROUP_SHARE)).astype(np.int64) + EXTRA_GROUPS
-    return np.concatenate([rows, rows[reaches]]), bands, n_groups[bands], np.concatenate([in_own, in_lower[reaches]])
+    signers = np.concatenate([2 * rows, 2 * rows[reaches] + 1])
+    return signers, bands, n_groups[bands], np.concatenate([in_own, in_lower[reaches]])

@@ -6,31 +6,40 @@ bounded size, each of which reports a spanning forest instead of its pairs.
 """
 
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.components import unite, with_component
 from hearthcast.llm.slices import offsets_of
-from hearthcast.operators.lookups import broadcast_if_small, join_lookup
+from hearthcast.operators.lookups import broadcast_if_small, join_lookup, join_stored_lookup
 from hearthcast.sources.folders import materialize
 
 LEADERS_TRIED_FIRST = 3
 BLOCK_SHINGLES = 1 << 17
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 
 def links_to_leaders(candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links between candidates (``doc_id``, ``leaders``, ``shingles``) and the leaders they meet most."""
-    tried = F.slice(F.array_remove("leaders", F.col("doc_id")), 1, LEADERS_TRIED_FIRST)
-    pairs = candidates.select("doc_id", "shingles", F.explode(tried).alias("leader"))
-    sets = candidates.selectExpr("doc_id AS leader", "shingles AS other")
-    wanted = sets.join(broadcast_if_small(pairs.select("leader").distinct()), "leader", "left_semi")
+    """The links between candidates and the leaders they meet most. A leader is copied to each block of followers."""
+    tried = F.slice(F.array_remove("leaders", F.col("ticket")), 1, LEADERS_TRIED_FIRST)
+    followers = candidates.select(F.col("doc_id").alias("node"), "shingles", F.explode(tried).alias("ticket"))
+    n_blocks = F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("n_blocks")
+    sizes = materialize(followers.groupBy("ticket").agg(n_blocks))
+
+    def in_blocks(rows: DataFrame, block: str) -> DataFrame:
+        return join_stored_lookup(rows, sizes, ["ticket"]).withColumn("block", F.expr(block)).drop("n_blocks")
+
+    leaders = candidates.selectExpr("doc_id AS parent", "shingles AS other", "ticket")
+    copied = in_blocks(leaders, "explode(sequence(0, n_blocks - 1))").hint("merge")
+    pairs = in_blocks(followers, "pmod(xxhash64(node), n_blocks)").join(copied, ["ticket", "block"])
     common, both = F.size(F.array_intersect("shingles", "other")), F.size("shingles") + F.size("other")
-    similar = join_lookup(pairs, wanted, ["leader"]).where(_reach(common.cast("long"), both.cast("long"), threshold))
-    return similar.selectExpr("doc_id AS node", "leader AS parent")
+    return pairs.where(_reach(common.cast("long"), both.cast("long"), threshold)).select("node", "parent")
 
 
 def remaining_links(candidates: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
@@ -45,7 +54,7 @@ def remaining_links(candidates: DataFrame, components: DataFrame, threshold: Fra
     return placed.groupBy("arena", "low", "high").applyInArrow(compare, "node bigint, parent bigint")
 
 
-def _reach(common, both, threshold: Fraction):
+def _reach(common: Numbers, both: Numbers, threshold: Fraction) -> Numbers:
     """Whether sets with ``common`` shared elements and ``both`` in all are similar, in whole numbers."""
     return common * (threshold.denominator + threshold.numerator) >= both * threshold.numerator
 
@@ -67,7 +76,7 @@ def _seats(candidates: DataFrame, components: DataFrame) -> DataFrame:
 def _cells(seats: DataFrame) -> DataFrame:
     """Each document's cells: an arena's guests meet each other and its hosts, block by block, but hosts never meet."""
 
-    def n_blocks(condition: str):
+    def n_blocks(condition: str) -> Column:
         return F.ceil(F.sum(F.expr(f"if({condition}, n_shingles, 0)")) / BLOCK_SHINGLES)
 
     sizes = seats.groupBy("arena").agg(

@@ -10,7 +10,7 @@ import pytest
 
 from hearthcast.llm.jaccard import candidates, signatures, verification
 from hearthcast.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
-from hearthcast.llm.jaccard.signatures import must_keep, sign
+from hearthcast.llm.jaccard.signatures import Signatures, must_keep, sign
 from hearthcast.llm.queries import jaccard_join
 from hearthcast.llm.statements import JACCARD_JOIN
 from tests.llm.made_up import ODD_TEXTS, documents, prose, run_sql, smallest_reachable, with_clashing_columns, words_of
@@ -64,12 +64,12 @@ def test_sets_exactly_at_the_threshold_keep_a_signature_in_common(monkeypatch, t
         one, other = np.sort(hashes[: n_common + cut]), np.sort(hashes[cut:])
         signed = sign(np.concatenate([one, other]), np.array([len(one), len(other)]), threshold)
 
-        _, numbers, counts = np.unique(signed["key"], return_inverse=True, return_counts=True)
-        counted = np.empty(len(signed), [*signed.dtype.descr, ("count", "i8")])
-        counted[list(signed.dtype.names)] = signed
-        counted["count"] = (counts + dice.integers(3, size=len(counts)) * (counts > 1))[numbers]
-        kept = must_keep(counted[counted["count"] > 1])
-        assert set(kept["key"][kept["row"] == 0]) & set(kept["key"][kept["row"] == 1])
+        _, numbers, counts = np.unique(signed.keys, return_inverse=True, return_counts=True)
+        is_shared, in_corpus = counts[numbers] > 1, (counts + dice.integers(3, size=len(counts)))[numbers]
+        shared = Signatures(*(field[is_shared] for field in signed[:-1]), signed.spares)
+        kept = must_keep(shared, in_corpus[is_shared])
+        keys, rows = shared.keys[kept], shared.signers[kept] // 2
+        assert set(keys[rows == 0]) & set(keys[rows == 1])
 
 
 def test_groups_equal_those_of_all_pairs(spark):
