@@ -33,6 +33,7 @@ PART_WORDS = {
     "sidebar": "aside complementary rail recommended related share sharing side sidebar social tags widget",
 }
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-cookies" say what an element holds or is about, not what it is.
 _DESCRIBING_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
@@ -159,7 +160,9 @@ class _BlockParser(HTMLParser):
     def _element(self, tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
         names, is_hidden = [tag], tag in UNRENDERED
         if attributes:
-            described = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            # The id of a heading repeats its words, as in "related-work".
+            telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+            described = " ".join(attributes.get(name) or "" for name in telling)
             names += map(str.lower, _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", described)))
             is_hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
 

@@ -46,7 +46,11 @@ class _Layout:
         elif self.style != "bare" and self.main_text:
             before, middle = before + self.aside(0.2), middle + self.aside(0.3)
         body = before + middle + self.some(advert=0.2, footer=0.9, notice=0.2)
-        [frame] = self.dice.choices(["{}", "<div>{}</div>", "<form>{}</form>"], [12, 7, self.style != "bare"])
+        frame = self.dice.choice(["{}", "<div>{}</div>"])
+        if self.style != "bare" and self.chance(0.15):
+            # A frame around the whole page can be a form, or be named after a part that it makes room for.
+            part = self.dice.choice(["sidebar", "sidebar", "header", "menu", "footer"])
+            frame = self.dice.choice(["<form>{}</form>", *[f'<div class="layout-{part}">{{}}</div>'] * 3])
         return {"html": f"<html><body>{frame.format(body)}</body></html>", "main_text": "\n".join(self.main_text)}
 
     def article(self) -> str:
@@ -90,7 +94,8 @@ class _Layout:
         elif part == "menu":
             inner = self.links() + self.words(1, 8) * self.chance(0.2)
         elif part == "sidebar":
-            inner = heading + (self.links() if self.chance(0.5) else text)
+            teaser = self.wrap("article", f'<h3><a href="/">{self.words(2, 9)}</a></h3><p>{self.prose(20)}</p>')
+            inner = heading + self.dice.choice([self.links(), self.links(), text, text, teaser])
         else:
             inner = text + self.links() * self.chance(0.1)
         return self.wrap(part, inner)

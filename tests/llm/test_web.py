@@ -39,6 +39,8 @@ PAGES = {
     "a bare table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>&copy; 2020 The Courier</table>",
     "all in one form": f"<form><nav>{MENU}</nav><div id='content'>{STORY}</div><footer>Legal</footer></form>",
     "unmarked text beside it": f"<div class='x1'>{CHATTER}</div><article>{STORY}</article><div><p>{CHATTER}</div>",
+    "misleading names": f"""<div class="sidebar-left"><article>{STORY.replace("<h2", "<h2 id='social-cost'")}</article>
+        <aside><article><h3><a href="/more">More news</a></h3><p>{CHATTER}</article></aside></div>""",
     "nothing else": STORY,
 }
 
