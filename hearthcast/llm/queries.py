@@ -20,8 +20,8 @@ from hearthcast.llm.web.layouts import common_layouts
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and passages that stood earlier in the corpus, and where these were."""
-    return remove_repeats(read_documents(spark, data_dir))
+    """Every document without the long lines and passages that stood earlier in the corpus, and where these were."""
+    return remove_repeats(read_documents(spark, data_dir), settings.REPEAT_CUTTING)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

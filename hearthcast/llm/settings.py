@@ -7,6 +7,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.llm.bpe import ByteTokenizer
+from hearthcast.llm.repeats import Cutting
+
+# Only repeats of about 25 words or more go. A license line or a short notice does not make a document a duplicate.
+REPEAT_CUTTING = Cutting("line", min_unit_chars=150, min_passage_words=25)
 
 N_SHARDS = 8
 

@@ -3,10 +3,13 @@
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from hearthcast.llm.queries import repeated_passages
 from hearthcast.llm.repeats import Cutting, normalized, remove_repeats
+from hearthcast.llm.settings import REPEAT_CUTTING
+from hearthcast.llm.tables import read_documents
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns
 
 LINE = "All rights are reserved by the owner"
@@ -54,15 +57,18 @@ def test_odd_rows_have_their_results(spark):
     assert cleaned(documents(spark, [])) == []
 
 
-def test_the_query_removes_every_repeated_line_and_only_what_stood_earlier(spark, data_dir):
+@pytest.mark.parametrize("cutting", [Cutting(), REPEAT_CUTTING], ids=["short lines too", "the query"])
+def test_every_repeated_line_goes_and_only_what_stood_earlier(spark, data_dir, cutting):
+    is_query = cutting == REPEAT_CUTTING
+    result = repeated_passages(spark, data_dir) if is_query else remove_repeats(read_documents(spark, data_dir))
     texts = pd.read_parquet(f"{data_dir}/documents.parquet").set_index("doc_id").text
-    rows, seen = repeated_passages(spark, data_dir).orderBy("doc_id").collect(), set()
+    rows, seen = result.orderBy("doc_id").collect(), set()
     assert [row.doc_id for row in rows] == sorted(texts.index) and sum(not row.removed for row in rows) > len(rows) / 3
     for row in rows:
         text, gone = texts[row.doc_id], {at for start, end in row.removed for at in range(start, end)}
         assert row.text == "".join(char for at, char in enumerate(text) if at not in gone)
         repeated = set()
-        for start, end, is_whole in Cutting().units(text):
+        for start, end, is_whole in cutting.units(text):
             if normalized(text[start:end]) in seen:
                 repeated.update(range(start, end))
                 assert not is_whole or gone >= set(range(start, end))
