@@ -99,22 +99,29 @@ def text_measures(docs: DataFrame) -> DataFrame:
     earlier line, and ``n_repeat_words`` the words in five-word windows that occur more than once.
     """
     text = or_empty("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = docs.select("doc_id", text.alias("text"), matches(text, WORD).alias("words"), lines.alias("lines"))
+    parts = docs.select(
+        "doc_id",
+        text.alias("text"),
+        # A split at one plain character needs no regular expression.
+        F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # What is not a small letter is a twentieth of a text, and serves four measures.
+        F.array_join(matches(text, r"[^a-z \p{Ll}]+"), " ").alias("signs"),
+    )
     measures = {
         "text_hash": F.xxhash64("text"),
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": count_matches("text", "[#*$%&|<>]"),
+        "n_symbols": count_matches("signs", "[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": let(F.col("words"), _words_in_repeated_windows),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_capitals": count_matches("text", r"\p{Lu}"),
-        "n_non_letters": count_matches("text", r"[^\p{L}\s\p{M}]"),
+        "n_capitals": count_matches("signs", r"\p{Lu}"),
+        "n_non_letters": count_matches("signs", r"[^\p{L}\s\p{M}]"),
         "n_letterless_words": count_matches("text", r"[^\p{L}\s](?<!\S.)[^\p{L}\s]*+(?!\S)"),
         "n_short_words": count_matches("text", r" \p{L}{1,3}+(?![^\s.,;:])"),
-        "n_stops": count_matches("text", "[.!?。।]+"),
+        "n_stops": count_matches("signs", "[.!?。।]+"),
     }
     return parts.select("doc_id", *(measure.cast("long").alias(name) for name, measure in measures.items()))
 
@@ -156,12 +163,15 @@ def _words_in_repeated_windows(words: Column) -> Column:
     def window(start: Column) -> Column:
         return F.slice(words, start, WINDOW_WORDS)
 
-    # One number holds a window's hash above its start, since plain numbers sort many times faster than structs.
-    hashed = F.transform(F.sequence(F.lit(1), n_windows), lambda start: F.hash(window(start)) * (1 << 32) + start)
-    suspects = _with_an_equal(hashed, lambda number: F.shiftright(number, 32))
-    starts = F.transform(suspects, lambda number: F.pmod(number, 1 << 32).cast("int"))
+    # One number holds a window's hash far above its start, since plain numbers sort much faster than structs.
+    def number(start: Column) -> Column:
+        return F.shiftleft(F.shiftrightunsigned(F.xxhash64(window(start)), 33), 32) + start
+
+    numbers = F.transform(F.sequence(F.lit(1), n_windows), number)
+    suspects = _like_a_neighbor(numbers, lambda one, following: following - one < 1 << 31)
+    starts = F.transform(suspects, lambda suspect: suspect.bitwiseAND((1 << 31) - 1).cast("int"))
     spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", window(at)).alias("text"), at.alias("start")))
-    repeated = F.sort_array(_with_an_equal(spelled, lambda found: found["text"])["start"])
+    repeated = F.sort_array(_like_a_neighbor(spelled, lambda one, following: one["text"] == following["text"])["start"])
 
     def n_covered(ordered: Column) -> Column:
         gains = F.transform(ordered, lambda start, at: F.least(F.get(ordered, at + 1) - start, F.lit(WINDOW_WORDS)))
@@ -170,13 +180,13 @@ def _words_in_repeated_windows(words: Column) -> Column:
     return F.when(n_windows > 1, let(repeated, n_covered)).otherwise(0)
 
 
-def _with_an_equal(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose ``key``, by which they sort first, occurs more than once."""
-
-    def beside_an_equal(ordered: Column) -> Column:
-        def has_equal(item: Column, at: Column) -> Column:
-            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+def _like_a_neighbor(items: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """The items that, in sorted order, are like the one before or after them."""
 
-        return F.filter(ordered, has_equal)
+    def pick(ordered: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ordered))
+        firsts = F.filter(places, lambda at: are_alike(F.get(ordered, at), F.get(ordered, at + 1)))
+        both = F.array_distinct(F.flatten(F.transform(firsts, lambda at: F.array(at, at + 1))))
+        return F.transform(both, lambda at: F.get(ordered, at))
 
-    return let(F.sort_array(items), beside_an_equal)
+    return let(F.sort_array(items), pick)
