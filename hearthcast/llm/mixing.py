@@ -49,7 +49,7 @@ def plan_mix(docs: DataFrame, weight: Column, volume: float = 1.0, max_copies: f
     rated = join_stored_lookup(sized, sources, ["origin"]).withColumn("rate", F.coalesce(rate, F.lit(0.0)))
     entrants = rated.select(
         "origin",
-        F.pmod(ticket, F.ceil(F.col("n_docs") / FAN_IN)).alias("node"),
+        F.pmod("ticket", F.ceil(F.col("n_docs") / FAN_IN)).alias("node"),
         F.struct("ticket", "doc_id", "size", "source_size", "target", "rate").alias("doc"),
         F.expr("size * (rate - floor(rate))").alias("mass"),
     )
