@@ -11,7 +11,7 @@ from hearthcast.models.region_forest import load_forest
 from hearthcast.models.settings import ForestSetting
 from hearthcast.operators.model_tables import LIST_INPUTS, list_price_rows, with_split
 from hearthcast.operators.versions import newest
-from hearthcast.plans.ingest.releases import published_rows
+from hearthcast.plans.datasets import published_rows
 from hearthcast.plans.modelling.forests import save_county_model, score_with_saved_model
 from hearthcast.schema import MONTH_KEY
 from hearthcast.sources.commits import CommittedTable

@@ -1,9 +1,10 @@
-"""The split model table of each level, read from a data folder."""
+"""Tables that several reports start from, read from a data folder. The model tables are split already."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthcast.operators.model_tables import complete_rows, list_price_rows, with_split, zero_filled_rows
-from hearthcast.sources.tables import read_tracker
+from hearthcast.sources.tables import read_releases, read_tracker
 
 
 def complete_sales(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
@@ -19,3 +20,9 @@ def filled_zip_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county rows with a list price."""
     return with_split(list_price_rows(read_tracker(spark, data_dir, "county")), "county")
+
+
+def published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county tracker and its releases as one table, told apart by ``in_tracker``."""
+    tracker = read_tracker(spark, data_dir, "county").withColumn("in_tracker", F.lit(True))
+    return tracker.unionByName(read_releases(spark, data_dir).withColumn("in_tracker", F.lit(False)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.values import finite, zero_filled
 from hearthcast.operators.versions import keep_greatest
-from hearthcast.plans.ingest.releases import published_rows
+from hearthcast.plans.datasets import published_rows
 from hearthcast.schema import LIST_PRICE, MEASURES, MONTH_KEY, SALE_PRICE, SERIES_KEY
 
 

@@ -7,6 +7,7 @@ from hearthcast.functions.statistics import varies
 from hearthcast.functions.values import finite, positive
 from hearthcast.operators.ordering import with_previous
 from hearthcast.operators.versions import keep_greatest, newest
+from hearthcast.plans.datasets import published_rows
 from hearthcast.schema import LIST_PRICE, MEASURES, MONTH_KEY, SALE_PRICE, TRACKER, VERSION_KEY
 from hearthcast.sources.commits import CommittedTable, years_of
 from hearthcast.sources.folders import materialize, output_folder
@@ -56,12 +57,6 @@ def release_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return merged.select(*VERSION_KEY, F.expr("coalesce(outcome, 'untouched') AS outcome"), *headline_figures())
 
 
-def published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The county tracker and its releases as one table, told apart by ``in_tracker``."""
-    tracker = read_tracker(spark, data_dir, "county").withColumn("in_tracker", F.lit(True))
-    return tracker.unionByName(read_releases(spark, data_dir).withColumn("in_tracker", F.lit(False)))
-
-
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every republication of a county month with its change against the version before.
 
