@@ -5,7 +5,7 @@ text once and remembers the result, and a piece of any length costs O(n log n).
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PACKED_ID = np.dtype("<u4")
 _NO_PAIR = 1 << 62
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_PIECES = 400_000
 _REMEMBERED_LENGTH = 64
 
 
@@ -47,6 +47,24 @@ class ByteTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text as ``array<int>``; null and empty texts have none."""
+        return map_slices(self._encoder(), text, "array<int>")
+
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that the ids stand for. A null list gives none; a null or unknown id makes the result null."""
+        return map_slices(self._decoder(), ids, "binary")
+
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and whether decoding them ``round_trips``, from one worker process instead of two."""
+        encode_slice, decode_slice = self._encoder(), self._decoder()
+
+        def check_slice(texts: pa.Array) -> pa.Array:
+            ids = encode_slice(texts)
+            round_trips = pc.equal(decode_slice(ids), texts.fill_null("").cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, round_trips], ["ids", "round_trips"])
+
+        return map_slices(check_slice, text, "struct<ids: array<int>, round_trips: boolean>")
+
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
         pieces, packed = regex.compile(self.pattern), _PackedPieces(self.ranks)
 
         def encode_slice(texts: pa.Array) -> pa.Array:
@@ -57,17 +75,16 @@ class ByteTokenizer:
             offsets = offsets_of([len(row) // _PACKED_ID.itemsize for row in rows])
             return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), _PACKED_ID).astype(np.int32))
 
-        return map_slices(encode_slice, text, "array<int>")
+        return encode_slice
 
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that the ids stand for. A null list gives none; a null or unknown id makes the result null."""
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         known_ids, tokens = pa.array(self.ranks.values(), pa.int64()), pa.array(self.ranks.keys(), pa.binary())
 
         def decode_slice(lists: pa.Array) -> pa.Array:
             spelled = tokens.take(pc.index_in(lists.flatten().cast(pa.int64()), known_ids))
             return pc.binary_join(pa.ListArray.from_arrays(_list_offsets(lists), spelled), b"")
 
-        return map_slices(decode_slice, ids, "binary")
+        return decode_slice
 
 
 def pack_ids(ids: Column | str) -> Column:

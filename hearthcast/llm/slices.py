@@ -1,6 +1,7 @@
 """Cutting Arrow batches into slices of bounded size, since rows of text differ in size a millionfold."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ def slice_bounds(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` of one column."""
-    for batch in batches:
+    for batch in _releasing(batches):
         for bounds in slice_bounds(batch[column], size):
             yield batch[bounds]
 
@@ -30,7 +31,7 @@ def map_slices(function: Callable[[pa.Array], pa.Array], column: Column | str, r
     """A column computed by calling ``function`` on bounded slices of another."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in _releasing(batches):
             for bounds in slice_bounds(values):
                 yield function(values[bounds])
 
@@ -40,3 +41,12 @@ def map_slices(function: Callable[[pa.Array], pa.Array], column: Column | str, r
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last one stops."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def _releasing(batches: Iterable) -> Iterator:
+    """The batches, with freed memory handed back around each. A reused worker would keep its earlier tasks' peaks."""
+    for batch in chain(batches, [None]):
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        if batch is not None:
+            yield batch
