@@ -46,12 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``token_ids``, and whether decoding them gives back its text. A null text has no tokens."""
-    tokenizer = settings.tokenizer()
-    expected = F.xxhash64(F.coalesce("text", F.lit(""))).alias("expected")
-    encoded = docs.select("doc_id", "lang", "source", expected, tokenizer.encode("text").alias("token_ids"))
-    round_trips = F.xxhash64(tokenizer.decode("token_ids")) == F.col("expected")
-    n_tokens = F.size("token_ids").cast("long")
-    return encoded.withColumns({"n_tokens": n_tokens, "round_trips": round_trips}).drop("expected")
+    encoded = docs.select("doc_id", "lang", "source", settings.tokenizer().encode_checked("text").alias("encoded"))
+    tokens = "encoded.ids AS token_ids", "bigint(size(encoded.ids)) AS n_tokens", "encoded.round_trips"
+    return encoded.selectExpr("doc_id", "lang", "source", *tokens)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
