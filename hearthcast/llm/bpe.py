@@ -5,6 +5,7 @@ text once and remembers the result, and a piece of any length costs O(n log n).
 """
 
 import base64
+import re
 from collections.abc import Callable, Mapping
 from pathlib import Path
 
@@ -19,6 +20,16 @@ from hearthcast.llm.slices import map_slices, offsets_of
 # The customary split of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were assigned after Unicode 16. To tiktoken they are still signs.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS) + "]")
+
 _PACKED_ID = np.dtype("<u4")
 _NO_PAIR = 1 << 62
 _REMEMBERED_PIECES = 400_000
@@ -29,8 +40,7 @@ class ByteTokenizer:
     """A vocabulary of byte strings whose ranks are both their ids and their order of merging.
 
     It travels with the tasks, as its size is fixed by its file and not by the corpus. There are no
-    special tokens: their spellings are ordinary text. Letters and digits are those of the Unicode
-    version that the ``regex`` package knows.
+    special tokens: their spellings are ordinary text. Letters and digits are those of Unicode 16.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -68,10 +78,7 @@ class ByteTokenizer:
         pieces, packed = regex.compile(self.pattern), _PackedPieces(self.ranks)
 
         def encode_slice(texts: pa.Array) -> pa.Array:
-            rows = [
-                b"".join(map(packed.__getitem__, pieces.findall(one or "", concurrent=False)))
-                for one in texts.to_pylist()
-            ]
+            rows = [b"".join(map(packed.__getitem__, split_pieces(one or "", pieces))) for one in texts.to_pylist()]
             offsets = offsets_of([len(row) // _PACKED_ID.itemsize for row in rows])
             return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), _PACKED_ID).astype(np.int32))
 
@@ -97,6 +104,13 @@ def pack_ids(ids: Column | str) -> Column:
     return map_slices(pack_slice, ids, "binary")
 
 
+def split_pieces(text: str, pattern: regex.Pattern) -> list[str]:
+    """The matches of a split pattern, for which characters newer than Unicode 16 are neither letters nor digits."""
+    if not _NEWER.search(text):
+        return pattern.findall(text, concurrent=False)
+    return [text[slice(*found.span())] for found in pattern.finditer(_NEWER.sub("\ufffd", text))]
+
+
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one piece: merge the leftmost adjacent pair of lowest rank until no pair has a rank.
 

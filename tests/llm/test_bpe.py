@@ -6,11 +6,12 @@ import struct
 
 import pandas as pd
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthcast.llm.bpe import SPLIT_PATTERN, ByteTokenizer, merge_bytes, pack_ids
+from hearthcast.llm.bpe import SPLIT_PATTERN, ByteTokenizer, merge_bytes, pack_ids, split_pieces
 from hearthcast.llm.queries import bpe_round_trip
 from hearthcast.llm.settings import tokenizer as load_tokenizer
 from hearthcast.sources.tables import small_table
@@ -41,11 +42,18 @@ def test_the_tree_merges_the_leftmost_lowest_pair(piece, tokens):
     assert merge_bytes(piece.encode(), ranks) == [ranks[part] for part in parts]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_tiktoken_does(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matched = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={}).encode(everything)
+    assert set(split_pieces(everything, regex.compile(kind))) == set(bytes(matched).decode())
+
+
 def test_odd_and_very_long_texts_encode_like_tiktoken_and_decode_to_themselves(spark, tokenizer, expected_ids):
     dice = random.Random(0)
     noise = ["".join(dice.choices("ab é\n\t'sd1９日\U0001f600 \x1ć.-", k=60)) for _ in range(100)]
     long_ones = ["a" * 50_000, " " * 20_001 + "x", "".join(dice.choices("etaoin", k=30_000)), "word " * 500_000]
-    texts = [*ODD_TEXTS, "<|endoftext|>", "it's IT'S we'll", "twice", "twice", *noise, *long_ones]
+    texts = [*ODD_TEXTS, "<|endoftext|>", "it's IT'S we'll \u088f's", "twice", "twice", *noise, *long_ones]
     encoded = with_clashing_columns(documents(spark, texts)).withColumn("ids", tokenizer.encode("text"))
     rows = encoded.select("doc_id", "ids", tokenizer.decode("ids"), pack_ids("ids")).collect()
     assert len(rows) == len(texts)
