@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary.
 
-Both directions are column functions, so they need no shuffle. A task merges each distinct piece of
-text once and remembers the result, and a piece of any length costs O(n log n).
+Both directions are column functions, so they need no shuffle. A task splits and merges each distinct
+word once and remembers the result. The segment trees that choose the merges are in ``merges``.
 """
 
 import base64
@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
-from hearthcast.llm.slices import map_slices, offsets_of
+from hearthcast.llm.merges import Merger
+from hearthcast.llm.slices import bytes_of, map_slices, offsets_of
 
 # The customary split of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,10 +31,12 @@ _NEWER_CODE_POINTS = """
 """
 _NEWER = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS) + "]")
 
+# Tables over the bytes of UTF-8.
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_MAY_START_WHITE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+
 _PACKED_ID = np.dtype("<u4")
-_NO_PAIR = 1 << 62
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_LENGTH = 64
+_REMEMBERED_BYTES = 8 << 20
 
 
 class ByteTokenizer:
@@ -57,7 +60,7 @@ class ByteTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text as ``array<int>``; null and empty texts have none."""
-        return map_slices(self._encoder(), text, "array<int>")
+        return map_slices(_Encoder(self.ranks, self.pattern), text, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. A null list gives none; a null or unknown id makes the result null."""
@@ -65,7 +68,7 @@ class ByteTokenizer:
 
     def encode_checked(self, text: Column | str) -> Column:
         """A struct of the ``ids`` and whether decoding them ``round_trips``, from one worker process instead of two."""
-        encode_slice, decode_slice = self._encoder(), self._decoder()
+        encode_slice, decode_slice = _Encoder(self.ranks, self.pattern), self._decoder()
 
         def check_slice(texts: pa.Array) -> pa.Array:
             ids = encode_slice(texts)
@@ -74,16 +77,6 @@ class ByteTokenizer:
 
         return map_slices(check_slice, text, "struct<ids: array<int>, round_trips: boolean>")
 
-    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
-        pieces, packed = regex.compile(self.pattern), _PackedPieces(self.ranks)
-
-        def encode_slice(texts: pa.Array) -> pa.Array:
-            rows = [b"".join(map(packed.__getitem__, split_pieces(one or "", pieces))) for one in texts.to_pylist()]
-            offsets = offsets_of([len(row) // _PACKED_ID.itemsize for row in rows])
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), _PACKED_ID).astype(np.int32))
-
-        return encode_slice
-
     def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         known_ids, tokens = pa.array(self.ranks.values(), pa.int64()), pa.array(self.ranks.keys(), pa.binary())
 
@@ -104,73 +97,58 @@ def pack_ids(ids: Column | str) -> Column:
     return map_slices(pack_slice, ids, "binary")
 
 
-def split_pieces(text: str, pattern: regex.Pattern) -> list[str]:
+def split_pieces(text: str, pattern: "regex.Pattern") -> list[str]:
     """The matches of a split pattern, for which characters newer than Unicode 16 are neither letters nor digits."""
     if not _NEWER.search(text):
         return pattern.findall(text, concurrent=False)
     return [text[slice(*found.span())] for found in pattern.finditer(_NEWER.sub("\ufffd", text))]
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: merge the leftmost adjacent pair of lowest rank until no pair has a rank.
-
-    Parts are named by the position of their first byte and linked to their live neighbors. A leaf of
-    the segment tree holds ``rank * width + position`` for the pair that starts there, so the root is
-    the next merge, and a merge changes three leaves.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    length = len(piece)
-    width = 1 << length.bit_length()
-    following, preceding = list(range(1, length + 2)), list(range(-1, length))
-
-    def leaf(start: int, end: int) -> int:
-        rank = ranks.get(piece[start:end]) if end <= length else None
-        return _NO_PAIR if rank is None else rank * width + start
-
-    def update(position: int, lowest: int) -> None:
-        node = width + position
-        while node and tree[node] != lowest:
-            tree[node] = lowest
-            if tree[node ^ 1] < lowest:
-                lowest = tree[node ^ 1]
-            node >>= 1
-
-    tree = [_NO_PAIR] * (2 * width)
-    for position in range(length - 1):
-        update(position, leaf(position, position + 2))
-
-    while tree[1] != _NO_PAIR:
-        left = tree[1] % width
-        right = following[left]
-        end = following[right]
-        following[left], preceding[end] = end, left
-        update(right, _NO_PAIR)
-        update(left, leaf(left, following[end]))
-        if left:
-            update(preceding[left], leaf(preceding[left], end))
-
-    ids, start = [], 0
-    while start < length:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _PackedPieces(dict):
-    """The packed ids of pieces, merged on first use. It forgets everything when full, which bounds its memory."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_bytes(piece.encode(), self.ranks), _PACKED_ID).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
+class _Encoder:
+    """Encodes slices of texts. It remembers the ids of words and forgets all when full, which bounds its memory."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
+        self.merger, self.pattern = Merger(ranks), regex.compile(pattern)
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words, first_words = self._words(texts)
+        coded, n_known = pa.concat_arrays([self.words, words]).dictionary_encode(), len(self.words)
+        pieces, n_pieces = [], []
+        for word in coded.dictionary[n_known:].to_numpy(zero_copy_only=False):
+            own = split_pieces(word, self.pattern)
+            pieces += map(str.encode, own)
+            n_pieces.append(len(own))
+        ids = pa.concat_arrays([self.ids, _joined(self.merger.merge(pieces), offsets_of(n_pieces))])
+
+        self.words, self.ids = coded.dictionary, ids
+        if self.words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        return _joined(ids.take(coded.indices[n_known:]), first_words)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut into stretches that can be encoded apart, and the borders between the texts' stretches.
+
+        Under the customary split, a piece always starts at a space before anything but white space, and at
+        an ASCII non-letter after a letter. Nothing is known of other splits, so they get their texts uncut.
+        """
+        data, borders = bytes_of(texts)
+        cuts = borders
+        if self.pattern.pattern == SPLIT_PATTERN:
+            is_letter = _IS_ASCII_LETTER[data]
+            spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~_MAY_START_WHITE_SPACE[data[1:]])
+            signs = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128) & (data[1:] != ord(" "))) + 1
+            cuts = np.sort(np.concatenate([borders, spaces, signs]), kind="stable")
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return words, np.searchsorted(cuts, borders)
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+
+def _joined(lists: pa.ListArray, borders: np.ndarray) -> pa.ListArray:
+    """One list for each run of lists between two borders."""
+    return pa.ListArray.from_arrays(lists.offsets.take(borders), lists.values)
 
 
 def _list_offsets(lists: pa.Array) -> np.ndarray:

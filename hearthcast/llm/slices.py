@@ -43,6 +43,13 @@ def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings laid end to end, and their ``offsets_of``. A null has no bytes."""
+    compact = pa.concat_arrays([values.cast(pa.large_binary()).fill_null(b"")])
+    offsets = offsets_of(pc.binary_length(compact).to_numpy())
+    return np.frombuffer(compact.buffers()[2], np.uint8, offsets[-1]), offsets
+
+
 def _releasing(batches: Iterable) -> Iterator:
     """The batches, with freed memory handed back around each. A reused worker would keep its earlier tasks' peaks."""
     for batch in chain(batches, [None]):

@@ -5,13 +5,16 @@ import random
 import struct
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthcast.llm.bpe import SPLIT_PATTERN, ByteTokenizer, merge_bytes, pack_ids, split_pieces
+from hearthcast.llm import bpe
+from hearthcast.llm.bpe import SPLIT_PATTERN, ByteTokenizer, pack_ids, split_pieces
+from hearthcast.llm.merges import Merger, merge_bytes
 from hearthcast.llm.queries import bpe_round_trip
 from hearthcast.llm.settings import tokenizer as load_tokenizer
 from hearthcast.sources.tables import small_table
@@ -41,6 +44,21 @@ def test_the_tree_merges_the_leftmost_lowest_pair(piece, tokens):
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     assert merge_bytes(piece.encode(), ranks) == [ranks[part] for part in parts]
 
+    many = [piece[start:].encode() for start in range(len(piece) + 1)] * 16
+    assert Merger(ranks).merge(many).to_pylist() == [merge_bytes(one, ranks) for one in many]
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+\s*|\s+"])
+def test_cutting_remembering_and_forgetting_words_changes_no_id(monkeypatch, tokenizer, pattern):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 10_000)
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    encode, dice = bpe._Encoder(tokenizer.ranks, pattern), random.Random(1)
+    alphabet = "    aZslre'1._\n\r\t\x00\x1c\x85\xa0\u1680\u2003\u3000\u088f«é日"
+    for _ in range(300):
+        texts = ["".join(dice.choices(alphabet, k=dice.choice([0, 1, 3, 60]))) or None for _ in range(20)]
+        some = pa.array(texts, pa.string())[dice.randrange(20) :]
+        assert encode(some).to_pylist() == [encoding.encode_ordinary(text or "") for text in some.to_pylist()]
+
 
 @pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
 def test_every_code_point_is_classed_as_tiktoken_does(kind):
