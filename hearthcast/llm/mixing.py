@@ -8,7 +8,7 @@ through a splitting method", 1998). Every document keeps its chance and the tota
 so a source misses its target by less than one document.
 
 The meetings form a tree. Each node settles about ``FAN_IN`` documents and sends one up, so the largest
-source is spread as evenly as the smallest.
+source is spread as evenly as the smallest, and so are the repeats of one row.
 """
 
 from math import ceil
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.columns import WORD, count_matches, or_empty, uniform
+from hearthcast.llm.tickets import with_own_tickets
 from hearthcast.operators.lookups import broadcast_if_small, join_stored_lookup
 from hearthcast.operators.ordering import numbered
 from hearthcast.sources.folders import materialize
@@ -42,7 +43,7 @@ def plan_mix(docs: DataFrame, weight: Column, volume: float = 1.0, max_copies: f
     size = count_matches(or_empty("text"), WORD).alias("size")
     ticket = F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket")
     # Wrapped in a struct, the null source joins and groups like any other.
-    sized = materialize(docs.select("doc_id", F.struct("source").alias("origin"), size, ticket))
+    sized = with_own_tickets(docs.select("doc_id", F.struct("source").alias("origin"), size, ticket))
     sources = _with_targets(_weighed_sources(sized, weight), volume, max_copies)
 
     rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies))))
