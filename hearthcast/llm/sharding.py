@@ -19,6 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthcast.limits import MAX_ROWS_PER_KEY
+from hearthcast.llm.tickets import with_own_tickets
+from hearthcast.operators.hot_keys import hot_keys, join_small
+
 _DESTINATION = "struct<shard: int, first_slot: bigint>"
 
 
@@ -27,19 +31,18 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, key: Sequence[str] = (),
 
     The result depends on the seed and the rows' keys alone, not on their layout or the cluster. The
     ``key`` columns, by default all, must tell different rows apart. Nulls are values like any other,
-    every repeat of a row gets a slot of its own, and an empty table stays empty. Input columns named
-    ``shard`` or ``slot`` are replaced; all others are carried along.
+    every repeat of a row gets a slot of its own, masses of repeats are spread over all blocks, and an empty
+    table stays empty. Input columns named ``shard`` or ``slot`` are replaced; all others are carried along.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1.")
     rows = rows.drop("shard", "slot")
     ticket = F.xxhash64(F.lit(seed), F.struct(*(key or ["*"])))
+    ticketed = rows.select(F.struct("*").alias("row"), ticket.alias("ticket"))
     n_blocks = max(1, ceil(sqrt(rows.count()) / 4))
-    blocked = rows.select(F.struct("*").alias("row"), ticket.alias("ticket"), F.pmod(ticket, n_blocks).alias("block"))
-
-    block_sizes = np.zeros(n_blocks, np.int64)
-    for block, size in blocked.groupBy("block").count().collect():
-        block_sizes[block] = size
+    blocked, block_sizes = _in_blocks(ticketed, n_blocks)
+    if block_sizes.max() > block_sizes.mean() + MAX_ROWS_PER_KEY.of(rows.sparkSession):
+        blocked, block_sizes = _in_blocks(_spread_hot_keys(ticketed), n_blocks)
 
     permuted = blocked.withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("ticket")) - 1)
     addressed = permuted.select(
@@ -85,6 +88,24 @@ def draw_without_replacement(dice: np.random.Generator, counts: np.ndarray, n_dr
     return taken
 
 
+def _in_blocks(ticketed: DataFrame, n_blocks: int) -> tuple[DataFrame, np.ndarray]:
+    """The rows with the ``block`` of their ticket, and the blocks' sizes."""
+    blocked, sizes = ticketed.withColumn("block", F.pmod("ticket", n_blocks)), np.zeros(n_blocks, np.int64)
+    for block, size in blocked.groupBy("block").count().collect():
+        sizes[block] = size
+    return blocked, sizes
+
+
+def _spread_hot_keys(ticketed: DataFrame) -> DataFrame:
+    """Draw new tickets, from all their columns, for the rows that share one with very many others."""
+    hot = hot_keys(ticketed, ["ticket"])
+    if hot is None:
+        return ticketed
+    crowd = join_small(ticketed, hot, ["ticket"], "left_semi")
+    redrawn = with_own_tickets(crowd.withColumn("ticket", F.xxhash64("ticket", F.to_json("row"))))
+    return join_small(ticketed, hot, ["ticket"], "left_anti").unionByName(redrawn)
+
+
 def _destination(block_sizes: np.ndarray, n_shards: int, seed: int) -> Column:
     """The segment that the matrix assigns to a row's ``place`` in its ``block``."""
     per_shard = ceil(len(block_sizes) / n_shards)

@@ -2,16 +2,19 @@
 
 from collections import Counter
 from math import comb
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from hearthcast.limits import MAX_ROWS_PER_KEY
+from hearthcast.llm import sharding
 from hearthcast.llm.__main__ import main
 from hearthcast.llm.sharding import draw_without_replacement, matrix_row, shuffle_into_shards, write_shards
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import assert_same
+from tests.support import assert_same, configured
 
 
 def is_gapless(placed: pd.DataFrame, n_shards: int) -> bool:
@@ -53,6 +56,17 @@ def test_odd_rows_keep_all_their_columns_and_get_a_slot_each(spark, n_shards):
     assert_same(sharded.drop("shard", "slot"), docs.toArrow())
 
 
+def test_a_key_that_half_of_all_rows_share_fills_no_block(spark):
+    rows = spark.range(6000).selectExpr("if(id % 2 = 0, NULL, id) AS key", "if(id % 4 = 0, 0, id) AS value")
+    with configured(spark, {MAX_ROWS_PER_KEY.key: 200}):
+        with patch.object(sharding, "_destination", wraps=sharding._destination) as destination:
+            placed = shuffle_into_shards(rows, 4, key=["key"]).toArrow()
+        assert_same(shuffle_into_shards(rows.repartition(3), 4, key=["key"]), placed)
+    block_sizes = destination.call_args.args[0]
+    assert block_sizes.max() < 1.3 * block_sizes.mean() and is_gapless(placed.to_pandas(), 4)
+    assert_same(rows, placed.select(["key", "value"]))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert shuffle_into_shards(documents(spark, []), 8).collect() == []
 
