@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthcast.limits import MAX_ROWS_PER_KEY
 from hearthcast.sources.folders import find
 from hearthcast.sources.tables import small_table, write_table
 
@@ -37,8 +38,14 @@ class CommittedTable:
             return self.spark.read.schema(rows.schema).parquet(f"{self.path}/commit={number}").select(*rows.columns)
         return write_table(rows, self.path, f"commit={number}", partition_by)
 
-    def commit_parts(self, number: int, rows: DataFrame, column: str) -> DataFrame:
-        """Like ``commit``, divided into parts by a column; large parts get many files."""
+    def commit_parts(self, number: int, rows: DataFrame, column: str, most_rows: int | None = None) -> DataFrame:
+        """Like ``commit``, divided into parts by a column; large parts get many files.
+
+        If ``most_rows`` says that the commit is small, its parts are dealt out over all cores. Adaptive
+        execution goes by bytes, and would leave one task to write their files one after the other.
+        """
+        if most_rows is not None and most_rows <= MAX_ROWS_PER_KEY.of(self.spark):
+            return self.commit(number, rows.repartition(self.spark.sparkContext.defaultParallelism, column), [column])
         return self.commit(number, rows.hint("rebalance", column), [column])
 
     def commit_years(self, number: int, rows: DataFrame) -> DataFrame:

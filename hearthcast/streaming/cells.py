@@ -21,9 +21,10 @@ MAX_BUCKETS = 256
 
 @dataclass(frozen=True)
 class Cells:
-    """The number of buckets of each month in a batch."""
+    """The number of buckets of each month in a batch, and the batch's number of rows."""
 
     n_buckets: dict[str, int]
+    n_rows: int
 
     @classmethod
     def of(cls, batch: DataFrame, table: CommittedTable, number: int) -> "Cells":
@@ -31,7 +32,8 @@ class Cells:
         stored = {month_of(name): int(name.rpartition("of")[2]) for name, _ in table.parts("cell", before=number)}
         limit = MAX_ROWS_PER_KEY.of(batch.sparkSession)
         sizes = batch.groupBy(month_name()).count().collect()
-        return cls({month: stored.get(month, min(ceil(size / limit), MAX_BUCKETS)) for month, size in sizes})
+        n_buckets = {month: stored.get(month, min(ceil(size / limit), MAX_BUCKETS)) for month, size in sizes}
+        return cls(n_buckets, sum(size for _, size in sizes))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``cell`` of rows from the batch's months."""
@@ -60,6 +62,14 @@ def cells_in_months(table: CommittedTable, months: Collection[str]) -> set[str]:
     return {name for name, _ in table.parts("cell") if month_of(name) in months}
 
 
+def stored_cells(table: CommittedTable, rows: DataFrame, cells: Cells, number: int) -> tuple[DataFrame, int]:
+    """What the cells of the rows held before commit ``number``, and how many rows that is."""
+    if not table.commits(before=number):
+        return table.latest_parts("cell", before=number), 0
+    stored = table.latest_parts("cell", cells.names(rows), before=number)
+    return stored, stored.count()
+
+
 def unseen_versions(table: CommittedTable, rows: DataFrame, cells: Cells, number: int) -> DataFrame:
     """The versions that the table lacked before commit ``number``, each once and with its cell."""
     unseen = without_copies(rows)
@@ -71,5 +81,5 @@ def unseen_versions(table: CommittedTable, rows: DataFrame, cells: Cells, number
 
 def append_unseen(table: CommittedTable, rows: DataFrame, number: int) -> DataFrame:
     """Append the versions that earlier commits lack, and return them."""
-    unseen = unseen_versions(table, rows, Cells.of(rows, table, number), number)
-    return table.commit_parts(number, unseen, "cell").drop("cell")
+    cells = Cells.of(rows, table, number)
+    return table.commit_parts(number, unseen_versions(table, rows, cells, number), "cell", cells.n_rows).drop("cell")

@@ -11,7 +11,7 @@ from hearthcast.plans.ingest.releases import compare_releases, headline_figures
 from hearthcast.schema import MONTH_KEY, SALE_PRICE, TRACKER, VERSION_KEY
 from hearthcast.sources.commits import CommittedTable
 from hearthcast.sources.folders import materialize, output_folder
-from hearthcast.streaming.cells import Cells, cells_in_months, month_name, month_of, unseen_versions
+from hearthcast.streaming.cells import Cells, cells_in_months, month_name, month_of, stored_cells, unseen_versions
 from hearthcast.streaming.runner import consume, stream_releases
 
 VERSIONS = StructType([TRACKER[name] for name in VERSION_KEY])
@@ -41,11 +41,11 @@ def stream_release_upsert(
     def upsert(batch: DataFrame, number: int) -> None:
         cells = Cells.of(batch, versions, number)
         unseen = materialize(unseen_versions(versions, batch, cells, number))
-        versions.commit_parts(number, unseen.select(*VERSION_KEY, "cell"), "cell")
+        versions.commit_parts(number, unseen.select(*VERSION_KEY, "cell"), "cell", cells.n_rows)
+        stored, n_stored = stored_cells(current, unseen, cells, number)
         arrived = unseen.withColumns({"first_published": F.col("last_updated"), "n_versions": F.lit(1)})
         merged = (
-            current.latest_parts("cell", cells.names(unseen), before=number)
-            .unionByName(arrived.drop("cell"))
+            stored.unionByName(arrived.drop("cell"))
             .groupBy(*MONTH_KEY)
             .agg(
                 F.max_by(figures, "last_updated").alias("figures"),
@@ -54,7 +54,7 @@ def stream_release_upsert(
             )
             .select(*MONTH_KEY, "figures.*", "first_published", "n_versions")
         )
-        current.commit_parts(number, cells.assign(merged), "cell")
+        current.commit_parts(number, cells.assign(merged), "cell", n_stored + cells.n_rows)
 
     consume(stream_releases(spark, data_dir, files_per_batch), upsert, folder)
     return current.latest_parts("cell").select(*VERSION_KEY, "first_published", "n_versions", *headline_figures())
@@ -75,10 +75,11 @@ def stream_monthly_totals(
 
     def update(batch: DataFrame, number: int) -> None:
         cells = Cells.of(batch, contributions, number)
-        stored = contributions.latest_parts("cell", cells.names(batch), before=number)
+        stored, n_stored = stored_cells(contributions, batch, cells, number)
         changed = cells.names(compare_releases(stored, batch.select(*VERSION_KEY)).where("outcome != 'stale'"))
         merged = cells.assign(newest(stored.unionByName(batch))).where(F.col("cell").isin(changed))
-        subtotals.commit_parts(number, _subtotals(contributions.commit_parts(number, merged, "cell")), "cell")
+        rewritten = contributions.commit_parts(number, merged, "cell", n_stored + cells.n_rows)
+        subtotals.commit_parts(number, _subtotals(rewritten), "cell", n_stored + cells.n_rows)
 
         same_months = cells_in_months(subtotals, set(map(month_of, changed)))
         states = subtotals.latest_parts("cell", same_months, before=number + 1).groupBy("state_code", "period_begin")
