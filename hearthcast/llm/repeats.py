@@ -1,8 +1,10 @@
 """Removing repeated lines, paragraphs and passages from a corpus by hashing.
 
 Every unit of text is normalized and hashed, all digests are grouped, and the earliest occurrence of
-each is kept. A passage that was pasted into the middle of a line would hide from that, so long units are
-also hashed sentence by sentence, and a long run of repeated sentences goes as well.
+each is kept. A passage that was pasted into the middle of a line would hide from that, so units are also
+hashed in pieces: short sentences whole, and longer ones as overlapping windows of words. A long run of
+repeated pieces goes as well. Which windows are hashed depends only on the words close by, so a passage
+is recognized whatever surrounds it, but for at most ``PIECE_WORDS + 1`` words at either end.
 
 Only digests are grouped, by an aggregation that combines inside each task, and each document is then
 told which of its units came first. No join is on a digest, so a line that a third of all documents
@@ -12,6 +14,7 @@ share costs no task more than any other line.
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,10 +28,11 @@ from hearthcast.llm.slices import map_slices, sliced
 
 # What ends a unit, and what ends a sentence inside one.
 _BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
-_SENTENCE_END = re.compile(r"[.!?。！？](?:\s+|(?<=[。！？]))")
-_WORD = re.compile(r"\S+")
+_STOPS = ".!?。！？"
+_SENTENCE_END = re.compile(rf"[{_STOPS}](?:\s+|(?<=[。！？]))")
+_WORD = re.compile(r"\S+\s*")
 
-# Long sentences are cut every so many words, counted from their end, which a pasted passage brings along.
+# The length of a window, and the greatest distance between the starts of two that are hashed.
 PIECE_WORDS = 12
 
 _RESULT = (
@@ -65,10 +69,10 @@ class Cutting(NamedTuple):
         return units
 
     def to_remove(self, text: str, repeated: Iterable[Unit]) -> list[tuple[int, int]]:
-        """The rising, separate stretches that repeated whole units and long runs of repeated units cover."""
+        """The rising, separate stretches that repeated whole units and long runs of repeated pieces cover."""
         repeated = list(repeated)
         runs = _merged(unit[:2] for unit in repeated)
-        passages = [(start, end) for start, end in runs if len(text[start:end].split()) >= self.min_passage_words]
+        passages = [_trimmed(text, *run) for run in runs if len(text[slice(*run)].split()) >= self.min_passage_words]
         return _merged([*passages, *(unit[:2] for unit in repeated if unit.is_whole)])
 
 
@@ -77,8 +81,10 @@ def remove_repeats(docs: DataFrame, cutting: Cutting = Cutting(), rank: Column |
 
     Units are equal if they differ only in case, white space and Unicode compatibility forms. The earliest
     has the lowest ``rank`` (nulls last), then ``doc_id``, then position, so repeats inside one document go
-    too. Returns, for every input row, ``doc_id``, the remaining ``text``, the ``removed`` stretches as code
-    point offsets into the original (``end`` excluded), ``n_removed_chars`` and ``n_removed_words``.
+    too. With the default cutting, no repeat of 50 words or more within a line escapes.
+
+    Returns, for every input row, ``doc_id``, the remaining ``text``, the ``removed`` stretches as code point
+    offsets into the original (``end`` excluded), ``n_removed_chars`` and ``n_removed_words``.
 
     Null and empty texts stay as they are. Rows equal in id and text are one document and get equal
     results, a null id sorts first, and an empty table stays empty.
@@ -136,11 +142,33 @@ def _between(separator: re.Pattern, text: str, start: int, end: int) -> Iterator
 
 
 def _pieces(text: str, start: int, end: int) -> list[tuple[int, int, bool]]:
-    if text.count(" ", start, end) < 2 * PIECE_WORDS - 1:
+    """Windows that cover a sentence: the first, the last, and of any ``PIECE_WORDS`` in a row between them one.
+
+    That one begins with the word that sorts last, as in winnowing (Schleimer, Wilkerson and Aiken, 2003).
+    """
+    words = _WORD.findall(text, start, end)
+    last = len(words) - PIECE_WORDS
+    if last <= 0:
         return [(start, end, False)]
-    words = [word.start() for word in _WORD.finditer(text, start, end)]
-    borders = [start, *words[PIECE_WORDS + len(words) % PIECE_WORDS :: PIECE_WORDS], end]
-    return [(low, high, False) for low, high in zip(borders, borders[1:])]
+    chosen = {0, last}
+    if last > PIECE_WORDS:
+        keys = [word.rstrip().casefold() for word in words[:last]]
+        chosen.update(keys.index(max(keys[at : at + PIECE_WORDS]), at) for at in range(1, last - PIECE_WORDS + 1))
+    borders = list(accumulate(map(len, words), initial=text.index(words[0], start)))
+    borders[0] = start
+    return [(borders[at], borders[at + PIECE_WORDS], False) for at in sorted(chosen)]
+
+
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A run without its outermost word where it breaks into a sentence, since one word often agrees by chance."""
+
+    def is_in_sentence(at: int) -> bool:
+        return at < len(text) and text[max(at - 8, 0) : at].rstrip(" \t")[-1:] not in f"{_STOPS}\n"
+
+    words = _WORD.findall(text, start, end)
+    if len(words) < PIECE_WORDS:
+        return start, end
+    return start + len(words[0]) * is_in_sentence(start), end - len(words[-1]) * is_in_sentence(end)
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthcast.llm.queries import repeated_passages
-from hearthcast.llm.repeats import Cutting, normalized, remove_repeats
+from hearthcast.llm.repeats import PIECE_WORDS, Cutting, normalized, remove_repeats
 from hearthcast.llm.settings import REPEAT_CUTTING
 from hearthcast.llm.tables import read_documents
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -48,6 +48,25 @@ def test_a_passage_pasted_into_a_line_goes_and_its_surroundings_stay(spark):
         assert row.text.startswith(before) and row.text.endswith(after) and 36 <= row.n_removed_words <= 55
 
 
+def test_fifty_repeated_words_go_wherever_their_sentences_begin_and_end(spark):
+    dice = random.Random(2)
+
+    def sentences(n_words, stop_chance):
+        words = prose(dice, n_words).replace(".", "").split()
+        return "".join(word + "." * (dice.random() < stop_chance) + " " for word in words)
+
+    def hosted(passage):
+        return sentences(dice.choice([0, 1, 7, 30]), 0), passage, sentences(dice.choice([0, 1, 7, 30]), 0)
+
+    passages = [sentences(50, stop_chance) for stop_chance in (0, 0.03, 0.06) for _ in range(100)]
+    firsts, laters = list(map(hosted, passages)), [hosted(one.upper().replace(" ", "\t ")) for one in passages]
+    rows = cleaned(documents(spark, list(map("".join, firsts + laters))), cutting=REPEAT_CUTTING)
+    assert not any(row.removed for row in rows[: len(firsts)])
+    for (before, _, after), row in zip(laters, rows[len(firsts) :], strict=True):
+        assert row.n_removed_words >= 50 - 2 * (PIECE_WORDS + 1)
+        assert row.text.startswith(before) and row.text.endswith(after)
+
+
 def test_odd_rows_have_their_results(spark):
     long = prose(random.Random(1), 100_000)
     texts = [LINE, *ODD_TEXTS, f"{LINE} too", f"{LINE} too", f"{LINE}\n{long}", long]
