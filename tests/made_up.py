@@ -5,10 +5,12 @@ from datetime import date, datetime, timedelta
 from math import inf, nan
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hearthcast.functions.splits import KEY_HASH
 from hearthcast.schema import COUNTS, EXPORT_LINES, LEVELS, MEASURES, TRACKER, tracker_columns
 
 NAMES = [
@@ -163,3 +165,16 @@ def deliver(folder: Path, name: str, part: int, rows: list[dict]) -> None:
     """Add one file to a table that is a folder of files."""
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"part-{part}.parquet")
+
+
+CURVE_FEATURES = ["wave", "slope", "coarse", "sparse", "constant"]
+
+
+def curve_rows(spark, n_rows):
+    """A model table whose label is a noisy curve over features of several kinds."""
+    dice = np.random.default_rng(n_rows)
+    wave, slope, coarse = dice.random(n_rows), dice.normal(size=n_rows), dice.integers(4, size=n_rows) * 1.0
+    sparse = np.where(dice.random(n_rows) < 0.7, 0, dice.lognormal(size=n_rows))
+    label = 50 + 10 * np.sin(6 * wave) + slope * coarse + 3 * (sparse > 1) + dice.normal(size=n_rows)
+    features = dict(zip(CURVE_FEATURES, (wave, slope, coarse, sparse, np.ones(n_rows))))
+    return spark.createDataFrame(pa.table({KEY_HASH: np.arange(n_rows), **features, "label": label}))
