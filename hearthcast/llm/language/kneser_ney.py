@@ -89,22 +89,34 @@ def count_grams(docs: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
 
 
 def fit_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang`` in a table of ``count_grams``.
+    """A compact model for each ``lang`` in a table of ``count_grams``, for uses where size matters most.
 
     The models hold ``max_grams`` n-grams at most, and as many contexts. If there are more, the rarest
     give their probability to the shorter contexts; totals and discounts still cover all counts.
     """
-    all_orders = materialize(_all_orders(counts, order))
+    all_orders = count_all_orders(counts, order)
+    return collect_models(*model_tables(all_orders, _least_count_stored(all_orders, max_grams)))
+
+
+def model_tables(all_orders: DataFrame, least_count: int = 1) -> tuple[DataFrame, DataFrame]:
+    """By ``lang`` and ``gram``, the ``discounted`` counts, and the ``total`` and ``left_over`` of the contexts."""
     by_order = all_orders.groupBy("lang", "length")
     singles, doubles = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
     discounts = by_order.agg((singles / (singles + 2 * doubles)).alias("discount"))
 
-    is_stored = F.col("count") >= _least_count_stored(all_orders, max_grams)
+    is_stored = F.col("count") >= least_count
     grams = join_lookup(all_orders, discounts, ["lang", "length"])
-    grams = grams.select("lang", "gram", "count", F.when(is_stored, F.expr("count - discount")).alias("discounted"))
+    grams = grams.withColumn("discounted", F.when(is_stored, F.expr("count - discount")))
+    # Whole numbers add up to the same in any order, so equal texts give exactly equal models.
+    handed_out = F.sum(F.when(is_stored, F.col("count"))) - F.count("discounted") * F.max("discount")
     contexts = grams.groupBy("lang", F.expr("left(gram, length(gram) - 1)").alias("gram")).agg(
-        F.sum("count").cast("double").alias("total"), (1 - F.sum("discounted") / F.sum("count")).alias("left_over")
+        F.sum("count").cast("double").alias("total"), (1 - handed_out / F.sum("count")).alias("left_over")
     )
+    return grams, contexts
+
+
+def collect_models(grams: DataFrame, contexts: DataFrame) -> dict[str, CharacterModel]:
+    """Each language's model in memory, from ``model_tables`` that are known to be small."""
 
     def by_language(table: DataFrame, columns: Sequence[str], missing: Sequence[float]) -> dict[str, HashTable]:
         stored = table.select("lang", "gram", *columns).dropna().toArrow()
@@ -115,12 +127,13 @@ def fit_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, Chara
     return {lang: CharacterModel(gram_tables[lang], context_tables[lang]) for lang in sorted(gram_tables)}
 
 
-def _all_orders(counts: DataFrame, order: int) -> DataFrame:
+def count_all_orders(counts: DataFrame, order: int) -> DataFrame:
+    """A stored table of ``count_grams`` by ``lang``, with the continuation counts of every shorter ``length``."""
     highest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     endings = F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1)))
     seen = highest.select("lang", F.explode(endings).alias("gram")).distinct()
     continued = seen.groupBy("lang", F.substr("gram", F.lit(2)).alias("gram")).count()
-    return highest.unionByName(continued).withColumn("length", F.length("gram"))
+    return materialize(highest.unionByName(continued).withColumn("length", F.length("gram")))
 
 
 def _least_count_stored(grams: DataFrame, max_grams: int) -> int:

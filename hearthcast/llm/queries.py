@@ -53,8 +53,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).selectExpr(
         "doc_id", "text", "lang", "crc32(binary(string(doc_id))) % 3 <=> 1 AS held_out"
     )
-    verdict = fit_identifier(docs.where("NOT held_out")).identify("text")
-    return docs.select("doc_id", "held_out", verdict.alias("verdict")).selectExpr(
+    identifier = fit_identifier(docs.where("NOT held_out"))
+    return identifier.with_verdicts(docs).selectExpr(
         "doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score", "verdict.rejected", "verdict.bits"
     )
 

@@ -93,6 +93,26 @@ def test_odd_rows_ties_and_very_long_texts(spark):
     assert all(0 <= verdict.score <= 1 for verdict in odd)
 
 
+@pytest.mark.parametrize("max_grams", [1, 90])
+def test_models_too_large_for_the_tasks_lose_no_gram_and_no_rare_language(spark, max_grams):
+    dice = random.Random(3)
+    same, rare = speech(dice, "ka", 300), speech(dice, "zu", 2)
+    known = documents(spark, [same, same, speech(dice, "br", 300), rare], lang=["b", "a", "br", "zu"])
+    texts = [rare, rare, same, *(speech(dice, lang, 9) for lang in SYLLABLES), *ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, texts))
+
+    large = fit_identifier(known, max_grams=max_grams)
+    found = [row.verdict for row in large.with_verdicts(docs).orderBy("doc_id").collect()]
+    assert [verdict.lang for verdict in found[:3]] == ["zu", "zu", "a"]
+    for verdict, expected in zip(found, verdicts(fit_identifier(known), docs), strict=True):
+        assert (verdict.lang, verdict.rejected) == (expected.lang, expected.rejected)
+        numbers = (np.array([each.score, each.bits, each.steadiness], float) for each in (verdict, expected))
+        np.testing.assert_allclose(*numbers, rtol=1e-10)
+    assert large.models.frequent.rows[:-1].size <= max_grams
+    with pytest.raises(ValueError, match="with_verdicts"):
+        large.identify("text")
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     identifier = fit_identifier(documents(spark, []))
     assert verdicts(identifier, documents(spark, ["words"]))[0][:3] == ("und", 0.0, True)
