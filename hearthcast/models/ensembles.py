@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from itertools import accumulate, product
 from math import ceil
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.splits import SEED
-from hearthcast.limits import MAX_UNPACKED_ROWS
+from hearthcast.limits import MAX_FIT_BYTES_PER_CORE, MAX_UNPACKED_ROWS
 from hearthcast.models.boosted_trees import LEARNING_RATE, boost, pack_blocks
 from hearthcast.models.learners import Learner, Model, Unfitted, timed
 from hearthcast.models.nodes import Nodes, nodes_of
@@ -24,11 +25,13 @@ from hearthcast.models.thresholds import split_thresholds
 from hearthcast.operators.layout import canonical_layout, partitions_for
 from hearthcast.operators.scaling import FeatureRanges
 from hearthcast.sources.folders import materialize, shared_folder
-from hearthcast.threads import side_by_side, threads_for
+from hearthcast.threads import Room, side_by_side, threads_for
 
 # Spark ML splits a whole level of a forest at once if the level's histograms take no more than this.
 _LEVEL_BYTES = 256 << 20
 
+_EXECUTOR_MEMORY = Room()
+
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -124,7 +127,8 @@ class _Ensemble(Learner[Setting]):
     def timed_fits(self, tables: Sequence[DataFrame], settings: Sequence[Setting]) -> list[tuple[Model, float]]:
         def fit(task: tuple[Setting, _Scaled]) -> tuple[Model, float]:
             setting, scaled = task
-            return timed(lambda: self._fit_scaled(scaled, setting) if scaled.ranges.n_rows else Unfitted())
+            with self._room_for(scaled, setting):
+                return timed(lambda: self._fit_scaled(scaled, setting) if scaled.ranges.n_rows else Unfitted())
 
         spark = tables[0].sparkSession
         scaled_tables = side_by_side(spark, self._scale, tables)
@@ -137,6 +141,10 @@ class _Ensemble(Learner[Setting]):
         ranges = FeatureRanges.from_aggregate(bounds, self.features)
         return _Scaled(rows, ranges, (lowest, highest))
 
+    def _room_for(self, scaled: _Scaled, setting: Setting) -> AbstractContextManager:
+        """What a fit waits for before its clock starts, and holds while it runs."""
+        return nullcontext()
+
     @abstractmethod
     def _fit_scaled(self, scaled: _Scaled, setting: Setting) -> Model[Setting]:
         """Fit the trees on a table that has rows."""
@@ -152,6 +160,13 @@ class Forest(_Ensemble[ForestSetting]):
             return setting
         return max(other for other in grid if other._replace(max_depth=setting.max_depth) == setting)
 
+    def _room_for(self, scaled: _Scaled, setting: ForestSetting) -> AbstractContextManager:
+        # Spark ML caches four objects per row, with an integer per feature and per tree. Those that do not fit in
+        # memory are deserialized again for every level, which takes many times as long as the level itself.
+        spark, row_bytes = scaled.rows.sparkSession, 104 + 4 * (len(self.features) + setting.n_trees)
+        capacity = MAX_FIT_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+        return _EXECUTOR_MEMORY.take(scaled.ranges.n_rows * row_bytes, capacity)
+
     def _fit_scaled(self, scaled: _Scaled, setting: ForestSetting) -> ForestModel:
         estimator = RandomForestRegressor(
             maxDepth=setting.max_depth,

@@ -1,13 +1,16 @@
 """What a search over Spark ML's forests fits, and how many of its fits run at once."""
 
+import time
+
 import pytest
 
 from hearthcast.functions.splits import HOLDOUT
 from hearthcast.models.ensembles import Forest
-from hearthcast.models.learners import training_set
+from hearthcast.models.learners import Unfitted, training_set
 from hearthcast.models.settings import ForestSetting, grid
-from hearthcast.models.tuning import search_trees
+from hearthcast.models.tuning import Variant, compare_trees, search_trees
 from tests.made_up import CURVE_FEATURES, curve_rows
+from tests.support import configured
 
 
 def test_only_the_deepest_forests_are_fitted_and_the_others_score_like_their_own_fits(spark):
@@ -25,3 +28,22 @@ def test_only_the_deepest_forests_are_fitted_and_the_others_score_like_their_own
         for setting in settings:
             alone = search_trees(learner, train, [setting], HOLDOUT)
             assert search.errors(setting) == pytest.approx(alone.errors(setting), rel=1e-12)
+
+
+@pytest.mark.parametrize(("bytes_per_core", "most_at_once"), [(1, 1), (1 << 20, 2)])
+def test_forests_of_several_variants_wait_for_memory_and_are_not_charged_for_it(spark, bytes_per_core, most_at_once):
+    running, company = set(), []
+
+    class Slow(Forest):
+        def _fit_scaled(self, scaled, setting):
+            running.add(setting)
+            time.sleep(2)
+            company.append(len(running))
+            running.remove(setting)
+            return Unfitted()
+
+    rows = curve_rows(spark, 100).selectExpr("*", "true AS is_train")
+    variants = [Variant(f"{n_trees} trees", [ForestSetting(n_trees=n_trees)]) for n_trees in (3, 4)]
+    with configured(spark, {"spark.hearthcast.maxFitBytesPerCore": bytes_per_core}):
+        outcomes = compare_trees(Slow(CURVE_FEATURES), rows, variants)
+    assert max(company) == most_at_once and all(outcome.fit_seconds < 3 for outcome in outcomes)
