@@ -9,8 +9,7 @@ last region of such a run can go on elsewhere, so a leaf's sums keep these two a
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from typing import NamedTuple
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +29,7 @@ SPLITS = "leaf bigint, feature bigint, cut bigint, region string, weight double,
 
 # The histograms of this many leaves fit the processor's cache together.
 _LEAVES_PER_BLOCK = 256
-_SUMS_MERGED_AT_ONCE = 20_000
-
-
-class _TreeSums(NamedTuple):
-    """A stretch's histogram for each occupied leaf, and its amounts for some pairs of leaf and region."""
-
-    leaf: np.ndarray
-    by_bin: np.ndarray
-    pair_leaf: np.ndarray
-    pair_region: np.ndarray
-    pair_amounts: np.ndarray
+_SUMS_MERGED_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
@@ -64,11 +53,23 @@ class Level:
 
     def leaf_sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn a task's packed stretches into one row of ``LEAF_SUMS`` per occupied leaf."""
-        for _, stretches in groupby(unpack_stretches(batches), lambda stretch: stretch.forest):
-            total = None
-            for sums in filter(len, map(self._stretch_sums, stretches)):
-                total = sums if total is None else self._merge(pa.concat_tables([total, sums]), gapless=True)
-            yield from total.to_batches() if total else ()
+        n_leaves, part = self.trees.n_leaves, TaskContext.get().partitionId()
+        for forest, stretches in groupby(unpack_stretches(batches), lambda stretch: stretch.forest):
+            # All stretches add to the same histograms, by tree, amount, feature, leaf and bin.
+            histograms, pairs = np.zeros((self.n_trees, 2, self.features.shape[2], n_leaves, self.n_bins)), []
+            for stretch in stretches:
+                arrived = pa.concat_tables([*pairs, self._add_stretch(stretch, histograms)])
+                pairs = [self._merge_pairs(arrived, np.arange(len(self.leaf_weights)), gapless=True)]
+
+            owners, names, *amounts = (column.combine_chunks() for column in pairs[0].columns)
+            occupied = np.flatnonzero(histograms[:, 0, 0].any(axis=-1))
+            for start in range(0, len(occupied), _LEAVES_PER_BLOCK):
+                block = occupied[start : start + _LEAVES_PER_BLOCK]
+                by_bin = histograms[block // n_leaves, :, :, block % n_leaves].reshape(len(block), -1)
+                leaves = forest * self.n_trees * n_leaves + block
+                own = slice(*np.searchsorted(owners, [leaves[0], leaves[-1] + 1]))
+                own_pairs = leaves.searchsorted(owners[own]), names[own], *(amount[own] for amount in amounts)
+                yield from _leaf_sums(np.full(len(block), part), leaves, by_bin, *own_pairs).to_batches()
 
     def merged(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn all ``LEAF_SUMS`` of some parts and leaves into one row for each."""
@@ -97,51 +98,58 @@ class Level:
             total = self._merge(arrived, gapless=False)
         return total.to_batches() if total else []
 
-    def _stretch_sums(self, stretch: Stretch) -> pa.Table:
-        cells = np.column_stack([self.trees.places(stretch.names)[stretch.region], stretch.bins])
-        per_tree = [self._tree_sums(stretch, cells, tree) for tree in range(self.n_trees)]
-        sums = _TreeSums(*map(np.concatenate, zip(*per_tree)))
-        part, owners = np.full(len(sums.leaf), TaskContext.get().partitionId()), sums.leaf.searchsorted(sums.pair_leaf)
-        names = stretch.names.take(sums.pair_region)
-        return _leaf_sums(part, sums.leaf, sums.by_bin, owners, names, *sums.pair_amounts.T)
+    def _add_stretch(self, stretch: Stretch, histograms: np.ndarray) -> pa.Table:
+        """Add the stretch to the histograms, and return its amounts for some pairs of leaf and region."""
+        columns, places = np.ascontiguousarray(stretch.bins.T), self.trees.places(stretch.names)[stretch.region]
+        cells = np.column_stack([places, stretch.bins])
+        per_tree = [self._add_tree(stretch, columns, cells, tree, own) for tree, own in enumerate(histograms)]
+        leaf, region, weight, residual = map(np.concatenate, zip(*per_tree))
+        return pa.table({"row": leaf, "region": stretch.names.take(region), "weight": weight, "residual": residual})
 
     def _merge(self, sums: pa.Table, gapless: bool) -> pa.Table:
         """One row per part and leaf. Inner regions are complete, and can be thinned out, only in a ``gapless`` run."""
         n_leaves, by_region = len(self.leaf_weights), sums["by_region"].combine_chunks()
         keys, row_of = np.unique(sums["part"].to_numpy() * n_leaves + sums["leaf"].to_numpy(), return_inverse=True)
         parts, leaves = np.divmod(keys, n_leaves)
-        histograms = from_binary(sums["by_bin"].combine_chunks(), float)
-        by_bin = np.zeros((len(keys), histograms.shape[1]))
-        for row, histogram in zip(row_of.tolist(), histograms):
+        histograms = [from_binary(chunk, float) for chunk in sums["by_bin"].chunks if len(chunk)]
+        by_bin = np.zeros((len(keys), histograms[0].shape[1]))
+        for row, histogram in zip(row_of.tolist(), chain(*histograms)):
             by_bin[row] += histogram
 
         pairs = pa.Table.from_struct_array(by_region.flatten())
         pairs = pairs.append_column("row", [row_of[pc.list_parent_indices(by_region)]])
+        kept = self._merge_pairs(pairs, leaves, gapless)
+        return _leaf_sums(parts, leaves, by_bin, *(column.combine_chunks() for column in kept.columns))
+
+    def _merge_pairs(self, pairs: pa.Table, leaves: np.ndarray, gapless: bool) -> pa.Table:
+        """The amounts added up and sorted by ``row`` and ``region``, where a row is a place in ``leaves``."""
         pairs = pairs.group_by(["row", "region"], use_threads=False).aggregate([("weight", "sum"), ("residual", "sum")])
         pairs = pairs.sort_by([("row", "ascending"), ("region", "ascending")])
         rows, weight, residual = (pairs[name].to_numpy() for name in ("row", "weight_sum", "residual_sum"))
         kept = (np.diff(rows, prepend=-1) != 0) | (np.diff(rows, append=-1) != 0) | (not gapless)
         kept[_first_best(rows, self._gain(leaves[rows], weight, residual) * ~kept)] = True
-        names = pairs["region"].combine_chunks().filter(kept)
-        return _leaf_sums(parts, leaves, by_bin, rows[kept], names, weight[kept], residual[kept])
+        return pa.table({"row": rows, "region": pairs["region"], "weight": weight, "residual": residual}).filter(kept)
 
-    def _tree_sums(self, stretch: Stretch, cells: np.ndarray, tree: int) -> _TreeSums:
+    def _add_tree(
+        self, stretch: Stretch, columns: np.ndarray, cells: np.ndarray, tree: int, histograms: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         trees, number = self.trees, stretch.forest * self.n_trees + tree
         draws = bootstrap(stretch.row_hashes, tree)
         rows = np.flatnonzero(draws > 0)
         *_, node = trees.descend(number, cells, rows)
         leaf, weight = node - trees.first_leaf, pick(draws, rows).astype(float)
-        amounts = weight, weight * (pick(stretch.labels, rows) - pick(trees.value[number], node))
-        by_bin = _sums_by_bin(stretch.bins, rows, leaf, self.features[tree], amounts, self.n_bins)
+        amounts = weight, weight * (pick(stretch.labels, rows) - pick(trees.value[number, trees.first_leaf :], leaf))
+        _add_by_bin(histograms, columns, rows, leaf, self.features[tree], amounts)
         at, region, by_region = _sums_by_region(leaf, pick(stretch.region, rows), amounts)
 
         # The first and last region may go on in other stretches. The others are complete, so only
         # the best of them has to travel.
-        first, occupied = number * trees.n_leaves, np.flatnonzero(np.bincount(at))
+        first = number * trees.n_leaves
         allowed = stretch.is_named[region] & may_split_on(tree, trees.n_leaves, at, stretch.region_hashes[region])
-        sent = allowed & ((region == 0) | (region == len(stretch.names) - 1))
-        sent[_first_best(at, self._gain(first + at, *by_region) * (allowed & ~sent))] = True
-        return _TreeSums(first + occupied, by_bin[occupied], first + at[sent], region[sent], by_region.T[sent])
+        at, region, weight, residual = (pick(each, np.flatnonzero(allowed)) for each in (at, region, *by_region))
+        sent = (region == 0) | (region == len(stretch.names) - 1)
+        sent[_first_best(at, self._gain(first + at, weight, residual) * ~sent)] = True
+        return first + at[sent], region[sent], weight[sent], residual[sent]
 
     def _best_cuts(self, leaves: np.ndarray, by_bin: np.ndarray) -> pa.Table:
         """The best numeric split of each leaf."""
@@ -161,18 +169,18 @@ class Level:
         return (residual * residual * total / np.where(sizes > 0, sizes, np.inf)).astype(np.float32)
 
 
-def _sums_by_bin(
-    bins: np.ndarray, rows: np.ndarray, leaf: np.ndarray, features: np.ndarray, amounts: tuple, n_bins: int
-) -> np.ndarray:
-    """One row per leaf, with each amount summed by the leaf's own features and their bins."""
-    n_leaves, n_choices = features.shape
-    sums = np.empty((n_leaves, len(amounts), n_choices, n_bins))
-    row_start, leaf_start = rows * bins.shape[1], leaf * n_bins
-    for choice, feature in enumerate(features.T.astype(np.intp)):
-        slot = leaf_start + pick(bins, row_start + pick(feature, leaf))
-        for place, amount in enumerate(amounts):
-            sums[:, place, choice] = np.bincount(slot, amount, n_leaves * n_bins).reshape(n_leaves, n_bins)
-    return sums.reshape(n_leaves, -1)
+def _add_by_bin(
+    sums: np.ndarray, columns: np.ndarray, rows: np.ndarray, leaf: np.ndarray, features: np.ndarray, amounts: tuple
+) -> None:
+    """Add each amount to its ``sums``, by the leaf's own features, the leaf and the bin."""
+    n_leaves, n_bins = sums.shape[-2:]
+    leaf_start = leaf * n_bins
+    for choice, column_start in enumerate(features.T.astype(np.intp) * columns.shape[1]):
+        slot = pick(column_start, leaf)
+        slot += rows
+        np.add(leaf_start, pick(columns, slot), out=slot)
+        for total, amount in zip(sums[:, choice], amounts):
+            total += np.bincount(slot, amount, n_leaves * n_bins).reshape(n_leaves, n_bins)
 
 
 def _sums_by_region(leaf: np.ndarray, region: np.ndarray, amounts: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
