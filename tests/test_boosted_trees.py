@@ -50,3 +50,20 @@ def test_a_fit_survives_the_loss_of_all_executors_before_every_tree(spark, monke
     monkeypatch.setattr(boosted_trees, "_grow", after_loss)
     monkeypatch.setattr(boosted_trees, "ROUNDS_PER_CHECKPOINT", 2)
     assert predictions(fit_model(LEARNER, rows, setting).predict(rows)).tolist() == expected.tolist()
+
+
+def test_a_fit_caches_a_few_bytes_per_row_and_leaves_nothing_behind(spark, monkeypatch):
+    def cached_bytes():
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def noting(*args):
+        sizes.append(sum(size for rdd, size in cached_bytes().items() if rdd not in before))
+        return grow(*args)
+
+    sizes, grow, n_rows = [], boosted_trees._grow, 20_000
+    monkeypatch.setattr(boosted_trees, "_grow", noting)
+    with training_set(LEARNER, curve_rows(spark, n_rows)) as train:
+        before = set(spark.sparkContext._jsc.getPersistentRDDs())
+        LEARNER.fit(train, BoostingSetting(2, 4))
+        assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+    assert 0 < max(sizes) < n_rows * (len(CURVE_FEATURES) + 20)
