@@ -101,8 +101,7 @@ class Level:
     def _add_stretch(self, stretch: Stretch, histograms: np.ndarray) -> pa.Table:
         """Add the stretch to the histograms, and return its amounts for some pairs of leaf and region."""
         columns, places = np.ascontiguousarray(stretch.bins.T), self.trees.places(stretch.names)[stretch.region]
-        cells = np.column_stack([places, stretch.bins])
-        per_tree = [self._add_tree(stretch, columns, cells, tree, own) for tree, own in enumerate(histograms)]
+        per_tree = [self._add_tree(stretch, columns, places, tree, own) for tree, own in enumerate(histograms)]
         leaf, region, weight, residual = map(np.concatenate, zip(*per_tree))
         return pa.table({"row": leaf, "region": stretch.names.take(region), "weight": weight, "residual": residual})
 
@@ -131,13 +130,12 @@ class Level:
         return pa.table({"row": rows, "region": pairs["region"], "weight": weight, "residual": residual}).filter(kept)
 
     def _add_tree(
-        self, stretch: Stretch, columns: np.ndarray, cells: np.ndarray, tree: int, histograms: np.ndarray
+        self, stretch: Stretch, columns: np.ndarray, places: np.ndarray, tree: int, histograms: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         trees, number = self.trees, stretch.forest * self.n_trees + tree
         draws = bootstrap(stretch.row_hashes, tree)
         rows = np.flatnonzero(draws > 0)
-        *_, node = trees.descend(number, cells, rows)
-        leaf, weight = node - trees.first_leaf, pick(draws, rows).astype(float)
+        leaf, weight = trees.leaves(number, columns, places, rows), pick(draws, rows).astype(float)
         amounts = weight, weight * (pick(stretch.labels, rows) - pick(trees.value[number, trees.first_leaf :], leaf))
         _add_by_bin(histograms, columns, rows, leaf, self.features[tree], amounts)
         at, region, by_region = _sums_by_region(leaf, pick(stretch.region, rows), amounts)
@@ -185,6 +183,15 @@ def _add_by_bin(
 
 def _sums_by_region(leaf: np.ndarray, region: np.ndarray, amounts: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of leaf and region that occur, in that order, and each amount's sums. ``region`` must be rising."""
+    n_regions = int(region[-1]) + 1 if len(region) else 1
+    # A sum for every possible pair spares the sort, as long as there are not many more of them than rows.
+    if (leaf.max(initial=0) + 1) * n_regions <= 4 * len(leaf):
+        pair = leaf * n_regions + region
+        sums = [np.bincount(pair, amount) for amount in amounts]
+        occurring = np.flatnonzero(sums[0] > 0)
+        at = occurring // n_regions
+        return at, occurring - at * n_regions, np.array([pick(total, occurring) for total in sums])
+
     order = leaf.astype(np.uint16).argsort(kind="stable")
     leaf, region = pick(leaf, order), pick(region, order)
     begins = np.ones(len(order), bool)

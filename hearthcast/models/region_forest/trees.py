@@ -13,6 +13,8 @@ from hearthcast.operators.batches import pick
 REGION = -1
 NO_CUT = np.iinfo(np.int32).max - 1
 
+_COMPARED_LEVELS = 5
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -109,6 +111,30 @@ class Trees:
             node = 2 * node + 1 + ((cell >= pick(lowest, node)) & (cell <= pick(highest, node)))
             yield node
 
+    def leaves(self, tree: int, columns: np.ndarray, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaf, from 0, of each of the ``rows``, given all bins by feature and the places of all names.
+
+        While a level has few nodes, comparing whole columns for each of them beats a look-up per row.
+        """
+        feature, cut = self.feature[tree].astype(np.intp), self.cut[tree]
+        leaf = np.zeros(len(places), np.uint8)
+        for depth in range(min(self.depth, _COMPARED_LEVELS)):
+            level, moves = slice(2**depth - 1, 2 ** (depth + 1) - 1), np.zeros(len(leaf), bool)
+            for node, (own_feature, own_cut) in enumerate(zip(feature[level].tolist(), cut[level].tolist())):
+                if own_cut != NO_CUT:
+                    passes = places == own_cut if own_feature == REGION else columns[own_feature] > own_cut
+                    moves |= passes & (leaf == node)
+            leaf += leaf + moves.view(np.uint8)
+
+        leaf = pick(leaf, rows).astype(np.intp)
+        for depth in range(_COMPARED_LEVELS, self.depth):
+            own_feature, own_cut = pick(feature[2**depth - 1 :], leaf), pick(cut[2**depth - 1 :], leaf)
+            moves = pick(columns, own_feature * len(places) + rows) > own_cut
+            by_name = np.flatnonzero(own_feature == REGION)
+            moves[by_name] = places[rows[by_name]] == own_cut[by_name]
+            leaf += leaf + moves
+        return leaf
+
 
 def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """For every value, the number of its feature's edges that lie below it."""

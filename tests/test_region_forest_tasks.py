@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from hearthcast.models.region_forest import splitting
 from hearthcast.models.region_forest.stretches import Stretch
@@ -41,3 +42,23 @@ def test_a_task_holds_its_histograms_once_however_many_stretches_it_reads(monkey
     finally:
         tracemalloc.stop()
     assert peak < 1.3 * level.features.size * N_BINS * 2 * 8
+
+
+@pytest.mark.parametrize("depth", [0, 3, 5, 6, 10])
+def test_comparing_columns_finds_the_leaves_that_descending_row_by_row_does(depth):
+    trees, bins = random_trees(3, depth), random_stretch(0).bins
+    places, rows = (np.arange(len(bins)) % N_BINS - 1).astype(np.int8), np.arange(0, len(bins), 3)
+    for tree in range(len(trees)):
+        *_, node = trees.descend(tree, np.column_stack([places, bins]), rows)
+        assert trees.leaves(tree, bins.T.copy(), places, rows).tolist() == (node - trees.first_leaf).tolist()
+
+
+@pytest.mark.parametrize("n_regions", [5, 5000])
+def test_sums_by_region_are_right_for_few_regions_and_for_many(n_regions):
+    dice = np.random.default_rng(0)
+    leaf, region = dice.integers(8, size=300), np.sort(dice.integers(n_regions, size=300))
+    amounts, expected = (dice.integers(1, 4, 300) * 1.0, dice.normal(size=300)), np.zeros((2, 8, n_regions))
+    for total, amount in zip(expected, amounts):
+        np.add.at(total, (leaf, region), amount)
+    at, found, sums = splitting._sums_by_region(leaf, region, amounts)
+    assert np.array_equal([at, found], expected[0].nonzero()) and sums == pytest.approx(expected[:, at, found])
