@@ -61,9 +61,7 @@ def tree_entries(rows: DataFrame) -> list[Entry]:
 
         def fit(name: str) -> Entry:
             learner, setting = TREE_MODELS[name]
-            started = time.perf_counter()
-            model = learner.fit(train, setting)
-            seconds = time.perf_counter() - started
+            [(model, seconds)] = learner.timed_fits([train], [setting])
             return Entry(name, model.n_fit, model.scores(rows.where("NOT is_train"), [setting])[0], seconds)
 
         return side_by_side(rows.sparkSession, fit, TREE_MODELS)

@@ -1,14 +1,17 @@
 """What a search over Spark ML's forests fits, and how many of its fits run at once."""
 
 import time
+from contextlib import nullcontext
 
 import pytest
 
 from hearthcast.functions.splits import HOLDOUT
+from hearthcast.jobs import leaderboard
 from hearthcast.models.ensembles import Forest
 from hearthcast.models.learners import Unfitted, training_set
 from hearthcast.models.settings import ForestSetting, grid
 from hearthcast.models.tuning import Variant, compare_trees, search_trees
+from hearthcast.schema import SALE_FEATURES
 from tests.made_up import CURVE_FEATURES, curve_rows
 from tests.support import configured
 
@@ -47,3 +50,18 @@ def test_forests_of_several_variants_wait_for_memory_and_are_not_charged_for_it(
     with configured(spark, {"spark.hearthcast.maxFitBytesPerCore": bytes_per_core}):
         outcomes = compare_trees(Slow(CURVE_FEATURES), rows, variants)
     assert max(company) == most_at_once and all(outcome.fit_seconds < 3 for outcome in outcomes)
+
+
+def test_the_leaderboard_does_not_count_waiting_for_memory_as_fitting(spark, monkeypatch):
+    class Waiting(Forest):
+        def _room_for(self, scaled, setting):
+            time.sleep(1)
+            return nullcontext()
+
+        def _fit_scaled(self, scaled, setting):
+            return Unfitted()
+
+    monkeypatch.setattr(leaderboard, "TREE_MODELS", {"forest": (Waiting(SALE_FEATURES), ForestSetting())})
+    rows = curve_rows(spark, 10).selectExpr("*", "true AS is_train", *(f"wave AS {name}" for name in SALE_FEATURES))
+    [entry] = leaderboard.tree_entries(rows)
+    assert entry.fit_seconds < 0.5
