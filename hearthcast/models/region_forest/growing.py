@@ -83,6 +83,8 @@ class RegionForest(Learner[ForestSetting]):
         edges = bin_edges(rows, self.features, setting.max_bins)
         n_partitions = sum(partitions_for(each.ranges.n_rows) for each in inputs)
         with cached(pack_stretches(rows, self.features, edges)) as stretches:
+            # Packed during the first pass instead, every core would keep a second Python worker.
+            stretches.count()
             trees = _roots(stretches, inputs, setting.n_trees)
             for _ in range(setting.max_depth):
                 level = Level.of(trees, setting.n_trees, len(self.features), setting.max_bins)

@@ -13,7 +13,8 @@ from hearthcast.models.region_forest.trees import to_bins
 from hearthcast.operators.batches import chunks, groups, matrix
 from hearthcast.operators.layout import partitions_for
 
-STRETCH_ROWS = 250_000
+# A task holds only this many rows unpacked, and the working arrays of a stretch fit the processor's cache.
+STRETCH_ROWS = 50_000
 
 # The arrays of a stretch that are stored as raw bytes, with their element types.
 _ARRAYS = {

@@ -119,6 +119,22 @@ def test_a_task_sends_one_histogram_and_three_regions_per_leaf(rows, monkeypatch
     assert all(sums.leaf.is_unique and sums.by_region.map(len).max() == 3 for sums in sent)
 
 
+def test_a_large_partition_is_packed_in_small_stretches_before_the_first_pass(spark, monkeypatch):
+    seen, roots = [], growing._roots
+
+    def noting(packed, *args):
+        n_cached = len({rdd.id() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()} - before)
+        seen.append((n_cached, packed.agg(F.max(F.length("labels"))).first()[0] // 8))
+        return roots(packed, *args)
+
+    monkeypatch.setattr(growing, "_roots", noting)
+    monkeypatch.setattr(layout, "SMALL_PARTITION_ROWS", 200_000)
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    many = spark.range(120_000).selectExpr(f"id AS {KEY_HASH}", "double(id % 9) AS x", "'A' AS region", "x AS label")
+    assert fit_model(RegionForest(["x"]), many, ForestSetting(max_depth=0, n_trees=1)).n_fit == 120_000
+    assert seen == [(2, 50_000)]
+
+
 def test_forests_grown_together_equal_those_grown_alone(rows, model):
     half = rows.where("noise < 0.5")
     with training_set(LEARNER, rows) as train:
