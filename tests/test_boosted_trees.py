@@ -1,14 +1,18 @@
 """Boosted trees grown on packed blocks, against Spark ML's."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from hearthcast.functions.splits import KEY_HASH, SEED
+from hearthcast.functions.splits import HOLDOUT, KEY_HASH, SEED
 from hearthcast.models import boosted_trees
 from hearthcast.models.ensembles import LEARNING_RATE, Boosting, _with_vector
 from hearthcast.models.learners import fit_model, training_set
 from hearthcast.models.settings import BoostingSetting
+from hearthcast.models.tuning import Variant, compare_trees
+from hearthcast.operators.batches import freeze_imports
 from tests.made_up import CURVE_FEATURES, curve_rows
 from tests.support import configured
 from tests.test_recovery import lose_executors
@@ -67,3 +71,71 @@ def test_a_fit_caches_a_few_bytes_per_row_and_leaves_nothing_behind(spark, monke
         LEARNER.fit(train, BoostingSetting(2, 4))
         assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
     assert 0 < max(sizes) < n_rows * (len(CURVE_FEATURES) + 20)
+
+
+def calls_of(monkeypatch, name):
+    calls, original = [], getattr(boosted_trees, name)
+
+    def noting(*args):
+        calls.append(args)
+        return original(*args)
+
+    monkeypatch.setattr(boosted_trees, name, noting)
+    return calls
+
+
+def test_variants_pack_each_table_and_grow_each_tree_once(spark, monkeypatch):
+    rows = curve_rows(spark, 2000).selectExpr("*", f"{KEY_HASH} % 10 < 8 AS is_train")
+    short, long = BoostingSetting(2, 2), BoostingSetting(2, 3)
+    variants = [Variant("base", [long]), Variant("short", [short], HOLDOUT), Variant("long", [long], HOLDOUT)]
+    before, grown = set(spark.sparkContext._jsc.getPersistentRDDs()), calls_of(monkeypatch, "_grow")
+    packed = calls_of(monkeypatch, "_pack_blocks")
+    together = compare_trees(LEARNER, rows, variants)
+    assert (len(packed), len(grown)) == (2, 2 * long.n_rounds)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+    alone = compare_trees(LEARNER, rows, variants, alone=True)
+    assert len(packed) == 2 + 5
+    assert [each.score for each in together] == [each.score for each in alone]
+
+
+def test_a_fit_is_charged_for_the_trees_that_another_grew(spark):
+    with boosted_trees.packed_booster(curve_rows(spark, 500), CURVE_FEATURES, 500) as booster:
+        long, short, again = (booster(BoostingSetting(1, n_rounds))[1] for n_rounds in (2, 1, 2))
+    assert 0 < short < long == again
+
+
+def test_a_failure_reaches_every_fit_that_needs_the_tree(spark, monkeypatch):
+    monkeypatch.setattr(boosted_trees, "_grow", lambda *_: 1 / 0)
+    with boosted_trees.packed_booster(curve_rows(spark, 500), CURVE_FEATURES, 500) as booster:
+        for n_rounds in (1, 2):
+            with pytest.raises(ZeroDivisionError):
+                booster(BoostingSetting(1, n_rounds))
+
+
+@pytest.mark.parametrize(("n_leaves", "n_features", "n_bins"), [(1, 1, 2), (1, 2, 16), (3, 4, 7), (32, 13, 33)])
+def test_sums_are_rounded_row_by_row_and_then_block_by_block(n_leaves, n_features, n_bins):
+    dice, cells = np.random.default_rng(0), boosted_trees._Cells(n_leaves, n_features, n_bins)
+    expected = np.zeros((3, n_leaves, n_features, n_bins))
+    for _ in range(3):
+        bins, labels = dice.integers(n_bins, size=(n_features, 5000), dtype=np.uint8), dice.random(5000)
+        start = dice.integers(n_leaves, size=5000) * n_bins
+        cells.add(boosted_trees._Block(bins, labels), start)
+        for total, amount in zip(expected, (None, labels, labels * labels)):
+            for feature, own in enumerate(bins):
+                total[:, feature] += np.bincount(start + own, amount, n_leaves * n_bins).reshape(n_leaves, n_bins)
+    np.testing.assert_array_equal(cells.histograms(), expected)
+
+
+@pytest.mark.parametrize(("label", "n_bytes"), [(350_000.0, 4), (2.0**24 + 1, 8), (0.1, 8), (1e300, 8)])
+def test_labels_are_stored_without_loss(label, n_bytes):
+    stored = boosted_trees._narrowed(np.array([1.0, label]))
+    assert stored.tolist() == [1.0, label] and stored.itemsize == n_bytes
+
+
+def test_frozen_imports_are_left_out_of_garbage_collection():
+    try:
+        freeze_imports()
+        assert len(gc.get_objects()) < 1000
+    finally:
+        gc.unfreeze()
