tracker_store: shuffle the rows once, to the task that writes their file

Symptom: Building the store shuffled 599 MB for 0.08 GB of trackers.
Evidence: All 25 columns crossed two shuffles, 288 MB to pick the newest versions and 255 MB to group them by level and year for writing.
Fix: Size the files from the row counts that the report already takes, shuffle by file, and pick the newest versions there. Regions too large for one task are collapsed first, which takes one more scan of region_id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 613 -> 620 s, shuffle 6.66 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.03 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 403 MB; at 6 GB of input CPU 2465 -> 2261 s, shuffle 40.74 -> 21.72 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.07 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 705 -> 805 MB; with hot keys, at 1 GB of input CPU 606 -> 614 s, shuffle 6.65 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.03 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -1,7 +1,8 @@
 """Collapsing copies and versions of a month.
 
 Both are aggregations, so every task reduces its own rows before the shuffle, and a month with
-any number of copies or versions sends at most one row per task.
+any number of copies or versions sends at most one row per task. A caller that does the shuffle
+itself, to have it serve later steps too, first bounds the months with ``thin_hot_regions``.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.months import month_number
 from hearthcast.functions.values import positive
+from hearthcast.operators.hot_keys import hot_keys, join_small
 from hearthcast.schema import MONTH_KEY, SALE_PRICE, VERSION_KEY
 
 
@@ -32,12 +34,25 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], by: str | Column, column
     return groups.agg(*(F.max_by(name, by).alias(name) for name in columns))
 
 
-def newest(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The most recently published version of every month: its key and ``columns``, by default all."""
-    keys = within_level(rows, MONTH_KEY)
+def newest(rows: DataFrame, columns: Sequence[str] | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """The most recently published version of every month: its key and ``columns``, by default all.
+
+    The columns ``within`` lead the key, so rows that are partitioned by them are not shuffled again.
+    They must be equal in all versions of a month.
+    """
+    keys = list(dict.fromkeys([*within, *within_level(rows, MONTH_KEY)]))
     return keep_greatest(rows, keys, "last_updated", columns or [name for name in rows.columns if name not in keys])
 
 
+def thin_hot_regions(rows: DataFrame) -> DataFrame:
+    """The same rows, except that a region with too many for one task keeps only its ``newest``."""
+    keys = within_level(rows, ["region_id"])
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows
+    return join_small(rows, hot, keys, "left_anti").unionByName(newest(join_small(rows, hot, keys, "left_semi")))
+
+
 def without_copies(rows: DataFrame) -> DataFrame:
     """Every version once, with its values untouched."""
     keys = within_level(rows, VERSION_KEY)

@@ -1,33 +1,43 @@
 """The stored table of current figures for all levels."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.values import finite
-from hearthcast.operators.versions import newest
+from hearthcast.limits import MAX_ROWS_PER_KEY
+from hearthcast.operators.hot_keys import join_small
+from hearthcast.operators.versions import newest, thin_hot_regions
 from hearthcast.schema import MEASURES, SALE_PRICE, VERSION_KEY
-from hearthcast.sources.folders import output_folder
-from hearthcast.sources.tables import read_trackers, write_table
+from hearthcast.sources.folders import materialize, output_folder
+from hearthcast.sources.tables import read_trackers, small_table, write_table
 
 PARTITIONS = ["geo_level", "year"]
 
 
-def write_store(trackers: DataFrame, output_dir: str) -> DataFrame:
-    """Store the newest version of every month by level and year, with NaN and infinity as null."""
+def write_store(trackers: DataFrame, output_dir: str, delivered: DataFrame) -> DataFrame:
+    """Store the newest version of every month by level and year, with NaN and infinity as null.
+
+    ``delivered`` has the number of rows, ``n_input``, of each level and year. The rows are shuffled
+    once, to the task that picks their newest versions and writes their file.
+    """
+    filed = _by_file(thin_hot_regions(trackers).withColumn("year", F.year("period_begin")), delivered)
+    current = newest(filed, within=[*PARTITIONS, "_file"]).drop("_file")
     measures = {name: finite(name) for name in MEASURES}
-    current = newest(trackers).withColumns({**measures, "year": F.year("period_begin")})
-    # Rebalancing gives small partitions one file and splits large ones over many tasks.
-    return write_table(current.hint("rebalance", *PARTITIONS), output_dir, "tracker_store", PARTITIONS)
+    return write_table(current.withColumns(measures), output_dir, "tracker_store", PARTITIONS)
 
 
 def tracker_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the store and account for every input row as a copy, as superseded or as stored."""
     trackers = read_trackers(spark, data_dir)
-    delivered = trackers.groupBy("geo_level", F.year("period_begin").alias("year")).agg(
-        F.count("*").alias("n_input"), F.count_distinct(*VERSION_KEY).alias("n_versions")
+    delivered = materialize(
+        trackers.groupBy("geo_level", F.year("period_begin").alias("year")).agg(
+            F.count("*").alias("n_input"), F.count_distinct(*VERSION_KEY).alias("n_versions")
+        )
     )
     stored = (
-        write_store(trackers, output_folder(spark, output_dir, "tracker_store"))
+        write_store(trackers, output_folder(spark, output_dir, "tracker_store"), delivered)
         .groupBy(*PARTITIONS)
         .agg(
             F.count("*").alias("n_stored"),
@@ -46,3 +56,22 @@ def tracker_store(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "n_priced",
         "homes_sold",
     )
+
+
+def _by_file(rows: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows in one partition per ``_file``, which holds whole regions of one level and year.
+
+    A small year gets one file. A large one gets as many as keep each to the size of a shuffle partition.
+    """
+    spark = rows.sparkSession
+    sizes = delivered.select(*PARTITIONS, "n_input").collect()
+    even_share = sum(size.n_input for size in sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_file = max(even_share, MAX_ROWS_PER_KEY.of(spark))
+    spans, total = [], 0
+    for level, year, n_input in sizes:
+        n_files = ceil(n_input / rows_per_file)
+        spans.append((level, year, total, n_files))
+        total += n_files
+    files = small_table(spark, spans, "geo_level string, year int, first_file int, n_files int")
+    file = F.expr("first_file + pmod(hash(region_id), n_files) AS _file")
+    return join_small(rows, files, PARTITIONS).select(*rows.columns, file).repartitionById(max(total, 1), "_file")

@@ -47,6 +47,17 @@ def month_after(n_months: int, year: int = 2020) -> date:
     return date(year + n_months // 12, n_months % 12 + 1, 1)
 
 
+def rows_with_null_keys() -> list[dict]:
+    """Two Januaries with a sound key and with a null in each key column: an old version, a new one and its copy."""
+    keys = [{}, {"region_id": None}, {"property_type": None}, {"period_begin": None}]
+    keys.append({"region_id": 2, "last_updated": None})
+    versions = []
+    for month in (month_after(0), month_after(12)):
+        restated = row(month=month, days_late=1, inventory_yoy=0.0)
+        versions += [restated, row(month=month, homes_sold=99, inventory=99, median_sale_price=1.0), restated]
+    return [version | key for key in keys for version in versions]
+
+
 def market_row(dice: random.Random, region_id: int, n_months: int, **values) -> dict:
     """A plausible row, with prices coarse enough to tie."""
     level = 200_000 + 15_000 * (region_id % 7) + 1_500 * n_months

@@ -1,19 +1,25 @@
 """What the loading and checking reports write, beside the tables that they return."""
 
+import re
 from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from hearthcast.functions.values import finite
+from hearthcast.limits import MAX_ROWS_PER_KEY
 from hearthcast.operators.export_lines import QUARANTINE_COLUMNS
+from hearthcast.operators.versions import newest
 from hearthcast.plans.ingest.exports import csv_ingest
 from hearthcast.plans.ingest.releases import release_upsert
 from hearthcast.plans.ingest.store import tracker_store
 from hearthcast.plans.quality.audits import validate_trackers
 from hearthcast.schema import MEASURES, TRACKER
 from hearthcast.sources.commits import CommittedTable
-from hearthcast.sources.tables import read_trackers
+from hearthcast.sources.tables import read_trackers, write_table
 from tests import made_up
-from tests.support import assert_same, run_statement, stop_at
+from tests.support import AS_IF_LARGE, assert_same, configured, run_statement, stop_at
 
 
 def test_bad_lines_are_quarantined_with_text_and_reason_and_a_rerun_adds_nothing(spark, odd_dir, tmp_path):
@@ -60,6 +66,37 @@ def test_the_store_is_divided_by_level_and_year_and_holds_no_nan(spark, odd_dir,
     assert store.where(" OR ".join(f"abs({name}) >= double('inf')" for name in MEASURES)).isEmpty()
 
 
+def test_the_store_shuffles_its_rows_once_and_gives_a_small_year_one_file(spark, odd_dir, tmp_path, capsys):
+    with mock.patch("hearthcast.plans.ingest.store.write_table", wraps=write_table) as write:
+        n_years = tracker_store(spark, odd_dir, str(tmp_path)).count()
+    write.call_args.args[0].explain()
+    assert len(re.findall(r"\bExchange", capsys.readouterr().out)) == 1
+    assert len(list(tmp_path.rglob("*.parquet"))) == n_years
+
+
+def test_neither_a_large_year_nor_a_hot_month_piles_up_in_one_task_of_the_store(spark, tmp_path):
+    hot_month = [made_up.row(0, days_late=n // 2, homes_sold=n // 2) for n in range(400)]
+    data = made_up.write_tables(tmp_path, zip_tracker=hot_month + [made_up.row(n) for n in range(1, 401)])
+    with configured(spark, {MAX_ROWS_PER_KEY.key: 100}):
+        with mock.patch("hearthcast.plans.ingest.store.newest", wraps=newest) as pick:
+            report = tracker_store(spark, data).collect()
+    assert [tuple(row) for row in report] == [("zip", 2020, 800, 200, 199, 401, 401, 401, 400 * 5 + 199)]
+    tasks = pick.call_args.args[0].groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and max(task["count"] for task in tasks) <= 100
+
+
+@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE])
+def test_the_store_keeps_rows_with_null_keys_and_reports_those_that_have_a_year(spark, tmp_path, limits):
+    data = made_up.write_tables(tmp_path, zip_tracker=made_up.rows_with_null_keys())
+    with configured(spark, limits):
+        report = tracker_store(spark, data, f"{tmp_path}/out").collect()
+    # A row with a null in its key is stored, but does not count as a version.
+    assert sorted(map(tuple, report)) == [("zip", year, 12, 10, -2, 4, 2, 3, 15) for year in (2020, 2021)]
+    current = newest(read_trackers(spark, data)).withColumns({name: finite(name) for name in MEASURES})
+    store = spark.read.parquet(f"{tmp_path}/out/tracker_store")
+    assert_same(store.select(*current.columns), current.toArrow(), rel=0, abs=0)
+
+
 def test_every_checked_row_lands_whole_on_one_shelf(spark, odd_dir, tmp_path):
     validate_trackers(spark, odd_dir, str(tmp_path))
     trackers, checked = read_trackers(spark, odd_dir), spark.read.parquet(f"{tmp_path}/checked")
