market_rollup: count regions in the task that holds them

Symptom: The roll-up shuffled 227 MB for 0.04 GB of neighborhoods.
Evidence: The distinct count of regions sent every row once per scope, 66 MB, before its subtotals were shuffled again and joined to the medians.
Fix: Partition by month and region while picking the newest versions, and mark a region's first row in each area, so that only subtotals travel. They meet the medians in one aggregation instead of a join. Regions too large for one task are collapsed first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 483 -> 416 s, shuffle 2.53 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.27 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 271 MB; at 6 GB of input CPU 2066 -> 1135 s, shuffle 16.36 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.63 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 587 MB; with hot keys, at 1 GB of input CPU 594 -> 431 s, shuffle 2.46 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.27 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 271 MB.

@@ -60,7 +60,7 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return keep_greatest(rows, keys, "last_updated", values).select(*rows.columns)
 
 
-def current_prices(rows: DataFrame, *columns: str) -> DataFrame:
+def current_prices(rows: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
     """The newest version of every month, with ``month_no``, ``columns`` and a positive ``price`` or null."""
-    current = newest(rows.withColumn("price", positive(SALE_PRICE)), ["price", *columns])
+    current = newest(rows.withColumn("price", positive(SALE_PRICE)), ["price", *columns], within)
     return current.withColumn("month_no", month_number())

@@ -1,6 +1,6 @@
 """Figures for metro areas, states and the country, built up from smaller regions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.months import along_months, steps_earlier
@@ -8,8 +8,8 @@ from hearthcast.functions.statistics import weighted_mean
 from hearthcast.functions.values import finite
 from hearthcast.operators.ordering import distribution, ranked, value_at
 from hearthcast.operators.reshape import name_at, one_per_row
-from hearthcast.operators.versions import current_prices, newest
-from hearthcast.schema import LEVELS, MONTH_KEY, SERIES_KEY
+from hearthcast.operators.versions import current_prices, newest, thin_hot_regions
+from hearthcast.schema import LEVELS, MONTH_KEY, SALE_PRICE, SERIES_KEY, VERSION_KEY
 from hearthcast.sources.folders import materialize
 from hearthcast.sources.tables import read_tracker, read_trackers
 
@@ -25,6 +25,8 @@ BEHAVIOR_WEIGHTS = {
 # The area that a row belongs to in each scope of the roll-up.
 SCOPES = {"metro": "string(metro_id)", "state": "state_code", "country": "'all'"}
 
+REGION_MONTH = ("region_id", "period_begin")
+
 POSITIVE_SALES = "sum(greatest(homes_sold, 0))"
 
 
@@ -43,24 +45,39 @@ def buyer_competition(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum neighborhoods up to metro areas, states and the country, with the exact sales-weighted median price."""
     counts, keys = ("homes_sold", "new_listings", "inventory"), ["scope_no", "area", "period_begin"]
-    current = current_prices(read_tracker(spark, data_dir, "neighborhood"), "metro_id", "state_code", *counts)
-    areas = one_per_row([F.expr(area) for area in SCOPES.values()])
+    columns = ["metro_id", "state_code", *counts]
+    tracker = read_tracker(spark, data_dir, "neighborhood")
+    versions = thin_hot_regions(tracker.select(*VERSION_KEY, SALE_PRICE, *columns))
+    # A task gets whole regions of few months, so it can count them itself and has few subtotals to send on.
+    current = current_prices(versions.repartitionByRange("period_begin", "region_id"), *columns, within=REGION_MONTH)
+    areas = [F.expr(area) for area in SCOPES.values()]
+    marked = current.withColumn("is_first", F.array(*map(_first_of_region, areas)))
     scoped = (
-        materialize(current.drop("property_type", "month_no"))
-        .select("*", areas)
+        materialize(marked.drop(*SERIES_KEY, "month_no"))
+        .select("*", one_per_row(areas))
         .withColumnsRenamed({"position": "scope_no", "value": "area"})
         .where("area IS NOT NULL")
     )
-    totals = scoped.groupBy(*keys).agg(
-        F.count_distinct("region_id").alias("n_regions"), *(F.sum(name).alias(name) for name in counts)
+    sold = scoped.where("period_begin IS NOT NULL AND price IS NOT NULL AND homes_sold > 0")
+    sales = distribution(sold, keys, "price", F.col("homes_sold"))
+    # Each aggregate takes its columns from one side of the union and finds nulls in the other.
+    groups = scoped.unionByName(sales, allowMissingColumns=True).groupBy(*keys)
+    totals = groups.agg(
+        F.expr("count_if(is_first[scope_no]) AS n_regions"),
+        *(F.sum(name).alias(name) for name in counts),
+        value_at("price", "(weight_total + 1) div 2").alias("typical_price"),
     )
-    sales = distribution(scoped.where("price IS NOT NULL AND homes_sold > 0"), keys, "price", F.col("homes_sold"))
-    medians = sales.groupBy(*keys).agg(value_at("price", "(weight_total + 1) div 2").alias("typical_price"))
-    return totals.join(medians, keys, "left").select(
+    return totals.select(
         name_at([*SCOPES], "scope_no").alias("scope"), "area", "period_begin", "n_regions", *counts, "typical_price"
     )
 
 
+def _first_of_region(area: Column) -> Column:
+    """True in one of the rows that a region has in an area and month; its property types can lie in several areas."""
+    earlier = Window.partitionBy(*REGION_MONTH).orderBy("property_type").rowsBetween(Window.unboundedPreceding, -1)
+    return F.col("region_id").isNotNull() & ~F.array_contains(F.collect_set(area).over(earlier), area)
+
+
 def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each state's published sales and price beside what its smaller regions add up to."""
     group = ["state_code", "property_type", "period_begin"]

@@ -5,7 +5,8 @@ import pytest
 from hearthcast.plans.markets.areas import market_rollup, metro_price_position, state_price_index
 from hearthcast.plans.markets.signals import market_phases, price_downturns
 from hearthcast.plans.markets.trends import price_momentum
-from tests.made_up import month_after, row, write_tables
+from tests.made_up import month_after, row, rows_with_null_keys, write_tables
+from tests.support import AS_IF_LARGE, configured
 
 
 def priced(prices, region_id=1, **values):
@@ -60,3 +61,22 @@ def test_the_typical_price_weighs_sales_and_the_metro_median_does_not(spark, tmp
     assert listed(market_rollup(spark, data), "typical_price", "homes_sold") == [(100.0, 3)] * 3
     positions = listed(metro_price_position(spark, data), "price_rank", "metro_median")
     assert positions == [(rank, 300.0) for rank in (1, 2, 2, 4, 5)]
+
+
+def test_a_region_counts_once_in_every_area_that_one_of_its_property_types_lies_in(spark, tmp_path):
+    places = {"condo": (1, "AA"), "detached": (2, None), "multi_unit": (1, "BB"), "row_house": (None, "AA")}
+    rows = [row(1, property_type=kind, metro_id=metro, state_code=state) for kind, (metro, state) in places.items()]
+    moved = [row(2, metro_id=3, state_code="CC"), row(2, days_late=1)]
+    result = market_rollup(spark, write_tables(tmp_path, neighborhood_tracker=rows * 2 + moved))
+    expected = [("1", 2, 15), ("2", 1, 5), ("AA", 2, 15), ("BB", 1, 5), ("all", 2, 25)]
+    assert listed(result, "area", "n_regions", "homes_sold") == expected
+
+
+@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE])
+def test_the_rollup_sums_null_keys_but_counts_no_null_region_and_prices_no_null_month(spark, tmp_path, limits):
+    with configured(spark, limits):
+        result = market_rollup(spark, write_tables(tmp_path, neighborhood_tracker=rows_with_null_keys()))
+        found = listed(result, "period_begin", "n_regions", "homes_sold", "typical_price")
+    # The region whose versions are all undated has no current metro or state, so only the country counts it.
+    dated = [(month_after(n), n_regions, 15, 200_000.0) for n in (0, 12) for n_regions in (1, 1, 2)]
+    assert found == [(None, 1, 5, None)] * 3 + dated

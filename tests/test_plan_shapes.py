@@ -71,6 +71,10 @@ def test_the_filter_on_missing_labels_reaches_the_scan(plan):
     assert "PushedFilters: [IsNotNull(median_list_price)]" in plan("features_county", "formatted")
 
 
+def test_the_rollup_shuffles_subtotals_instead_of_region_ids_and_needs_no_join(plan):
+    assert not re.search("Exchange.*region_id|Join", plan("market_rollup"))
+
+
 def test_groups_of_ordinary_size_are_ranked_by_a_plain_window(plan):
     text = plan("metro_price_position")
     assert text.count("Exchange") == 1 and "Join" not in text
