market_rollup: shuffle the prices of small areas once for their median

Symptom: The roll-up still shuffled 144 MB for 0.04 GB of neighborhoods.
Evidence: The median moved every price twice, 38 MB to merge equal prices and 42 MB to sort them, although prices seldom repeat within a metro area or state.
Fix: distribution() takes few_repeats, which sorts groups of ordinary size directly and merges only the large ones. The roll-up uses it for metro areas and states; the country is merged first as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 483 -> 416 s, shuffle 2.53 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.27 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 271 MB; at 6 GB of input CPU 2066 -> 1135 s, shuffle 16.36 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.63 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 587 MB; with hot keys, at 1 GB of input CPU 594 -> 431 s, shuffle 2.46 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.27 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 271 MB.

@@ -67,13 +67,27 @@ def ranked(rows: DataFrame, keys: Sequence[str], value: str, tiebreak: Sequence[
     )
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
+def distribution(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None, few_repeats: bool = False
+) -> DataFrame:
     """Each group's distinct values with ``weight``, ``weight_so_far`` and ``weight_total``.
 
     Every row weighs 1 unless ``weight`` says otherwise. Aggregate the result with ``value_at``.
+
+    Merging equal values takes a shuffle of its own. With ``few_repeats`` it is left to the large groups,
+    and the others keep a row for each repeat, which makes no difference to ``value_at``.
     """
-    weighed = rows.groupBy(*keys, value).agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
-    return running_totals(materialize(weighed), keys, [value], ["weight"])
+    weight = F.lit(1) if weight is None else weight
+    if not few_repeats:
+        weighed = rows.groupBy(*keys, value).agg(F.sum(weight).alias("weight"))
+        return running_totals(materialize(weighed), keys, [value], ["weight"])
+    hot = hot_keys(rows, keys)
+    ordinary = rows if hot is None else join_small(rows, hot, keys, "left_anti")
+    whole = ordinary.select(*keys, value, weight.alias("weight"), F.lit(0).alias("_slice"))
+    totals = _with_totals(whole, whole.limit(0), keys, [value], ["weight"]).drop("_slice")
+    if hot is None:
+        return totals
+    return totals.unionByName(distribution(join_small(rows, hot, keys, "left_semi"), keys, value, weight))
 
 
 def value_at(value: str, rank: str) -> Column:

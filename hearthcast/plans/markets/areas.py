@@ -59,7 +59,9 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("area IS NOT NULL")
     )
     sold = scoped.where("period_begin IS NOT NULL AND price IS NOT NULL AND homes_sold > 0")
-    sales = distribution(sold, keys, "price", F.col("homes_sold"))
+    nationwide, weight = name_at([*SCOPES], "scope_no") == "country", F.col("homes_sold")
+    local_sales = distribution(sold.where(~nationwide), keys, "price", weight, few_repeats=True)
+    sales = local_sales.unionByName(distribution(sold.where(nationwide), keys, "price", weight))
     # Each aggregate takes its columns from one side of the union and finds nulls in the other.
     groups = scoped.unionByName(sales, allowMissingColumns=True).groupBy(*keys)
     totals = groups.agg(

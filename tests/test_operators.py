@@ -74,6 +74,16 @@ def test_ranks_and_medians_with_ties_across_partitions(skewed, group, any_limit)
     assert_same(ordering.ranked(skewed, ["key"], "value", ["id"]), expected.toArrow())
 
 
+def test_with_few_repeats_only_large_groups_are_merged_and_quantiles_stay_the_same(spark, skewed, any_limit):
+    merged, direct = (ordering.distribution(skewed, ["key"], "value", F.col("amount"), few) for few in (False, True))
+    ranks = ["1", "(weight_total + 1) div 2", "weight_total", "weight_total + 1"]
+    quantiles = [ordering.value_at("value", rank) for rank in ranks]
+    assert_same(direct.groupBy("key").agg(*quantiles), merged.groupBy("key").agg(*quantiles).toArrow())
+    sizes = skewed.groupBy("key").agg(F.count("*"), F.count_distinct("value")).collect()
+    expected = {key: n_values if n_rows > MAX_ROWS_PER_KEY.of(spark) else n_rows for key, n_rows, n_values in sizes}
+    assert dict(direct.groupBy("key").count().collect()) == expected
+
+
 def test_a_hot_group_is_ordered_by_several_tasks(skewed):
     placed = ordering.numbered(skewed, ["key"], ["id"]).select("key", "position", F.spark_partition_id().alias("task"))
     assert placed.toPandas().query("key == 'hot'").task.nunique() > 1
