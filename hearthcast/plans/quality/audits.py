@@ -11,9 +11,9 @@ from hearthcast.functions.statistics import middle
 from hearthcast.functions.values import all_finite, finite
 from hearthcast.operators.reshape import name_at, one_per_row
 from hearthcast.operators.versions import newest
-from hearthcast.schema import COUNTS, LABELS, LIST_PRICE, MONTH_KEY, SALE_PRICE, SERIES_KEY, VERSION_KEY
+from hearthcast.schema import COUNTS, LABELS, LEVELS, LIST_PRICE, MONTH_KEY, SALE_PRICE, SERIES_KEY, VERSION_KEY
 from hearthcast.sources.folders import output_folder
-from hearthcast.sources.tables import read_trackers, write_table
+from hearthcast.sources.tables import read_trackers, union, with_level, write_table
 
 SERIES = ("geo_level", *SERIES_KEY)
 SHARES = ("sold_above_list", "off_market_in_two_weeks", "price_drops")
@@ -54,16 +54,16 @@ def yoy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count where published year-over-year changes agree with the history, differ or could be filled."""
     columns = [*YOY_MEASURES, *(f"{name}_yoy" for name in YOY_MEASURES)]
     cleaned = read_trackers(spark, data_dir).withColumns({name: finite(name) for name in columns})
-    current = newest(cleaned, columns).withColumn("month_no", month_number())
-    series = along_months(SERIES)
-    paired = current.withColumns({f"{name}_before": steps_earlier(name, 12, series) for name in YOY_MEASURES})
+    paired = union(
+        with_level(_beside_year_before(cleaned.where(F.col("geo_level") == level), columns), level) for level in LEVELS
+    )
     changes = [
         F.expr(f"struct({name}_yoy AS stated, if({name}_before > 0, {name} / {name}_before - 1, NULL) AS derived)")
         for name in YOY_MEASURES
     ]
     gap = "abs(value.stated - value.derived)"
     audit = (
-        paired.select("geo_level", F.year("period_begin").alias("year"), one_per_row(changes))
+        paired.select("geo_level", F.expr("int(floor(month_no / 12)) AS year"), one_per_row(changes))
         .groupBy("geo_level", "year", "position")
         .agg(
             F.expr(f"count_if({gap} <= {YOY_TOLERANCE}D) AS n_agree"),
@@ -76,6 +76,17 @@ def yoy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.withColumn("position", name_at(YOY_MEASURES)).withColumnRenamed("position", "measure")
 
 
+def _beside_year_before(tracker: DataFrame, columns: list[str]) -> DataFrame:
+    """The newest ``columns`` of one tracker by series and ``month_no``, with each measure of a year earlier."""
+    # As one struct, the figures take one copy of last_updated through the shuffle instead of one each.
+    versions = tracker.select(*VERSION_KEY, F.struct(*columns).alias("figures"))
+    # Rows leave a task in key order, and runs of the same month and type compress well.
+    current = newest(versions, ["figures"], within=["period_begin", "property_type"])
+    months = current.select(month_number().alias("month_no"), "property_type", "region_id", "figures.*")
+    series = along_months(SERIES_KEY)
+    return months.withColumns({f"{name}_before": steps_earlier(name, 12, series) for name in YOY_MEASURES})
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every run of unreported months between two reported months of a series."""
     reported = read_trackers(spark, data_dir).select("geo_level", *MONTH_KEY).distinct()

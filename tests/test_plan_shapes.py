@@ -71,6 +71,12 @@ def test_the_filter_on_missing_labels_reaches_the_scan(plan):
     assert "PushedFilters: [IsNotNull(median_list_price)]" in plan("features_county", "formatted")
 
 
+def test_the_audit_scans_each_tracker_once_and_shuffles_one_timestamp_and_no_level_per_row(plan):
+    text = plan("yoy_audit")
+    assert text.count("FileScan") == text.count("partial_max_by") == 4
+    assert not re.search("Exchange.*geo_level.*region_id", text)
+
+
 def test_the_rollup_shuffles_subtotals_instead_of_region_ids_and_needs_no_join(plan):
     assert not re.search("Exchange.*region_id|Join", plan("market_rollup"))
 

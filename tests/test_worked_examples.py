@@ -7,7 +7,7 @@ import pytest
 from pytest import approx
 
 from hearthcast.catalog import commands
-from tests.made_up import month_after, row, write_tables
+from tests.made_up import month_after, row, rows_with_null_keys, write_tables
 from tests.test_markets import priced
 
 USUAL = [5.0] * 4 + [210_000.0] + [0.5] * 8
@@ -67,6 +67,17 @@ def test_the_audit_compares_with_exactly_one_year_before(report):
     assert found == [(1, 1, 1, 2, 1)]
 
 
+def test_the_audit_keeps_levels_apart_and_counts_every_month_with_a_null_key_once(report):
+    tables = {"zip_tracker": rows_with_null_keys(), "county_tracker": [row(month=month_after(12))] * 2}
+    columns = "geo_level year n_agree n_differ n_stated_only n_derived_only n_neither"
+    assert report("yoy_audit", columns, "measure = 'inventory'", **tables) == [
+        ("county", 2021, 0, 0, 1, 0, 0),
+        ("zip", None, 1, 0, 0, 0, 0),
+        ("zip", 2020, 0, 0, 3, 0, 1),
+        ("zip", 2021, 3, 0, 0, 0, 1),
+    ]
+
+
 def test_gaps_lie_between_reported_months_and_can_span_new_year(report):
     rows = [row(1, month_after(n), median_sale_price=None) for n in (3, 5, 5, 6, 14)]
     assert report("series_gaps", "gap_start gap_end n_months", zip_tracker=rows, state_tracker=rows[:1]) == [
